@@ -5,14 +5,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ringwright.functions.colouring import CHARGES, Pieces
 from ringwright.functions.graph import AROMATIC
 from ringwright.functions.spelling import atom_text, bond_text, spell
-from ringwright.functions.topology import sum_by, unnest
+from ringwright.functions.topology import label_tables, nest, sum_by, unnest
 
 KEYED_TEXT = StructType([StructField("key", StringType()), StructField("text", StringType())])
+MAPPED_TEXT = StructType([*KEYED_TEXT, StructField("atom_map", ArrayType(IntegerType()))])
 
 
 def _keys(graphs: pa.Array, pieces: Pieces) -> pa.Array:
@@ -23,8 +24,8 @@ def _keys(graphs: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.array(np.frombuffer(digits, "S32"), mask=missing).cast(pa.string())
 
 
-def _texts(graphs: pa.Array, pieces: Pieces) -> pa.Array:
-    """The SMILES of the given pieces, sorted and joined per graph."""
+def _texts(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
+    """The SMILES of the given pieces, sorted and joined per graph, and each piece's atom numbers as written."""
     pieces = pieces.untied(Pieces.any_tie)
     size, a, b = len(pieces.atom), pieces.a, pieces.b
     order = np.lexsort((pieces.colour, np.bincount(np.r_[a, b], minlength=size), pieces.owner))
@@ -43,10 +44,13 @@ def _texts(graphs: pa.Array, pieces: Pieces) -> pa.Array:
         sign = bond_text(bond_type, ring, symbols[one].islower() and symbols[other].islower())
         bonds[one][other - start] = bonds[other][one - start] = sign
 
-    texts = [[] for _ in range(len(graphs))]
+    texts, written = [[] for _ in range(len(graphs))], []
     for row, start, end in zip(pieces.source, first, first[1:]):
-        texts[row].append(spell(symbols[start:end], bonds[start:end]))
-    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string())
+        text, walk = spell(symbols[start:end], bonds[start:end])
+        texts[row].append(text)
+        written += walk
+    numbers = atoms.field("no").take(first[pieces.owner] + np.array(written, int))
+    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string()), numbers
 
 
 def _keyed_texts(graphs: pa.Array) -> pa.Array:
@@ -55,7 +59,8 @@ def _keyed_texts(graphs: pa.Array) -> pa.Array:
     keys = _keys(graphs, pieces)
     first_alike = pc.index_in(keys, keys, skip_nulls=True)
     needed, _ = pieces.take(np.flatnonzero(np.isin(pieces.source, first_alike.drop_null().to_numpy())))
-    return pa.StructArray.from_arrays([keys, _texts(graphs, needed).take(first_alike)], KEYED_TEXT.names)
+    texts, _ = _texts(graphs, needed)
+    return pa.StructArray.from_arrays([keys, texts.take(first_alike)], KEYED_TEXT.names)
 
 
 def graph_key(graph: Column | str, layer: int = CHARGES) -> Column:
@@ -82,5 +87,21 @@ def graph_smiles(graphs: pa.Array) -> pa.Array:
 def keyed_smiles(graph_lists: pa.Array) -> pa.Array:
     """The finest key and the canonical SMILES of each graph in an array; null for null."""
     graphs, row = unnest(graph_lists)
-    offsets = np.searchsorted(row, np.arange(len(graph_lists) + 1))
-    return pa.ListArray.from_arrays(offsets, _keyed_texts(graphs), mask=graph_lists.is_null())
+    return nest(_keyed_texts(graphs), row, graph_lists)
+
+
+@F.arrow_udf(MAPPED_TEXT)
+def mapped_smiles(graphs: pa.Array) -> pa.Array:
+    """Key and canonical SMILES of a connected graph, with the number of each atom in the order of that text."""
+    pieces = Pieces.of(graphs, CHARGES).identified()
+    texts, numbers = _texts(graphs, pieces)
+    atom_map = nest(numbers, pieces.source[pieces.owner], graphs)
+    return pa.StructArray.from_arrays([_keys(graphs, pieces), texts, atom_map], MAPPED_TEXT.names, mask=graphs.is_null())
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def table_keys(table_lists: pa.Array) -> pa.Array:
+    """The finest key of each connection table in an array. Any text may stand for an element."""
+    tables, row = unnest(table_lists)
+    graphs = label_tables(tables)
+    return nest(_keys(graphs, Pieces.of(graphs, CHARGES).identified()), row, table_lists)

@@ -78,6 +78,10 @@ def framework(graph: str) -> Column:
     return F.expr(_part(graph, "x.framework"))
 
 
+def ring_system_names(graph: str) -> Column:
+    return F.expr(_names(graph, "system"))
+
+
 def piece_count(graph: str) -> Column:
     return F.expr(f"array_size({_names(graph, 'piece')})")
 

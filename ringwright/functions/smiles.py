@@ -1,14 +1,16 @@
 """Read SMILES into graphs: Spark checks the grammar and cuts tokens, numpy wires the bonds."""
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from ringwright.functions.graph import AROMATIC, DOUBLE, GRAPH, SINGLE, TRIPLE, let
-from ringwright.functions.topology import labelled_graphs, ring_bonds, unnest
+from ringwright.functions.topology import labelled_graphs, nest, ring_bonds, unnest
 
 BOND_TYPES = {"-": SINGLE, "/": SINGLE, "\\": SINGLE, "=": DOUBLE, "#": TRIPLE, ":": AROMATIC}
 
@@ -65,47 +67,59 @@ def _chain_origins(closes: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.where((found >= 0) & (found < position), found, -1)
 
 
-@F.arrow_udf(GRAPH)
-def smiles_graph(token_lists: pa.Array) -> pa.Array:
-    """Bond the atoms along chains, branches and ring labels; null where they do not fit together.
-
-    Hydrogen counts, stereo marks and atom classes are not part of the graph.
-    """
+def _wire(token_lists: pa.Array) -> SimpleNamespace:
+    """Find, for each token, the ``atom`` it stands at, the ``partner`` it bonds that to or -1, and the ``bond``."""
     tokens, token_row = unnest(token_lists)
     coded = tokens.dictionary_encode()
     known = np.array([_decode(token) for token in coded.dictionary.to_pylist()], _TOKEN_FIELDS)
     code = coded.indices.to_numpy()
-    label, written = known["label"][code], known["bond"][code]
+    label, bond = known["label"][code], known["bond"][code]
     readable = token_lists.is_valid().to_numpy(zero_copy_only=False)
-
     is_atom = label < 0
-    atom, row = code[is_atom], token_row[is_atom]
+    atom, partner = np.cumsum(is_atom) - 1, np.full(len(code), -1)
+
+    code, row = code[is_atom], token_row[is_atom]
     first = np.searchsorted(row, row)
-    origin = _chain_origins(known["closes"][atom], known["opens"][atom])
+    origin = _chain_origins(known["closes"][code], known["opens"][code])
     readable[row[(origin < first) & (np.arange(len(row)) > first)]] = False
-    chained = np.flatnonzero((origin >= first) & ~known["detached"][atom])
+    partner[is_atom] = np.where((origin < first) | known["detached"][code], -1, origin)
 
     uses = np.flatnonzero(~is_atom)
     uses = uses[np.lexsort((label[uses], token_row[uses]))]
     names, counts = np.unique(token_row[uses] * 100 + label[uses], return_counts=True)
     readable[names[counts % 2 == 1] // 100] = False
     opening, closing = uses[readable[token_row[uses]]].reshape(-1, 2).T
-    types = written[opening], written[closing]
-    readable[token_row[opening[(np.minimum(*types) > 0) & (types[0] != types[1])]]] = False
-
-    holder = np.cumsum(is_atom) - 1
-    bonds = np.hstack(
-        [
-            [origin[chained], chained, written[is_atom][chained]],
-            [holder[opening], holder[closing], np.maximum(*types)],
-        ]
-    )
-    a, b, bond_type = bonds[:, np.argsort(bonds[1], kind="stable")]
-    ring, lower = ring_bonds(len(row), a, b), known["lower"][atom]
-    bond_type = np.where(bond_type > 0, bond_type, np.where(ring & lower[a] & lower[b], AROMATIC, SINGLE))
+    written = bond[opening], bond[closing]
+    readable[token_row[opening[(np.minimum(*written) > 0) & (written[0] != written[1])]]] = False
+    partner[opening], partner[closing] = atom[closing], atom[opening]
+    bond[closing] = np.maximum(*written)
+    return SimpleNamespace(readable=readable, row=row, known=known, code=code, atom=atom, partner=partner, bond=bond)
+
+
+@F.arrow_udf(GRAPH)
+def smiles_graph(token_lists: pa.Array) -> pa.Array:
+    """Bond the atoms along chains, branches and ring labels; null where they do not fit together.
+
+    Hydrogen counts, stereo marks and atom classes are not part of the graph.
+    """
+    wired = _wire(token_lists)
+    known, code, backward = wired.known, wired.code, (wired.partner >= 0) & (wired.partner <= wired.atom)
+    a, b, written = wired.partner[backward], wired.atom[backward], wired.bond[backward]
+    ring, lower = ring_bonds(len(code), a, b), known["lower"][code]
+    bond_type = np.where(written > 0, written, np.where(ring & lower[a] & lower[b], AROMATIC, SINGLE))
     atoms = {
-        "element": pa.array(known["element"].tolist(), pa.string()).take(atom),
-        "charge": known["charge"][atom],
-        "isotope": known["isotope"][atom],
+        "element": pa.array(known["element"].tolist(), pa.string()).take(code),
+        "charge": known["charge"][code],
+        "isotope": known["isotope"][code],
     }
-    return labelled_graphs(readable, row, atoms, a, b, bond_type, ring)
+    return labelled_graphs(wired.readable, wired.row, atoms, a, b, bond_type, ring)
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("atom", LongType()), StructField("partner", LongType())])))
+def token_bonds(token_lists: pa.Array) -> pa.Array:
+    """Per token, the number of its atom and of the partner it bonds that to, or 0. Stereo marks refer to this order."""
+    wired = _wire(token_lists)
+    row = wired.row[wired.atom]
+    before = np.searchsorted(wired.row, row) - 1
+    numbers = [wired.atom - before, np.maximum(wired.partner - before, 0)]
+    return nest(pa.StructArray.from_arrays(numbers, ["atom", "partner"]), row, token_lists)

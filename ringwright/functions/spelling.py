@@ -41,8 +41,8 @@ def _nearest_first(bonds: list[dict[int, str]]) -> list[list[int]]:
     return [sorted(others, key=rank.get) for others in bonds]
 
 
-def spell(atoms: list[str], bonds: list[dict[int, str]]) -> str:
-    """SMILES from each atom's text and, per atom, the bond text to each neighbour."""
+def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]]:
+    """SMILES from each atom's text and its bond text to each neighbour, and the order the atoms have in it."""
     neighbours = _nearest_first(bonds)
     reached_from, last_branch, pending = {}, {}, [(0, None)]
     while pending:
@@ -65,4 +65,4 @@ def spell(atoms: list[str], bonds: list[dict[int, str]]) -> str:
                 text.append(_label_text(labels[atom, other]))
         if atom not in last_branch:
             text.append(")")
-    return "".join(text[:-1])
+    return "".join(text[:-1]), list(reached_from)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ringwright.functions.graph import GRAPH
 
@@ -34,6 +35,12 @@ def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.list_flatten(lists), np.repeat(np.arange(len(lists)), sizes)
 
 
+def nest(items: pa.Array, row: np.ndarray, like: pa.Array) -> pa.Array:
+    """Undo ``unnest``: a list column with the rows and the nulls of another column."""
+    offsets = np.searchsorted(row, np.arange(len(like) + 1))
+    return pa.ListArray.from_arrays(offsets, items, mask=like.is_null())
+
+
 def connect(size: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest node of each node's component, and which edges form a spanning forest."""
     root = np.arange(size)
@@ -91,12 +98,11 @@ def ring_bonds(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ring
 
 
-def _nest(fields: dict, row: np.ndarray, readable: np.ndarray) -> pa.Array:
+def _records(fields: dict, row: np.ndarray, readable: np.ndarray) -> pa.Array:
     columns = [pa.array(values) if isinstance(values, np.ndarray) else values for values in fields.values()]
     columns = [c.cast(pa.int32()) if pa.types.is_integer(c.type) else c for c in columns]
     items = pa.StructArray.from_arrays(columns, list(fields)).filter(readable[row])
-    offsets = np.searchsorted(row[readable[row]], np.arange(len(readable) + 1))
-    return pa.ListArray.from_arrays(offsets, items)
+    return nest(items, row[readable[row]], pa.array(readable))
 
 
 def labelled_graphs(
@@ -127,17 +133,34 @@ def labelled_graphs(
 
     atoms = dict(no=no, **atoms, piece=piece, system=system, framework=in_core)
     bonds = dict(a=no[a], b=no[b], type=bond_type, piece=piece[a], system=system[a] * ring, framework=core)
-    columns = [_nest(atoms, row, readable), _nest(bonds, row[a], readable)]
+    columns = [_records(atoms, row, readable), _records(bonds, row[a], readable)]
     return pa.StructArray.from_arrays(columns, ["atoms", "bonds"], mask=pa.array(~readable))
 
 
-@F.arrow_udf(GRAPH)
-def label_graph(tables: pa.Array) -> pa.Array:
+def _bond_ends(bond_lists: pa.Array, atom_row: np.ndarray) -> list[np.ndarray]:
+    bonds, row = unnest(bond_lists)
+    first = np.searchsorted(atom_row, row)
+    return [first + bonds.field(end).to_numpy() - 1 for end in "ab"]
+
+
+def label_tables(tables: pa.Array) -> pa.Array:
     """Turn connection tables, whose bonds count their atoms from 1, into labelled graphs."""
     atoms, row = unnest(pc.struct_field(tables, "atoms"))
-    bonds, bond_row = unnest(pc.struct_field(tables, "bonds"))
-    a, b = (np.searchsorted(row, bond_row) + bonds.field(end).to_numpy() - 1 for end in "ab")
+    bond_lists = pc.struct_field(tables, "bonds")
+    a, b = _bond_ends(bond_lists, row)
     fields = {name: atoms.field(name) for name in ("element", "charge", "isotope")}
     readable = tables.is_valid().to_numpy(zero_copy_only=False)
-    bond_type = bonds.field("type").to_numpy()
+    bond_type = pc.list_flatten(bond_lists).field("type").to_numpy()
     return labelled_graphs(readable, row, fields, a, b, bond_type, ring_bonds(len(row), a, b))
+
+
+label_graph = F.arrow_udf(label_tables, GRAPH)
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def connected_groups(flag_lists: pa.Array, bond_lists: pa.Array) -> pa.Array:
+    """Per atom, the smallest atom number that it reaches along bonds between flagged atoms."""
+    flags, row = unnest(flag_lists)
+    flags, (a, b) = flags.to_numpy(zero_copy_only=False), _bond_ends(bond_lists, row)
+    root, _ = connect(len(row), a[flags[a] & flags[b]], b[flags[a] & flags[b]])
+    return nest(pa.array(root - np.searchsorted(row, row) + 1), row, flag_lists)
