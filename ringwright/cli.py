@@ -1,24 +1,28 @@
-"""The command line: ``export`` a registry, ``load`` result files, or ``run`` any other job."""
+"""Key and fragment chemical registries, load the results, and analyse the fragment table."""
 
 import argparse
+import inspect
 import logging
 import os
-import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ringwright.operators.export import Export
 from ringwright.operators.loading import load_lines
 from ringwright.plans.export.inputs import open_registry
 from ringwright.plans.export.jobs import export_compounds, export_ids, export_samples, read_id_files
+from ringwright.plans.export.restart import RestartableExport
+from ringwright.plans.index import batch_jobs
 from ringwright.plans.load.strict import load_strictly
 from ringwright.sources import files
 from ringwright.sources.fragment_table import open_fragment_table
 from ringwright.sources.properties import read_properties
-from ringwright.sources.scratch import intermediate_tables
-from ringwright.sources.tables import SCHEMAS, write_table
+from ringwright.sources.scratch import intermediate_tables, materialize
+from ringwright.sources.tables import SCHEMAS, read_table, write_table
 from ringwright.sources.text_files import full_path, read_lines, read_numbered_lines
+from ringwright.streaming import jobs as streams
+from ringwright.streaming.inbox import watch_table, watch_text_files
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +31,20 @@ PREVIEW_ROWS = 20
 # A properties file whose name starts with this, in any case, describes the public compound registry.
 COMPOUND_SETTINGS_PREFIX = "chembl"
 
+# The streaming jobs, each with the table whose Parquet files it watches for, or None for text files.
+STREAMS = {
+    "sample_fragments": (streams.sample_fragments, "samples"),
+    "result_file_load": (streams.result_file_load, None),
+    "id_queue": (streams.id_queue, None),
+    "fragment_counts": (streams.fragment_counts, "loaded_fragments"),
+    "load_progress": (streams.load_progress, "loaded_fragments"),
+    "parent_register": (streams.parent_register, "loaded_fragments"),
+}
+
+
+class UsageError(Exception):
+    """A call that is refused before anything is written."""
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringwright", description=__doc__)
@@ -38,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("id_lists", nargs="?", help="a file or folder of sample ids, one per line")
     export.add_argument("--output", default="fragments", help="the folder to replace (default: %(default)s)")
 
+    ranges = commands.add_parser("export-ranges", help="export the compounds so that a stopped run can be resumed")
+    ranges.add_argument("properties", help=settings_help)
+    ranges.add_argument("run_id", help="the same id resumes the run, another one replaces the folder")
+    ranges.add_argument("--output", default="fragments", help="the folder of the run (default: %(default)s)")
+    ranges.add_argument("--ranges", type=int, default=RestartableExport.ranges, help="the number of key ranges")
+
     load = commands.add_parser("load", help="append result files to the fragment table")
     load.add_argument("properties", help=settings_help)
     load.add_argument("source", help="the source name to stamp on the rows")
@@ -45,38 +69,44 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="stop at the first malformed line")
     load.add_argument("--report", help="the folder for row counts and malformed lines")
 
+    commands.add_parser("jobs", help="list the jobs that 'run' knows, with their options")
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
-    run.add_argument("job", help="a function of ringwright.plans, such as catalogue.keys.layer_census")
+    run.add_argument("job", help="a name from 'jobs'")
     run.add_argument("data", help="the folder of input tables")
-    run.add_argument("output", help="the Parquet table to replace with the job's result")
+    run.add_argument("result", help="the Parquet table to replace with the job's result")
+    run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
+
+    watch = commands.add_parser("watch", help="run a streaming job on the files that arrive in a folder")
+    watch.add_argument("job", choices=STREAMS)
+    watch.add_argument("inbox", help="the folder to watch")
+    watch.add_argument("folder", help="the folder for the job's table and checkpoint")
+    watch.add_argument("--data", help="the folder with the samples table, for id_queue")
+    watch.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     return parser
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
-    """The checked arguments. A bad call exits with a usage message before Spark is started."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "run":
-        try:
-            arguments.job = pkgutil.resolve_name(f"ringwright.plans.{arguments.job}")
-        except (AttributeError, ImportError, ValueError):
-            parser.error(f"there is no job {arguments.job}")
-        return arguments
+    """The arguments of a call. A malformed call exits with a usage message before Spark is started."""
+    return _parser().parse_args(argv)
+
+
+def _settings(spark: SparkSession, path: str) -> dict[str, str]:
     try:
-        arguments.settings = read_properties(arguments.properties)
+        settings = read_properties(spark, path)
     except OSError as error:
-        parser.error(f"cannot read {arguments.properties}: {error.strerror}")
-    if not arguments.settings.get("url"):
-        parser.error(f"{arguments.properties} has no url")
-    if arguments.command == "load" and (os.path.isfile(arguments.source) or "/" in arguments.source):
-        parser.error(f"{arguments.source} looks like a path, not a source name")
-    return arguments
+        raise UsageError(f"cannot read the properties: {error}") from error
+    if not settings.get("url"):
+        raise UsageError(f"{path} has no url")
+    return settings
 
 
 def export_command(spark: SparkSession, arguments: argparse.Namespace) -> tuple[str, Export]:
     """Choose the input, show its schema, export it and preview the result. Returns the mode and the export."""
-    registry = open_registry(spark, arguments.settings)
+    registry = open_registry(spark, _settings(spark, arguments.properties))
     if arguments.id_lists is not None:
+        if not files.exists(spark, arguments.id_lists):
+            raise UsageError(f"{arguments.id_lists} does not exist")
         ids = read_id_files(spark, arguments.id_lists)
         ids.printSchema()
         mode, export = "id_list", export_ids(ids, registry.samples(), arguments.output)
@@ -92,8 +122,21 @@ def export_command(spark: SparkSession, arguments: argparse.Namespace) -> tuple[
     return mode, export
 
 
+def export_ranges_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Export the ranges of compounds that the named run has not finished yet."""
+    registry = open_registry(spark, _settings(spark, arguments.properties))
+    try:
+        export = RestartableExport(spark, arguments.output, arguments.run_id, arguments.ranges)
+    except ValueError as error:
+        raise UsageError(error) from error
+    export.run(registry.compounds())
+
+
 def load_command(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Load the named files, skipping missing ones. Returns whether the run reached its end."""
+    table = open_fragment_table(spark, _settings(spark, arguments.properties))
+    if os.path.isfile(arguments.source) or "/" in arguments.source:
+        raise UsageError(f"{arguments.source} looks like a path, not a source name")
     paths = []
     for name in arguments.files:
         if files.exists(spark, name):
@@ -103,9 +146,9 @@ def load_command(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     if not paths:
         log.info("0 rows inserted in total")
         return True
-    table = open_fragment_table(spark, arguments.settings)
-    rows = [(place, 1, arguments.source, full_path(path)) for place, path in enumerate(paths)]
-    requests = spark.createDataFrame(rows, SCHEMAS["load_requests"])
+
+    rows = [(request_id, 1, arguments.source, full_path(path)) for request_id, path in enumerate(paths)]
+    requests = materialize(spark.createDataFrame(rows, SCHEMAS["load_requests"]), "requests")
     if arguments.strict:
         outcomes = load_strictly(read_numbered_lines(spark, paths, full_paths=True), requests, table)
         return outcomes.where("status = 'stopped'").isEmpty()
@@ -113,17 +156,82 @@ def load_command(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return True
 
 
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def jobs_command() -> None:
+    """Print each job with its options and the first line of its description."""
+    for name, job in batch_jobs().items():
+        print(name, *(f"[{option}={default or 'FOLDER'}]" for option, default in _defaults(job).items()))
+        print("   ", inspect.getdoc(job).splitlines()[0].replace("``", ""))
+
+
+def _options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """The values of ``--set``, each of the type of its option's default. Options without one are folders."""
+    defaults, options = _defaults(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise UsageError(f"{job.__name__} has no option {name}")
+        try:
+            options[name] = text if defaults[name] is None else type(defaults[name])(text)
+        except ValueError as error:
+            raise UsageError(f"bad value for {name}: {error}") from error
+    return options
+
+
+def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a batch job, write its result and preview it."""
+    job = batch_jobs().get(arguments.job)
+    if job is None:
+        raise UsageError(f"there is no job {arguments.job}; 'ringwright jobs' lists them")
+    result = job(spark, arguments.data, **_options(job, arguments.set))
+    write_table(result, arguments.result).show(PREVIEW_ROWS)
+
+
+def watch_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a streaming job from where it last stopped."""
+    job, table = STREAMS[arguments.job]
+    if job is streams.id_queue and arguments.data is None:
+        raise UsageError("id_queue needs --data")
+    registry = [read_table(spark, arguments.data, "samples")] if job is streams.id_queue else []
+    arriving = watch_table(spark, arguments.inbox, table) if table else watch_text_files(spark, arguments.inbox)
+    wired = job(arriving, *registry, arguments.folder)
+    if arguments.once:
+        wired.catch_up()
+        wired.result().show(PREVIEW_ROWS)
+    else:
+        wired.start().awaitTermination()
+
+
+def _dispatch(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    match arguments.command:
+        case "export":
+            export_command(spark, arguments)
+        case "export-ranges":
+            export_ranges_command(spark, arguments)
+        case "load":
+            return 0 if load_command(spark, arguments) else 1
+        case "run":
+            run_command(spark, arguments)
+        case "watch":
+            watch_command(spark, arguments)
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The status is 1 if a strict load was stopped; a refused call exits with 2."""
     arguments = parse_arguments(argv)
+    if arguments.command == "jobs":
+        jobs_command()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ringwright").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"ringwright {arguments.command}").getOrCreate()
-    with intermediate_tables(spark):
-        if arguments.command == "load":
-            return 0 if load_command(spark, arguments) else 1
-        if arguments.command == "export":
-            export_command(spark, arguments)
-        else:
-            write_table(arguments.job(spark, arguments.data), arguments.output).show(PREVIEW_ROWS)
-    return 0
+    try:
+        with intermediate_tables(spark):
+            return _dispatch(spark, arguments)
+    except UsageError as error:
+        _parser().error(str(error))

@@ -1,55 +1,68 @@
 """Greedy maximum coverage: pick, again and again, the set that adds the most new fragments."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import lookup_join
+from ringwright.operators.fragment_sets import holder_bits
+from ringwright.operators.skew import balanced_join
 from ringwright.sources.scratch import materialize
 
 SHORTLIST = 16
 
 
-def _safe_picks(names: list[str], overlaps: dict[int, int], rival: tuple[int, str], wanted: int) -> dict[int, int]:
-    """The next picks from a shortlist, as place and gain, for as long as they beat the best set outside it.
+class Pick(NamedTuple):
+    """A set, and how many fragments it adds."""
+
+    set_id: str
+    gain: int
+
+    def rank(self) -> tuple[int, str]:
+        """Sorts better picks first: by falling gain, then by name."""
+        return -self.gain, self.set_id
+
+
+def _safe_picks(shortlist: list[str], overlaps: dict[int, int], rival: Pick) -> list[Pick]:
+    """The next picks from a shortlist, for as long as they beat the best set outside it.
 
     ``overlaps`` counts the uncovered fragments by the bit pattern of the shortlisted sets that hold
     them. Gains only ever fall, so the rival's present gain bounds all sets outside the list.
     """
-    picks: dict[int, int] = {}
-    while len(picks) < wanted:
-        gains = [sum(n for holders, n in overlaps.items() if holders >> place & 1) for place in range(len(names))]
-        loss, name, place = min((-gain, name, place) for place, (gain, name) in enumerate(zip(gains, names)))
-        if (loss, name) >= (-rival[0], rival[1]):
-            break
-        picks[place] = -loss
-        overlaps = {holders: n for holders, n in overlaps.items() if not holders >> place & 1}
-    return picks
+    bits = {set_id: 1 << place for place, set_id in enumerate(shortlist)}
+    picks = []
+    while True:
+        gains = {set_id: sum(n for holders, n in overlaps.items() if holders & bit) for set_id, bit in bits.items()}
+        best = min(map(Pick._make, gains.items()), key=Pick.rank)
+        if best.rank() >= rival.rank():
+            return picks
+        picks.append(best)
+        overlaps = {holders: n for holders, n in overlaps.items() if not holders & bits[best.set_id]}
 
 
-def greedy_cover(sets: DataFrame, picks: int) -> list[tuple[str, int]]:
-    """Up to ``picks`` pairs of ``set_id`` and the number of ``fragments`` it adds; ties go to the smallest id.
+def greedy_cover(members: DataFrame, count: int) -> list[Pick]:
+    """Up to ``count`` picks from rows of ``set_id`` and ``fragment_h4``; ties go to the smallest id.
 
     The result is that of one pass over the sets per pick, but one pass usually settles several
     picks. Only the ids of its shortlist and their overlap counts, at most 2 ** 16, leave the cluster.
     """
-    members = uncovered = sets.selectExpr("set_id", "explode(fragments) AS fragment")
-    covered = members.select("fragment").limit(0)
-    chosen: list[tuple[str, int]] = []
-    while ranking := uncovered.groupBy("set_id").count().orderBy(F.desc("count"), "set_id").head(SHORTLIST + 1):
-        names = [row.set_id for row in ranking[:SHORTLIST]]
-        rival = (ranking[-1]["count"], ranking[-1].set_id) if len(ranking) > SHORTLIST else (0, "")
-        shortlisted = (
-            uncovered.where(F.col("set_id").isin(names))
-            .withColumn("place", F.array_position(F.lit(names), F.col("set_id")).cast("int"))
-            .groupBy("fragment")
-            .agg(F.expr("bit_or(shiftleft(1, place - 1)) AS holders"))
-        )
-        overlaps = dict(shortlisted.groupBy("holders").count().collect())
-        settled = _safe_picks(names, overlaps, rival, picks - len(chosen))
-        chosen += [(names[place], gain) for place, gain in settled.items()]
-        if len(chosen) == picks:
-            break
-        gained = shortlisted.where(f"holders & {sum(1 << place for place in settled)} != 0").select("fragment")
-        covered = materialize(covered.union(gained), "covered-fragments")
-        uncovered = lookup_join(members, covered, ["fragment"], "anti")
-    return chosen
+    picks: list[Pick] = []
+    uncovered, covered = members, members.select("fragment_h4").limit(0)
+    while True:
+        gains = uncovered.groupBy("set_id").count().orderBy(F.desc("count"), "set_id")
+        ranking = [Pick(*row) for row in gains.head(SHORTLIST + 1)]
+        if not ranking:
+            return picks
+        rival = ranking.pop() if len(ranking) > SHORTLIST else Pick("", 0)
+        shortlist = [pick.set_id for pick in ranking]
+
+        shortlisted = uncovered.where(F.col("set_id").isin(shortlist))
+        patterns = shortlisted.groupBy("fragment_h4").agg(holder_bits("set_id", shortlist).alias("holders"))
+        settled = _safe_picks(shortlist, dict(patterns.groupBy("holders").count().collect()), rival)
+        picks += settled
+        if len(picks) >= count:
+            return picks[:count]
+
+        gained = shortlisted.where(F.col("set_id").isin([pick.set_id for pick in settled]))
+        covered = materialize(covered.union(gained.select("fragment_h4")), "covered-fragments")
+        uncovered = balanced_join(members, covered, ["fragment_h4"], "anti")

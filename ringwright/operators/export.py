@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringwright.operators.profiles import NO_STRUCTURE
+from ringwright.operators.skew import repeat_rows
 from ringwright.sources import files
-from ringwright.sources.result_files import EXPORT_COLUMNS, breaks_line, read_exported_rows, result_writer
+from ringwright.sources.result_files import breaks_line, read_exported_rows, result_writer
 from ringwright.sources.scratch import materialize, scratch_folder
 from ringwright.sources.tables import KEYS
 
@@ -18,13 +19,14 @@ log = logging.getLogger(__name__)
 FAILED = "_failed"
 SET_ASIDE = "_set_aside"
 
+# What one input row adds to each count.
 _INPUT_COUNTS = {
-    "input_rows": "count(*)",
-    "fragment_rows": "nvl(sum(nvl2(fragments, size(fragments), 0)), 0)",
-    "failed": "count(error)",
-    "no_structure": f"count_if(error = '{NO_STRUCTURE}')",
-    "not_standardised": "count_if(NOT standardised)",
-    "without_fragments": "count_if(error IS NULL AND fragments IS NULL)",
+    "input_rows": "1",
+    "fragment_rows": "nvl2(fragments, size(fragments), 0)",
+    "failed": "int(error IS NOT NULL)",
+    "no_structure": f"int(error = '{NO_STRUCTURE}')",
+    "not_standardised": "int(NOT standardised)",
+    "without_fragments": "int(error IS NULL AND fragments IS NULL)",
 }
 
 
@@ -56,48 +58,59 @@ def flatten(enriched: DataFrame) -> DataFrame:
     return enriched.select("struc_id", *KEYS, F.explode_outer("fragments").alias("fragment_h4", "fragment_smiles"))
 
 
-def write_export(enriched: DataFrame, folder: str | None = None, also_set_aside: Column | None = None) -> Export:
-    """Write the output of a profile to a folder of result files, replacing earlier output.
+def write_result_files(rows: DataFrame, folder: str, also_set_aside: Column | None = None) -> dict[str, int]:
+    """Write rows of eight fields as result files, replacing earlier output. Returns the row counts.
 
-    The profile runs once, into a table from which the files and reports are made, and the counts
-    are observed during those writes. Failed structures are listed in ``_failed``. Rows that a line
-    cannot carry, and those that meet ``also_set_aside``, go to ``_set_aside`` instead of the files.
+    Rows that a line cannot carry, and those that meet ``also_set_aside``, go to the Parquet table
+    ``_set_aside`` inside the folder instead.
     """
-    folder = folder or scratch_folder(enriched.sparkSession, "fragments")
-    inputs, outputs = Observation(), Observation()
-    table = materialize(
-        enriched.selectExpr(
-            "struc_id", *KEYS, "fragments", "standardised", "error", "nvl2(error, structure, NULL) AS structure"
-        ).observe(inputs, *(F.expr(count).alias(name) for name, count in _INPUT_COUNTS.items())),
-        "enriched",
-    )
-
-    rows = flatten(table)
-    aside = breaks_line(*EXPORT_COLUMNS)
-    if also_set_aside is not None:
-        aside |= also_set_aside
+    unfit = breaks_line(*rows.columns)
+    aside = unfit if also_set_aside is None else unfit | also_set_aside
+    seen = Observation()
     marked = rows.withColumn("aside", aside).observe(
-        outputs, F.expr("count(*) AS output_rows"), F.expr("count_if(aside) AS set_aside")
+        seen, F.count("*").alias("output_rows"), F.count_if("aside").alias("set_aside")
     )
     result_writer(marked.where("NOT aside").drop("aside")).save(folder)
-
-    counts = ExportCounts(**inputs.get, **outputs.get)
-    if counts.set_aside:
+    if seen.get["set_aside"]:
         rows.where(aside).write.parquet(f"{folder}/{SET_ASIDE}")
-        log.warning("%d rows do not fit a result file, see %s/%s", counts.set_aside, folder, SET_ASIDE)
+        log.warning("%d rows do not fit a result file, see %s/%s", seen.get["set_aside"], folder, SET_ASIDE)
+    return seen.get
+
+
+def write_export(
+    enriched: DataFrame, folder: str | None = None, also_set_aside: Column | None = None, copies: str | None = None
+) -> Export:
+    """Write the output of a profile to a folder of result files, and list failed structures in ``_failed``.
+
+    The profile runs once, into a table from which the files and reports are made, and the counts
+    are observed during those writes. ``copies`` may name a column that says how many input rows
+    each row stands for.
+    """
+    folder = folder or scratch_folder(enriched.sparkSession, "fragments")
+    seen = Observation()
+    totals = [F.expr(f"nvl(sum({copies or 1} * {value}), 0) AS {name}") for name, value in _INPUT_COUNTS.items()]
+    # Structure texts are bulky, and only those that failed are needed again.
+    slim = enriched.withColumn("structure", F.when(F.col("error").isNotNull(), F.col("structure")))
+    table = materialize(slim.observe(seen, *totals), "enriched")
+
+    rows = flatten(repeat_rows(table, copies) if copies else table)
+    counts = ExportCounts(**seen.get, **write_result_files(rows, folder, also_set_aside))
     if counts.failed:
-        table.where("error IS NOT NULL").select("struc_id", "structure", "error").write.parquet(f"{folder}/{FAILED}")
-        log.warning(
-            "%d inputs failed, %d for lack of a structure, see %s/%s",
-            counts.failed, counts.no_structure, folder, FAILED,
-        )
+        report = f"{folder}/{FAILED}"
+        table.where("error IS NOT NULL").select("struc_id", "structure", "error").write.parquet(report)
+        log.warning("%d inputs failed, %d for lack of a structure, see %s", counts.failed, counts.no_structure, report)
     log.info("exported %d partitions to %s: %s", len(table.inputFiles()), folder, counts)
     return Export(folder, counts, rows)
 
 
+def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The table ``FAILED`` or ``SET_ASIDE`` of an export folder, or None if the export had no such rows."""
+    if not files.exists(spark, f"{folder}/{name}"):
+        return None
+    return spark.read.parquet(f"{folder}/{name}/part-*")
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of an export folder, those set aside included."""
-    rows = read_exported_rows(spark, folder)
-    if files.exists(spark, f"{folder}/{SET_ASIDE}"):
-        return rows.union(spark.read.schema(rows.schema).parquet(f"{folder}/{SET_ASIDE}/part-*"))
-    return rows
+    rows, aside = read_exported_rows(spark, folder), read_side_table(spark, folder, SET_ASIDE)
+    return rows if aside is None else rows.union(aside)

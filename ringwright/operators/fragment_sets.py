@@ -1,10 +1,25 @@
 """Views of the fragment table as sets. An id's fragments are its distinct keys, whatever the source."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringwright.operators.skew import balanced_join, is_small
+from ringwright.sources.scratch import materialize
+
+# About how many fragments may be gathered in one array.
+MAX_LISTED = 5_000
+_SIZE_ERROR = 0.2
+
+# How many ids ``holder_bits`` can tell apart.
+MAX_HOLDER_BITS = 63
+
 
 def fragment_rows(loaded: DataFrame) -> DataFrame:
+    """The rows that have a fragment, repeats included."""
     return loaded.where("fragment_h4 IS NOT NULL")
 
 
@@ -13,14 +28,118 @@ def postings(loaded: DataFrame) -> DataFrame:
     return fragment_rows(loaded).select("id", "fragment_h4").distinct()
 
 
-def fragments_by_id(loaded: DataFrame) -> DataFrame:
-    """Each ``id`` that has any fragment, with its sorted ``fragments``."""
-    return fragment_rows(loaded).groupBy("id").agg(F.expr("sort_array(collect_set(fragment_h4)) AS fragments"))
+def holder_bits(column: str, ids: Sequence[str]) -> Column:
+    """An aggregate that sets bit ``i`` if ``ids[i]`` occurs in the column."""
+    bits = (F.when(F.col(column) == name, F.lit(1 << place)) for place, name in enumerate(ids))
+    return F.bit_or(F.coalesce(*bits, F.lit(0)).cast("bigint"))
+
+
+@dataclass(frozen=True)
+class Holdings:
+    """Who holds what: ``held`` is a stored table with each pair of ``id`` and ``fragment_h4`` once."""
+
+    held: DataFrame
+
+    @classmethod
+    def of(cls, loaded: DataFrame) -> "Holdings":
+        """The holdings of a fragment table."""
+        return cls(materialize(postings(loaded), "postings"))
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Each ``id`` with the ``size`` of its set."""
+        return materialize(self.held.groupBy("id").agg(F.count("*").alias("size")), "set-sizes")
+
+    @cached_property
+    def population(self) -> int:
+        """The number of ids that have any fragment."""
+        return self.sizes.count()
+
+    def largest_ids(self, count: int) -> list[str]:
+        """The ids with the largest sets: ``count`` of them, or as many as ``holder_bits`` can tell apart."""
+        return [row.id for row in self.sizes.orderBy(F.desc("size"), "id").head(min(count, MAX_HOLDER_BITS))]
+
+
+@dataclass(frozen=True)
+class FragmentSets:
+    """Sets of fragments, each with a ``set_id``, its ``size``, a ``digest`` and the ``n_ids`` it stands for.
+
+    A molecule has a handful of fragments, and such a set is ``listed``: one row with the sorted
+    array ``fragments``. But a placeholder id under which many molecules were loaded can hold a
+    large part of the table. Such a set is ``wide`` and stays one row per ``fragment_h4``.
+    """
+
+    listed: DataFrame
+    wide: DataFrame | None = None
+
+    @property
+    def sets(self) -> DataFrame:
+        """One row per set, without its fragments."""
+        sets = self.listed.drop("fragments")
+        return sets if self.wide is None else sets.unionByName(self.wide.drop("fragment_h4").distinct())
+
+    @property
+    def members(self) -> DataFrame:
+        """One row per set and ``fragment_h4``."""
+        members = self.listed.withColumn("fragment_h4", F.explode("fragments")).drop("fragments")
+        return members if self.wide is None else members.unionByName(self.wide)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "FragmentSets":
+        """Apply a step that does not look at the fragments to both kinds of set."""
+        return FragmentSets(step(self.listed), None if self.wide is None else step(self.wide))
+
+    def stored(self, label: str) -> "FragmentSets":
+        """The same sets, computed once."""
+        return self.transform(lambda rows: materialize(rows, label))
+
+
+def _listed_sets(rows: DataFrame) -> DataFrame:
+    gathered = rows.groupBy("set_id").agg(F.sort_array(F.collect_set("fragment_h4")).alias("fragments"))
+    return gathered.selectExpr(
+        "*",
+        "size(fragments) AS size",
+        "array(xxhash64(1, fragments), xxhash64(2, fragments)) AS digest",
+        "1L AS n_ids",
+    )
+
 
+def _wide_sets(rows: DataFrame) -> DataFrame:
+    members = materialize(rows.distinct(), "wide-sets")
+    described = members.groupBy("set_id").agg(
+        F.expr("count(*) AS size"),
+        F.expr("array(bit_xor(xxhash64(1, fragment_h4)), bit_xor(xxhash64(2, fragment_h4))) AS digest"),
+        F.expr("1L AS n_ids"),
+    )
+    return balanced_join(members, materialize(described, "wide-set-digests"), ["set_id"])
 
-def chemotypes(by_id: DataFrame) -> DataFrame:
-    """Each different set of ``fragments`` once, named by its smallest id (``set_id``), with its ``n_ids``.
+
+def sets_by_id(loaded: DataFrame) -> FragmentSets:
+    """The set of each id that has any fragment, with the id as ``set_id``.
+
+    A first, light pass estimates every set's size, so that wide ones are never gathered. The
+    estimate depends on nothing but the set, which keeps equal sets of the same kind.
+    """
+    rows = fragment_rows(loaded).select(F.col("id").alias("set_id"), "fragment_h4")
+    if is_small(rows):
+        return FragmentSets(_listed_sets(rows))
+    sizes = rows.groupBy("set_id").agg(F.approx_count_distinct("fragment_h4", _SIZE_ERROR).alias("size"))
+    wide_ids = materialize(sizes.where(F.col("size") > MAX_LISTED).select("set_id"), "wide-ids")
+    if wide_ids.isEmpty():
+        return FragmentSets(_listed_sets(rows))
+    return FragmentSets(
+        _listed_sets(balanced_join(rows, wide_ids, ["set_id"], "anti")),
+        _wide_sets(balanced_join(rows, wide_ids, ["set_id"], "semi")),
+    )
+
+
+def chemotypes(by_id: FragmentSets) -> FragmentSets:
+    """Each different set once, named by its smallest id, as stored tables.
 
     Working on these rather than on ids keeps copies of one structure from multiplying the work.
     """
-    return by_id.groupBy("fragments").agg(F.min("id").alias("set_id"), F.count("*").alias("n_ids"))
+
+    def merge_equal_sets(rows: DataFrame) -> DataFrame:
+        content = [name for name in rows.columns if name not in ("set_id", "n_ids")]
+        return rows.groupBy(content).agg(F.min("set_id").alias("set_id"), F.sum("n_ids").alias("n_ids"))
+
+    return by_id.transform(merge_equal_sets).stored("chemotypes")

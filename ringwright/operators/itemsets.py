@@ -5,91 +5,96 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import lookup_join
+from ringwright.operators.fragment_sets import Holdings, holder_bits
+from ringwright.operators.skew import balanced_join, spread
 from ringwright.sources.scratch import materialize
 
-WIDE_BASKET = 200
+# A larger set is cut into pages of about this many fragments before its pairs are formed.
+PAGE_SIZE = 250
 
 
-def _pairs(baskets: DataFrame, split_wide: bool) -> DataFrame:
-    """The other columns with each ``first`` and later ``second`` of a basket's sorted ``items``.
+def _pairs_within_ids(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every ``first`` and greater ``second`` among the ``item`` values of each id.
 
-    With ``split_wide``, the work on a wide basket is cut into stretches of first items, which are
-    dealt out to many tasks.
+    Every two pages of an id's items are gathered in a tile of their own, so neither an array nor a
+    task holds a whole large set. Nearly all ids have one page, and thus one tile.
     """
-    others = [name for name in baskets.columns if name != "items"]
-    stretches = baskets.selectExpr("*", f"explode(sequence(1, size(items), {WIDE_BASKET})) AS start")
-    if split_wide:
-        tasks = baskets.sparkSession.sparkContext.defaultParallelism
-        stretches = stretches.where("start = 1").union(stretches.where("start > 1").repartition(tasks))
-    places = stretches.selectExpr("*", f"explode(sequence(start, least(start + {WIDE_BASKET - 1}, size(items)))) AS place")
-    return places.selectExpr(*others, "items[place - 1] AS first", "slice(items, place + 1, size(items)) AS later").selectExpr(
-        *others, "first", "explode(later) AS second"
+    paged_ids = sizes.where(F.col("size") > PAGE_SIZE).selectExpr("id", f"ceil(size / {PAGE_SIZE}) AS pages")
+    paged = balanced_join(members, materialize(paged_ids, "paged-ids"), ["id"], "left").fillna({"pages": 1})
+    tiles = (
+        paged.selectExpr("id", "item", "pmod(hash(item), pages) AS page", "explode(sequence(0, pages - 1)) AS other")
+        .groupBy("id", F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
+        .agg(F.expr("sort_array(collect_list(struct(item, page))) AS entries"))
+    )
+    return (
+        tiles.selectExpr("*", "posexplode(entries) AS (place, first)")
+        .selectExpr("*", "explode(slice(entries, place + 2, size(entries))) AS second")
+        .where("low = high OR first.page != second.page")
+        .selectExpr("first.item AS first", "second.item AS second")
     )
 
 
-def _baskets(members: DataFrame, keys: list[str], item: str) -> DataFrame:
-    grouped = members.groupBy(keys).agg(F.sort_array(F.collect_list(item)).alias("items"))
-    return materialize(grouped.where("size(items) > 1"), "baskets")
-
-
-def _frequent_members(sets: DataFrame, min_ids: int) -> tuple[DataFrame, DataFrame]:
-    """The fragments that at least ``min_ids`` ids hold, and the sets cut down to them."""
-    members = sets.selectExpr("set_id", "n_ids", "explode(fragments) AS fragment")
-    counts = members.groupBy("fragment").agg(F.sum("n_ids").alias("holders"))
-    counts = materialize(counts.where(f"holders >= {min_ids}"), "frequent-fragments")
-    return counts, _baskets(lookup_join(members, counts, ["fragment"], "semi"), ["set_id", "n_ids"], "fragment")
-
-
-def frequent_pairs(sets: DataFrame, min_ids: int) -> DataFrame:
-    """The pairs that at least ``min_ids`` ids hold, with ``n_both`` and each fragment's own count.
+def frequent_pairs(holdings: Holdings, min_ids: int) -> DataFrame:
+    """The pairs of fragments that at least ``min_ids`` ids hold, with ``n_both`` and each one's own count.
 
-    Rare fragments are dropped and equal sets counted once before any pair is formed. The widest
-    sets form no pairs at all while their ids together stay below ``min_ids``: they cannot make a
-    pair frequent by themselves, so it is enough to look up which of them hold the other pairs.
+    Rare fragments are dropped before any pair is formed. The ``min_ids - 1`` largest sets form no
+    pairs at all: they cannot make a pair frequent by themselves, so it is enough to note for each
+    fragment which of them hold it, and to add those that hold both halves of a pair.
     """
-    counts, baskets = _frequent_members(sets, min_ids)
-    widths = baskets.selectExpr("set_id", "n_ids", "size(items) AS width").where(f"width > {WIDE_BASKET}")
-    widest = widths.orderBy(F.desc("width"), "set_id").head(min_ids)
-    aside = [row.set_id for place, row in enumerate(widest, 1) if sum(r.n_ids for r in widest[:place]) < min_ids]
-    is_aside = F.col("set_id").isin(aside)
-
-    pairs = (
-        _pairs(baskets.where(~is_aside).select("n_ids", "items"), split_wide=len(widest) > len(aside))
-        .groupBy(F.col("first").alias("fragment_a"), F.col("second").alias("fragment_b"))
-        .agg(F.sum("n_ids").alias("n_both"))
-        .where(F.col("n_both") >= min_ids - sum(row.n_ids for row in widest[: len(aside)]))
+    largest = holdings.largest_ids(min_ids - 1)
+    counts = holdings.held.groupBy("fragment_h4").agg(
+        F.count("*").alias("n_ids"), holder_bits("id", largest).alias("large_holders")
     )
-    wide_holders = (
-        baskets.where(is_aside)
-        .selectExpr("struct(set_id, n_ids) AS holder", "explode(items) AS fragment")
-        .groupBy("fragment")
-        .agg(F.collect_list("holder").alias("wide"))
+    frequent = materialize(counts.where(F.col("n_ids") >= min_ids), "frequent-fragments")
+    members = balanced_join(holdings.held.where(~F.col("id").isin(largest)), frequent, ["fragment_h4"])
+    return (
+        _pairs_within_ids(members.select("id", F.struct(*frequent.columns).alias("item")), holdings.sizes)
+        .groupBy(
+            F.expr("first.fragment_h4 AS fragment_a"),
+            F.expr("second.fragment_h4 AS fragment_b"),
+            F.expr("first.n_ids AS n_a"),
+            F.expr("second.n_ids AS n_b"),
+            F.expr("bit_count(first.large_holders & second.large_holders) AS n_large"),
+        )
+        .count()
+        .selectExpr("fragment_a", "fragment_b", "count + n_large AS n_both", "n_a", "n_b")
+        .where(F.col("n_both") >= min_ids)
     )
-    described = counts.join(wide_holders, "fragment", "left")
-    for side in "ab":
-        pairs = lookup_join(pairs, described.toDF(f"fragment_{side}", f"n_{side}", f"wide_{side}"), [f"fragment_{side}"])
-    wide_ids = "nvl(aggregate(array_intersect(wide_a, wide_b), 0L, (total, x) -> total + x.n_ids), 0)"
-    return pairs.selectExpr("fragment_a", "fragment_b", f"n_both + {wide_ids} AS n_both", "n_a", "n_b").where(
-        f"n_both >= {min_ids}"
+
+
+def _grown_by_one(combinations: DataFrame) -> DataFrame:
+    """Extend the ``fragments`` of each row by each of its ``later`` ones."""
+    return combinations.selectExpr("*", "posexplode(later) AS (place, added)").selectExpr(
+        "array_append(fragments, added) AS fragments", "slice(later, place + 2, size(later)) AS later", "n_ids"
     )
 
 
-def frequent_combinations(sets: DataFrame, min_ids: int, max_size: int) -> DataFrame:
+def frequent_combinations(holdings: Holdings, min_ids: int, max_size: int) -> DataFrame:
     """The sorted combinations of two to ``max_size`` ``fragments`` that at least ``min_ids`` ids hold.
 
-    Combinations grow by one fragment per pass. A set extends a ``stem`` only by two fragments that
-    each made a frequent combination with it in the pass before, so infrequent ones never multiply.
+    ``min_ids`` should be a fixed share of the population. Then the number of frequent fragments,
+    and with it the size of any id's basket of them, does not grow with the table. Equal baskets are
+    counted once, and only frequent combinations grow by a further fragment in the next pass.
     """
-    baskets = _frequent_members(sets, min_ids)[1].withColumn("stem", F.expr("cast(array() AS array<string>)"))
-    split_wide = not baskets.where(f"size(items) > {WIDE_BASKET}").isEmpty()
-    combination, found = ["stem", "first", "second"], []
+    counts = holdings.held.groupBy("fragment_h4").count()
+    frequent = materialize(counts.where(F.col("count") >= min_ids), "frequent-fragments")
+    baskets = (
+        balanced_join(holdings.held, frequent, ["fragment_h4"], "semi")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("fragment_h4")).alias("later"))
+        .where(F.size("later") > 1)
+        .groupBy("later")
+        .agg(F.count("*").alias("n_ids"))
+    )
+    no_fragments = F.array().cast("array<string>")
+    held = _grown_by_one(spread(materialize(baskets, "baskets")).withColumn("fragments", no_fragments))
+
+    found = []
     for size in range(2, max_size + 1):
-        held = _pairs(baskets, split_wide)
-        counted = held.groupBy(combination).agg(F.sum("n_ids").alias("n_ids")).where(f"n_ids >= {min_ids}")
+        held = _grown_by_one(held)
+        counted = held.groupBy("fragments").agg(F.sum("n_ids").alias("n_ids")).where(F.col("n_ids") >= min_ids)
         if size < max_size:
             counted = materialize(counted, "combinations")
-            kept = lookup_join(held, counted.select(combination), combination, "semi")
-            baskets = _baskets(kept.withColumn("stem", F.expr("array_append(stem, first)")), ["set_id", "n_ids", "stem"], "second")
-        found.append(counted.selectExpr("concat(stem, array(first, second)) AS fragments", "n_ids"))
+            held = balanced_join(held, counted.select("fragments"), ["fragments"], "semi")
+        found.append(counted)
     return reduce(DataFrame.union, found)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwright.functions.topology import connect
-from ringwright.operators.skew import hot_keys, salted_join
+from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.sources.scratch import materialize
 
 CHUNK_BATCHES = 100
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         hubs = hot_keys(edges.selectExpr("explode(array(a, b)) AS node"), ["node"])
         for end in "ab":
-            edges = salted_join(edges, leaders.toDF(end, f"new_{end}"), [end], hot=hubs)
+            edges = balanced_join(edges, leaders.toDF(end, f"new_{end}"), [end], hot=hubs)
         merged = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = materialize(merged.distinct(), "edges")
         if edges.isEmpty():
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        followed = salted_join(earlier, labels.toDF("leader", "later"), ["leader"], "left")
+        followed = balanced_join(earlier, labels.toDF("leader", "later"), ["leader"], "left")
         labels = materialize(followed.selectExpr("node", "nvl(later, leader) AS leader"), "leaders")
     return labels
 
@@ -63,7 +63,7 @@ def named_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     led = nodes.join(connected_components(edges), "node", "left").withColumn("leader", F.nvl("leader", "node"))
     led = materialize(led, "components")
     totals = led.groupBy("leader").agg(F.min("node").alias("component"), F.sum("weight").alias("size"))
-    return salted_join(led, totals, ["leader"]).drop("leader")
+    return balanced_join(led, totals, ["leader"]).drop("leader")
 
 
 def _certain_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +91,8 @@ def exclusive_centres(links: DataFrame) -> DataFrame:
         ordered = pending.repartitionByRange("priority", "node").sortWithinPartitions("priority", "node")
         found.append(materialize(ordered.mapInArrow(_certain_centres, "earlier string"), "centres"))
         hubs = hot_keys(pending, ["earlier"])
-        decided = salted_join(pending, found[-1], ["earlier"], "semi", hubs).select("node").distinct()
-        still_linked = salted_join(pending, decided.toDF("earlier"), ["earlier"], "anti", hubs)
+        decided = balanced_join(pending, found[-1], ["earlier"], "semi", hubs).select("node").distinct()
+        still_linked = balanced_join(pending, decided.toDF("earlier"), ["earlier"], "anti", hubs)
         pending = materialize(still_linked.join(decided, "node", "anti"), "undecided")
     return reduce(DataFrame.union, found).toDF("centre")
 
@@ -106,7 +106,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     climbed = materialize(climbed, "ancestors")
     while not (climbing := climbed.where("NOT done")).isEmpty():
         above = climbed.selectExpr("node AS root", "root AS higher", "depth AS steps", "done AS arrived")
-        moved = salted_join(climbing, above, ["root"]).selectExpr(
+        moved = balanced_join(climbing, above, ["root"]).selectExpr(
             *nodes.columns, "higher AS root", "depth + steps AS depth", "arrived AS done"
         )
         climbed = materialize(climbed.where("done").unionByName(moved), "ancestors")

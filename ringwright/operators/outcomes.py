@@ -1,10 +1,10 @@
-"""Tally what is known about groups of ids, such as assays and hit lists, by fragment."""
+"""Tally screening outcomes by assay and by fragment."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import salted_join
-from ringwright.sources.scratch import materialize
+from ringwright.operators.fragment_sets import Holdings
+from ringwright.operators.skew import balanced_join
 
 
 def assay_outcomes(labels: DataFrame) -> DataFrame:
@@ -12,11 +12,16 @@ def assay_outcomes(labels: DataFrame) -> DataFrame:
     return labels.where("active IN (0, 1)").groupBy("assay_id", "id").agg(F.max("active").alias("active"))
 
 
-def fragment_tallies(held: DataFrame, members: DataFrame, group: str, *measures: Column) -> tuple[DataFrame, DataFrame]:
-    """Measures of the members that have a fragment: per group and fragment, and per group.
+def assay_rates(holdings: Holdings, outcomes: DataFrame) -> DataFrame:
+    """Per assay, the ``base_rate``: the active share of its tested ids that have any fragment."""
+    tested = outcomes.join(holdings.held.select("id").distinct(), "id")
+    return tested.groupBy("assay_id").agg(F.avg("active").alias("base_rate"))
 
-    ``held`` has each pair of id and fragment once, and ``members`` each pair of group and id.
-    """
-    per_fragment = salted_join(held, members, ["id"]).groupBy(group, "fragment_h4").agg(*measures)
-    per_group = members.join(held.select("id").distinct(), "id").groupBy(group).agg(*measures)
-    return per_fragment, materialize(per_group, "group-tallies")
+
+def fragment_outcomes(holdings: Holdings, outcomes: DataFrame) -> DataFrame:
+    """Per assay and fragment, how many tested ids hold it (``n_tested``) and how many active ones (``n_active``)."""
+    return (
+        balanced_join(holdings.held, outcomes, ["id"])
+        .groupBy("assay_id", "fragment_h4")
+        .agg(F.count("*").alias("n_tested"), F.sum("active").alias("n_active"))
+    )

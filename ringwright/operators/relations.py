@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import salted_join
+from ringwright.operators.skew import balanced_join, prefiltered
 
 COMPOUND_TYPE = "COMPOUND"
 
@@ -21,7 +21,7 @@ def compound_ids(public_ids: DataFrame) -> DataFrame:
 
 def compound_structures(compounds: DataFrame, public_ids: DataFrame) -> DataFrame:
     """Each compound once per public id, with ``molregno``. Null molfiles stay."""
-    paired = salted_join(compound_ids(public_ids), compounds, ["molregno"])
+    paired = balanced_join(compound_ids(public_ids), compounds, ["molregno"])
     return paired.selectExpr("struc_id", "molregno", "molfile AS structure")
 
 
@@ -30,6 +30,17 @@ def one_structure_per_id(structures: DataFrame) -> DataFrame:
     return structures.groupBy("struc_id").agg(F.min("structure").alias("structure"), F.count("*").alias("n_matches"))
 
 
+def _structures_for(ids: DataFrame, structures: DataFrame) -> DataFrame:
+    """A short list filters the registry while it is scanned, so that only its matches are shuffled."""
+    return one_structure_per_id(prefiltered(structures, ids, ["struc_id"]))
+
+
 def look_up(ids: DataFrame, structures: DataFrame) -> DataFrame:
     """Give each row of ``ids`` at most one structure. Misses and repeats stay."""
-    return salted_join(ids, one_structure_per_id(structures), ["struc_id"], "left").fillna({"n_matches": 0})
+    return balanced_join(ids, _structures_for(ids, structures), ["struc_id"], "left").fillna({"n_matches": 0})
+
+
+def look_up_once(ids: DataFrame, structures: DataFrame) -> DataFrame:
+    """Each different ``struc_id`` with its structure or null, and how often it is listed as ``n_copies``."""
+    listed = ids.groupBy("struc_id").agg(F.count("*").alias("n_copies"))
+    return listed.join(_structures_for(ids, structures), "struc_id", "left").drop("n_matches")

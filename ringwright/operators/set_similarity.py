@@ -1,21 +1,35 @@
 """Pairs of fragment sets whose Jaccard similarity reaches a threshold.
 
-Sets are compared only where their rarest fragments meet (prefix filtering; Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008). A common fragment therefore brings sets
-together only when they have nothing rarer, and no pair is missed for it.
+The method is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). Order every set's fragments from rare to common. Two sets share nothing before
+their rarest common fragment, so from that fragment on both must have enough ``left``. A set is
+therefore entered only under its first few fragments, and two sets are compared only where two of
+their entries meet. A common fragment brings sets together only when they have nothing rarer, and
+no pair is missed for it.
+
+Fragments are compared by their 64-bit hashes, called codes.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import hot_keys, salted_join, tiled_join
+from ringwright.operators.fragment_sets import FragmentSets
+from ringwright.operators.ordering import number_rows
+from ringwright.operators.skew import balanced_join, tiled_join
 from ringwright.sources.scratch import materialize
 
 HALF = Fraction(1, 2)
 
-_DESCRIPTION = ["set", "size", "bitmap", "left"]
+# Sets up to this size carry their codes in their entries. Larger ones are compared by joining rows.
+MAX_CARRIED = 250
+
+# In the approximate search, fragments in more sets than this need a witness.
+CROWDED_FRAGMENT = 500
+
+_PAIR = ["set_id_a", "set_id_b", "size_a", "size_b", "n_ids_a", "n_ids_b"]
+_SHARED_TAIL = "size(array_intersect(tail_a, tail_b))"
 
 
 def _at_least(value: str, share: Fraction, whole: str) -> str:
@@ -23,87 +37,164 @@ def _at_least(value: str, share: Fraction, whole: str) -> str:
     return f"{share.denominator}L * ({value}) >= {share.numerator}L * ({whole})"
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """One row per set and fragment that another set holds too.
+def _is_enough(shared: str, threshold: Fraction) -> str:
+    """SQL for whether two sets that share so many fragments reach the threshold."""
+    return _at_least(shared, threshold / (1 + threshold), "size_a + size_b")
+
+
+def _tails_suffice(threshold: Fraction) -> str:
+    """SQL for whether two entries share enough.
 
-    ``left`` counts the set's fragments from this one on, in an order from rare to common, and
-    ``bitmap`` has one of 64 bits set for each of the set's fragments.
+    Every bit in which their bitmaps differ stands for a code that they do not share, which rules
+    out most pairs before any array is read.
     """
-    members = sets.selectExpr(
-        "set_id AS set",
-        "size(fragments) AS size",
-        "aggregate(fragments, 0L, (bits, x) -> bits | shiftleft(1L, hash(x) & 63)) AS bitmap",
-        "fragments",
-    ).selectExpr("set", "size", "bitmap", "explode(fragments) AS fragment")
-    shared = members.groupBy("fragment").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("set").orderBy(F.desc("holders"), "fragment")
-    return salted_join(members, shared, ["fragment"]).withColumn("left", F.row_number().over(commonest_first))
-
-
-def _may_reach(threshold: Fraction) -> Column:
-    """Whether two sets that meet at their rarest common fragment can still be similar enough.
-
-    They share no more than either has left, and every bit in which their bitmaps differ stands
-    for a fragment that they do not share.
+    at_most = "(left_a + left_b - bit_count(bitmap_a ^ bitmap_b)) DIV 2"
+    return f"{_is_enough(at_most, threshold)} AND {_is_enough(_SHARED_TAIL, threshold)}"
+
+
+def _shared_members(sets: FragmentSets) -> DataFrame:
+    """One row per set and ``code`` that another set holds too, with the number of its ``holders``."""
+    members = sets.members.select("set_id", "n_ids", "size", F.xxhash64("fragment_h4").alias("code"))
+    shared = members.groupBy("code").agg(F.count("*").alias("holders")).where("holders > 1")
+    return balanced_join(members, shared, ["code"])
+
+
+def _entries(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of the sets that carry their codes.
+
+    An entry's ``signature`` is the code it stands under. Its ``head`` holds the rarer codes, and its
+    ``tail`` the ``left`` ones from the signature on.
     """
-    both = "size_a + size_b"
-    most_shared = f"least(left_a, left_b, ({both} - bit_count(bitmap_a ^ bitmap_b)) DIV 2)"
-    once = "(size_a < size_b OR size_a = size_b AND set_a < set_b)"
-    return F.expr(f"{_at_least(most_shared, threshold / (1 + threshold), both)} AND {once}")
-
-
-def _verified_pairs(sets: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare the sets that have a ``signature`` in common."""
-    signatures = materialize(signatures.select("signature", *_DESCRIPTION), "set-signatures")
-    smaller = signatures.where(_at_least("left", 2 * threshold / (1 + threshold), "size"))
-    sides = (
-        rows.toDF("signature", *(f"{name}_{side}" for name in _DESCRIPTION))
-        for rows, side in ((smaller, "a"), (signatures, "b"))
+    ordered = (
+        members.where(F.col("size") <= MAX_CARRIED)
+        .groupBy("set_id", "n_ids", "size")
+        .agg(F.expr("sort_array(collect_list(struct(holders, code))) AS members"))
+        .selectExpr("set_id", "n_ids", "size", "members.code AS codes", "posexplode(members) AS (place, member)")
+        .withColumn("left", F.size("codes") - F.col("place"))
+    )
+    return ordered.where(_at_least("left", threshold, "size")).selectExpr(
+        "member.code AS signature",
+        "member.holders",
+        "set_id",
+        "n_ids",
+        "size",
+        "left",
+        "slice(codes, 1, place) AS head",
+        "slice(codes, place + 1, left) AS tail",
+        "aggregate(slice(codes, place + 1, left), 0L, (bits, code) -> bits | shiftleft(1L, int(code & 63))) AS bitmap",
     )
-    met = tiled_join(*sides, "signature", _may_reach(threshold))
-    pairs = candidates = materialize(
-        met.selectExpr("least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b").distinct(), "set-candidates"
+
+
+def _meetings(entries: DataFrame, threshold: Fraction, condition: str) -> DataFrame:
+    """The pairs of stored entries with one signature that meet the condition, the smaller set as side ``a``.
+
+    An entry also meets itself. The smaller set of a similar pair shares a larger part of itself,
+    so fewer entries can take that side.
+    """
+
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "signature"})
+
+    smaller = entries.where(_at_least("left", 2 * threshold / (1 + threshold), "size"))
+    possible = _is_enough("least(left_a, left_b)", threshold)
+    in_order = "(size_a < size_b OR set_id_a <= set_id_b)"
+    checks = F.expr(f"size_a <= size_b AND {possible} AND {condition} AND {in_order}")
+    return tiled_join(as_side(smaller, "a"), as_side(entries, "b"), "signature", checks)
+
+
+def _carried_pairs(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
+    """The similar pairs among the entries, each from the one meeting at its rarest common fragment."""
+    is_first_meeting = "set_id_a != set_id_b AND NOT arrays_overlap(head_a, head_b)"
+    checks = f"{_tails_suffice(threshold)} AND {is_first_meeting} AND {condition}"
+    met = _meetings(materialize(entries.drop("holders"), "set-entries"), threshold, checks)
+    return met.selectExpr(*_PAIR, f"{_SHARED_TAIL} AS n_shared")
+
+
+def _may_have_large_pairs(sets: FragmentSets, threshold: Fraction) -> bool:
+    sizes = [row["size"] for row in sets.sets.select("size").orderBy(F.desc("size")).head(2)]
+    return len(sizes) == 2 and sizes[0] > MAX_CARRIED and sizes[1] > threshold * MAX_CARRIED
+
+
+def _large_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs whose larger set does not carry its codes. No set is ever gathered in one place."""
+    large = members.where(_at_least("size", threshold, str(MAX_CARRIED)))
+    large = materialize(
+        number_rows(large, ["set_id"], ["holders", "code"]).selectExpr(
+            "code AS signature", "set_id", "n_ids", "size", "group_rows - row_no + 1 AS left"
+        ),
+        "large-sets",
     )
-    hubs = hot_keys(candidates.selectExpr("explode(array(set_a, set_b)) AS set"), ["set"])
-    for side in "ab":
-        described = sets.selectExpr(f"set_id AS set_{side}", f"fragments AS fragments_{side}", f"n_ids AS ids_{side}")
-        pairs = salted_join(pairs, described, [f"set_{side}"], hot=hubs)
-    either = "size(fragments_a) + size(fragments_b) - n_shared"
+    entries = large.where(_at_least("left", threshold, "size"))
+    met = _meetings(entries, threshold, f"size_b > {MAX_CARRIED} AND set_id_a != set_id_b")
+    candidates = materialize(met.select(_PAIR).distinct(), "large-set-candidates")
     return (
-        pairs.withColumn("n_shared", F.size(F.array_intersect("fragments_a", "fragments_b")))
-        .where(_at_least("n_shared", threshold, either))
-        .selectExpr("set_a", "set_b", "n_shared", f"n_shared / ({either}) AS similarity", "ids_a", "ids_b")
+        balanced_join(large.selectExpr("set_id AS set_id_a", "signature"), candidates, ["set_id_a"])
+        .join(large.selectExpr("set_id AS set_id_b", "signature"), ["set_id_b", "signature"], "semi")
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("n_shared"))
+        .where(_is_enough("n_shared", threshold))
     )
 
 
-def similar_pairs(sets: DataFrame, threshold: Fraction = HALF) -> DataFrame:
-    """Every pair of sets, ``set_a`` before ``set_b``, that is at least ``threshold`` similar.
+def _reported(pairs: DataFrame, sets: FragmentSets, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The given pairs and those of large sets, each in the order of its names and with its similarity."""
+    if _may_have_large_pairs(sets, threshold):
+        pairs = pairs.unionByName(_large_pairs(members, threshold))
+    return pairs.selectExpr(
+        "least(set_id_a, set_id_b) AS set_a",
+        "greatest(set_id_a, set_id_b) AS set_b",
+        "int(n_shared) AS n_shared",
+        "n_shared / (size_a + size_b - n_shared) AS similarity",
+        "if(set_id_a < set_id_b, n_ids_a, n_ids_b) AS ids_a",
+        "if(set_id_a < set_id_b, n_ids_b, n_ids_a) AS ids_b",
+    )
 
-    ``sets`` has ``set_id``, ``fragments`` and ``n_ids``, and is read several times.
-    """
-    prefixes = _rarest_first(sets).where(_at_least("left", threshold, "size"))
-    return _verified_pairs(sets, prefixes.withColumn("signature", F.xxhash64("fragment")), threshold)
+
+def similar_pairs(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
+    """Every pair of stored sets, ``set_a`` before ``set_b``, that is at least ``threshold`` similar."""
+    members = _shared_members(sets)
+    return _reported(_carried_pairs(_entries(members, threshold), threshold), sets, members, threshold)
 
 
-def most_similar_pairs(sets: DataFrame, threshold: Fraction = HALF, witnesses: int = 6) -> DataFrame:
+def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses: int = 4) -> DataFrame:
     """Nearly all of ``similar_pairs``, and nothing else, from far fewer comparisons.
 
-    Sets must meet at a rare fragment and also at a witness: one of the few commoner fragments with
-    the smallest hashes, as in a bottom-k MinHash. Similar sets share about half of those commoner
-    fragments, so each further witness about halves the chance of a miss, and a set with no more of
-    them than witnesses offers them all.
+    Entries under a crowded fragment must also agree in a witness: one of the few later fragments
+    with the smallest hashes, as in a bottom-k MinHash. Similar sets share about half of their later
+    fragments or more, so each further witness at least halves the chance of a miss. A set so small
+    that one shared fragment may be enough keeps its plain entry too.
     """
-    ranked = _rarest_first(sets).groupBy("set", "size", "bitmap").agg(
-        F.expr("sort_array(collect_list(struct(xxhash64(fragment) AS code, left))) AS members")
+    members = _shared_members(sets)
+    later = "transform(slice(tail, 2, left), code -> xxhash64(signature, code))"
+    plain = f"if({_at_least('1', threshold, 'size')}, array(signature), array())"
+    witnessed = f"concat(slice(sort_array({later}), 1, {witnesses}), {plain})"
+    entries = (
+        _entries(members, threshold)
+        .withColumn("signatures", F.expr(f"if(holders > {CROWDED_FRAGMENT}, {witnessed}, array(signature))"))
+        .withColumn("signature", F.explode("signatures"))
     )
-    prefixes = ranked.selectExpr(
-        "set", "size", "bitmap", f"slice(members, 1, {int(4 * witnesses / threshold)}) AS sample", "members"
-    ).selectExpr("set", "size", "bitmap", "sample", "explode(members) AS rare")
-    commoner = f"slice(filter(sample, x -> x.left < rare.left).code, 1, {witnesses})"
-    one_is_enough = f"if({_at_least('1', threshold, 'size')}, array(rare.code), array())"
-    signatures = (
-        prefixes.where(_at_least("rare.left", threshold, "size"))
-        .selectExpr("set", "size", "bitmap", "rare.*", f"explode(concat({commoner}, {one_is_enough})) AS witness")
-        .withColumn("signature", F.xxhash64("code", "witness"))
-    )
-    return _verified_pairs(sets, signatures, threshold)
+    at_first_witness = "signature = array_min(array_intersect(signatures_a, signatures_b))"
+    return _reported(_carried_pairs(entries, threshold, at_first_witness), sets, members, threshold)
+
+
+def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
+    """Links ``a``-``b`` that chain together exactly the sets that ``similar_pairs`` does, but far fewer.
+
+    Entries with the same size and tail are of one kind: whatever is similar to one by that tail is
+    similar to all. So only the first set of each kind is compared, and if it finds any partner, the
+    others are linked to it. A million analogues give a million links, not a million squared pairs.
+    """
+    members = _shared_members(sets)
+    entries = materialize(_entries(members, threshold).drop("holders", "n_ids", "head"), "set-entries")
+    kind = ["signature", "size", "left", "bitmap", "tail"]
+    firsts = materialize(entries.groupBy(kind).agg(F.min("set_id").alias("set_id")), "entry-kinds")
+    met = _meetings(firsts, threshold, _tails_suffice(threshold))
+    met = materialize(met.select("set_id_a", "left_a", "set_id_b", "left_b"), "similar-kinds")
+
+    partnered = met.selectExpr("stack(2, set_id_a, left_a, set_id_b, left_b) AS (set_id, left)").distinct()
+    leaders = firsts.join(partnered, ["set_id", "left"]).selectExpr("size", "tail", "set_id AS b")
+    followers = balanced_join(entries.selectExpr("size", "tail", "set_id AS a"), leaders, ["size", "tail"])
+    links = followers.select("a", "b").union(met.select("set_id_a", "set_id_b"))
+    if _may_have_large_pairs(sets, threshold):
+        links = links.union(_large_pairs(members, threshold).select("set_id_a", "set_id_b"))
+    return links.where("a != b")

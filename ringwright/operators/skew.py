@@ -1,107 +1,131 @@
 """Joins and row generation that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 100
-MIN_HOT_ROWS = 1_000
-MAX_BROADCAST_BYTES = 32 * 1024**2
+from ringwright.sources.files import estimated_input_bytes
+from ringwright.sources.scratch import materialize
+
+HotKeys = Mapping[int, int]
+"""The hashes of the hot keys, hottest first, each with the number of salts that share its rows."""
+
+MAX_HOT_KEYS = 1_000
+ROWS_PER_SALT = 500
+MIN_SALTS = 4
+SPLIT_BYTES = 128 * 1024**2
 TILE_ROWS = 2_000
 REPEAT_CHUNK_ROWS = 1_000
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The number of partitions that a shuffle of the frame starts with."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark's own size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark broadcasts such a frame by itself, and none of its keys can overload a task. The library
+    never forces a broadcast, so that setting alone decides.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of the rows before costly work on each of them.
 
-    Input from many files is already split well and is not shuffled. Input from a database or
-    from a few files is dealt out evenly.
+    Files that are large enough for a split per core are not shuffled. Smaller files, database
+    scans and stream batches are dealt out evenly.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame.inputFiles()) >= 4 * cores:
+    if not frame.isStreaming and estimated_input_bytes(frame) >= cores * SPLIT_BYTES:
         return frame
     return frame.repartition(cores)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold about a hundredth of the rows or more, from a bounded sketch."""
-    sketch = f"approx_top_k(xxhash64({', '.join(on)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    frequent, total = rows.selectExpr(sketch, "count(*)").first()
-    return [key for key, count in frequent or [] if count >= max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)]
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """Estimate which keys have the most rows, by counting the key hashes of a thin sample.
+
+    The estimate only decides how a join is partitioned, never which rows it returns.
+    """
+    if is_small(rows):
+        return {}
+    counts = rows.sample(1 / ROWS_PER_SALT, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
+    hottest = counts.where(F.col("count") >= MIN_SALTS).orderBy(F.desc("count"), "key").head(MAX_HOT_KEYS)
+    most_salts = 4 * shuffle_tasks(rows)
+    return {key: min(count, most_salts) for key, count in hottest}
+
+
+def _salt_count(on: Sequence[str], hot: HotKeys) -> str:
+    """SQL for the number of salts of a row's key. Only hot rows pay for the search in the map."""
+    key = f"xxhash64({', '.join(on)})"
+    hashes = ", ".join(f"{code}L" for code in hot)
+    entries = ", ".join(f"{code}L, {salts}" for code, salts in hot.items())
+    return f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join so that the rows of a hot key are shared among all tasks.
+    """Join so that the ``rows`` of a hot key are shared among many tasks. ``how`` is inner, left, semi or anti.
 
-    Each such row gets a salt, and its partners in ``lookup`` are repeated for every salt. Adaptive
-    execution cannot do this when the lookup was just grouped by the same key. The salt comes from
-    the row's values and its input partition, so it splits identical copies too and is the same
-    when a task is run again. ``how`` is inner, left, semi or anti. Pass ``hot`` from ``hot_keys``
-    to save the pass over ``rows`` that finds them.
+    A small lookup is left to Spark to broadcast. Otherwise each row of a hot key gets a salt, and
+    its partners in ``lookup`` are repeated for every salt. Adaptive execution cannot split such a
+    key by itself when the lookup was just grouped by it.
+
+    The salt comes from the row's values and its input partition, so it splits identical copies too
+    and is the same when a task is run again. Finding the hot keys takes a pass over ``rows``; pass
+    ``hot`` where they are known or can be found in a cheaper table.
     """
-    hot = hot_keys(rows, on) if hot is None else hot
+    if hot is None and not is_small(lookup):
+        hot = hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})"
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    salts = _salt_count(on, hot)
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {salts}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame, by the size of its rows as JSON, against the limit for broadcasts."""
-    size = frame.selectExpr("sum(octet_length(to_json(struct(*))) + 64)").first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a lookup that is usually small: broadcast if it measures small, else salted."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Ahead of a join with ``wanted``, drop the rows that it cannot match, if that takes no shuffle."""
+    keys = wanted.select(*on)
+    return rows.join(keys, list(on), "semi") if is_small(keys) else rows
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Join on a key that may be crowded on both sides, keeping the pairs that meet the condition.
 
     Both sides of a crowded key are cut into bands of about ``tile_rows`` rows. Every two bands
-    meet in one tile, and tiles are shuffled apart, so no task compares a whole key. Apart from
-    the key, the two sides need different column names.
+    meet in one tile, and tiles are shuffled apart, so no task compares a whole key. Both sides are
+    read twice and, apart from the key, need different column names.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    crowded = (
-        sides.groupBy(key)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {tile_rows}) AS left_bands"),
-            F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_bands"),
-        )
-        .where("left_bands > 1 OR right_bands > 1")
-        .checkpoint()
+    bands = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("left_bands"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
     )
-    if crowded.isEmpty():
-        return left.join(right, key).where(condition)
+    crowded = materialize(bands.where("left_bands > 1 OR right_bands > 1"), "crowded-keys")
+    tile = [key, "left_band", "right_band"]
 
-    def tiles(frame: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup_join(frame, crowded, [key], "left").selectExpr(
+    def in_tiles(frame: DataFrame, own: str, other: str) -> DataFrame:
+        banded = balanced_join(frame, crowded, [key], "left").selectExpr(
             *frame.columns,
             f"pmod(xxhash64({', '.join(frame.columns)}), greatest({own}_bands, 1)) AS {own}_band",
             f"explode(sequence(0, greatest({other}_bands, 1) - 1)) AS {other}_band",
         )
+        # A tile is small to read and slow to compare, so adaptive execution must not merge them by size.
+        return banded.repartition(shuffle_tasks(frame), *tile)
 
-    # A tile is small to read and slow to compare, so adaptive execution must not merge them by size.
-    on = [key, "left_band", "right_band"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_tiles = tiles(left, "left", "right").repartition(tasks, *on)
-    right_tiles = tiles(right, "right", "left").repartition(tasks, *on)
-    return left_tiles.join(right_tiles, on).where(condition).drop(*on[1:])
+    pairs = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile)
+    return pairs.where(condition).drop("left_band", "right_band")
 
 
 def repeat_rows(frame: DataFrame, times: str, chunk_rows: int = REPEAT_CHUNK_ROWS) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column.
+    """Each row as often as its column ``times`` says, without that column. The frame is read twice.
 
     A row with a large count is first cut into chunks, which are dealt out to many tasks.
     """

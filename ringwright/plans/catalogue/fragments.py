@@ -7,7 +7,7 @@ from ringwright.functions.times import utc_month
 from ringwright.operators.fragment_sets import fragment_rows, postings
 from ringwright.operators.networks import tree_roots
 from ringwright.operators.ordering import number_rows
-from ringwright.operators.skew import hot_keys, salted_join
+from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table, write_table
 
@@ -97,7 +97,7 @@ def fragment_hierarchy(spark: SparkSession, data: Tables) -> DataFrame:
     held = materialize(postings(read_table(spark, data, "loaded_fragments")), "postings")
     hot_ids, hot_fragments = hot_keys(held, ["id"]), hot_keys(held, ["fragment_h4"])
     fragments = materialize(
-        salted_join(held, held.groupBy("id").count(), ["id"], hot=hot_ids)
+        balanced_join(held, held.groupBy("id").count(), ["id"], hot=hot_ids)
         .groupBy("fragment_h4")
         .agg(
             F.expr("count(*) AS n_ids"),
@@ -109,10 +109,10 @@ def fragment_hierarchy(spark: SparkSession, data: Tables) -> DataFrame:
     families = materialize(fragments.groupBy("family", "n_ids", "id").agg(F.min("fragment_h4").alias("child")), "families")
 
     coverers = families.selectExpr("child AS fragment_h4", "n_ids AS n_above")
-    offered = salted_join(held, coverers, ["fragment_h4"], hot=hot_fragments).withColumnRenamed("fragment_h4", "above")
-    tried = salted_join(offered, families, ["id"], hot=hot_ids).where("n_above > n_ids").drop("id")
+    offered = balanced_join(held, coverers, ["fragment_h4"], hot=hot_fragments).withColumnRenamed("fragment_h4", "above")
+    tried = balanced_join(offered, families, ["id"], hot=hot_ids).where("n_above > n_ids").drop("id")
     parents = (
-        salted_join(held.toDF("id", "child"), tried, ["child"], hot=hot_fragments)
+        balanced_join(held.toDF("id", "child"), tried, ["child"], hot=hot_fragments)
         .join(held.toDF("id", "above"), ["id", "above"], "semi")
         .groupBy("family", "n_ids", "above", "n_above")
         .count()
@@ -120,5 +120,5 @@ def fragment_hierarchy(spark: SparkSession, data: Tables) -> DataFrame:
         .groupBy("family")
         .agg(F.expr("min(struct(n_above, above)).above AS parent"))
     )
-    nodes = salted_join(fragments, parents, ["family"], "left").selectExpr("fragment_h4 AS node", "n_ids", "parent")
+    nodes = balanced_join(fragments, parents, ["family"], "left").selectExpr("fragment_h4 AS node", "n_ids", "parent")
     return tree_roots(nodes).selectExpr("node AS fragment_h4", "n_ids", "parent AS parent_h4", "root AS root_h4", "depth")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringwright.operators.columns import by_layer
 from ringwright.operators.networks import named_components
 from ringwright.operators.ordering import value_runs
-from ringwright.operators.skew import hot_keys, salted_join
+from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.sources.tables import KEYS, Tables, read_table
 
 
@@ -72,6 +72,6 @@ def identity_clusters(spark: SparkSession, data: Tables) -> DataFrame:
     keyed = loaded.where("h4 IS NOT NULL").select("h4", F.col("id").alias("a"))
     holders = keyed.distinct()
     first_holders = holders.groupBy("h4").agg(F.min("a").alias("b"))
-    links = salted_join(holders, first_holders, ["h4"], hot=hot_keys(keyed, ["h4"])).where("a != b")
+    links = balanced_join(holders, first_holders, ["h4"], hot=hot_keys(keyed, ["h4"])).where("a != b")
     ids = loaded.selectExpr("id AS node", "1L AS weight").distinct()
     return named_components(ids, links).selectExpr("node AS id", "component AS cluster_id", "size AS cluster_size")

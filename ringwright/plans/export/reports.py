@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringwright.functions import graph
 from ringwright.operators.profiles import UNREADABLE, reading_error
-from ringwright.operators.relations import one_structure_per_id
+from ringwright.operators.relations import look_up_once
 from ringwright.operators.skew import spread
 from ringwright.operators.structures import Notation, with_parent
 from ringwright.plans.export.inputs import TableRegistry
@@ -29,6 +29,7 @@ def export_run_metrics(spark: SparkSession, data: Tables, output: str | None = N
 
 
 def _problems(inputs: DataFrame, notation: Notation) -> DataFrame:
+    """One row per input and ``problem`` that it has."""
     found = F.array(
         reading_error("graph"),
         F.when(~F.col("standardised"), "not_standardised"),
@@ -44,17 +45,15 @@ def structure_problem_report(spark: SparkSession, data: Tables, quarantine: str
     Structures are read but not keyed. The unreadable ones are written to the quarantine.
     """
     registry = TableRegistry(spark, data)
-    n_rows = F.count("*").alias("n_rows")
-    samples = registry.samples().groupBy(F.lit("samples").alias("job"), "struc_id", "structure").agg(n_rows)
-    listed = registry.listed_ids().groupBy(F.lit("id_list").alias("job"), "struc_id").agg(n_rows)
-    listed = listed.join(one_structure_per_id(registry.samples()).drop("n_matches"), "struc_id", "left")
-    compounds = registry.compounds().selectExpr("'compounds' AS job", "struc_id", "structure", "1L AS n_rows")
+    samples = registry.samples().selectExpr("'samples' AS job", "struc_id", "structure", "1L AS n_copies")
+    compounds = registry.compounds().selectExpr("'compounds' AS job", "struc_id", "structure", "1L AS n_copies")
+    listed = look_up_once(registry.listed_ids(), registry.samples()).withColumn("job", F.lit("id_list"))
 
     problems = materialize(
         _problems(samples.unionByName(listed), Notation.SMILES)
         .unionByName(_problems(compounds, Notation.MOLFILE))
-        .withColumn("structure", F.expr(f"if(problem = '{UNREADABLE}', structure, NULL)")),
+        .withColumn("structure", F.when(F.col("problem") == UNREADABLE, F.col("structure"))),
         "problems",
     )
     write_table(problems.where(F.col("problem") == UNREADABLE).drop("problem"), quarantine, "unreadable-structures")
-    return problems.groupBy("job", "struc_id", "problem").agg(F.sum("n_rows").alias("n_rows"))
+    return problems.groupBy("job", "struc_id", "problem").agg(F.sum("n_copies").alias("n_rows"))

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ringwright.operators.export import read_export, write_export
 from ringwright.operators.ordering import key_range, quantile_cuts
-from ringwright.operators.profiles import Profile
+from ringwright.operators.profiles import MOLFILE_RINGS, Profile
 from ringwright.operators.skew import spread
-from ringwright.plans.export.jobs import MOLFILE_RINGS
 from ringwright.sources import files
 
 log = logging.getLogger(__name__)
@@ -77,9 +76,9 @@ class RestartableExport:
         for range_no, lower, upper in due:
             share = compounds.where(key_range("molregno", lower, upper))
             export = write_export(self.profile(spread(share)), self._range_folder(range_no))
-            files.write_marker(self.spark, f"{export.folder}/_DONE", str(export.counts))
+            files.write_small_file(self.spark, f"{export.folder}/_DONE", str(export.counts))
         if len(due) == len(waiting):
-            files.write_marker(self.spark, f"{self.folder}/_SUCCESS")
+            files.write_small_file(self.spark, f"{self.folder}/_SUCCESS")
         log.info("run %s: %d ranges exported, %d to go", self.run_id, len(due), len(waiting) - len(due))
         return [row.range_no for row in due]
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ringwright.operators.loading import quarantine_malformed
 from ringwright.operators.result_lines import parse_lines
-from ringwright.operators.skew import salted_join
+from ringwright.operators.skew import balanced_join
+from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import KEYS, RESULT_FIELDS, Tables, read_table
 
 
@@ -43,21 +44,16 @@ def result_file_validation(spark: SparkSession, data: Tables, quarantine: str |
 
 def load_counts(spark: SparkSession, data: Tables) -> DataFrame:
     """The requests, missing files and inserted rows of the loader, per file, per run and in total."""
-    files = (
-        read_table(spark, data, "load_requests")
-        .groupBy("run_id", "file_name")
-        .agg(F.count("*").alias("n_requests"))
-        .join(_file_rows(spark, data), "file_name", "left")
-        .selectExpr(
-            "'file' AS level",
-            "run_id",
-            "file_name AS batch_file",
-            "n_requests",
-            "nvl2(file_rows, 0, n_requests) AS n_missing",
-            "n_requests * nvl(file_rows, 0) AS rows_inserted",
-        )
-        .checkpoint()
+    requested = read_table(spark, data, "load_requests").groupBy("run_id", "file_name").count()
+    counted = requested.join(_file_rows(spark, data), "file_name", "left").selectExpr(
+        "'file' AS level",
+        "run_id",
+        "file_name AS batch_file",
+        "count AS n_requests",
+        "if(file_rows IS NULL, count, 0) AS n_missing",
+        "count * nvl(file_rows, 0) AS rows_inserted",
     )
+    files = materialize(counted, "file-counts")
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("n_requests", "n_missing", "rows_inserted")]
     runs = files.groupBy("run_id").agg(F.lit("run").alias("level"), *sums)
     total = files.agg(F.lit("total").alias("level"), *sums)
@@ -92,7 +88,7 @@ def delivery_diff(spark: SparkSession, data: Tables) -> DataFrame:
     columns = ["id", *KEYS, "fragment_h4"]
     delivered = _parsed(spark, data).where("good").select(columns)
     loaded = read_table(spark, data, "loaded_fragments").select(columns)
-    stored = salted_join(loaded, delivered.select("id").distinct(), ["id"], "semi")
+    stored = balanced_join(loaded, delivered.select("id").distinct(), ["id"], "semi")
     facts = (
         delivered.withColumn("is_new", F.lit(True))
         .unionByName(stored.withColumn("is_new", F.lit(False)))

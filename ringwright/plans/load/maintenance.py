@@ -1,34 +1,29 @@
 """Jobs that rewrite or dump the fragment table. A stop leaves either the old table or the new one."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwright.operators.export import SET_ASIDE
-from ringwright.operators.loading import delivered_rows, load_time, quarantine_malformed
+from ringwright.operators.export import write_result_files
+from ringwright.operators.loading import delivered_rows, quarantine_malformed
 from ringwright.operators.result_lines import parse_lines
-from ringwright.operators.skew import hot_keys, salted_join
-from ringwright.sources.fragment_table import FolderTable, working_table
-from ringwright.sources.result_files import breaks_line, result_writer
+from ringwright.operators.skew import balanced_join
+from ringwright.sources.fragment_table import folder_table, working_table
 from ringwright.sources.scratch import materialize, scratch_folder
 from ringwright.sources.tables import LOADED_COLUMNS, RESULT_FIELDS, Tables, read_table
 from ringwright.sources.text_files import read_lines
 
-log = logging.getLogger(__name__)
-
 _STRUCTURE = ["source", "id"]
 
 
 def fragment_table_upsert(
-    spark: SparkSession, data: Tables, table: FolderTable | None = None, quarantine: str | None = None
+    spark: SparkSession, data: Tables, table_folder: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Merge the requested files into the table, and return the table.
 
     The last request that delivers a structure wins: its distinct rows replace all stored rows of
     that source and id. Other rows stay as they are, load time included.
     """
-    table = table or working_table(spark, data)
+    table = working_table(spark, data, table_folder)
     requests = read_table(spark, data, "load_requests")
     parsed = parse_lines(read_table(spark, data, "result_lines"))
     quarantine_malformed(parsed, quarantine, requests)
@@ -36,30 +31,38 @@ def fragment_table_upsert(
     last_requests = requests.groupBy("source", "file_name").agg(F.max("request_id").alias("request_id"))
     offered = materialize(delivered_rows(parsed, last_requests).distinct(), "offered-rows")
     winners = offered.groupBy(_STRUCTURE).agg(F.max("request_id").alias("winner"))
-    new = salted_join(offered, winners, _STRUCTURE).where("request_id = winner")
-    kept = salted_join(table.read(), winners, _STRUCTURE, "anti")
-    table.replace(kept.unionByName(new.withColumn("created", F.lit(load_time())).select(LOADED_COLUMNS)))
+    new = balanced_join(offered, winners, _STRUCTURE).where("request_id = winner")
+    kept = balanced_join(table.read(), winners, _STRUCTURE, "anti")
+    table.replace(kept.unionByName(new.withColumn("created", F.current_timestamp()).select(LOADED_COLUMNS)))
     return table.read().drop("created")
 
 
-def fragment_table_compaction(spark: SparkSession, data: Tables, table: FolderTable | None = None) -> DataFrame:
+def fragment_table_compaction(spark: SparkSession, data: Tables, table_folder: str | None = None) -> DataFrame:
     """Keep of each structure only the rows of its latest file, once each, as the table's new version.
 
-    Returns those rows with ``n_copies``, the number of stored rows that each stands for.
+    A folder that holds no table yet gets the compacted ``loaded_fragments``. Returns the kept rows
+    with ``n_copies``, the number of stored rows that each stands for.
     """
-    loaded = read_table(spark, data, "loaded_fragments")
-    rows = loaded.groupBy(*RESULT_FIELDS, "source", "batch_file").agg(
-        F.max("created").alias("created"), F.count("*").alias("n_copies")
-    )
-    latest = (
-        loaded.groupBy(*_STRUCTURE, "batch_file")
+    table = folder_table(spark, table_folder)
+    stored = table.read() if table.current_version() else read_table(spark, data, "loaded_fragments")
+    # Most structures came in a single file and lose nothing, so only the others need looking up.
+    reloaded = materialize(
+        stored.groupBy(*_STRUCTURE, "batch_file")
         .agg(F.max("created").alias("created"))
         .groupBy(_STRUCTURE)
-        .agg(F.expr("max(struct(created, batch_file)).batch_file AS latest_file"))
+        .agg(F.expr("max(struct(created, batch_file)).batch_file AS latest_file"), F.count("*").alias("n_files"))
+        .where("n_files > 1"),
+        "reloaded-structures",
+    )
+    compacted = materialize(
+        balanced_join(stored, reloaded, _STRUCTURE, "left")
+        .where("latest_file IS NULL OR batch_file = latest_file")
+        .groupBy(*RESULT_FIELDS, "source", "batch_file")
+        .agg(F.max("created").alias("created"), F.count("*").alias("n_copies"))
+        .select(*LOADED_COLUMNS, "n_copies"),
+        "compacted-rows",
     )
-    kept = salted_join(rows, latest, _STRUCTURE, hot=hot_keys(loaded, _STRUCTURE)).where("batch_file = latest_file")
-    compacted = materialize(kept.select(*LOADED_COLUMNS, "n_copies"), "compacted-rows")
-    (table or FolderTable(spark, scratch_folder(spark, "fragment-table"))).replace(compacted)
+    table.replace(compacted)
     return compacted
 
 
@@ -69,11 +72,6 @@ def fragment_table_dump(spark: SparkSession, data: Tables, output: str | None =
     Rows with a tab, line break or double quote are refused and kept in ``_set_aside``. Files do
     not tell null from empty text: both come back empty inside a line and null at its end.
     """
-    output, outcome = output or scratch_folder(spark, "table-dump"), Observation()
-    rows = read_table(spark, data, "loaded_fragments").select(*RESULT_FIELDS, breaks_line(*RESULT_FIELDS).alias("refused"))
-    observed = rows.observe(outcome, F.expr("count_if(refused) AS refused"))
-    result_writer(observed.where("NOT refused").drop("refused")).save(output)
-    if outcome.get["refused"]:
-        rows.where("refused").drop("refused").write.parquet(f"{output}/{SET_ASIDE}")
-        log.warning("%d rows do not fit a result file, see %s/%s", outcome.get["refused"], output, SET_ASIDE)
+    output = output or scratch_folder(spark, "table-dump")
+    write_result_files(read_table(spark, data, "loaded_fragments").select(RESULT_FIELDS), output)
     return parse_lines(read_lines(spark, output)).where("good").select(RESULT_FIELDS)

@@ -10,12 +10,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwright.operators.loading import LOGGED_EXAMPLES, delivered_rows, load_time
+from ringwright.operators.loading import LOGGED_EXAMPLES, delivered_rows
 from ringwright.operators.ordering import number_rows
 from ringwright.operators.result_lines import parse_lines
-from ringwright.operators.skew import lookup_join, salted_join
-from ringwright.sources.fragment_table import FolderTable, FragmentTable
-from ringwright.sources.scratch import materialize, scratch_folder
+from ringwright.operators.skew import balanced_join
+from ringwright.sources.fragment_table import FragmentTable, folder_table
+from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import RESULT_FIELDS, Tables, read_table
 
 log = logging.getLogger(__name__)
@@ -24,18 +24,19 @@ COMMIT_ROWS = 1000
 
 
 def _outcomes(parsed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request with its ``status``, and the ``stop_line`` if it is the one that stops its run."""
+    """Each request with its ``status``, its file's ``n_good``, and the ``stop_line`` if it stops its run."""
     present = parsed.groupBy("file_name").agg(
-        F.lit(True).alias("present"), F.expr("min(if(shape = 'malformed', line_no, NULL)) AS bad_line")
+        F.count_if("good").alias("n_good"), F.expr("min(if(shape = 'malformed', line_no, NULL)) AS bad_line")
     )
-    checked = salted_join(requests, present, ["file_name"], "left")
+    checked = materialize(balanced_join(requests, present, ["file_name"], "left"), "checked-requests")
     stops = checked.where("bad_line IS NOT NULL").groupBy("run_id").agg(F.min("request_id").alias("stop"))
-    return salted_join(checked, stops, ["run_id"], "left").selectExpr(
+    return balanced_join(checked, stops, ["run_id"], "left").selectExpr(
         *requests.columns,
-        """CASE WHEN present IS NULL THEN 'missing'
+        """CASE WHEN n_good IS NULL THEN 'missing'
                 WHEN request_id > stop THEN 'not_reached'
                 WHEN request_id = stop THEN 'stopped'
                 ELSE 'loaded' END AS status""",
+        "n_good",
         "if(request_id = stop, bad_line, NULL) AS stop_line",
     )
 
@@ -43,8 +44,9 @@ def _outcomes(parsed: DataFrame, requests: DataFrame) -> DataFrame:
 def _committed_before_stop(parsed: DataFrame, stopped: DataFrame, commit_rows: int) -> DataFrame:
     """The good lines of the stopped files that a full commit covered before the malformed line."""
     stop_lines = stopped.select("file_name", "stop_line").distinct()
-    reached = lookup_join(parsed.where("good"), stop_lines, ["file_name"]).where("line_no < stop_line")
-    numbered = number_rows(reached.select("file_name", "line_no", "good", *RESULT_FIELDS), ["file_name"], ["line_no"])
+    good = parsed.where("good").select("file_name", "line_no", "good", *RESULT_FIELDS)
+    reached = balanced_join(good, stop_lines, ["file_name"]).where("line_no < stop_line")
+    numbered = number_rows(reached, ["file_name"], ["line_no"])
     return numbered.where(f"row_no <= group_rows DIV {commit_rows} * {commit_rows}")
 
 
@@ -58,24 +60,24 @@ def load_strictly(
     """
     parsed = parse_lines(lines)
     outcomes = materialize(_outcomes(parsed, requests), "request-outcomes")
-    stopped = outcomes.where("status = 'stopped'")
-    committed = {"loaded": parsed.where("good"), "stopped": _committed_before_stop(parsed, stopped, commit_rows)}
-
-    whole, partial = (
-        delivered_rows(rows, outcomes.where(F.col("status") == status).select("request_id", "source", "file_name"))
-        for status, rows in committed.items()
-    )
-    rows = whole.unionByName(partial)
-    table.append(rows.withColumn("created", F.lit(load_time())))
+    loaded, stopped = outcomes.where("status = 'loaded'"), outcomes.where("status = 'stopped'")
+    before_stop = _committed_before_stop(parsed, stopped, commit_rows)
+    table.append(delivered_rows(parsed, loaded).unionByName(delivered_rows(before_stop, stopped)))
 
     for stop in stopped.head(LOGGED_EXAMPLES):
         log.warning("run %d stopped at line %d of %s", stop.run_id, stop.stop_line, stop.file_name)
-    return outcomes.join(rows.groupBy("request_id").count(), "request_id", "left").selectExpr(
-        "request_id", "run_id", "file_name AS batch_file", "status", "nvl(count, 0) AS rows_committed", "stop_line"
+    kept = before_stop.groupBy("file_name").agg(F.count("*").alias("n_kept"))
+    return outcomes.join(kept, "file_name", "left").selectExpr(
+        "request_id",
+        "run_id",
+        "file_name AS batch_file",
+        "status",
+        "CASE status WHEN 'loaded' THEN n_good WHEN 'stopped' THEN nvl(n_kept, 0) ELSE 0 END AS rows_committed",
+        "stop_line",
     )
 
 
-def result_file_load_strict(spark: SparkSession, data: Tables, table: FragmentTable | None = None) -> DataFrame:
+def result_file_load_strict(spark: SparkSession, data: Tables, table_folder: str | None = None) -> DataFrame:
     """Carry out ``load_requests`` strictly, by default into a new table, and say where each run stopped."""
-    table = table or FolderTable(spark, scratch_folder(spark, "fragment-table"))
-    return load_strictly(read_table(spark, data, "result_lines"), read_table(spark, data, "load_requests"), table)
+    lines, requests = read_table(spark, data, "result_lines"), read_table(spark, data, "load_requests")
+    return load_strictly(lines, requests, folder_table(spark, table_folder))

@@ -1,20 +1,26 @@
-"""Learn from fragments which structures are active in each assay."""
+"""Learn from fragments which structures are active in each assay.
+
+An assay's model is logistic: a structure's log-odds are those of the assay's base rate, plus the
+sum of its fragments' weights divided by the square root of their number.
+"""
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import postings
-from ringwright.operators.outcomes import assay_outcomes, fragment_tallies
-from ringwright.operators.skew import lookup_join
-from ringwright.sources.scratch import materialize, scratch_folder
+from ringwright.operators.fragment_sets import Holdings
+from ringwright.operators.outcomes import assay_outcomes, assay_rates, fragment_outcomes
+from ringwright.operators.skew import balanced_join
+from ringwright.sources.scratch import scratch_folder
 from ringwright.sources.tables import Tables, read_table, write_table
 
 log = logging.getLogger(__name__)
 
-MAX_ASSAYS = 10_000
+ASSAYS_PER_PASS = 32
 SCORE_DIGITS = 6
 
 
@@ -25,47 +31,70 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True)
 class ActivityModel:
-    """Per assay its ``base_rate``, and per assay and fragment the ``effect`` on that rate."""
+    """Per assay its ``base_rate``, and per assay and fragment a ``weight``."""
 
     base_rates: DataFrame
-    effects: DataFrame
+    weights: DataFrame
 
     @classmethod
-    def fit(cls, held: DataFrame, labels: DataFrame, folder: str, prior_weight: float = 5) -> "ActivityModel":
-        """Learn from the ids that are not held out, and save the model.
+    def fit(cls, holdings: Holdings, labels: DataFrame, folder: str, penalty: float = 1.0) -> "ActivityModel":
+        """Learn from the ids that are not held out, and save the model in a folder.
 
-        A fragment's hit rate is drawn toward its assay's as if ``prior_weight`` more average
-        structures held it, so that rarely tested fragments count for little.
+        A fragment's weight is one Newton step of a ridge-penalised logistic regression on that
+        fragment, starting from the base rate. That takes a single pass over the data, and the
+        penalty makes rarely tested fragments count for little.
         """
         training = assay_outcomes(labels.where(~is_held_out()))
-        counts = F.count("*").alias("n"), F.sum("active").alias("hits")
-        per_fragment, per_assay = fragment_tallies(held, training, "assay_id", *counts)
-        assays = labels.select("assay_id").distinct().join(per_assay, "assay_id", "left")
-        base_rates = write_table(assays.selectExpr("assay_id", "nvl(hits / n, 0) AS base_rate"), f"{folder}/base_rates")
-        # Decimal effects add up exactly, so equal sets of fragments get equal scores in any order.
-        effect = f"cast((hits - n * base_rate) / (n + {prior_weight}) AS decimal(12, 10)) AS effect"
-        effects = lookup_join(per_fragment, base_rates, ["assay_id"]).selectExpr("assay_id", "fragment_h4", effect)
-        return cls(base_rates, write_table(effects, f"{folder}/effects"))
+        assays = labels.select("assay_id").distinct().join(assay_rates(holdings, training), "assay_id", "left")
+        base_rates = write_table(assays.fillna({"base_rate": 0}), f"{folder}/base_rates")
+
+        gradient = "n_active - n_tested * base_rate"
+        curvature = f"n_tested * base_rate * (1 - base_rate) + {penalty}"
+        # Decimal weights add up exactly, so equal sets of fragments get equal scores in any order.
+        weight = f"cast(({gradient}) / ({curvature}) AS decimal(18, 8)) AS weight"
+        tallies = balanced_join(fragment_outcomes(holdings, training), base_rates, ["assay_id"])
+        return cls(base_rates, write_table(tallies.selectExpr("assay_id", "fragment_h4", weight), f"{folder}/weights"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ActivityModel":
-        return cls(spark.read.parquet(f"{folder}/base_rates"), spark.read.parquet(f"{folder}/effects"))
-
-    def score(self, held: DataFrame) -> DataFrame:
-        """Per assay and id, the mean hit rate of the id's fragments; an unseen one has the base rate."""
-        if self.base_rates.count() > MAX_ASSAYS:
-            raise ValueError(f"score at most {MAX_ASSAYS} assays at a time")
-        assays = self.base_rates.selectExpr("collect_list(struct(assay_id, base_rate))").scalar()
-        totals = lookup_join(held, self.effects, ["fragment_h4"]).groupBy("assay_id", "id").agg(F.sum("effect").alias("total"))
-        score = f"round(base_rate + double(nvl(total, 0)) / count, {SCORE_DIGITS})"
-        return (
-            held.groupBy("id")
-            .count()
-            .withColumn("assays", assays)
-            .selectExpr("id", "count", "inline(assays)")
-            .join(totals, ["assay_id", "id"], "left")
-            .selectExpr("assay_id", "id", f"{score} AS score")
+        """A model that ``fit`` saved."""
+        return cls(spark.read.parquet(f"{folder}/base_rates"), spark.read.parquet(f"{folder}/weights"))
+
+    def score(self, holdings: Holdings) -> DataFrame:
+        """Per assay and id, the chance of being active. Fragments that training never saw have no weight."""
+        passes = batched(self.base_rates.toLocalIterator(), ASSAYS_PER_PASS)
+        none = holdings.held.selectExpr("0L AS assay_id", "id", "0D AS score").limit(0)
+        return reduce(DataFrame.union, (self._score_assays(holdings, assays) for assays in passes), none)
+
+    def _score_assays(self, holdings: Holdings, assays: tuple[Row, ...]) -> DataFrame:
+        """Score a few assays at once. Their weights lie side by side, so the postings are not multiplied."""
+        names = [f"weight_{place}" for place in range(len(assays))]
+        assay_ids = [assay.assay_id for assay in assays]
+        side_by_side = (
+            self.weights.where(F.col("assay_id").isin(assay_ids))
+            .groupBy("fragment_h4")
+            .pivot("assay_id", assay_ids)
+            .max("weight")
+            .toDF("fragment_h4", *names)
+        )
+        shifts = (
+            balanced_join(holdings.held, side_by_side, ["fragment_h4"], "left")
+            .groupBy("id")
+            .agg(*(F.expr(f"nvl(sum({name}), 0) / sqrt(count(*)) AS {name}") for name in names))
         )
+        scores = [
+            F.struct(F.lit(assay.assay_id).cast("bigint").alias("assay_id"), _chance(assay.base_rate, name))
+            for assay, name in zip(assays, names)
+        ]
+        return shifts.select("id", F.inline(F.array(*scores))).select("assay_id", "id", "score")
+
+
+def _chance(base_rate: float, shift: str) -> Column:
+    """The base rate with its log-odds moved by a column, as ``score``."""
+    if base_rate in (0, 1):
+        return F.lit(base_rate).alias("score")
+    odds_against = (1 - base_rate) / base_rate * F.exp(-F.col(shift))
+    return F.round(1 / (1 + odds_against), SCORE_DIGITS).alias("score")
 
 
 def roc_auc(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -91,11 +120,11 @@ def roc_auc(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 def activity_model(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Train and save a model per assay, score every structure with it, and report its held-out AUC."""
     output = output or scratch_folder(spark, "activity-model")
-    held = materialize(postings(read_table(spark, data, "loaded_fragments")), "postings")
+    holdings = Holdings.of(read_table(spark, data, "loaded_fragments"))
     labels = read_table(spark, data, "assay_labels")
-    scored = ActivityModel.fit(held, labels, output).score(held)
+    scored = ActivityModel.fit(holdings, labels, output).score(holdings)
     scores = write_table(scored.select("assay_id", "id", is_held_out().alias("held_out"), "score"), f"{output}/scores")
     quality = write_table(roc_auc(scores.where("held_out"), assay_outcomes(labels)), f"{output}/held_out_auc")
-    for row in quality.head(MAX_ASSAYS):
-        log.info("assay %d: AUC %s on %d active and %d inactive held-out ids", row.assay_id, row.auc, row.n_active, row.n_inactive)
+    for assay_id, n_active, n_inactive, auc in quality.toLocalIterator():
+        log.info("assay %d: AUC %s on %d active and %d inactive held-out ids", assay_id, auc, n_active, n_inactive)
     return scores

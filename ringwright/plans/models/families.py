@@ -5,17 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import chemotypes, fragments_by_id
-from ringwright.operators.skew import hot_keys, salted_join
+from ringwright.operators.fragment_sets import FragmentSets, chemotypes, postings, sets_by_id
+from ringwright.operators.skew import balanced_join
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table, write_table
 
 _ROUNDING = 1e-9
-_SET = ["set_id", "fragments", "n_ids"]
-
-
-def _members(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("fragment_h4", F.explode("fragments")).drop("fragments")
 
 
 @dataclass(frozen=True)
@@ -30,22 +25,27 @@ class Centres:
 
     @classmethod
     def of(cls, table: DataFrame, clusters: int) -> "Centres":
+        """The centres of a table of means."""
         squares = (f"sum(shares[{no}] * shares[{no}])" for no in range(clusters))
         return cls(table, list(table.selectExpr(*squares).first()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Centres":
+        """The centres that ``library_clusters`` saved."""
         table = spark.read.parquet(folder)
         return cls.of(table, len(table.first().shares))
 
-    def distances(self, sets: DataFrame, key: str, hot: list[int] | None = None) -> DataFrame:
-        """Per ``key`` and its ``fragments``: the squared ``distances`` to all means, and the ``nearest``."""
+    def distances(self, members: DataFrame, key: str) -> DataFrame:
+        """Per ``key`` of rows with a ``fragment_h4``: the squared ``distances`` to all means, and the ``nearest``.
+
+        For a set of n fragments and a mean m, that distance is n - 2 * (sum of m over the set) + |m| ** 2.
+        """
         squared = ", ".join(
             "NULL" if norm is None else f"count(*) - 2 * nvl(sum(shares[{no}]), 0) + {norm}D"
             for no, norm in enumerate(self.norms)
         )
         return (
-            salted_join(_members(sets.select(key, "fragments")), self.table, ["fragment_h4"], "left", hot)
+            balanced_join(members.select(key, "fragment_h4"), self.table, ["fragment_h4"], "left")
             .groupBy(key)
             .agg(F.expr(f"cast(array({squared}) AS array<double>) AS distances"))
             .withColumn("nearest", F.expr("int(array_position(distances, array_min(distances))) - 1"))
@@ -53,58 +53,72 @@ class Centres:
 
     def assign(self, loaded: DataFrame) -> DataFrame:
         """The nearest cluster for each id of later loads."""
-        return self.distances(fragments_by_id(loaded), "id").selectExpr("id", "nearest AS cluster_no")
+        return self.distances(postings(loaded), "id").selectExpr("id", "nearest AS cluster_no")
+
 
+def _first_split(sets: FragmentSets, clusters: int) -> DataFrame:
+    """Split by the commonest fragment, and each half by the rarest of the next commonest that a set holds.
 
-def _first_split(sets: DataFrame, clusters: int) -> DataFrame:
-    """Split by the commonest fragment, and each half by the rarest of the next commonest that a set holds."""
-    counts = _members(sets).groupBy("fragment_h4").agg(F.sum("n_ids").alias("n"))
+    No later step makes the clusters looser, so they end at least as tight as that first split.
+    """
     half = clusters // 2
+    counts = sets.members.groupBy("fragment_h4").agg(F.sum("n_ids").alias("n"))
     commonest = [row.fragment_h4 for row in counts.orderBy(F.desc("n"), "fragment_h4").head(half)]
-    holds = [F.array_contains("fragments", fragment).cast("int") for fragment in commonest]
-    within = F.greatest(F.lit(0), F.lit(0), *(held * place for place, held in enumerate(holds)))
-    return sets.select(*_SET, (within + holds[0] * half if holds else within).alias("cluster_no"))
+    rank = F.array_position(F.lit(commonest).cast("array<string>"), F.col("fragment_h4"))
+    return (
+        sets.members.withColumn("rank", rank)
+        .groupBy("set_id", "n_ids")
+        .agg(F.expr(f"int(if(any(rank = 1), {half}, 0) + greatest(max(rank) - 1, 0)) AS cluster_no"))
+    )
 
 
-def _means(assigned: DataFrame, clusters: int) -> Centres:
+def _means(sets: FragmentSets, assigned: DataFrame, clusters: int) -> Centres:
     sizes = dict(assigned.groupBy("cluster_no").sum("n_ids").collect())
     shares = ", ".join(f"sum(if(cluster_no = {no}, n_ids, 0)) / {sizes.get(no, 'NULL')}" for no in range(clusters))
-    table = _members(assigned).groupBy("fragment_h4").agg(F.expr(f"array({shares}) AS shares"))
+    placed = sets.transform(lambda rows: balanced_join(rows, assigned.select("set_id", "cluster_no"), ["set_id"]))
+    table = placed.members.groupBy("fragment_h4").agg(F.expr(f"array({shares}) AS shares"))
     return Centres.of(materialize(table, "cluster-means"), clusters)
 
 
-def k_means(sets: DataFrame, clusters: int, tolerance: float) -> tuple[DataFrame, Centres]:
-    """The sets with their ``cluster_no``, and the means of exactly these clusters.
+def _restarts(compared: DataFrame, centres: Centres) -> dict[str, int]:
+    """For each unused cluster, one of the sets that fit worst, as far as there are any."""
+    unused = [no for no, norm in enumerate(centres.norms) if norm is None]
+    worst = compared.where(F.col("misfit") > _ROUNDING).orderBy(F.desc("misfit"), "set_id").head(len(unused))
+    return {row.set_id: no for row, no in zip(worst, unused)}
+
+
+def k_means(sets: FragmentSets, clusters: int, tolerance: float) -> tuple[DataFrame, Centres]:
+    """Each ``set_id`` with its ``cluster_no``, and the means of exactly these clusters.
 
     Sets move to their nearest mean until at most ``tolerance`` of all ids still would. A cluster
-    that is left empty starts again from one of the sets that fit worst.
+    that is left empty starts again from a single set. Every pass lowers the sum of squared
+    distances, so the loop ends.
     """
-    hot = hot_keys(_members(sets), ["fragment_h4"])
-    assigned = _first_split(sets, clusters)
+    assigned = materialize(_first_split(sets, clusters), "cluster-members")
     while True:
-        centres = _means(assigned, clusters)
-        compared = assigned.join(centres.distances(sets, "set_id", hot), "set_id").selectExpr(
-            *_SET,
-            "cluster_no",
+        centres = _means(sets, assigned, clusters)
+        compared = assigned.join(centres.distances(sets.members, "set_id"), "set_id").selectExpr(
+            *assigned.columns,
             "array_min(distances) AS misfit",
             f"if(distances[cluster_no] > array_min(distances) + {_ROUNDING}, nearest, cluster_no) AS next_no",
         )
         compared = materialize(compared, "cluster-members")
         moving = compared.selectExpr("sum(if(next_no = cluster_no, 0, n_ids)) / sum(n_ids)").first()[0] or 0
-        unused = [no for no, norm in enumerate(centres.norms) if norm is None]
-        worst = compared.where(F.col("misfit") > _ROUNDING).orderBy(F.desc("misfit"), "set_id").select("set_id")
-        seeds = worst.head(len(unused)) if unused else []
-        if moving <= tolerance and not seeds:
+        restarts = _restarts(compared, centres)
+        if moving <= tolerance and not restarts:
             return assigned, centres
-        restarts = (F.when(F.col("set_id") == seed.set_id, no) for seed, no in zip(seeds, unused))
-        assigned = compared.select(*_SET, F.coalesce(*restarts, "next_no").alias("cluster_no"))
+        restarted = (F.when(F.col("set_id") == set_id, no) for set_id, no in restarts.items())
+        assigned = compared.select("set_id", "n_ids", F.coalesce(*restarted, "next_no").alias("cluster_no"))
 
 
 def library_clusters(
     spark: SparkSession, data: Tables, output: str | None = None, clusters: int = 20, tolerance: float = 0.02
 ) -> DataFrame:
     """Sort all structures into broad families, and save the centres so that later loads can be assigned."""
-    by_id = materialize(fragments_by_id(read_table(spark, data, "loaded_fragments")), "fragment-sets")
-    assigned, centres = k_means(materialize(chemotypes(by_id), "chemotypes"), clusters, tolerance)
+    by_id = sets_by_id(read_table(spark, data, "loaded_fragments")).stored("fragment-sets")
+    distinct = chemotypes(by_id)
+    assigned, centres = k_means(distinct, clusters, tolerance)
     write_table(centres.table, output, "cluster-centres")
-    return salted_join(by_id, assigned, ["fragments"]).select("id", "cluster_no")
+    families = distinct.sets.join(assigned, "set_id").select("digest", "cluster_no")
+    ids = by_id.sets.selectExpr("set_id AS id", "digest")
+    return balanced_join(ids, families, ["digest"]).select("id", "cluster_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringwright.functions.text import tidy_id
 from ringwright.operators.ordering import key_range, quantile_cuts
 from ringwright.operators.relations import compound_ids, look_up
-from ringwright.operators.skew import hot_keys, salted_join
+from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.plans.export.inputs import TableRegistry
 from ringwright.sources.tables import Tables, read_table
 
@@ -33,8 +33,8 @@ def id_list_coverage(spark: SparkSession, data: Tables) -> DataFrame:
 
     lines = read_table(spark, data, "id_list_lines").withColumn("tidy", tidy_id("line_text"))
     listed = lines.groupBy("list_file", "line_text", "tidy").agg(F.count("*").alias("n"))
-    listed = salted_join(listed, registered, ["line_text"], "left", hot_keys(lines, ["line_text"]))
-    listed = salted_join(listed, spellings, ["tidy"], "left", hot_keys(lines, ["tidy"]))
+    listed = balanced_join(listed, registered, ["line_text"], "left", hot_keys(lines, ["line_text"]))
+    listed = balanced_join(listed, spellings, ["tidy"], "left", hot_keys(lines, ["tidy"]))
     measures = [
         "sum(n) AS n_lines",
         "count(*) AS n_ids",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringwright.functions import graph
 from ringwright.functions.canonical import graph_key
 from ringwright.operators.columns import by_layer, with_computed
-from ringwright.operators.skew import hot_keys, salted_join, spread
+from ringwright.operators.skew import balanced_join, hot_keys, spread
 from ringwright.operators.structures import Notation, with_keys, with_parent
 from ringwright.plans.export.inputs import TableRegistry
 from ringwright.sources.scratch import materialize
@@ -49,7 +49,7 @@ def cross_registry_match(spark: SparkSession, data: Tables) -> DataFrame:
         .agg(F.count("*").alias("n_compounds"), F.min("struc_id").alias("first_compound"))
     )
     return (
-        salted_join(by_layer(samples, "struc_id", "structure"), per_key, ["layer", "key"], "left")
+        balanced_join(by_layer(samples, "struc_id", "structure"), per_key, ["layer", "key"], "left")
         .groupBy("struc_id", "structure")
         .agg(F.expr("max(nvl2(n_compounds, struct(layer, n_compounds, first_compound), NULL)) AS finest"))
         .selectExpr(
@@ -70,7 +70,7 @@ def conflicting_registrations(spark: SparkSession, data: Tables) -> DataFrame:
     samples = TableRegistry(spark, data).samples()
     texts = samples.distinct()
     ambiguous = texts.groupBy("struc_id").count().where("count >= 2")
-    conflicts = salted_join(texts, ambiguous, ["struc_id"], "semi", hot_keys(samples, ["struc_id"]))
+    conflicts = balanced_join(texts, ambiguous, ["struc_id"], "semi", hot_keys(samples, ["struc_id"]))
     agreed = ", ".join(f"if(min({key}) = max({key}), {layer}, 0)" for layer, key in enumerate(KEYS, 1))
     return (
         with_keys(with_parent(spread(conflicts), Notation.SMILES))

@@ -3,63 +3,79 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import postings
+from ringwright.operators.fragment_sets import Holdings, holder_bits
 from ringwright.operators.itemsets import frequent_combinations, frequent_pairs
-from ringwright.operators.outcomes import assay_outcomes, fragment_tallies
-from ringwright.operators.skew import lookup_join
-from ringwright.plans.screening.chemotypes import read_chemotypes
+from ringwright.operators.outcomes import assay_outcomes, assay_rates, fragment_outcomes
+from ringwright.operators.skew import balanced_join
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table
 
 
-def _population(sets: DataFrame) -> int:
-    return sets.selectExpr("sum(n_ids)").first()[0] or 0
-
-
 def fragment_cooccurrence(spark: SparkSession, data: Tables, min_ids: int = 5) -> DataFrame:
-    """The pairs of fragments that structures hold together, and how much more often than by chance."""
-    sets = read_chemotypes(spark, data)
-    lift = f"double(n_both) * {_population(sets)} / (double(n_a) * n_b)"
-    return frequent_pairs(sets, min_ids).withColumn("lift", F.expr(lift))
+    """Find the pairs of fragments that structures hold together, and how much more often than by chance."""
+    holdings = Holdings.of(read_table(spark, data, "loaded_fragments"))
+    lift = f"double(n_both) * {holdings.population} / (double(n_a) * n_b)"
+    return frequent_pairs(holdings, min_ids).withColumn("lift", F.expr(lift))
 
 
 def frequent_fragment_sets(
     spark: SparkSession, data: Tables, min_ids: int = 5, one_in: int = 2000, max_size: int = 4
 ) -> DataFrame:
-    """The combinations of fragments that at least ``min_ids`` structures, and at least one in ``one_in``, hold."""
-    sets = read_chemotypes(spark, data)
-    population = _population(sets)
-    combinations = frequent_combinations(sets, max(min_ids, (population + one_in - 1) // one_in), max_size)
-    return combinations.selectExpr("fragments", "size(fragments) AS n_fragments", "n_ids", f"n_ids / {population} AS support")
+    """Mine the combinations of fragments that recur across many structures.
+
+    A combination counts if at least ``min_ids`` structures, and at least one in ``one_in``, hold it.
+    """
+    holdings = Holdings.of(read_table(spark, data, "loaded_fragments"))
+    needed = max(min_ids, (holdings.population + one_in - 1) // one_in)
+    return frequent_combinations(holdings, needed, max_size).selectExpr(
+        "fragments", "size(fragments) AS n_fragments", "n_ids", f"n_ids / {holdings.population} AS support"
+    )
 
 
 def id_list_fragment_enrichment(spark: SparkSession, data: Tables, min_members: int = 3) -> DataFrame:
-    """The fragments of each hit list, with how over-represented they are compared with the whole table."""
-    held = materialize(postings(read_table(spark, data, "loaded_fragments")), "postings")
+    """Find the fragments that are over-represented in each hit list, compared with the whole table.
+
+    A control sample may be in every list and hold a great many fragments. So the largest sets,
+    too few to reach ``min_members`` alone, are not multiplied out: lists and fragments note which
+    of them they have, and those that both have are added to the count.
+    """
+    holdings = Holdings.of(read_table(spark, data, "loaded_fragments"))
+    largest = holdings.largest_ids(min_members - 1)
     members = read_table(spark, data, "id_list_lines").selectExpr("list_file", "line_text AS id").distinct()
-    per_fragment, per_list = fragment_tallies(held, members, "list_file", F.count("*").alias("n_list"))
-    common = per_fragment.where(F.col("n_list") >= min_members)
-    population = held.select(F.count_distinct("id")).scalar()
+    lists = (
+        balanced_join(members, holdings.sizes, ["id"], "semi")
+        .groupBy("list_file")
+        .agg(F.count("*").alias("list_size"), holder_bits("id", largest).alias("large_members"))
+    )
+    fragments = holdings.held.groupBy("fragment_h4").agg(
+        F.count("*").alias("n_all"), holder_bits("id", largest).alias("large_holders")
+    )
+    others = holdings.held.where(~F.col("id").isin(largest))
+    tallies = balanced_join(others, members, ["id"]).groupBy("list_file", "fragment_h4").count()
     return (
-        lookup_join(common, per_list.toDF("list_file", "list_size"), ["list_file"])
-        .join(held.groupBy("fragment_h4").agg(F.count("*").alias("n_all")), "fragment_h4")
+        balanced_join(tallies, materialize(lists, "list-sizes"), ["list_file"])
+        .join(fragments.where(F.col("n_all") >= min_members), "fragment_h4")
+        .withColumn("n_list", F.expr("count + bit_count(large_members & large_holders)"))
+        .where(F.col("n_list") >= min_members)
         .select("list_file", "fragment_h4", "list_size", "n_list", "n_all")
-        .withColumn("enrichment", F.expr("n_list / list_size") / (F.col("n_all") / population))
+        .withColumn("enrichment", F.expr(f"(n_list / list_size) / (n_all / {holdings.population})"))
     )
 
 
 def fragment_activity(spark: SparkSession, data: Tables, min_tested: int = 5) -> DataFrame:
-    """Per assay, each fragment's hit rate and its lift over the assay's own; null if the assay has no hit."""
-    held = materialize(postings(read_table(spark, data, "loaded_fragments")), "postings")
+    """Find the scaffolds that go with activity: per assay, each fragment's hit rate and its lift.
+
+    The lift is over the assay's own hit rate, and null if the assay has no hit.
+    """
+    holdings = Holdings.of(read_table(spark, data, "loaded_fragments"))
     outcomes = assay_outcomes(read_table(spark, data, "assay_labels"))
-    counts = F.count("*").alias("n_tested"), F.sum("active").alias("n_active")
-    per_fragment, per_assay = fragment_tallies(held, outcomes, "assay_id", *counts)
-    rates = per_assay.selectExpr("assay_id", "n_active / n_tested AS assay_rate")
-    return lookup_join(per_fragment.where(F.col("n_tested") >= min_tested), rates, ["assay_id"]).selectExpr(
+    well_tested = fragment_outcomes(holdings, outcomes).where(F.col("n_tested") >= min_tested)
+    rates = materialize(assay_rates(holdings, outcomes), "assay-rates")
+    return balanced_join(well_tested, rates, ["assay_id"]).selectExpr(
         "assay_id",
         "fragment_h4",
         "n_tested",
         "n_active",
         "n_active / n_tested AS hit_rate",
-        "try_divide(n_active / n_tested, assay_rate) AS lift",
+        "try_divide(n_active / n_tested, base_rate) AS lift",
     )

@@ -1,35 +1,37 @@
 """Answer the saved searches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import fragment_rows, postings
+from ringwright.operators.fragment_sets import fragment_rows, sets_by_id
 from ringwright.operators.ordering import top_rows
-from ringwright.operators.skew import lookup_join
+from ringwright.operators.skew import balanced_join
 from ringwright.sources.tables import Tables, read_table
 
 
 def _overlaps(spark: SparkSession, data: Tables) -> DataFrame:
-    """Per search and id with a fragment in common: ``n_shared``, ``n_wanted`` and ``n_held``."""
+    """Per search and id with a fragment in common: ``n_shared``, ``n_wanted`` and ``n_held``.
+
+    The table is shuffled once, by id, for all searches together; they are few and written by hand.
+    """
     wanted = fragment_rows(read_table(spark, data, "fragment_searches")).distinct()
-    wanted = wanted.join(wanted.groupBy("search_id").agg(F.count("*").alias("n_wanted")), "search_id")
-    held = postings(read_table(spark, data, "loaded_fragments"))
+    wanted = wanted.withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id")))
+    held = sets_by_id(read_table(spark, data, "loaded_fragments")).members
     return (
-        lookup_join(held, wanted, ["fragment_h4"])
-        .groupBy("search_id", "n_wanted", "id")
-        .agg(F.count("*").alias("n_shared"))
-        .join(held.groupBy("id").agg(F.count("*").alias("n_held")), "id")
+        balanced_join(held.selectExpr("set_id AS id", "size AS n_held", "fragment_h4"), wanted, ["fragment_h4"])
+        .groupBy("id", "n_held", "search_id", "n_wanted")
+        .agg(F.count("*").cast("int").alias("n_shared"))
     )
 
 
 def fragment_search(spark: SparkSession, data: Tables) -> DataFrame:
-    """All structures that hold every fragment a search wants, with the number of their other fragments."""
+    """Find all structures that hold every fragment a search wants, with the number of their other fragments."""
     complete = _overlaps(spark, data).where("n_shared = n_wanted")
     return complete.selectExpr("search_id", "id", "int(n_held - n_shared) AS n_other")
 
 
 def similarity_search(spark: SparkSession, data: Tables, top: int = 20) -> DataFrame:
-    """The structures most like each search; ties go to the smallest id."""
+    """Rank the structures that are most like each search; ties go to the smallest id."""
     scored = _overlaps(spark, data).withColumn("similarity", F.expr("n_shared / (n_wanted + n_held - n_shared)"))
     ranked = top_rows(scored, ["search_id"], [F.desc("similarity"), "id"], top)
-    return ranked.selectExpr("search_id", "rank_no", "id", "int(n_shared) AS n_shared", "similarity")
+    return ranked.select("search_id", "rank_no", "id", "n_shared", "similarity")

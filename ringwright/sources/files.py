@@ -1,6 +1,14 @@
-"""Small questions and marker files on whatever file system a path names."""
+"""Small questions and marker files on whatever file system a path names.
 
-from pyspark.sql import SparkSession
+PySpark has no API for these, so they go through the Hadoop file systems of the session's JVM.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark's readers skip files whose names start with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
+_PROBED_FILES = 16
 
 
 def locate(spark: SparkSession, path: str):
@@ -11,6 +19,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
@@ -27,15 +36,25 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     """The qualified path of a file, or the sorted ones of a folder's files without hidden ones."""
     file_system, location = locate(spark, path)
     if file_system.getFileStatus(location).isFile():
-        if location.getName().startswith(("_", ".")):
+        if location.getName().startswith(HIDDEN_PREFIXES):
             raise ValueError(f"{path}: Spark does not read files whose names start with '_' or '.'")
         return [location.toString()]
     found = (status.getPath() for status in file_system.listStatus(location) if status.isFile())
-    return sorted(file.toString() for file in found if not file.getName().startswith(("_", ".")))
+    return sorted(file.toString() for file in found if not file.getName().startswith(HIDDEN_PREFIXES))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that appears with all its text or not at all."""
+def estimated_input_bytes(frame: DataFrame) -> int:
+    """About how large the files behind a frame are, judged by a few of them; 0 if it reads none."""
+    spark, uris = frame.sparkSession, frame.inputFiles()
+    sizes = []
+    for uri in uris[:: len(uris) // _PROBED_FILES + 1]:
+        file_system, location = locate(spark, spark._jvm.java.net.URI(uri))
+        sizes.append(file_system.getFileStatus(location).getLen())
+    return sum(sizes) * len(uris) // len(sizes) if sizes else 0
+
+
+def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, such as a marker, that appears with all its text or not at all."""
     file_system, location = locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, True)
@@ -47,11 +66,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not create {path}")
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file, or None if it does not exist."""
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return None
+    if not file_system.isFile(location):
+        raise FileNotFoundError(f"{path} is not a file")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,27 +1,15 @@
 """Settings files in the Java properties format."""
 
-import re
 from pathlib import Path
 
-_ENTRY = re.compile(r"((?:\\.|[^\\=: \t\f])*)[ \t\f]*[=:]?[ \t\f]*(.*)")
-_ESCAPE = re.compile(r"\\(?:u([0-9a-fA-F]{4})|(.))")
-_CONTROLS = {"t": "\t", "n": "\n", "r": "\r", "f": "\f"}
+from pyspark.sql import SparkSession
 
+from ringwright.sources.files import read_small_file
 
-def _unescape(text: str) -> str:
-    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)) if found[1] else _CONTROLS.get(found[2], found[2]), text)
 
-
-def read_properties(path: str) -> dict[str, str]:
-    """The entries of a properties file on the machine that starts the job."""
-    settings, entry = {}, ""
-    for line in [*Path(path).read_text(encoding="utf-8-sig").split("\n"), ""]:
-        line = line.lstrip(" \t\f")
-        if not entry and (not line or line[0] in "#!"):
-            continue
-        continued = (len(line) - len(line.rstrip("\\"))) % 2 == 1
-        entry += line[:-1] if continued else line
-        if not continued:
-            name, value = _ENTRY.match(entry).groups()
-            settings[_unescape(name)], entry = _unescape(value), ""
-    return settings
+def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
+    """The entries of a properties file, looked for on the submitting machine and then on the cluster's storage."""
+    text = Path(path).read_text(encoding="utf-8") if Path(path).is_file() else read_small_file(spark, path)
+    properties = spark._jvm.java.util.Properties()
+    properties.load(spark._jvm.java.io.StringReader(text.removeprefix("\ufeff")))
+    return dict(properties)

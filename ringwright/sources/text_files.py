@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringwright.sources.scratch import materialize
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def full_path(qualified_path: str) -> str:
     """A file's path as its lines are tagged with it."""
@@ -22,8 +26,9 @@ def _decoded(metadata_field: str) -> str:
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Scan each path once, taking it literally and not as a pattern."""
     paths = [paths] if isinstance(paths, str) else paths
-    return spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in dict.fromkeys(paths)])
+    return spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in dict.fromkeys(paths)])
 
 
 def tag_lines(scan: DataFrame, full_paths: bool = False) -> DataFrame:
@@ -43,12 +48,13 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], full_pa
     A large file is still read in many splits: lines are counted per split, and the splits of a
     file are then laid end to end.
     """
-    lines = _scan(spark, paths).selectExpr(
+    placed = _scan(spark, paths).selectExpr(
         f"{_decoded('file_path')} AS path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
-    ).checkpoint()
+    )
+    lines = materialize(placed, "placed-lines")
     splits = lines.groupBy("path", "split").agg(F.count("*").alias("n"), F.max("place").alias("last"))
     shift = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("last")
     name = F.col("path") if full_paths else F.substring_index("path", "/", -1)

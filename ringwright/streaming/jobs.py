@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from ringwright.functions.times import utc_minute
 from ringwright.operators.export import flatten
 from ringwright.operators.fragment_sets import fragment_rows
-from ringwright.operators.profiles import ring_profile
+from ringwright.operators.profiles import SMILES_RINGS
 from ringwright.operators.relations import one_structure_per_id, sample_structures
 from ringwright.operators.result_lines import parse_lines
-from ringwright.operators.structures import Notation
+from ringwright.operators.skew import spread
 from ringwright.sources.tables import KEYS, LOADED_COLUMNS, RESULT_FIELDS, write_table
 from ringwright.streaming.sinks import StreamJob, append_to_table, upsert_into_table
 
@@ -35,7 +35,7 @@ def sample_fragments(samples: DataFrame, folder: str) -> StreamJob:
 
     Each batch's progress reports its ``input_rows`` and how many ``failed``, under ``structures``.
     """
-    enriched = ring_profile(Notation.SMILES)(sample_structures(samples))
+    enriched = SMILES_RINGS(spread(sample_structures(samples)))
     observed = enriched.observe("structures", F.expr("count(*) AS input_rows"), F.expr("count(error) AS failed"))
     return append_to_table(flatten(observed), folder)
 
