@@ -7,10 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from ringwright.functions.batches import nest, sum_by, unnest
 from ringwright.functions.colouring import CHARGES, Pieces
 from ringwright.functions.graph import AROMATIC
 from ringwright.functions.spelling import atom_text, bond_text, spell
-from ringwright.functions.topology import label_tables, nest, sum_by, unnest
+from ringwright.functions.topology import degrees, label_tables
 
 KEYED_TEXT = StructType([StructField("key", StringType()), StructField("text", StringType())])
 MAPPED_TEXT = StructType([*KEYED_TEXT, StructField("atom_map", ArrayType(IntegerType()))])
@@ -24,43 +25,41 @@ def _keys(graphs: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.array(np.frombuffer(digits, "S32"), mask=missing).cast(pa.string())
 
 
-def _texts(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
-    """The SMILES of the given pieces, sorted and joined per graph, and each piece's atom numbers as written."""
-    pieces = pieces.untied(Pieces.any_tie)
+def _spellings(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
+    """Per graph the sorted and joined SMILES of its given pieces, and the canonical ranks of their atoms as written."""
     size, a, b = len(pieces.atom), pieces.a, pieces.b
-    order = np.lexsort((pieces.colour, np.bincount(np.r_[a, b], minlength=size), pieces.owner))
-    place = np.argsort(order)
-    first = np.searchsorted(pieces.owner, np.arange(len(pieces) + 1))
+    order = pieces.canonical_order()
+    rank = np.argsort(order)
+    starts = np.searchsorted(pieces.owner, np.arange(len(pieces) + 1))
     in_ring = pieces.system[a] == pieces.system[b]
-    lowered = in_ring & (pieces.bond_type == AROMATIC)
-    aromatic = np.bincount(np.r_[a[lowered], b[lowered]], minlength=size)[order]
+    is_aromatic = in_ring & (pieces.bond_type == AROMATIC)
 
     atoms = pc.list_flatten(pc.struct_field(graphs, "atoms")).take(pieces.atom[order])
-    fields = (atoms.field(name).to_numpy(zero_copy_only=False) for name in ("element", "charge", "isotope"))
-    symbols = list(map(atom_text, *(values.tolist() for values in (*fields, aromatic))))
+    fields = [atoms.field(name).to_numpy(zero_copy_only=False) for name in ("element", "charge", "isotope")]
+    fields.append(degrees(size, a[is_aromatic], b[is_aromatic])[order] > 0)
+    symbols = list(map(atom_text, *(values.tolist() for values in fields)))
+
     bonds = [{} for _ in range(size)]
-    columns = place[a], place[b], first[pieces.owner[a]], pieces.bond_type, in_ring
-    for one, other, start, bond_type, ring in zip(*(column.tolist() for column in columns)):
+    bond_fields = rank[a], rank[b], starts[pieces.owner[a]], pieces.bond_type, in_ring
+    for one, other, start, bond_type, ring in zip(*(values.tolist() for values in bond_fields)):
         sign = bond_text(bond_type, ring, symbols[one].islower() and symbols[other].islower())
         bonds[one][other - start] = bonds[other][one - start] = sign
 
-    texts, written = [[] for _ in range(len(graphs))], []
-    for row, start, end in zip(pieces.source, first, first[1:]):
+    texts, walks = [[] for _ in range(len(graphs))], [[] for _ in range(len(graphs))]
+    for row, start, end in zip(pieces.source, starts, starts[1:]):
         text, walk = spell(symbols[start:end], bonds[start:end])
         texts[row].append(text)
-        written += walk
-    numbers = atoms.field("no").take(first[pieces.owner] + np.array(written, int))
-    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string()), numbers
+        walks[row] += walk
+    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string()), pa.array(walks, pa.list_(pa.int32()))
 
 
-def _keyed_texts(graphs: pa.Array) -> pa.Array:
-    """Key and canonical text per graph; alike graphs of a batch are spelled only once."""
-    pieces = Pieces.of(graphs, CHARGES).identified()
+def _described(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each graph's key and its ``_spellings``; alike graphs of a batch are spelled only once."""
     keys = _keys(graphs, pieces)
     first_alike = pc.index_in(keys, keys, skip_nulls=True)
     needed, _ = pieces.take(np.flatnonzero(np.isin(pieces.source, first_alike.drop_null().to_numpy())))
-    texts, _ = _texts(graphs, needed)
-    return pa.StructArray.from_arrays([keys, texts.take(first_alike)], KEYED_TEXT.names)
+    texts, walks = _spellings(graphs, needed)
+    return keys, texts.take(first_alike), walks.take(first_alike)
 
 
 def graph_key(graph: Column | str, layer: int = CHARGES) -> Column:
@@ -80,23 +79,28 @@ def graph_key(graph: Column | str, layer: int = CHARGES) -> Column:
 @F.arrow_udf(StringType())
 def graph_smiles(graphs: pa.Array) -> pa.Array:
     """The canonical SMILES of a graph; null for null."""
-    return _keyed_texts(graphs).field("text")
+    _, texts, _ = _described(graphs, Pieces.of(graphs, CHARGES).identified())
+    return texts
 
 
 @F.arrow_udf(ArrayType(KEYED_TEXT))
 def keyed_smiles(graph_lists: pa.Array) -> pa.Array:
     """The finest key and the canonical SMILES of each graph in an array; null for null."""
     graphs, row = unnest(graph_lists)
-    return nest(_keyed_texts(graphs), row, graph_lists)
+    keys, texts, _ = _described(graphs, Pieces.of(graphs, CHARGES).identified())
+    return nest(pa.StructArray.from_arrays([keys, texts], KEYED_TEXT.names), row, graph_lists)
 
 
 @F.arrow_udf(MAPPED_TEXT)
 def mapped_smiles(graphs: pa.Array) -> pa.Array:
     """Key and canonical SMILES of a connected graph, with the number of each atom in the order of that text."""
     pieces = Pieces.of(graphs, CHARGES).identified()
-    texts, numbers = _texts(graphs, pieces)
-    atom_map = nest(numbers, pieces.source[pieces.owner], graphs)
-    return pa.StructArray.from_arrays([_keys(graphs, pieces), texts, atom_map], MAPPED_TEXT.names, mask=graphs.is_null())
+    keys, texts, walks = _described(graphs, pieces)
+    ranks, row = unnest(walks)
+    written = pieces.atom[pieces.canonical_order()][np.searchsorted(row, row) + ranks.to_numpy()]
+    numbers = pc.list_flatten(pc.struct_field(graphs, "atoms")).field("no").take(written)
+    fields = [keys, texts, nest(numbers, row, graphs)]
+    return pa.StructArray.from_arrays(fields, MAPPED_TEXT.names, mask=graphs.is_null())
 
 
 @F.arrow_udf(ArrayType(StringType()))

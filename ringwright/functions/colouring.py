@@ -3,10 +3,15 @@
 Colours are 64-bit hashes, refined from each atom's neighbours and its ring system for a whole
 Arrow batch at once. Refinement alone identifies forests, and a structure is a tree of ring
 systems. So the colours identify the structure as soon as no ring system holds a cycle of atoms
-that tie with others of the same system. The few pieces with such a cycle go through a search
-that tries every way of breaking the tie, which keeps the result exact for cages as well.
+that tie, that is, share their colour with others of the same system. The few pieces with such a
+cycle go through a search that tries every way of breaking the tie, which keeps the result exact
+for cages as well (individualisation and refinement; McKay and Piperno, "Practical Graph
+Isomorphism, II", 2014).
+
+Stored keys are digests of these colours, so any change to the arithmetic here changes all keys.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from hashlib import blake2b
 
@@ -14,26 +19,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ringwright.functions.topology import core_bonds, scramble, sum_by, unnest
+from ringwright.functions.batches import is_least, scramble, sum_by, unnest
+from ringwright.functions.topology import core_bonds, degrees
 
+# The key layers, by what each adds to the one before.
 CONNECTIONS, ELEMENTS, BOND_TYPES, CHARGES = 1, 2, 3, 4
 
-_LARGEST = np.iinfo(np.uint64).max
-
 
-def _least(group: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Which values are the smallest of their group."""
-    smallest = np.full(size, _LARGEST, np.uint64)
-    np.minimum.at(smallest, group, values.astype(np.uint64))
-    return values == smallest[group]
+def _first_colours(atoms: pa.StructArray, layer: int) -> np.ndarray:
+    """A hash of what the layer sees of each atom by itself."""
+    colour = np.full(len(atoms), layer, np.uint64)
+    if layer >= ELEMENTS:
+        coded = atoms.field("element").dictionary_encode()
+        hashes = b"".join(blake2b(name.encode(), digest_size=8).digest() for name in coded.dictionary.to_pylist())
+        colour += np.frombuffer(hashes, "<u8")[coded.indices.to_numpy()]
+    if layer >= CHARGES:
+        colour += scramble(atoms.field("isotope").to_numpy() * 100 + atoms.field("charge").to_numpy())
+    return scramble(colour)
 
 
 def _cells(group: np.ndarray, colour: np.ndarray) -> np.ndarray:
+    """One number per atom that is equal for atoms of the same group and colour, and sorts by group."""
     return group.astype(np.uint64) << 36 | colour >> 28
 
 
 def _spans(owner: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The items of the chosen owners: old positions, new owners, and how far each owner moves."""
+    """Lay the items of the chosen owners end to end: their old positions, new owners, and how far each owner moves."""
     start = np.searchsorted(owner, chosen)
     size = np.searchsorted(owner, chosen, "right") - start
     new_owner = np.repeat(np.arange(len(chosen)), size)
@@ -59,32 +70,29 @@ class Pieces:
         """The pieces of a graph column, coloured by what the key layer looks at."""
         atoms, row = unnest(pc.struct_field(graphs, "atoms"))
         bonds, bond_row = unnest(pc.struct_field(graphs, "bonds"))
-        no, piece, system, charge, isotope = (
-            atoms.field(name).to_numpy() for name in ("no", "piece", "system", "charge", "isotope")
-        )
-        room = np.zeros(len(graphs), int)
-        np.maximum.at(room, row, no.astype(int))
-        base = np.cumsum(room) - room
+        no, piece, system = (atoms.field(name).to_numpy() for name in ("no", "piece", "system"))
+
+        # Atom numbers start again in every row and may have gaps; adding the row's base makes them unique.
+        highest = np.zeros(len(graphs), int)
+        np.maximum.at(highest, row, no.astype(int))
+        base = np.cumsum(highest) - highest
+
         order = np.argsort(base[row] + piece, kind="stable")
-        place = np.zeros(room.sum() + 1, int)
+        place = np.zeros(highest.sum() + 1, int)
         place[(base[row] + no)[order]] = np.arange(len(row))
-        starts = np.diff((base[row] + piece)[order], prepend=0) > 0
-        owner = np.cumsum(starts) - 1
+        starts_piece = np.diff((base[row] + piece)[order], prepend=0) > 0
+        owner = np.cumsum(starts_piece) - 1
         a, b = (place[base[bond_row] + bonds.field(end).to_numpy()] for end in "ab")
-        by_piece = np.argsort(owner[a], kind="stable")
-
-        colour = np.full(len(row), layer, np.uint64)
-        if layer >= ELEMENTS:
-            coded = atoms.field("element").dictionary_encode()
-            hashes = b"".join(blake2b(e.encode(), digest_size=8).digest() for e in coded.dictionary.to_pylist())
-            colour += np.frombuffer(hashes, "<u8")[coded.indices.to_numpy()]
-        if layer >= CHARGES:
-            colour += scramble(isotope * 100 + charge)
-        bond_type = bonds.field("type").to_numpy() * (layer >= BOND_TYPES)
-        hub = place[base[row] + np.where(system > 0, system, no)]
+        bond_order = np.argsort(owner[a], kind="stable")
         return cls(
-            row[order][starts], order, owner, hub[order], scramble(colour)[order],
-            a[by_piece], b[by_piece], bond_type[by_piece],
+            source=row[order][starts_piece],
+            atom=order,
+            owner=owner,
+            system=place[base[row] + np.where(system > 0, system, no)][order],
+            colour=_first_colours(atoms, layer)[order],
+            a=a[bond_order],
+            b=b[bond_order],
+            bond_type=bonds.field("type").to_numpy()[bond_order] * (layer >= BOND_TYPES),
         )
 
     def __len__(self) -> int:
@@ -95,8 +103,14 @@ class Pieces:
         atoms, owner, shift = _spans(self.owner, chosen)
         bonds, bond_owner, _ = _spans(self.owner[self.a], chosen)
         copies = Pieces(
-            self.source[chosen], self.atom[atoms], owner, self.system[atoms] + shift[owner], self.colour[atoms],
-            self.a[bonds] + shift[bond_owner], self.b[bonds] + shift[bond_owner], self.bond_type[bonds],
+            source=self.source[chosen],
+            atom=self.atom[atoms],
+            owner=owner,
+            system=self.system[atoms] + shift[owner],
+            colour=self.colour[atoms],
+            a=self.a[bonds] + shift[bond_owner],
+            b=self.b[bonds] + shift[bond_owner],
+            bond_type=self.bond_type[bonds],
         )
         return copies, atoms
 
@@ -104,81 +118,97 @@ class Pieces:
         """A 64-bit hash of each piece's colours."""
         return scramble(sum_by(self.owner, scramble(self.colour + np.uint64(salt)), len(self)))
 
-    def colour_counts(self) -> np.ndarray:
+    def identified(self) -> "Pieces":
+        """Colours that are equal, as a multiset, exactly for alike pieces.
+
+        Of all the ways to break a cyclic tie, those with the smallest digest go on. Ways that
+        end in the same colours when finished greedily are symmetric, and one stands for all.
+        """
+        active = replace(self, source=np.arange(len(self)))._refined()
+        colour, places = active.colour.copy(), np.arange(len(self.colour))
+        while len(atoms := active._cyclic_tie()):
+            ways, taken = active._singled_out(atoms)
+            ways, best = ways.take(np.flatnonzero(is_least(ways.source, ways.digest(), len(self))))
+            outcome = ways._untied(Pieces._cyclic_tie).digest() + scramble(ways.source)
+            active, kept = ways.take(np.sort(np.unique(outcome, return_index=True)[1]))
+            places = places[taken][best][kept]
+            colour[places] = active.colour
+        return replace(self, colour=colour)
+
+    def canonical_order(self) -> np.ndarray:
+        """The atoms of identified pieces, piece by piece, in an order that is the same for alike pieces.
+
+        Atoms that still tie are symmetric, so it does not matter which of them goes first.
+        """
+        colour = self._untied(Pieces._any_tie).colour
+        return np.lexsort((colour, degrees(len(colour), self.a, self.b), self.owner))
+
+    def _colour_counts(self) -> np.ndarray:
+        """The number of different colours in each piece."""
         cells = np.sort(_cells(self.owner, self.colour))
         return np.bincount(self.owner[np.diff(cells, prepend=~cells[:1]) != 0], minlength=len(self))
 
-    def recoloured(self, times: int) -> "Pieces":
+    def _recoloured(self, times: int) -> "Pieces":
         """Mix the colours of its neighbours and of its ring system into each atom's colour."""
-        ends, others = np.r_[self.a, self.b], np.r_[self.b, self.a]
+        ends, others = np.concatenate([self.a, self.b]), np.concatenate([self.b, self.a])
         in_ring = self.system[self.a] == self.system[self.b]
         weight = np.tile(scramble(self.bond_type * 2 + in_ring) | 1, 2)
         colour = self.colour
         for _ in range(times):
-            heard = sum_by(ends, weight * colour[others], len(colour))
-            colour = scramble(scramble(colour) + heard + sum_by(self.system, colour, len(colour))[self.system])
+            from_neighbours = sum_by(ends, weight * colour[others], len(colour))
+            from_system = sum_by(self.system, colour, len(colour))[self.system]
+            colour = scramble(scramble(colour) + from_neighbours + from_system)
         return replace(self, colour=colour)
 
-    def refined(self) -> "Pieces":
-        """Recolour each piece until that tells no more of its atoms apart."""
+    def _refined(self) -> "Pieces":
+        """Recolour each piece until that tells no more of its atoms apart.
+
+        Each piece stops by itself, so its colours do not depend on what else is in the batch.
+        """
         colour, active, places = self.colour.copy(), self, np.arange(len(self.colour))
         while len(active):
-            before = active.recoloured(3)
-            active = before.recoloured(1)
+            before = active._recoloured(3)
+            active = before._recoloured(1)
             colour[places] = active.colour
-            active, atoms = active.take(np.flatnonzero(active.colour_counts() > before.colour_counts()))
+            active, atoms = active.take(np.flatnonzero(active._colour_counts() > before._colour_counts()))
             places = places[atoms]
         return replace(self, colour=colour)
 
-    def singled_out(self, atoms: np.ndarray) -> tuple["Pieces", np.ndarray]:
+    def _singled_out(self, atoms: np.ndarray) -> tuple["Pieces", np.ndarray]:
         """For each given atom, a refined copy of its piece in which it has a colour of its own."""
         copies, places = self.take(self.owner[atoms])
-        return replace(copies, colour=copies.colour + (places == atoms[copies.owner])).refined(), places
+        return replace(copies, colour=copies.colour + (places == atoms[copies.owner]))._refined(), places
 
     def _tie_sizes(self, group: np.ndarray) -> np.ndarray:
+        """Per atom, how many atoms of its group have its colour."""
         cell = pa.array(_cells(group, self.colour)).dictionary_encode().indices.to_numpy()
         return np.bincount(cell)[cell]
 
     def _smallest_tie(self, atoms: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Of the given atoms, those in each piece's smallest tie; the colour decides between equal ones."""
         for values in (size, self.colour):
-            atoms = atoms[_least(self.owner[atoms], values[atoms], len(self))]
+            atoms = atoms[is_least(self.owner[atoms], values[atoms], len(self))]
         return atoms
 
-    def cyclic_tie(self) -> np.ndarray:
+    def _cyclic_tie(self) -> np.ndarray:
         """Per piece that its colours do not identify yet, the atoms of one tie to break."""
         size = self._tie_sizes(self.system)
         tied = (size[self.a] > 1) & (size[self.b] > 1) & (self.system[self.a] == self.system[self.b])
         a, b = self.a[tied], self.b[tied]
         core = core_bonds(len(size), a, b)
-        return self._smallest_tie(np.flatnonzero(np.bincount(np.r_[a[core], b[core]])), size)
+        return self._smallest_tie(np.flatnonzero(degrees(len(size), a[core], b[core])), size)
 
-    def any_tie(self) -> np.ndarray:
+    def _any_tie(self) -> np.ndarray:
         """Per piece with atoms of equal colour, the atoms of one such tie."""
         size = self._tie_sizes(self.owner)
         return self._smallest_tie(np.flatnonzero(size > 1), size)
 
-    def untied(self, find_tie) -> "Pieces":
+    def _untied(self, find_tie: Callable[["Pieces"], np.ndarray]) -> "Pieces":
         """Break the ties that ``find_tie`` finds, each in favour of its first atom."""
         colour, active, places = self.colour.copy(), self, np.arange(len(self.colour))
         while len(atoms := find_tie(active)):
-            active, taken = active.singled_out(atoms[np.diff(active.owner[atoms], prepend=-1) > 0])
+            first_of_piece = np.diff(active.owner[atoms], prepend=-1) > 0
+            active, taken = active._singled_out(atoms[first_of_piece])
             places = places[taken]
             colour[places] = active.colour
         return replace(self, colour=colour)
-
-    def identified(self) -> "Pieces":
-        """Colours that are equal, as a multiset, exactly for alike pieces.
-
-        Of all the ways to break a cyclic tie, those with the smallest digest go on. Ways that
-        end in the same colours when finished greedily are symmetric, and one stands for all.
-        """
-        active = replace(self, source=np.arange(len(self))).refined()
-        colour, places = active.colour.copy(), np.arange(len(self.colour))
-        while len(atoms := active.cyclic_tie()):
-            ways, taken = active.singled_out(atoms)
-            ways, best = ways.take(np.flatnonzero(_least(ways.source, ways.digest(), len(self))))
-            outcome = ways.untied(Pieces.cyclic_tie).digest() + scramble(ways.source)
-            active, kept = ways.take(np.sort(np.unique(outcome, return_index=True)[1]))
-            places = places[taken][best][kept]
-            colour[places] = active.colour
-        return replace(self, colour=colour)

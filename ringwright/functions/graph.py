@@ -31,9 +31,7 @@ def _integers(*names: str) -> list[StructField]:
 
 
 _LABELS = [*_integers("piece", "system"), StructField("framework", BooleanType())]
-ATOM = StructType(
-    [*_integers("no"), StructField("element", StringType()), *_integers("charge", "isotope"), *_LABELS]
-)
+ATOM = StructType([*_integers("no"), StructField("element", StringType()), *_integers("charge", "isotope"), *_LABELS])
 BOND = StructType([*_integers("a", "b", "type"), *_LABELS])
 GRAPH = StructType([StructField("atoms", ArrayType(ATOM)), StructField("bonds", ArrayType(BOND))])
 
@@ -55,6 +53,7 @@ def _part(graph: str, condition: str) -> str:
 
 
 def _names(graph: str, label: str) -> str:
+    """SQL for the different non-zero values of a label."""
     return f"array_remove(array_distinct({graph}.atoms.{label}), 0)"
 
 
@@ -73,20 +72,28 @@ def ring_systems(graph: str) -> Column:
     return F.expr(_parts(graph, "system"))
 
 
+def ring_system(graph: str, name: str) -> Column:
+    """The ring system with the given name, as a graph."""
+    return F.expr(_part(graph, f"x.system = {name}"))
+
+
 def framework(graph: str) -> Column:
     """The ring systems together with the chains that link them; it has no atoms without rings."""
     return F.expr(_part(graph, "x.framework"))
 
 
 def ring_system_names(graph: str) -> Column:
+    """The smallest atom number of each ring system, ascending."""
     return F.expr(_names(graph, "system"))
 
 
 def piece_count(graph: str) -> Column:
+    """The number of connected components."""
     return F.expr(f"array_size({_names(graph, 'piece')})")
 
 
 def ring_system_count(graph: str) -> Column:
+    """The number of ring systems, alike ones counted each."""
     return F.expr(f"array_size({_names(graph, 'system')})")
 
 

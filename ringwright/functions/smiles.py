@@ -1,7 +1,7 @@
 """Read SMILES into graphs: Spark checks the grammar and cuts tokens, numpy wires the bonds."""
 
 import re
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from ringwright.functions.batches import nest, unnest
 from ringwright.functions.graph import AROMATIC, DOUBLE, GRAPH, SINGLE, TRIPLE, let
-from ringwright.functions.topology import labelled_graphs, nest, ring_bonds, unnest
+from ringwright.functions.topology import labelled_graphs, ring_bonds
 
 BOND_TYPES = {"-": SINGLE, "/": SINGLE, "\\": SINGLE, "=": DOUBLE, "#": TRIPLE, ":": AROMATIC}
 
+_LABELS = 100
+
 _BOND = r"[-=#:/\\]"
 _LABEL = r"(?:[0-9]|%[0-9]{2})"
 _ATOM = (
@@ -31,10 +34,21 @@ _TOKEN_PARTS = re.compile(
 )
 _TOKEN_FIELDS = np.dtype(
     [(name, int) for name in ("closes", "opens", "bond", "label", "charge", "isotope")]
-    + [("detached", bool), ("lower", bool), ("element", "U2")]
+    + [("detached", bool), ("lower", bool), ("element", "S2")]
 )
 
 
+class _Wiring(NamedTuple):
+    """How the tokens of a batch bond its atoms. Atoms are counted through the whole batch."""
+
+    readable: np.ndarray  # per row
+    row: np.ndarray  # per atom: its row, and its decoded token
+    atoms: np.ndarray
+    atom: np.ndarray  # per token: the atom it stands at, the partner it bonds that to or -1, and the written type or 0
+    partner: np.ndarray
+    bond: np.ndarray
+
+
 def smiles_tokens(text: str) -> Column:
     """The tokens of a SMILES up to its title; null if it breaks the grammar."""
     balanced = "length(replace(body, '(')) = length(replace(body, ')'))"
@@ -43,6 +57,7 @@ def smiles_tokens(text: str) -> Column:
 
 
 def _decode(token: str) -> tuple:
+    """The ``_TOKEN_FIELDS`` of a token. A batch has only some hundred different ones."""
     part = _TOKEN_PARTS.match(token).groupdict("")
     charge = {"": 0, "+": 1, "-": -1}.get(part["charge"], part["charge"])
     return (
@@ -67,8 +82,17 @@ def _chain_origins(closes: np.ndarray, opens: np.ndarray) -> np.ndarray:
     return np.where((found >= 0) & (found < position), found, -1)
 
 
-def _wire(token_lists: pa.Array) -> SimpleNamespace:
-    """Find, for each token, the ``atom`` it stands at, the ``partner`` it bonds that to or -1, and the ``bond``."""
+def _ring_closures(row: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens that open a ring label, those that close them, and the rows that leave a label open."""
+    uses = np.flatnonzero(label >= 0)
+    uses = uses[np.lexsort((label[uses], row[uses]))]
+    names, counts = np.unique(row[uses] * _LABELS + label[uses], return_counts=True)
+    left_open = names[counts % 2 == 1] // _LABELS
+    opening, closing = uses[~np.isin(row[uses], left_open)].reshape(-1, 2).T
+    return opening, closing, left_open
+
+
+def _wire(token_lists: pa.Array) -> _Wiring:
     tokens, token_row = unnest(token_lists)
     coded = tokens.dictionary_encode()
     known = np.array([_decode(token) for token in coded.dictionary.to_pylist()], _TOKEN_FIELDS)
@@ -78,40 +102,36 @@ def _wire(token_lists: pa.Array) -> SimpleNamespace:
     is_atom = label < 0
     atom, partner = np.cumsum(is_atom) - 1, np.full(len(code), -1)
 
-    code, row = code[is_atom], token_row[is_atom]
+    # Chains and branches. Only a row's first atom may have no origin in its own row.
+    atoms, row = known.take(code[is_atom]), token_row[is_atom]
     first = np.searchsorted(row, row)
-    origin = _chain_origins(known["closes"][code], known["opens"][code])
+    origin = _chain_origins(atoms["closes"], atoms["opens"])
     readable[row[(origin < first) & (np.arange(len(row)) > first)]] = False
-    partner[is_atom] = np.where((origin < first) | known["detached"][code], -1, origin)
-
-    uses = np.flatnonzero(~is_atom)
-    uses = uses[np.lexsort((label[uses], token_row[uses]))]
-    names, counts = np.unique(token_row[uses] * 100 + label[uses], return_counts=True)
-    readable[names[counts % 2 == 1] // 100] = False
-    opening, closing = uses[readable[token_row[uses]]].reshape(-1, 2).T
-    written = bond[opening], bond[closing]
-    readable[token_row[opening[(np.minimum(*written) > 0) & (written[0] != written[1])]]] = False
+    partner[is_atom] = np.where((origin < first) | atoms["detached"], -1, origin)
+
+    # Ring labels. A bond that is written at both ends must be of one type.
+    opening, closing, left_open = _ring_closures(token_row, label)
+    disagree = (bond[opening] > 0) & (bond[closing] > 0) & (bond[opening] != bond[closing])
+    readable[left_open] = readable[token_row[opening[disagree]]] = False
     partner[opening], partner[closing] = atom[closing], atom[opening]
-    bond[closing] = np.maximum(*written)
-    return SimpleNamespace(readable=readable, row=row, known=known, code=code, atom=atom, partner=partner, bond=bond)
+    bond[closing] = np.maximum(bond[opening], bond[closing])
+    return _Wiring(readable, row, atoms, atom, partner, bond)
 
 
 @F.arrow_udf(GRAPH)
 def smiles_graph(token_lists: pa.Array) -> pa.Array:
     """Bond the atoms along chains, branches and ring labels; null where they do not fit together.
 
+    An unwritten bond is aromatic if it is in a ring and between lower-case symbols, else single.
     Hydrogen counts, stereo marks and atom classes are not part of the graph.
     """
     wired = _wire(token_lists)
-    known, code, backward = wired.known, wired.code, (wired.partner >= 0) & (wired.partner <= wired.atom)
+    backward = (wired.partner >= 0) & (wired.partner <= wired.atom)
     a, b, written = wired.partner[backward], wired.atom[backward], wired.bond[backward]
-    ring, lower = ring_bonds(len(code), a, b), known["lower"][code]
+    ring, lower = ring_bonds(len(wired.row), a, b), wired.atoms["lower"]
     bond_type = np.where(written > 0, written, np.where(ring & lower[a] & lower[b], AROMATIC, SINGLE))
-    atoms = {
-        "element": pa.array(known["element"].tolist(), pa.string()).take(code),
-        "charge": known["charge"][code],
-        "isotope": known["isotope"][code],
-    }
+    atoms = {name: wired.atoms[name] for name in ("element", "charge", "isotope")}
+    atoms["element"] = pa.array(atoms["element"]).cast(pa.string())
     return labelled_graphs(wired.readable, wired.row, atoms, a, b, bond_type, ring)
 
 

@@ -10,6 +10,7 @@ _BOND_SIGNS = {SINGLE: "-", DOUBLE: "=", TRIPLE: "#", AROMATIC: ":"}
 
 
 def atom_text(element: str, charge: int, isotope: int, aromatic: bool) -> str:
+    """An atom's symbol, in brackets unless it is a plain one without charge or isotope."""
     symbol = element.lower() if aromatic and element in _AROMATIC else element
     if element in _PLAIN and not charge and not isotope:
         return symbol
@@ -18,11 +19,13 @@ def atom_text(element: str, charge: int, isotope: int, aromatic: bool) -> str:
 
 
 def bond_text(bond_type: int, in_ring: bool, lower_case_ends: bool) -> str:
+    """A bond's sign, or nothing where a reader would assume its type."""
     implied = AROMATIC if in_ring and lower_case_ends else SINGLE
     return "" if bond_type == implied else _BOND_SIGNS[bond_type]
 
 
 def _label_text(number: int) -> str:
+    """A ring label. Only a mesh with a hundred rings open at once, which no molecule is, needs the third form."""
     return str(number) if number < 10 else f"%{number}" if number < 100 else f"%({number})"
 
 
@@ -41,15 +44,25 @@ def _nearest_first(bonds: list[dict[int, str]]) -> list[list[int]]:
     return [sorted(others, key=rank.get) for others in bonds]
 
 
-def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]]:
-    """SMILES from each atom's text and its bond text to each neighbour, and the order the atoms have in it."""
-    neighbours = _nearest_first(bonds)
-    reached_from, last_branch, pending = {}, {}, [(0, None)]
+def _walk(neighbours: list[list[int]]) -> dict[int, int | None]:
+    """The atoms in depth-first order from atom 0, each with the atom it was reached from."""
+    reached_from, pending = {}, [(0, None)]
     while pending:
         atom, origin = pending.pop()
         if atom not in reached_from:
-            reached_from[atom], last_branch[origin] = origin, atom
+            reached_from[atom] = origin
             pending += [(other, atom) for other in reversed(neighbours[atom]) if other not in reached_from]
+    return reached_from
+
+
+def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]]:
+    """SMILES from each atom's text and its bond text to each neighbour, and the order the atoms have in it.
+
+    All branches of an atom but its last go in parentheses, and bonds outside the walk get ring labels.
+    """
+    neighbours = _nearest_first(bonds)
+    reached_from = _walk(neighbours)
+    last_branch = {origin: atom for atom, origin in reached_from.items()}
 
     text, labels = [], {}
     for atom, origin in reached_from.items():
@@ -65,4 +78,5 @@ def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]
                 text.append(_label_text(labels[atom, other]))
         if atom not in last_branch:
             text.append(")")
+    # The walk ends on the main chain, which has no parenthesis to close.
     return "".join(text[:-1]), list(reached_from)

@@ -21,6 +21,7 @@ _ROTATIONS = [order for order in permutations(range(4)) if sum(a > b for a, b in
 
 
 def _centre(atom: str, around: str, mirrored: str) -> str:
+    """SQL for a centre; swapping the first two neighbours turns a clockwise order into an anticlockwise one."""
     ordered = f"if({mirrored}, concat(reverse(slice(around, 1, 2)), slice(around, 3, size(around))), around)"
     return f"named_struct('atom', {atom}, 'around', {let('around', around, ordered)})"
 
@@ -107,8 +108,9 @@ def inverted(ties: str) -> str:
 
 def tied_table(table: str, kept: str, tie_lists: str) -> str:
     """SQL for the connection table of the ``kept`` atoms with the ties of some units added."""
-    extended = f"""named_struct(
-        'atoms', concat({table}.atoms, transform(ties, tie -> named_struct('element', tie.label, 'charge', 0, 'isotope', 0))),
-        'bonds', concat({table}.bonds, flatten(transform(ties, (tie, n) -> transform(tie.atoms, (no, place) -> named_struct(
-            'a', size({kept}) + n + 1, 'b', int(array_position({kept}, no)), 'type', if(tie.label = 'turn', place, 0)))))))"""
+    atoms = "transform(ties, tie -> named_struct('element', tie.label, 'charge', 0, 'isotope', 0))"
+    bond = f"""named_struct(
+        'a', size({kept}) + n + 1, 'b', int(array_position({kept}, no)), 'type', if(tie.label = 'turn', place, 0))"""
+    bonds = f"flatten(transform(ties, (tie, n) -> transform(tie.atoms, (no, place) -> {bond})))"
+    extended = f"named_struct('atoms', concat({table}.atoms, {atoms}), 'bonds', concat({table}.bonds, {bonds}))"
     return let("ties", f"flatten({tie_lists})", extended)

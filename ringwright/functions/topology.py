@@ -12,45 +12,29 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from ringwright.functions.batches import nest, scramble, sum_by, unnest
 from ringwright.functions.graph import GRAPH
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Hash integers to well-mixed 64-bit values (the SplitMix64 finaliser)."""
-    values = values.astype(np.uint64, copy=False) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def sum_by(group: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    totals = np.zeros(size, values.dtype)
-    np.add.at(totals, group, values)
-    return totals
-
-
-def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The items of an Arrow list column, and the row that each belongs to."""
-    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return pc.list_flatten(lists), np.repeat(np.arange(len(lists)), sizes)
-
-
-def nest(items: pa.Array, row: np.ndarray, like: pa.Array) -> pa.Array:
-    """Undo ``unnest``: a list column with the rows and the nulls of another column."""
-    offsets = np.searchsorted(row, np.arange(len(like) + 1))
-    return pa.ListArray.from_arrays(offsets, items, mask=like.is_null())
+def degrees(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The number of edges at each of ``size`` nodes."""
+    return np.bincount(np.concatenate([a, b]), minlength=size)
 
 
 def connect(size: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest node of each node's component, and which edges form a spanning forest."""
+    """The smallest node of each node's component, and which edges form a spanning forest.
+
+    In each wave, every component hooks itself onto the smallest of its smaller neighbours.
+    """
     root = np.arange(size)
     spanning = np.zeros(len(a), bool)
-    edges = np.arange(len(a))
+    edges, no_offer = np.arange(len(a)), size * len(a)
     while len(edges := edges[root[a[edges]] != root[b[edges]]]):
         ends = root[a[edges]], root[b[edges]]
-        offer = np.full(size, size * len(a))
+        # An offer packs the neighbour and the edge to it into one number, so that one minimum picks both.
+        offer = np.full(size, no_offer)
         np.minimum.at(offer, np.maximum(*ends), np.minimum(*ends) * len(a) + edges)
-        hooked = np.flatnonzero(offer < size * len(a))
+        hooked = np.flatnonzero(offer < no_offer)
         root[hooked], used = np.divmod(offer[hooked], len(a))
         spanning[used] = True
         while not np.array_equal(root, above := root[root]):
@@ -60,9 +44,9 @@ def connect(size: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _prune(size: int, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Remove leaves until none is left, yielding each wave as (leaves, their edges, far ends)."""
-    ends = np.concatenate([a, b])
-    degree = np.bincount(ends, minlength=size)
-    edge_sum = sum_by(ends, np.tile(np.arange(len(a)), 2), size)
+    degree = degrees(size, a, b)
+    # The sum of the numbers of a node's remaining edges is, for a leaf, the number of its only edge.
+    edge_sum = sum_by(np.concatenate([a, b]), np.tile(np.arange(len(a)), 2), size)
     leaves = np.flatnonzero(degree == 1)
     while len(leaves):
         edges = edge_sum[leaves]
@@ -99,8 +83,9 @@ def ring_bonds(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _records(fields: dict, row: np.ndarray, readable: np.ndarray) -> pa.Array:
+    """A column with, per readable row, the list of its atoms or bonds as structs of the given fields."""
     columns = [pa.array(values) if isinstance(values, np.ndarray) else values for values in fields.values()]
-    columns = [c.cast(pa.int32()) if pa.types.is_integer(c.type) else c for c in columns]
+    columns = [column.cast(pa.int32()) if pa.types.is_integer(column.type) else column for column in columns]
     items = pa.StructArray.from_arrays(columns, list(fields)).filter(readable[row])
     return nest(items, row[readable[row]], pa.array(readable))
 
@@ -121,14 +106,15 @@ def labelled_graphs(
     """
     size = len(row)
     pairs = np.sort(np.minimum(a, b) * size + np.maximum(a, b))
+    repeated = pairs[1:][np.diff(pairs) == 0]
     readable = readable.copy()
     readable[row[a[a == b]]] = False
-    readable[row[pairs[1:][np.diff(pairs) == 0] // max(size, 1)]] = False
+    readable[row[repeated // max(size, 1)]] = False
 
     no = np.arange(size) - np.searchsorted(row, row) + 1
     piece = no[connect(size, a, b)[0]]
     core = core_bonds(size, a, b)
-    in_ring, in_core = (np.bincount(np.r_[a[kept], b[kept]], minlength=size) > 0 for kept in (ring, core))
+    in_ring, in_core = degrees(size, a[ring], b[ring]) > 0, degrees(size, a[core], b[core]) > 0
     system = no[connect(size, a[ring], b[ring])[0]] * in_ring
 
     atoms = dict(no=no, **atoms, piece=piece, system=system, framework=in_core)
@@ -138,6 +124,7 @@ def labelled_graphs(
 
 
 def _bond_ends(bond_lists: pa.Array, atom_row: np.ndarray) -> list[np.ndarray]:
+    """The positions ``a`` and ``b`` in the batch of bonds whose ends count each row's atoms from 1."""
     bonds, row = unnest(bond_lists)
     first = np.searchsorted(atom_row, row)
     return [first + bonds.field(end).to_numpy() - 1 for end in "ab"]

@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def named_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``, named by its smallest node, and that one's total ``weight`` as ``size``."""
+    """Add to each ``node`` its ``component``, named by its smallest node, and its total ``weight`` as ``size``."""
     led = nodes.join(connected_components(edges), "node", "left").withColumn("leader", F.nvl("leader", "node"))
     led = materialize(led, "components")
     totals = led.groupBy("leader").agg(F.min("node").alias("component"), F.sum("weight").alias("size"))
@@ -102,8 +102,8 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
 
     Every pass doubles the distance that a node has climbed, so deep trees need few passes.
     """
-    climbed = nodes.selectExpr("*", "nvl(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done")
-    climbed = materialize(climbed, "ancestors")
+    first_step = ["nvl(parent, node) AS root", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS done"]
+    climbed = materialize(nodes.selectExpr("*", *first_step), "ancestors")
     while not (climbing := climbed.where("NOT done")).isEmpty():
         above = climbed.selectExpr("node AS root", "root AS higher", "depth AS steps", "done AS arrived")
         moved = balanced_join(climbing, above, ["root"]).selectExpr(

@@ -1,19 +1,23 @@
 """Ranks and runs within groups of any size.
 
-A window would sort each group in one task. Here the rows are range-partitioned instead, which
-cuts a large group into consecutive slices. Work is done per slice, and a summary with one row
-per group and slice carries the counts across the cuts.
+A window sorts each group in one task, so only ordinary groups get one. The rows of hot groups are
+range-partitioned instead, which cuts each into consecutive slices. Work is done per slice, and a
+summary with one row per group and slice carries the counts across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringwright.operators.skew import HotKeys, has_hot_key, hot_keys, in_few_tasks
 from ringwright.sources.scratch import materialize
 
 QUANTILE_SKETCH_SIZE = 8192
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first rows of each group, with their ``rank_no``.
@@ -31,7 +35,8 @@ def quantile_cuts(frame: DataFrame, key: str, parts: int) -> list[int]:
     misplaces a cut by less than a thousandth of the rows.
     """
     shares = ", ".join(f"{part / parts}D" for part in range(parts))
-    summary = frame.selectExpr(f"count({key}) AS n", f"kll_sketch_agg_bigint({key}, {QUANTILE_SKETCH_SIZE}) AS sketch")
+    sketch = f"kll_sketch_agg_bigint({key}, {QUANTILE_SKETCH_SIZE}) AS sketch"
+    summary = in_few_tasks(frame).selectExpr(f"count({key}) AS n", sketch)
     cuts = summary.selectExpr(f"if(n > 0, kll_sketch_get_quantile_bigint(sketch, array({shares})), NULL)").first()[0]
     return (cuts or [0] * parts)[1:]
 
@@ -42,74 +47,96 @@ def key_range(key: str, lower: int | None, upper: int | None) -> Column:
     return F.expr(" AND ".join(limits) or "true")
 
 
+def _by_group_size(
+    frame: DataFrame, group: Sequence[str], hot: HotKeys | None, in_window: _Step, in_slices: _Step
+) -> DataFrame:
+    hot = hot_keys(frame, group) if hot is None else hot
+    if not hot:
+        return in_window(frame)
+    is_hot = F.expr(has_hot_key(group, hot))
+    return in_window(frame.where(~is_hot)).unionByName(in_slices(frame.where(is_hot)))
+
+
 def _sliced(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The sorted rows with their ``_slice`` and ``_place``; written, as the cuts come from a sample."""
+    """The sorted rows with their ``_slice`` and ``_place``; stored, as the cuts come from a sample."""
     ordered = frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
     placed = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
     return materialize(placed, "slices")
 
 
-def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``row_no``, from 1 within each group, and ``group_rows``. Group columns must be filled."""
+def _number_in_window(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return frame.withColumn("row_no", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+
+
+def _number_in_slices(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     rows = _sliced(frame, [*group, *order])
-    slices = Window.partitionBy(*group)
-    shifts = (
-        rows.groupBy(*group, "_slice")
-        .agg(F.count("*").alias("n"), F.max("_place").alias("last"))
-        .select(
-            *group,
-            "_slice",
-            (F.sum("n").over(slices.orderBy("_slice")) - F.col("last")).alias("_shift"),
-            F.sum("n").over(slices).alias("group_rows"),
-        )
-    )
-    return rows.join(shifts, [*group, "_slice"]).selectExpr(*frame.columns, "_place + _shift AS row_no", "group_rows")
+    slices = rows.groupBy(*group, "_slice").agg(F.count("*").alias("n"), F.max("_place").alias("last"))
+    rows_so_far = F.sum("n").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = materialize(slices.select(*group, "_slice", (rows_so_far - F.col("last")).alias("_shift")), "shifts")
+    return rows.join(shifts, [*group, "_slice"]).selectExpr(*frame.columns, "_place + _shift AS row_no")
 
 
-def value_runs(frame: DataFrame, group: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """One row per maximal run of equal values, with rows ordered by time and then by value.
+def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+    """Add ``row_no``, from 1 within each group. Group columns must be filled.
 
-    Returns the group, the values, ``run_no`` from 1, ``run_start`` and ``next_start``, which is
-    null for a group's last run. Null values equal each other; group and time must be filled.
+    Pass ``hot`` where the hot groups can be found in a cheaper table than this one.
     """
-    within = Window.partitionBy(*group, "_slice").orderBy("_place")
-    local_runs = (
-        _sliced(frame.select(*group, time, *values), [*group, time, *values])
-        .withColumn("_state", F.struct(*values))
-        .withColumn("_before", F.lag("_state").over(within))
-        .where("NOT _state <=> _before")
+    steps = (partial(step, group=group, order=order) for step in (_number_in_window, _number_in_slices))
+    return _by_group_size(frame, group, hot, *steps)
+
+
+def _runs_in_window(states: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("run_start", "state")
+    return (
+        states.withColumn("before", F.lag("state").over(in_order))
+        .where("NOT state <=> before")
         .select(
             *group,
-            "_slice",
-            "_state",
-            F.col(time).alias("run_start"),
-            F.row_number().over(within).alias("_local_no"),
-            F.lead(time).over(within).alias("_local_next"),
+            "state",
+            F.row_number().over(in_order).cast("bigint").alias("run_no"),
+            "run_start",
+            F.lead("run_start").over(in_order).alias("next_start"),
         )
     )
 
+
+def _runs_in_slices(states: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Find the runs of each slice, then mend the seams: a slice's first run may only continue an earlier one."""
+    runs = _runs_in_window(_sliced(states, [*group, "run_start", "state"]), [*group, "_slice"])
     across = Window.partitionBy(*group).orderBy("_slice")
-    later = across.rowsBetween(1, Window.unboundedFollowing)
+    first_new_start = F.expr("if(continues, first.next_start, first.run_start)")
     seams = (
-        local_runs.groupBy(*group, "_slice")
+        runs.groupBy(*group, "_slice")
         .agg(
             F.count("*").alias("n"),
-            F.expr("min_by(struct(_state, run_start, _local_next), _local_no) AS first"),
-            F.expr("max_by(_state, _local_no) AS last_state"),
+            F.expr("min_by(struct(state, run_start, next_start), run_no) AS first"),
+            F.expr("max_by(state, run_no) AS last_state"),
         )
-        .withColumn("_continues", F.lag("last_state").over(across).eqNullSafe(F.col("first._state")))
+        .withColumn("continues", F.lag("last_state").over(across).eqNullSafe(F.col("first.state")))
         .select(
             *group,
             "_slice",
-            "_continues",
-            (F.sum(F.expr("n - int(_continues)")).over(across) - F.col("n")).alias("_shift"),
-            F.first(F.expr("if(_continues, first._local_next, first.run_start)"), True).over(later).alias("_later"),
+            "continues",
+            (F.sum(F.expr("n - int(continues)")).over(across) - F.col("n")).alias("shift"),
+            F.first(first_new_start, True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("later_start"),
         )
     )
     return (
-        local_runs.join(seams, [*group, "_slice"])
-        .where("NOT (_continues AND _local_no = 1)")
-        .selectExpr(
-            *group, "_state.*", "_local_no + _shift AS run_no", "run_start", "nvl(_local_next, _later) AS next_start"
-        )
+        runs.join(seams, [*group, "_slice"])
+        .where("NOT (continues AND run_no = 1)")
+        .withColumns({"run_no": F.expr("run_no + shift"), "next_start": F.nvl("next_start", "later_start")})
+        .drop("_slice", "continues", "shift", "later_start")
     )
+
+
+def value_runs(
+    frame: DataFrame, group: Sequence[str], time: str, values: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
+    """One row per maximal run of equal values, with rows ordered by time and then by value.
+
+    Returns the group, the values, ``run_no`` from 1, ``run_start`` and ``next_start``, which is
+    null for a group's last run. Null values equal each other; group and time must be filled.
+    """
+    states = frame.select(*group, F.col(time).alias("run_start"), F.struct(*values).alias("state"))
+    steps = (partial(step, group=group) for step in (_runs_in_window, _runs_in_slices))
+    return _by_group_size(states, group, hot, *steps).select(*group, "state.*", "run_no", "run_start", "next_start")

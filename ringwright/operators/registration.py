@@ -12,6 +12,7 @@ from ringwright.operators.structures import Notation, with_parent
 
 
 def _with_marks(frame: DataFrame, notation: Notation) -> DataFrame:
+    """Add ``marks``: the hydrogen counts and stereo marks that the graph leaves out."""
     if notation is Notation.MOLFILE:
         return with_computed(frame, marks=stereo.molfile_marks("structure", "graph", "near"))
     return with_computed(
@@ -68,6 +69,7 @@ def with_registration_keys(frame: DataFrame, notation: Notation) -> DataFrame:
     described = with_computed(with_parent(frame, notation), near=protons.neighbours("graph"))
     described = _with_true_units(_with_skeleton(_with_marks(described, notation)))
     tied = stereo.tied_table("skeleton", "kept", "units.ties")
+    tables = f"CASE WHEN size(units) > 0 THEN array(skeleton, {tied}) WHEN size(kept) > 0 THEN array(skeleton) END"
     with_hydrogens = """transform(
         concat(transform(kept, no -> graph.atoms[no - 1].element),
                array_repeat('H', aggregate(kept, 0, (total, no) -> total + protons[no - 1]))),
@@ -76,7 +78,7 @@ def with_registration_keys(frame: DataFrame, notation: Notation) -> DataFrame:
         described,
         neutral=F.expr(f"named_struct('atoms', {with_hydrogens})"),
         neutral_formula=graph.formula("neutral"),
-        tables=F.expr(f"CASE WHEN size(units) > 0 THEN array(skeleton, {tied}) WHEN size(kept) > 0 THEN array(skeleton) END"),
+        tables=F.expr(tables),
         keys=table_keys("tables"),
     )
     return keyed.selectExpr(

@@ -25,8 +25,8 @@ HALF = Fraction(1, 2)
 # Sets up to this size carry their codes in their entries. Larger ones are compared by joining rows.
 MAX_CARRIED = 250
 
-# In the approximate search, fragments in more sets than this need a witness.
-CROWDED_FRAGMENT = 500
+# In the approximate search, fragments in more sets than this need a witness. Below it, comparing is cheaper.
+CROWDED_FRAGMENT = 5_000
 
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b", "n_ids_a", "n_ids_b"]
 _SHARED_TAIL = "size(array_intersect(tail_a, tail_b))"
@@ -117,13 +117,10 @@ def _may_have_large_pairs(sets: FragmentSets, threshold: Fraction) -> bool:
 
 def _large_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The similar pairs whose larger set does not carry its codes. No set is ever gathered in one place."""
-    large = members.where(_at_least("size", threshold, str(MAX_CARRIED)))
-    large = materialize(
-        number_rows(large, ["set_id"], ["holders", "code"]).selectExpr(
-            "code AS signature", "set_id", "n_ids", "size", "group_rows - row_no + 1 AS left"
-        ),
-        "large-sets",
-    )
+    large = members.where(_at_least("size", threshold, str(MAX_CARRIED))).withColumn("rarity", -F.col("holders"))
+    commonest_first = number_rows(materialize(large, "large-sets"), ["set_id"], ["rarity", "code"])
+    ordered = commonest_first.selectExpr("code AS signature", "set_id", "n_ids", "size", "row_no AS left")
+    large = materialize(ordered, "ordered-large-sets")
     entries = large.where(_at_least("left", threshold, "size"))
     met = _meetings(entries, threshold, f"size_b > {MAX_CARRIED} AND set_id_a != set_id_b")
     candidates = materialize(met.select(_PAIR).distinct(), "large-set-candidates")

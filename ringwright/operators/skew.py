@@ -46,6 +46,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Merge input splits into a few tasks per core, so that the sketches to be merged do not grow with the data."""
+    return frame.coalesce(4 * frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """Estimate which keys have the most rows, by counting the key hashes of a thin sample.
 
@@ -59,12 +64,15 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     return {key: min(count, most_salts) for key, count in hottest}
 
 
+def has_hot_key(on: Sequence[str], hot: HotKeys) -> str:
+    """SQL for whether a row's key is one of the hot ones, of which there must be some."""
+    return f"xxhash64({', '.join(on)}) IN ({', '.join(f'{code}L' for code in hot)})"
+
+
 def _salt_count(on: Sequence[str], hot: HotKeys) -> str:
     """SQL for the number of salts of a row's key. Only hot rows pay for the search in the map."""
-    key = f"xxhash64({', '.join(on)})"
-    hashes = ", ".join(f"{code}L" for code in hot)
     entries = ", ".join(f"{code}L, {salts}" for code, salts in hot.items())
-    return f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
+    return f"if({has_hot_key(on, hot)}, map({entries})[xxhash64({', '.join(on)})], 1)"
 
 
 def balanced_join(
@@ -96,17 +104,17 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     return rows.join(keys, list(on), "semi") if is_small(keys) else rows
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
     """Join on a key that may be crowded on both sides, keeping the pairs that meet the condition.
 
-    Both sides of a crowded key are cut into bands of about ``tile_rows`` rows. Every two bands
+    Both sides of a crowded key are cut into bands of about ``TILE_ROWS`` rows. Every two bands
     meet in one tile, and tiles are shuffled apart, so no task compares a whole key. Both sides are
     read twice and, apart from the key, need different column names.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     bands = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / tile_rows).alias("left_bands"),
-        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
+        F.ceil(F.count_if("is_left") / TILE_ROWS).alias("left_bands"),
+        F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("right_bands"),
     )
     crowded = materialize(bands.where("left_bands > 1 OR right_bands > 1"), "crowded-keys")
     tile = [key, "left_band", "right_band"]

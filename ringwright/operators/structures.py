@@ -15,6 +15,8 @@ from ringwright.operators.columns import with_computed
 
 
 class Notation(Enum):
+    """How the structures of a column are written."""
+
     SMILES = "smiles"
     MOLFILE = "molfile"
 

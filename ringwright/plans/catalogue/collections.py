@@ -18,7 +18,8 @@ def top_fragments_per_source(spark: SparkSession, data: Tables, top: int = 25) -
     loaded = read_table(spark, data, "loaded_fragments")
     sizes = loaded.groupBy("source").agg(F.count_distinct("id").alias("all_ids"))
     ranked = top_rows(_fragment_weights(loaded), ["source"], [F.desc("n_ids"), "fragment_h4"], top)
-    return ranked.join(sizes, "source").selectExpr("source", "rank_no", "fragment_h4", "n_ids", "n_ids / all_ids AS share")
+    shares = ranked.join(sizes, "source").withColumn("share", F.col("n_ids") / F.col("all_ids"))
+    return shares.select("source", "rank_no", "fragment_h4", "n_ids", "share")
 
 
 def source_overlap(spark: SparkSession, data: Tables) -> DataFrame:
@@ -45,7 +46,8 @@ def source_overlap(spark: SparkSession, data: Tables) -> DataFrame:
         .agg(F.sum("count").alias("n_shared"))
         .join(sizes, ["key_column", "source_a"])
         .join(sizes.toDF("key_column", "source_b", "n_b"), ["key_column", "source_b"])
-        .selectExpr("key_column", "source_a", "source_b", "n_a", "n_b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS jaccard")
+        .select("key_column", "source_a", "source_b", "n_a", "n_b", "n_shared")
+        .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
     )
 
 

@@ -4,30 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringwright.functions.times import utc_month
-from ringwright.operators.fragment_sets import fragment_rows, postings
+from ringwright.operators.containment import rarest_covers
+from ringwright.operators.fragment_sets import Holdings, fragment_rows, postings
 from ringwright.operators.networks import tree_roots
 from ringwright.operators.ordering import number_rows
-from ringwright.operators.skew import balanced_join, hot_keys
-from ringwright.sources.scratch import materialize
+from ringwright.operators.skew import hot_keys
 from ringwright.sources.tables import Tables, read_table, write_table
 
 
 def nest_loaded_fragments(spark: SparkSession, data: Tables) -> DataFrame:
-    """Fold the flat table into one row per source and id. For a repeated fragment key the latest text wins."""
-    key = F.expr("nvl2(fragment_smiles, fragment_h4, NULL) AS key")
+    """Fold the flat table into one row per source and id. For a repeated fragment key the latest text wins.
+
+    Repeats are settled per fragment first, so only the entries that are returned are ever gathered.
+    """
+    key = F.when(F.col("fragment_smiles").isNotNull(), F.col("fragment_h4")).alias("key")
+    entries = F.sort_array(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "text"))))
     return (
         read_table(spark, data, "loaded_fragments")
         .groupBy("source", "id", key)
         .agg(F.expr("max(struct(created, fragment_smiles)).fragment_smiles AS text"))
         .groupBy("source", "id")
-        .agg(F.expr("if(count(key) > 0, sort_array(collect_list(nvl2(key, struct(key, text), NULL))), NULL) AS entries"))
-        .selectExpr(
-            "source",
-            "id",
-            "nvl(array_size(entries), 0) AS n_fragments",
-            "entries.key AS fragment_keys",
-            "entries.text AS fragment_texts",
-        )
+        .agg(F.count("key").cast("int").alias("n_fragments"), F.when(F.count("key") > 0, entries).alias("entries"))
+        .selectExpr("source", "id", "n_fragments", "entries.key AS fragment_keys", "entries.text AS fragment_texts")
     )
 
 
@@ -39,7 +37,10 @@ def fragment_dictionary(spark: SparkSession, data: Tables, output: str | None =
         .groupBy("fragment_h4", "fragment_smiles")
         .agg(F.count_distinct("id").alias("n"))
         .groupBy("fragment_h4")
-        .agg(F.expr("min_by(fragment_smiles, struct(-n, fragment_smiles)) AS fragment_smiles"), F.expr("count(*) AS n_texts"))
+        .agg(
+            F.expr("min_by(fragment_smiles, struct(-n, fragment_smiles)) AS fragment_smiles"),
+            F.count("*").alias("n_texts"),
+        )
     )
     frequencies = rows.groupBy("fragment_h4").agg(
         F.count_distinct("id").alias("n_ids"),
@@ -51,22 +52,29 @@ def fragment_dictionary(spark: SparkSession, data: Tables, output: str | None =
     return write_table(catalogue, output, "fragment-dictionary")
 
 
-def fragment_posting_index(spark: SparkSession, data: Tables, output: str | None = None, page_size: int = 1000) -> DataFrame:
+def fragment_posting_index(
+    spark: SparkSession, data: Tables, output: str | None = None, page_size: int = 1000
+) -> DataFrame:
     """Write the index from each fragment to the sorted ids that hold it, in pages of bounded size.
 
-    The files are sorted by fragment key, so a lookup skips all but a few of their row groups.
+    Each file is sorted by fragment key, so a lookup skips all but a few of its row groups.
     """
+    rows = fragment_rows(read_table(spark, data, "loaded_fragments"))
     pages = (
-        number_rows(postings(read_table(spark, data, "loaded_fragments")), ["fragment_h4"], ["id"])
+        number_rows(postings(rows), ["fragment_h4"], ["id"], hot_keys(rows, ["fragment_h4"]))
         .groupBy("fragment_h4", F.expr(f"int((row_no - 1) DIV {page_size}) AS page_no"))
-        .agg(F.expr("sort_array(collect_list(id)) AS ids"))
-        .selectExpr("fragment_h4", "page_no", "size(ids) AS n_ids", "ids[0] AS first_id", "element_at(ids, -1) AS last_id", "ids")
+        .agg(
+            F.count("*").cast("int").alias("n_ids"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.sort_array(F.collect_list("id")).alias("ids"),
+        )
     )
-    return write_table(pages.orderBy("fragment_h4", "page_no"), output, "posting-index")
+    return write_table(pages.sortWithinPartitions("fragment_h4", "page_no"), output, "posting-index")
 
 
 def fragment_novelty_by_month(spark: SparkSession, data: Tables) -> DataFrame:
-    """Per UTC month of loading, its different molecules and fragments, and how many were new.
+    """Count, per UTC month of loading, its different molecules and fragments, and how many were new.
 
     Both windows run over months, of one key or of the result, so the calendar bounds their size.
     """
@@ -75,50 +83,23 @@ def fragment_novelty_by_month(spark: SparkSession, data: Tables) -> DataFrame:
         .select(utc_month("created").alias("month_start"), "h4", "fragment_h4")
         .unpivot("month_start", ["h4", "fragment_h4"], "kind", "key")
         .distinct()
-        .withColumn("first_month", F.min("month_start").over(Window.partitionBy("kind", "key")))
+        .withColumn("is_new", F.col("month_start") == F.min("month_start").over(Window.partitionBy("kind", "key")))
+    )
+    months = seen.groupBy("month_start").agg(
+        F.expr("count(key) FILTER (WHERE kind = 'h4') AS n_parents"),
+        F.expr("count(key) FILTER (WHERE kind = 'fragment_h4') AS n_fragments"),
+        F.expr("count(key) FILTER (WHERE kind = 'h4' AND is_new) AS new_parents"),
+        F.expr("count(key) FILTER (WHERE kind = 'fragment_h4' AND is_new) AS new_fragments"),
     )
-    counts = [
-        F.expr(f"count_if(kind = '{kind}' AND key IS NOT NULL AND {condition}) AS {prefix}_{name}")
-        for prefix, condition in (("n", "true"), ("new", "month_start = first_month"))
-        for kind, name in (("h4", "parents"), ("fragment_h4", "fragments"))
-    ]
-    months = seen.groupBy("month_start").agg(*counts)
     return months.withColumn("total_fragments", F.sum("new_fragments").over(Window.orderBy("month_start")))
 
 
 def fragment_hierarchy(spark: SparkSession, data: Tables) -> DataFrame:
     """Arrange fragments in a scaffold tree, from specific frameworks up to the rings they always come with.
 
-    A fragment covers another if it is in every id that holds the other, and in more; the parent is
-    the rarest covering fragment. Such a fragment must be in the other's smallest holder, so only
-    that holder's fragments are tried. Fragments with the same holders, found by a 128-bit digest of
-    those ids, form a family that is worked out once.
+    A fragment covers another if it is in every id that holds the other, and in more. The parent is
+    the rarest covering fragment.
     """
-    held = materialize(postings(read_table(spark, data, "loaded_fragments")), "postings")
-    hot_ids, hot_fragments = hot_keys(held, ["id"]), hot_keys(held, ["fragment_h4"])
-    fragments = materialize(
-        balanced_join(held, held.groupBy("id").count(), ["id"], hot=hot_ids)
-        .groupBy("fragment_h4")
-        .agg(
-            F.expr("count(*) AS n_ids"),
-            F.expr("min(struct(count, id)).id AS id"),
-            F.expr("struct(bit_xor(xxhash64(1, id)), bit_xor(xxhash64(2, id))) AS family"),
-        ),
-        "fragment-holders",
-    )
-    families = materialize(fragments.groupBy("family", "n_ids", "id").agg(F.min("fragment_h4").alias("child")), "families")
-
-    coverers = families.selectExpr("child AS fragment_h4", "n_ids AS n_above")
-    offered = balanced_join(held, coverers, ["fragment_h4"], hot=hot_fragments).withColumnRenamed("fragment_h4", "above")
-    tried = balanced_join(offered, families, ["id"], hot=hot_ids).where("n_above > n_ids").drop("id")
-    parents = (
-        balanced_join(held.toDF("id", "child"), tried, ["child"], hot=hot_fragments)
-        .join(held.toDF("id", "above"), ["id", "above"], "semi")
-        .groupBy("family", "n_ids", "above", "n_above")
-        .count()
-        .where("count = n_ids")
-        .groupBy("family")
-        .agg(F.expr("min(struct(n_above, above)).above AS parent"))
-    )
-    nodes = balanced_join(fragments, parents, ["family"], "left").selectExpr("fragment_h4 AS node", "n_ids", "parent")
-    return tree_roots(nodes).selectExpr("node AS fragment_h4", "n_ids", "parent AS parent_h4", "root AS root_h4", "depth")
+    covers = rarest_covers(Holdings.of(read_table(spark, data, "loaded_fragments")))
+    tree = tree_roots(covers.selectExpr("fragment_h4 AS node", "n_ids", "cover AS parent"))
+    return tree.selectExpr("node AS fragment_h4", "n_ids", "parent AS parent_h4", "root AS root_h4", "depth")

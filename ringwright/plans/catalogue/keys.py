@@ -15,8 +15,9 @@ def structure_key_history(spark: SparkSession, data: Tables) -> DataFrame:
 
     A failed load is a version too, and keys that come back start a new one.
     """
-    sightings = read_table(spark, data, "loaded_fragments").select("source", "id", "created", "h4", "h5").distinct()
-    return value_runs(sightings, ["source", "id"], "created", ["h4", "h5"]).selectExpr(
+    loaded, structure = read_table(spark, data, "loaded_fragments"), ["source", "id"]
+    sightings = loaded.select(*structure, "created", "h4", "h5").distinct()
+    return value_runs(sightings, structure, "created", ["h4", "h5"], hot_keys(loaded, structure)).selectExpr(
         "source", "id", "int(run_no) AS version", "h4", "h5", "run_start AS valid_from", "next_start AS valid_to"
     )
 
@@ -43,7 +44,8 @@ def layer_census(spark: SparkSession, data: Tables) -> DataFrame:
             F.expr("min_by(key, struct(-n, key)) AS largest_key"),
         )
     )
-    return by_layer(keyed_ids, "source").toDF("source", "layer", "n_ids").join(groups, ["source", "layer"], "left").fillna(0)
+    id_counts = by_layer(keyed_ids, "source").withColumnRenamed("key", "n_ids")
+    return id_counts.join(groups, ["source", "layer"], "left").fillna(0)
 
 
 def layer_nesting_violations(spark: SparkSession, data: Tables) -> DataFrame:

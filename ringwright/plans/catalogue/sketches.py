@@ -1,16 +1,21 @@
 """Estimates from one pass over the fragment table that shuffles only summaries of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringwright.operators.fragment_sets import fragment_rows
+from ringwright.operators.skew import in_few_tasks
 from ringwright.sources.tables import KEYS, Tables, read_table, write_table
 
 COUNTED_COLUMNS = ["id", *KEYS, "fragment_h4"]
 
 # HyperLogLog with 2 ** 14 registers: 16 KiB per summary and a standard error of 0.8 percent.
 PRECISION = 14
-MERGE_GROUPS = 256
 
 
 def distinct_summaries(loaded: DataFrame) -> DataFrame:
@@ -19,7 +24,7 @@ def distinct_summaries(loaded: DataFrame) -> DataFrame:
     Values get a prefix because the sketch would ignore empty text.
     """
     sketches = (F.expr(f"hll_sketch_agg(concat('=', {name}), {PRECISION}) AS {name}") for name in COUNTED_COLUMNS)
-    return loaded.groupBy("source").agg(*sketches)
+    return in_few_tasks(loaded).groupBy("source").agg(*sketches)
 
 
 def distinct_estimates(summaries: DataFrame) -> DataFrame:
@@ -35,21 +40,30 @@ def approx_distinct_keys(spark: SparkSession, data: Tables, output: str | None =
     return distinct_estimates(write_table(summaries, output, "distinct-summaries"))
 
 
+def _notable_counts(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
+    """Per batch, the counts of the values that exceed ``error`` of its rows, and its size under a null value."""
+    for batch in batches:
+        values, counts = pc.value_counts(batch["fragment_h4"]).flatten()
+        yield pa.record_batch({"fragment_h4": values, "n": counts}).filter(pc.greater(counts, error * len(batch)))
+        yield pa.record_batch({"fragment_h4": pa.nulls(1, values.type), "n": [len(batch)]})
+
+
 def approx_common_fragments(spark: SparkSession, data: Tables, share: float = 0.005) -> DataFrame:
     """Spot the fragments that are in at least ``share`` of the fragment rows, without counting rare ones.
 
-    A frequent-items sketch errs by less than a tenth of that share. Reporting from nine tenths of
-    it therefore misses no common fragment and includes none below eight tenths. Sketches are
-    merged in groups first, so that no task receives one from every input partition.
+    Each batch of rows forgets the fragments that have under a tenth of that share in it (lossy
+    counting), so an estimate is at most that much too low. Reporting from nine tenths of the share
+    therefore misses no common fragment, and there is room for only so many of those.
     """
-    tracked, reported = int(50 / share), int(1.5 / share)
+    error = share / 10
+    rows = fragment_rows(read_table(spark, data, "loaded_fragments")).select("fragment_h4")
     return (
-        fragment_rows(read_table(spark, data, "loaded_fragments"))
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(fragment_h4, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported})) AS (fragment_h4, estimate)")
-        .where(F.col("estimate") >= 0.9 * share * F.col("total"))
-        .drop("total")
+        rows.mapInArrow(partial(_notable_counts, error=error), "fragment_h4 string, n bigint")
+        .groupBy("fragment_h4")
+        .agg(F.sum("n").alias("estimate"))
+        .orderBy(F.desc("estimate"))
+        .limit(2 + int(1 / (share - error)))
+        .withColumn("all_rows", F.max("estimate").over(Window.partitionBy()))
+        .where(F.col("fragment_h4").isNotNull() & (F.col("estimate") >= (share - error) * F.col("all_rows")))
+        .drop("all_rows")
     )

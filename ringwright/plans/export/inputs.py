@@ -9,20 +9,27 @@ from ringwright.operators.relations import COMPOUND_TYPE, compound_structures, s
 from ringwright.sources.jdbc import Database
 from ringwright.sources.tables import Tables, read_table
 
+_NAME_SETTINGS = ["sample_table", "compound_table", "id_table", "id_column"]
+
 
 @dataclass(frozen=True)
 class TableRegistry:
+    """The registries as Parquet tables or DataFrames."""
+
     spark: SparkSession
     data: Tables
 
     def samples(self) -> DataFrame:
+        """The registrations that have a structure."""
         return sample_structures(read_table(self.spark, self.data, "samples"))
 
     def compounds(self) -> DataFrame:
+        """Each compound once per public id."""
         tables = (read_table(self.spark, self.data, name) for name in ("compound_structures", "public_ids"))
         return compound_structures(*tables)
 
     def listed_ids(self) -> DataFrame:
+        """The lines of the id lists, each as a ``struc_id``."""
         return read_table(self.spark, self.data, "id_list_lines").withColumnRenamed("line_text", "struc_id")
 
 
@@ -45,11 +52,13 @@ class DatabaseRegistry:
     def compounds(self) -> DataFrame:
         """Each compound once per public id, read in parallel ranges of ``molregno``."""
         query = f"""
-            SELECT ids.{self.id_column} AS struc_id, compounds.molregno, compounds.molfile
+            SELECT ids.{self.id_column} AS struc_id, compounds.molregno, compounds.molfile, ids.entity_type
             FROM {self.compound_table} compounds JOIN {self.id_table} ids ON ids.entity_id = compounds.molregno
             WHERE ids.entity_type = '{COMPOUND_TYPE}'"""
-        scanned = self.database.read_ranges(query, "molregno", self.bounds).toDF("struc_id", "molregno", "structure")
-        return scanned.withColumn("molregno", scanned.molregno.cast("bigint"))
+        scanned = self.database.read_ranges(query, "molregno", self.bounds)
+        # Many databases ignore case or trailing spaces when they compare, so Spark checks the bytes again.
+        exact = scanned.where(f"binary(entity_type) = binary('{COMPOUND_TYPE}')")
+        return exact.selectExpr("struc_id AS struc_id", "bigint(molregno) AS molregno", "molfile AS structure")
 
     def molfile_checksums(self) -> DataFrame:
         """Per compound, the range that read it and its molfile's MD5, to verify a copy of the registry."""
@@ -66,6 +75,8 @@ def open_registry(spark: SparkSession, settings: Mapping[str, str]) -> Registry:
     """The registry at the settings' ``url``: a JDBC URL, or a folder of Parquet tables."""
     if not settings["url"].startswith("jdbc:"):
         return TableRegistry(spark, settings["url"])
-    names = {key: settings[key] for key in settings.keys() & {"sample_table", "compound_table", "id_table", "id_column"}}
-    bounds = (int(settings.get("lower_bound", 0)), int(settings["upper_bound"])) if "upper_bound" in settings else None
+    names = {key: settings[key] for key in _NAME_SETTINGS if key in settings}
+    bounds = None
+    if "upper_bound" in settings:
+        bounds = int(settings.get("lower_bound", 0)), int(settings["upper_bound"])
     return DatabaseRegistry(Database.from_settings(spark, settings), bounds=bounds, **names)

@@ -45,6 +45,9 @@ class RestartableExport:
     def _range_folder(self, range_no: int) -> str:
         return f"{self.folder}/ranges/{range_no:05d}"
 
+    def _done_marker(self, range_no: int) -> str:
+        return f"{self._range_folder(range_no)}/_DONE"
+
     def _plan(self) -> list[Row]:
         return sorted(self.spark.read.schema(_PLAN).json(self._plan_folder).collect())
 
@@ -63,6 +66,7 @@ class RestartableExport:
         )
 
     def is_complete(self) -> bool:
+        """Whether the folder holds this run, and all of it."""
         return all(files.exists(self.spark, path) for path in (self._plan_folder, f"{self.folder}/_SUCCESS"))
 
     def run(self, compounds: DataFrame, max_ranges: int | None = None) -> list[int]:
@@ -71,12 +75,12 @@ class RestartableExport:
             return []
         if not files.exists(self.spark, self._plan_folder):
             self._begin(compounds)
-        waiting = [row for row in self._plan() if not files.exists(self.spark, f"{self._range_folder(row[0])}/_DONE")]
+        waiting = [row for row in self._plan() if not files.exists(self.spark, self._done_marker(row.range_no))]
         due = waiting[:max_ranges]
         for range_no, lower, upper in due:
             share = compounds.where(key_range("molregno", lower, upper))
             export = write_export(self.profile(spread(share)), self._range_folder(range_no))
-            files.write_small_file(self.spark, f"{export.folder}/_DONE", str(export.counts))
+            files.write_small_file(self.spark, self._done_marker(range_no), str(export.counts))
         if len(due) == len(waiting):
             files.write_small_file(self.spark, f"{self.folder}/_SUCCESS")
         log.info("run %s: %d ranges exported, %d to go", self.run_id, len(due), len(waiting) - len(due))
@@ -86,7 +90,8 @@ class RestartableExport:
         """The exported rows as read back from the files. Unfinished output is refused."""
         if not self.is_complete():
             raise RuntimeError(f"run {self.run_id} in {self.folder} is not complete")
-        return reduce(DataFrame.union, (read_export(self.spark, self._range_folder(row[0])) for row in self._plan()))
+        folders = [self._range_folder(row.range_no) for row in self._plan()]
+        return reduce(DataFrame.union, (read_export(self.spark, folder) for folder in folders))
 
     def summary(self) -> DataFrame:
         """Per exported id, its rows and fragments, and whether it failed."""

@@ -18,20 +18,24 @@ class BranchToolkit:
         self._ascii_upper = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
     def read(self, text: str) -> str:
+        """The text is its own molecule."""
         return text
 
     def keys(self, molecule: str) -> list[str]:
+        """The MD5 of the text behind each layer's number."""
         if not molecule:
             raise ValueError("the text is empty")
         return [md5(f"{layer}{molecule}".encode()).hexdigest() for layer in (1, 2, 3, 4)]
 
     def standardise(self, molecule: str) -> str:
+        """The longest of the segments between dots."""
         longest, *others = sorted(molecule.split("."), key=len, reverse=True)
         if others and len(others[0]) == len(longest):
             raise ValueError("several segments are the longest")
         return longest
 
     def fragments(self, molecule: str) -> list[tuple[str, str]]:
+        """The innermost branches from left to right, each named by its upper-case form."""
         if molecule.count("(") != molecule.count(")"):
             raise ValueError("the parentheses do not pair up")
         return [(branch.translate(self._ascii_upper), branch) for branch in self._branch.findall(molecule)]

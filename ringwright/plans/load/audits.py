@@ -63,7 +63,8 @@ def load_counts(spark: SparkSession, data: Tables) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data: Tables) -> DataFrame:
     """Compare each requested file's row count with the table, to find stopped, doubled and forgotten loads."""
     requested = read_table(spark, data, "load_requests").select("source", "file_name").distinct()
-    stored = read_table(spark, data, "loaded_fragments").groupBy("source", F.col("batch_file").alias("file_name")).count()
+    loaded = read_table(spark, data, "loaded_fragments")
+    stored = loaded.groupBy("source", F.col("batch_file").alias("file_name")).count()
     return (
         requested.join(_file_rows(spark, data), "file_name", "left")
         .join(stored, ["source", "file_name"], "left")

@@ -41,13 +41,15 @@ def _outcomes(parsed: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _committed_before_stop(parsed: DataFrame, stopped: DataFrame, commit_rows: int) -> DataFrame:
-    """The good lines of the stopped files that a full commit covered before the malformed line."""
+def _committed_before_stop(parsed: DataFrame, stopped: DataFrame, commit_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The good lines of the stopped files that a full commit covered, and their number per file as ``n_kept``."""
     stop_lines = stopped.select("file_name", "stop_line").distinct()
     good = parsed.where("good").select("file_name", "line_no", "good", *RESULT_FIELDS)
-    reached = balanced_join(good, stop_lines, ["file_name"]).where("line_no < stop_line")
-    numbered = number_rows(reached, ["file_name"], ["line_no"])
-    return numbered.where(f"row_no <= group_rows DIV {commit_rows} * {commit_rows}")
+    reached = materialize(balanced_join(good, stop_lines, ["file_name"]).where("line_no < stop_line"), "reached-lines")
+    commits = reached.groupBy("file_name").agg(F.expr(f"count(*) DIV {commit_rows} * {commit_rows} AS n_kept"))
+    commits = materialize(commits.where("n_kept > 0"), "partial-commits")
+    numbered = number_rows(balanced_join(reached, commits, ["file_name"]), ["file_name"], ["line_no"])
+    return numbered.where("row_no <= n_kept"), commits
 
 
 def load_strictly(
@@ -61,12 +63,11 @@ def load_strictly(
     parsed = parse_lines(lines)
     outcomes = materialize(_outcomes(parsed, requests), "request-outcomes")
     loaded, stopped = outcomes.where("status = 'loaded'"), outcomes.where("status = 'stopped'")
-    before_stop = _committed_before_stop(parsed, stopped, commit_rows)
+    before_stop, kept = _committed_before_stop(parsed, stopped, commit_rows)
     table.append(delivered_rows(parsed, loaded).unionByName(delivered_rows(before_stop, stopped)))
 
     for stop in stopped.head(LOGGED_EXAMPLES):
         log.warning("run %d stopped at line %d of %s", stop.run_id, stop.stop_line, stop.file_name)
-    kept = before_stop.groupBy("file_name").agg(F.count("*").alias("n_kept"))
     return outcomes.join(kept, "file_name", "left").selectExpr(
         "request_id",
         "run_id",

@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT text, translate(trim(text, ' ' || chr(65279)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidy
+    SELECT text,
+           translate(trim(text, ' ' || chr(65279)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidy
     FROM (SELECT sample_id AS text FROM samples UNION SELECT line_text FROM id_list_lines)
 ), lines AS (
     SELECT list_file, line_text,

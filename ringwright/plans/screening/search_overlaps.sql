@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT search_id, list(DISTINCT fragment_h4) AS fragments FROM fragment_searches WHERE fragment_h4 IS NOT NULL GROUP BY ALL
+    SELECT search_id, list(DISTINCT fragment_h4) AS fragments
+    FROM fragment_searches WHERE fragment_h4 IS NOT NULL GROUP BY ALL
 ), held AS (
     SELECT id, list(fragment_h4) AS fragments FROM ${postings} GROUP BY id
 )

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT set_id, n_ids, len(fragments) AS size, unnest(fragments) AS fragment FROM ${chemotype_members} WHERE id = set_id
+    SELECT set_id, n_ids, len(fragments) AS size, unnest(fragments) AS fragment
+    FROM ${chemotype_members} WHERE id = set_id
 )
 SELECT a.set_id AS set_a, b.set_id AS set_b, count(*)::int AS n_shared,
        count(*) / (a.size + b.size - count(*)) AS similarity, a.n_ids AS ids_a, b.n_ids AS ids_b

@@ -8,6 +8,7 @@ from pathlib import Path
 
 
 def statement_files() -> dict[str, Path]:
+    """The file of every statement, by name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 
@@ -17,4 +18,5 @@ def expand(sql: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The named statement, ready to run."""
     return expand(statement_files()[name].read_text(encoding="utf-8"))

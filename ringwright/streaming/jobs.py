@@ -3,9 +3,10 @@
 Their results do not depend on the order of arrival, on how rows are batched, or on restarts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +21,21 @@ from ringwright.sources.tables import KEYS, LOADED_COLUMNS, RESULT_FIELDS, write
 from ringwright.streaming.sinks import StreamJob, append_to_table, upsert_into_table
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def _with_first_sightings(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The rows, plus one row with a non-null ``is_first`` when a combination of values first occurs.
 
     Counting those is an exact distinct count whose state is spread by the whole combination,
-    instead of one ever larger set of values per group.
+    instead of one ever larger set of values per group. A stream's ``dropDuplicates`` would shuffle
+    all copies of a row to one task, so they are thinned out where they are read.
     """
-    first = rows.select(*identity).dropna().dropDuplicates().withColumn("is_first", F.lit(True))
-    return rows.unionByName(first, allowMissingColumns=True)
+    sightings = rows.select(*identity).dropna()
+    first = sightings.mapInArrow(_without_copies, sightings.schema).dropDuplicates()
+    return rows.unionByName(first.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
 
 
 def sample_fragments(samples: DataFrame, folder: str) -> StreamJob:
@@ -68,13 +76,9 @@ def id_queue(lines: DataFrame, samples: DataFrame, folder: str) -> StreamJob:
 
     Lines are counted first, so only changed ids are looked up, in a registry reduced once at the start.
     """
-    structures = write_table(one_structure_per_id(sample_structures(samples)), f"{folder}/structures")
+    structures = one_structure_per_id(sample_structures(samples)).drop("n_matches")
     requests = lines.groupBy(F.col("line_text").alias("struc_id")).agg(F.count("*").alias("n_requests"))
-
-    def resolve(changed: DataFrame) -> DataFrame:
-        return changed.join(structures, "struc_id", "left").select("struc_id", "structure", "n_requests")
-
-    return upsert_into_table(requests, ["struc_id"], folder, resolve)
+    return upsert_into_table(requests, ["struc_id"], folder, write_table(structures, f"{folder}/structures"))
 
 
 def fragment_counts(loaded: DataFrame, folder: str) -> StreamJob:

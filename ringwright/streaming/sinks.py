@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ringwright.operators.skew import prefiltered
 from ringwright.sources import files
+from ringwright.sources.scratch import intermediate_tables, materialize
 
 SNAPSHOT_EVERY = 50
 
+_BATCH_PREFIX = "batch-"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,14 +49,26 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = SNAPSHOT_EVERY
 
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or update the rows of one batch."""
+        changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if batch_id % self.snapshot_every == 0 and (earlier := self._finished(before=batch_id)):
+            changes = self._latest(self._changes(rows.sparkSession, earlier).unionByName(changes))
+        writer = changes.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._path(batch_id))
+
+    def read(self) -> DataFrame:
+        """The table as the finished batches left it."""
+        return self._latest(self._changes(self.spark, self._finished())).drop("batch_id")
+
     def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/batch-{batch_id:010d}"
+        return f"{self.folder}/{_BATCH_PREFIX}{batch_id:010d}"
 
     def _finished(self, before: int | None = None) -> list[str]:
         """The folders of the finished batches, back to the latest snapshot."""
         paths = []
         for name in reversed(files.list_names(self.spark, self.folder)):
-            batch_id = int(name.removeprefix("batch-"))
+            batch_id = int(name.removeprefix(_BATCH_PREFIX))
             if (before is None or batch_id < before) and files.exists(self.spark, f"{self._path(batch_id)}/_SUCCESS"):
                 paths.append(self._path(batch_id))
                 if batch_id % self.snapshot_every == 0:
@@ -66,28 +82,31 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.keys).agg(F.expr("max_by(struct(*), batch_id) AS latest")).select("latest.*")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        changes = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if batch_id % self.snapshot_every == 0 and (earlier := self._finished(batch_id)):
-            changes = self._latest(self._changes(rows.sparkSession, earlier).unionByName(changes))
-        changes.write.mode("overwrite").parquet(self._path(batch_id))
-
-    def read(self) -> DataFrame:
-        return self._latest(self._changes(self.spark, self._finished())).drop("batch_id")
-
 
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to the Parquet table ``<folder>/table``."""
-    table = f"{folder}/table"
+    spark, table = rows.sparkSession, f"{folder}/table"
     writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(writer.partitionBy(*partition_by), lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+    return StreamJob(writer.partitionBy(*partition_by), lambda: spark.read.schema(rows.schema).parquet(table))
 
 
 def upsert_into_table(
-    totals: DataFrame, keys: Sequence[str], folder: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    totals: DataFrame, keys: Sequence[str], folder: str, lookup: DataFrame | None = None
 ) -> StreamJob:
-    """Keep the rows of a streaming aggregation in ``<folder>/table``; ``complete`` may add columns to changed rows."""
-    spark = totals.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", complete(spark.createDataFrame([], totals.schema)).schema, keys)
+    """Keep the rows of a streaming aggregation in ``<folder>/table``.
+
+    Rows that change also get the columns of ``lookup``, a table with at most one row per key. They
+    are stored first, so that a batch of ordinary size filters that table instead of shuffling it.
+    """
+    schema = totals.schema if lookup is None else lookup.join(totals, list(keys), "right").schema
+    table = KeyedTable(totals.sparkSession, f"{folder}/table", schema, keys)
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        with intermediate_tables(changed.sparkSession):
+            if lookup is not None:
+                changed = materialize(changed, "changed-rows")
+                changed = prefiltered(lookup, changed, keys).join(changed, list(keys), "right")
+            table.upsert(changed, batch_id)
+
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return StreamJob(writer.foreachBatch(lambda rows, batch_id: table.upsert(complete(rows), batch_id)), table.read)
+    return StreamJob(writer.foreachBatch(write_batch), table.read)

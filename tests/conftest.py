@@ -1,10 +1,13 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ringwright.operators import fragment_sets, itemsets, set_similarity, skew
+from ringwright.sources.jdbc import Database
 from tests.made_up_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import session_setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
         .config("spark.sql.warehouse.dir", f"{folder}/warehouse")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -30,14 +34,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small data spread over many tasks and joined by shuffles, as large data would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def without_broadcasts(spark):
+    """Join by shuffles and look for hot keys, as with large tables."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+@pytest.fixture
+def many_partitions(spark, without_broadcasts):
+    """Also keep small data spread over all shuffle partitions."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
+@pytest.fixture
+def as_if_huge(without_broadcasts, monkeypatch):
+    """Lower every size limit, so that a few rows make a hot key, a wide set or a crowded tile."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "TILE_ROWS", 5)
+    monkeypatch.setattr(fragment_sets, "MAX_LISTED", 5)
+    monkeypatch.setattr(set_similarity, "MAX_CARRIED", 4)
+    monkeypatch.setattr(itemsets, "PAGE_SIZE", 2)
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database inside the session's JVM. Its user and password are made up for the tests."""
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    return Database(spark, url, "app", "made-up", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +69,11 @@ def given_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def larger_data():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

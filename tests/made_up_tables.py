@@ -24,7 +24,8 @@ UNREADABLE = r"""
     C١CC١ CCΟ N/A unknown
 """.split() + ["", " ", " CCO", "CCO\n", "CCO\r", "\ufeffCCO"]
 
-ODD_IDS = ["", " ", " S1", "s1", "\ufeffS2", "#S3", "S\\4\\", 'S"5', "S\t6", "STRUC_ID", "STRUC_ID7", "é", "Ａ", "😀", "S'8"]
+ODD_IDS = ["", " ", " S1", "s1", "\ufeffS2", "#S3", "S\\4\\", 'S"5', "S\t6"]
+ODD_IDS += ["STRUC_ID", "STRUC_ID7", "é", "Ａ", "😀", "S'8"]
 
 
 def _instant(random: Random) -> datetime:
@@ -45,7 +46,8 @@ def _registries(random: Random) -> dict:
     samples += [("NOTHING", None, None), ("SAME", "CCO", None), ("SAME", "OCC", None), *samples[:9]]
 
     molfiles = [write_molfile(read_smiles(text), random) for text in READABLE[::2]]
-    molfiles += [text.replace("\n", "\r\n") for text in molfiles[-5:]] + [text[:-20] for text in molfiles[:4]] + [None, ""]
+    molfiles += [text.replace("\n", "\r\n") for text in molfiles[-5:]]
+    molfiles += [text[:-20] for text in molfiles[:4]] + [None, ""]
     numbers = [-5, 0, 219_999, 220_000, 2**62, 2**62 + 1, *random.sample(range(1, 2_600_000), len(molfiles) - 6)]
     kinds = ["COMPOUND"] * 9 + ["compound", "COMPOUND ", "ASSAY", None]
     public_ids = [(f"P{n}", random.choice(kinds), random.choice([*numbers, 77, None])) for n in range(70)]
@@ -53,7 +55,8 @@ def _registries(random: Random) -> dict:
 
     listed = [*ids[:-1], "NOTHING", "sample_id", "s10 ", "\ufeff S11", "É", "UNKNOWN"]
     names = ["hits.txt", "plate 1.txt", "_hidden", "a+b%20:é*.gz"]
-    lines = [(name, 3 * n, random.choice(listed)) for name in names for n in range(1, 60)] + [("hits.txt", 0, "\ufeffS2")]
+    lines = [(name, 3 * n, random.choice(listed)) for name in names for n in range(1, 60)]
+    lines += [("hits.txt", 0, "\ufeffS2")]
     compounds = list(zip(numbers, molfiles))
     return {"samples": samples, "compound_structures": compounds, "public_ids": public_ids, "id_list_lines": lines}
 
@@ -78,21 +81,25 @@ def _fragment_table(random: Random) -> dict:
             for fragment in fragments or [None]:
                 text = fragment and random.choice(["C1CC1", "C1CC1", "C/C=C\\C", " N ", "", None, '"O"'])
                 loaded += [(name, *keys, fragment, text, source, _instant(random), file)] * random.choice([1, 1, 1, 2])
-    loaded += [(f"LINK{n // 2:02}", *[f"H{(n + 1) // 2}"] * 5, None, None, "C", _instant(random), "x") for n in range(60)]
+    for n in range(60):
+        loaded.append((f"LINK{n // 2:02}", *[f"H{(n + 1) // 2}"] * 5, None, None, "C", _instant(random), "x"))
     loaded.append(("FAILED", *[None] * 7, "EMPTY", _instant(random), "x"))
 
     texts = {file: [HEADER_LINE] * (file != files[1]) for file in files}
     for row in random.sample(loaded[:-61], 250):
         texts[row[-1]].append("\t".join(value or "" for value in row[:8]))
-    texts[files[0]] += ["", "\t\t", "A\t1\t2", "B\t1\t2\t3\t4\t5\tk\t", "\t1\t\t3\t4\t5\tk\tC\textra", HEADER_LINE.lower()]
-    texts[files[1]] = ["\ufeff" + HEADER_LINE, *texts[files[1]], HEADER_LINE, "NEW\t1\t2\t3\t4\t5", "NEW\t1\t2\t3\t4\t5"]
+    texts[files[0]] += ["", "\t\t", "A\t1\t2", "B\t1\t2\t3\t4\t5\tk\t"]
+    texts[files[0]] += ["\t1\t\t3\t4\t5\tk\tC\textra", HEADER_LINE.lower()]
+    texts[files[1]] = ["\ufeff" + HEADER_LINE, *texts[files[1]], HEADER_LINE, *["NEW\t1\t2\t3\t4\t5"] * 2]
     texts["headers.csv"] = [HEADER_LINE] * 2
     texts["clean.csv"] = [HEADER_LINE, "S2", "LINK00\tH0\tH0\tH0\tH0\tH0", "LINK00\tH1\tH1\tH1\tH1\tH1", "FAILED"]
     texts["long.csv"] = [f"LONG{n % 900}" if n % 100 else HEADER_LINE for n in range(1210)] + ["cut\there", "AFTER"]
     lines = [(file, 10 + 2 * n, text) for file, own in texts.items() for n, text in enumerate(own)]
 
-    requests = [(100 - n, n % 7, random.choice(["A", "a", "B", ""]), random.choice([*texts, "gone.csv"])) for n in range(30)]
-    requests += [(n, 50, "A", file) for n, file in enumerate(["clean.csv", "clean.csv", "long.csv", "gone.csv", "clean.csv"])]
+    sources, named = ["A", "a", "B", ""], [*texts, "gone.csv"]
+    requests = [(100 - n, n % 7, random.choice(sources), random.choice(named)) for n in range(30)]
+    stopped_run = ["clean.csv", "clean.csv", "long.csv", "gone.csv", "clean.csv"]
+    requests += [(n, 50, "A", file) for n, file in enumerate(stopped_run)]
     return {"loaded_fragments": loaded, "result_lines": random.sample(lines, len(lines)), "load_requests": requests}
 
 

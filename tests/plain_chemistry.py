@@ -71,7 +71,8 @@ class Molecule:
     @property
     def is_benzene(self):
         around = {tuple(sorted(others.values())) for others in self.neighbours.values()}
-        return list(self.atoms.values()) == [("C", 0, 0)] * 6 and len(self.pieces) == 1 and around in ({(4, 4)}, {(1, 2)})
+        six_carbons = list(self.atoms.values()) == [("C", 0, 0)] * 6
+        return six_carbons and len(self.pieces) == 1 and around in ({(4, 4)}, {(1, 2)})
 
     @cached_property
     def fragments(self):
@@ -119,7 +120,10 @@ _known = defaultdict(list)
 def _piece_kind(piece):
     marks = {atom: hash(str(label)) for atom, label in piece.atoms.items()}
     for _ in range(8):
-        marks = {a: hash((marks[a], *sorted((t, marks[n]) for n, t in near.items()))) for a, near in piece.neighbours.items()}
+        marks = {
+            atom: hash((marks[atom], *sorted((kind, marks[other]) for other, kind in near.items())))
+            for atom, near in piece.neighbours.items()
+        }
     rough = hash(tuple(sorted(marks.values())))
     for place, known in enumerate(_known[rough]):
         if _renumbering_exists(piece, marks, *known):
@@ -138,7 +142,9 @@ def kind_of(molecule, layer=4):
     return layer, *sorted(_piece_kind(piece) for piece in seen.pieces)
 
 
-_ATOM = re.compile(r"(Cl|Br|[BCNOPSFIbcnops])|\[(\d{1,3})?([A-Z][a-z]?|se|as|[bcnops])@{0,2}(?:H\d?)?([+-]\d?)?(?::\d+)?\]", re.A)
+_ATOM = re.compile(
+    r"(Cl|Br|[BCNOPSFIbcnops])|\[(\d{1,3})?([A-Z][a-z]?|se|as|[bcnops])@{0,2}(?:H\d?)?([+-]\d?)?(?::\d+)?\]", re.A
+)
 _LABEL = re.compile(r"([-=#:/\\]?)(\d|%\d\d)", re.A)
 _BRANCH = re.compile(r"\(([-=#:/\\]?)")
 _LINK = re.compile(r"[-=#:/\\.]?")
@@ -196,8 +202,8 @@ def read_smiles(text):
         _require(at == len(text) and not open_labels)
     except ValueError:
         return None
-    rings = Molecule(atoms, bonds).ring_bonds
-    return Molecule(atoms, {bond: kind or (4 if bond in rings and bond <= lower else 1) for bond, kind in bonds.items()})
+    aromatic = {bond for bond in Molecule(atoms, bonds).ring_bonds if bond <= lower}
+    return Molecule(atoms, {bond: kind or (4 if bond in aromatic else 1) for bond, kind in bonds.items()})
 
 
 @cache
@@ -227,7 +233,8 @@ def read_molfile(text):
                     values[line[:6]][atom] = value
     except (ValueError, StopIteration):
         return None
-    return Molecule({no: (e, values["M  CHG"].get(no, 0), values["M  ISO"].get(no, 0)) for no, e in elements.items()}, bonds)
+    atoms = {no: (name, values["M  CHG"].get(no, 0), values["M  ISO"].get(no, 0)) for no, name in elements.items()}
+    return Molecule(atoms, bonds)
 
 
 def write_molfile(molecule, random):

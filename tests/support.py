@@ -1,7 +1,8 @@
 """Writing small input tables, and comparing results as bags of rows."""
 
-from collections import Counter
-from datetime import datetime
+from collections import Counter, defaultdict
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +27,40 @@ def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def fragment_sets_of(folder: str) -> dict[str, frozenset[str]]:
+    """The fragments of each id that has any."""
+    sets = defaultdict(set)
+    for name, fragment in table_rows(folder, "loaded_fragments", "id", "fragment_h4"):
+        if fragment is not None:
+            sets[name].add(fragment)
+    return {name: frozenset(fragments) for name, fragments in sets.items()}
+
+
+def loaded_rows(sets) -> list[tuple]:
+    """Rows of the fragment table that give each id its set of fragments."""
+    created = datetime(2024, 1, 1, tzinfo=UTC)
+    return [(name, *[None] * 5, key, "C", "A", created, "a.csv") for name, keys in sets.items() for key in keys]
+
+
+def execute(database, *statements: str) -> None:
+    """Run statements that return no rows in a database."""
+    manager = database.spark._jvm.java.sql.DriverManager
+    connection = manager.getConnection(database.url, database.user, database.password)
+    for statement in statements:
+        connection.createStatement().execute(statement)
+    connection.close()
+
+
+@contextmanager
+def session_setting(spark, name: str, value: str):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return round(value, 9)

@@ -1,23 +1,37 @@
 """Every job that has a SQL statement returns what that statement returns."""
 
-import pkgutil
-from importlib import import_module
-
 import pytest
 
-from ringwright import plans
+from ringwright.plans.index import batch_jobs
 from ringwright.plans.statements import statement, statement_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
-_MODULES = [import_module(module.name) for module in pkgutil.walk_packages(plans.__path__, "ringwright.plans.")]
-JOBS = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if name in statement_files() and job.__module__ == module.__name__
-}
+JOBS = batch_jobs()
+STATED = [name for name in JOBS if name in statement_files()]
 
+# The jobs that take another way when they meet a hot key or a large set.
+SIZE_DEPENDENT = """
+    chemical_series compound_relation delivery_diff fragment_activity fragment_cooccurrence fragment_hierarchy
+    fragment_posting_index fragment_table_compaction fragment_table_upsert frequent_fragment_sets id_list_coverage
+    id_list_fragment_enrichment id_list_lookup identity_clusters result_file_load_resume result_file_load_strict
+    similar_fragment_sets similarity_search structure_key_history
+""".split()
 
-@pytest.mark.parametrize("name", JOBS)
+ROWS_WITHOUT_INPUT = {"approx_distinct_keys": 7, "balanced_scan_bounds": 10, "export_run_metrics": 3, "load_counts": 1}
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data), data, statement(name))
+    result = JOBS[name](spark, data)
+    assert_matches_sql(result, data, statement(name))
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan_of(result)]
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_job_matches_its_statement_when_keys_are_hot(spark, awkward_data, as_if_huge, name):
+    assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(spark, empty_data, name):
+    assert len(JOBS[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -98,7 +98,8 @@ def keyed(spark, texts, notation=Notation.SMILES):
 
 @pytest.fixture(scope="module")
 def keys(spark):
-    return keyed(spark, [*FLAT.split(), *STEREO.split(), *(text for skeleton in ISOMER_COUNTS for text in markings(skeleton))])
+    marked = [text for skeleton in ISOMER_COUNTS for text in markings(skeleton)]
+    return keyed(spark, [*FLAT.split(), *STEREO.split(), *marked])
 
 
 def assert_one_key_per_line(groups, key_of):
@@ -130,7 +131,8 @@ def test_symmetric_skeletons_have_their_known_number_of_isomers(keys, skeleton):
 def test_molfiles_get_the_keys_of_their_smiles_although_they_state_no_hydrogens(spark, keys):
     molfiles = {text: write_molfile(read_smiles(text), Random(1)) for text in FLAT.split()}
     found = keyed(spark, molfiles.values(), Notation.MOLFILE)
-    assert {text: found[molfile][1:] for text, molfile in molfiles.items()} == {text: keys[text][1:] for text in molfiles}
+    for text, molfile in molfiles.items():
+        assert found[molfile][1:] == keys[text][1:], text
 
 
 def test_molfile_parities_agree_with_smiles_marks(spark, keys):

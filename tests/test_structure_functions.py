@@ -84,7 +84,8 @@ def random_graph(random):
     size = random.randrange(1, 9)
     labels = [("C", 0, 0)] * 12 + [("N", 0, 0), ("C", 1, 0), ("C", 0, 13)]
     pairs = [pair for pair in combinations(range(size), 2) if random.random() < 2.4 / size]
-    return Molecule(dict(enumerate(random.choices(labels, k=size))), {frozenset(p): random.choice([1, 1, 1, 4]) for p in pairs})
+    atoms = dict(enumerate(random.choices(labels, k=size)))
+    return Molecule(atoms, {frozenset(pair): random.choice([1, 1, 1, 4]) for pair in pairs})
 
 
 def hard_graphs():
@@ -95,7 +96,8 @@ def hard_graphs():
     arm = "c1ccccc1"
     for depth in (2, 3, 4):
         arm = f"c{depth}cc({arm})cc({arm})c{depth}"
-    written = [f"C({arm})({arm}){arm}", "C9" + "c1ccc(cc1)" * 20 + "C9", "C(n1c2ccccc2c2ccccc12)" * 12, "C1CC1." * 30 + "C"]
+    written = [f"C({arm})({arm}){arm}", "C9" + "c1ccc(cc1)" * 20 + "C9"]
+    written += ["C(n1c2ccccc2c2ccccc12)" * 12, "C1CC1." * 30 + "C"]
     return [*map(carbons, (rook, shrikhande, ladder, list(combinations(range(8), 2)))), *map(read_smiles, written)]
 
 
