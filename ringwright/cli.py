@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     ranges = commands.add_parser("export-ranges", help="export the compounds so that a stopped run can be resumed")
     ranges.add_argument("properties", help=settings_help)
     ranges.add_argument("run_id", help="the same id resumes the run, another one replaces the folder")
-    ranges.add_argument("--output", default="fragments", help="the folder of the run (default: %(default)s)")
+    ranges.add_argument("--output", default="fragment-ranges", help="the folder of the run (default: %(default)s)")
     ranges.add_argument("--ranges", type=int, default=RestartableExport.ranges, help="the number of key ranges")
 
     load = commands.add_parser("load", help="append result files to the fragment table")
@@ -233,5 +233,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with intermediate_tables(spark):
             return _dispatch(spark, arguments)
-    except UsageError as error:
+    except (UsageError, FileExistsError) as error:
         _parser().error(str(error))

@@ -67,6 +67,11 @@ def pieces(graph: str) -> Column:
     return F.expr(_parts(graph, "piece"))
 
 
+def piece(graph: str, name: str) -> Column:
+    """The connected component with the given name, as a graph."""
+    return F.expr(_part(graph, f"x.piece = {name}"))
+
+
 def ring_systems(graph: str) -> Column:
     """The ring systems, as an array of graphs. Rings that share an atom are one system."""
     return F.expr(_parts(graph, "system"))

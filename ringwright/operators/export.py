@@ -64,6 +64,7 @@ def write_result_files(rows: DataFrame, folder: str, also_set_aside: Column | No
     Rows that a line cannot carry, and those that meet ``also_set_aside``, go to the Parquet table
     ``_set_aside`` inside the folder instead.
     """
+    files.check_replaceable(rows.sparkSession, folder)
     unfit = breaks_line(*rows.columns)
     aside = unfit if also_set_aside is None else unfit | also_set_aside
     seen = Observation()
@@ -87,6 +88,7 @@ def write_export(
     each row stands for.
     """
     folder = folder or scratch_folder(enriched.sparkSession, "fragments")
+    files.check_replaceable(enriched.sparkSession, folder)
     seen = Observation()
     totals = [F.expr(f"nvl(sum({copies or 1} * {value}), 0) AS {name}") for name, value in _INPUT_COUNTS.items()]
     # Structure texts are bulky, and only those that failed are needed again.

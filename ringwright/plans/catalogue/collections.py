@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import fragment_rows
+from ringwright.operators.fragment_sets import MAX_HOLDER_BITS, fragment_rows, holder_bits
 from ringwright.operators.ordering import top_rows
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import KEYS, Tables, read_table
 
 
 def _fragment_weights(loaded: DataFrame) -> DataFrame:
+    """Per source and fragment, the ``n_ids`` that hold it there."""
     return fragment_rows(loaded).groupBy("source", "fragment_h4").agg(F.count_distinct("id").alias("n_ids"))
 
 
@@ -22,23 +23,29 @@ def top_fragments_per_source(spark: SparkSession, data: Tables, top: int = 25) -
     return shares.select("source", "rank_no", "fragment_h4", "n_ids", "share")
 
 
+def _source_combinations(loaded: DataFrame) -> DataFrame:
+    """Per ``key_column`` and combination of ``sources``, the ``count`` of keys that exactly those have.
+
+    The usual few sources fit the bits of one number, which saves a shuffle and the gathering of lists.
+    """
+    keys = loaded.unpivot("source", [*KEYS, "fragment_h4"], "key_column", "key").where("key IS NOT NULL")
+    names = [row.source for row in loaded.select("source").distinct().head(MAX_HOLDER_BITS + 1)]
+    if len(names) > MAX_HOLDER_BITS:
+        listed = keys.distinct().groupBy("key_column", "key").agg(F.expr("sort_array(collect_list(source)) AS sources"))
+        return listed.groupBy("key_column", "sources").count()
+    patterns = keys.groupBy("key_column", "key").agg(holder_bits("source", names).alias("bits"))
+    sources = F.filter(F.lit(names).cast("array<string>"), lambda name, place: F.bit_get("bits", place) == 1)
+    return patterns.groupBy("key_column", "bits").count().select("key_column", sources.alias("sources"), "count")
+
+
 def source_overlap(spark: SparkSession, data: Tables) -> DataFrame:
     """Measure how many keys every two sources share, at each key layer and in fragments.
 
     Keys are first counted by the combination of sources that has them, and only those few
     combinations are taken apart into pairs.
     """
-    combinations = materialize(
-        read_table(spark, data, "loaded_fragments")
-        .unpivot("source", [*KEYS, "fragment_h4"], "key_column", "key")
-        .where("key IS NOT NULL")
-        .distinct()
-        .groupBy("key_column", "key")
-        .agg(F.expr("sort_array(collect_list(source)) AS sources"))
-        .groupBy("key_column", "sources")
-        .count(),
-        "source-combinations",
-    ).withColumn("source_a", F.explode("sources"))
+    combinations = materialize(_source_combinations(read_table(spark, data, "loaded_fragments")), "source-combinations")
+    combinations = combinations.withColumn("source_a", F.explode("sources"))
     sizes = combinations.groupBy("key_column", "source_a").agg(F.sum("count").alias("n_a"))
     return (
         combinations.withColumn("source_b", F.expr("explode(filter(sources, other -> other > source_a))"))

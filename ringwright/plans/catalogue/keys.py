@@ -7,6 +7,7 @@ from ringwright.operators.columns import by_layer
 from ringwright.operators.networks import named_components
 from ringwright.operators.ordering import value_runs
 from ringwright.operators.skew import balanced_join, hot_keys
+from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import KEYS, Tables, read_table
 
 
@@ -49,19 +50,22 @@ def layer_census(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def layer_nesting_violations(spark: SparkSession, data: Tables) -> DataFrame:
-    """Find the keys that occur with several keys of the next coarser layer; a consistent table has none."""
+    """Find the keys that occur with several keys of the next coarser layer; a consistent table has none.
+
+    A light first pass spots them by the hashes of their coarser keys, and only they are described.
+    """
     steps = ", ".join(f"{layer}, h{layer}, h{layer - 1}" for layer in range(2, len(KEYS) + 1))
     links = (
         read_table(spark, data, "loaded_fragments")
-        .select("id", *KEYS)
-        .distinct()
         .selectExpr("id", f"stack({len(KEYS) - 1}, {steps}) AS (layer, fine_key, coarse_key)")
         .where("fine_key IS NOT NULL AND coarse_key IS NOT NULL")
     )
+    key = ["layer", "fine_key"]
+    checked = links.groupBy(key).agg(F.expr("min(xxhash64(coarse_key)) < max(xxhash64(coarse_key)) AS violates"))
     return (
-        links.groupBy("layer", "fine_key")
-        .agg(F.expr("sort_array(collect_set(coarse_key)) AS coarse_keys"), F.count_distinct("id").alias("n_ids"))
-        .where("size(coarse_keys) > 1")
+        balanced_join(links, materialize(checked.where("violates"), "violating-keys"), key, "semi")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("coarse_key")).alias("coarse_keys"), F.count_distinct("id").alias("n_ids"))
     )
 
 

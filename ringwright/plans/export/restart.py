@@ -52,7 +52,8 @@ class RestartableExport:
         return sorted(self.spark.read.schema(_PLAN).json(self._plan_folder).collect())
 
     def _begin(self, compounds: DataFrame) -> None:
-        """Replace whatever the folder holds with the plan, so that every start uses the same ranges."""
+        """Replace the folder's earlier output with the plan, so that every start uses the same ranges."""
+        files.check_replaceable(self.spark, self.folder, "run=", "ranges")
         bounds = pairwise([None, *quantile_cuts(compounds, "molregno", self.ranges), None])
         rows = [(range_no, *limits, self.run_id) for range_no, limits in enumerate(bounds)]
         (

@@ -1,11 +1,12 @@
-"""Which registered structures are the same, and at which layer they stop being so."""
+"""What registered structures have in common: keys at some layer, salts, scaffolds and side chains."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwright.functions import graph
-from ringwright.functions.canonical import graph_key
+from ringwright.functions.canonical import graph_key, graph_smiles
 from ringwright.operators.columns import by_layer, with_computed
+from ringwright.operators.side_chains import side_chains
 from ringwright.operators.skew import balanced_join, hot_keys, spread
 from ringwright.operators.structures import Notation, with_keys, with_parent
 from ringwright.plans.export.inputs import TableRegistry
@@ -114,3 +115,16 @@ def sample_scaffold_groups(spark: SparkSession, data: Tables) -> DataFrame:
         )
         .select("first_smiles", "formula", "n_ring_systems", "n_ids", "n_parents")
     )
+
+
+def side_chain_census(spark: SparkSession, data: Tables) -> DataFrame:
+    """Count the side chains that the samples carry on their frameworks: the part that ring fragments leave out.
+
+    In the canonical text of a ``side_chain``, ``[R]`` stands for the framework atom that it hangs on.
+    """
+    return (
+        side_chains(_registrations(spark, data))
+        .select("struc_id", graph_smiles("chain").alias("side_chain"))
+        .groupBy("side_chain")
+        .agg(F.count("*").alias("n_chains"), F.count_distinct("struc_id").alias("n_ids"))
+    )

@@ -3,12 +3,16 @@
 PySpark has no API for these, so they go through the Hadoop file systems of the session's JVM.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip files whose names start with one of these.
 HIDDEN_PREFIXES = ("_", ".")
 
+_OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 _PROBED_FILES = 16
+_CHECKED_NAMES = 200
 
 
 def locate(spark: SparkSession, path: str):
@@ -43,6 +47,17 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(file.toString() for file in found if not file.getName().startswith(HIDDEN_PREFIXES))
 
 
+def check_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
+    """Refuse a folder that holds something other than earlier output, so that a mistyped path loses no data."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    for status in islice(file_system.listStatus(location), _CHECKED_NAMES):
+        name = status.getPath().getName()
+        if not name.startswith(_OUTPUT_PREFIXES + own_prefixes):
+            raise FileExistsError(f"{folder} is not replaced, because {name} does not look like earlier output")
+
+
 def estimated_input_bytes(frame: DataFrame) -> int:
     """About how large the files behind a frame are, judged by a few of them; 0 if it reads none."""
     spark, uris = frame.sparkSession, frame.inputFiles()

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringwright.sources.files import check_replaceable
 from ringwright.sources.scratch import scratch_folder
 
 Tables = str | Mapping[str, DataFrame]
@@ -45,5 +46,6 @@ def write_table(frame: DataFrame, folder: str | None, label: str = "table") -> D
     """
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark, label)
+    check_replaceable(spark, folder)
     frame.write.mode("overwrite").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,5 +1,6 @@
 """Exactly-once outputs of streams, each with its checkpoint in the job's own folder."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from ringwright.operators.skew import prefiltered
 from ringwright.sources import files
 from ringwright.sources.scratch import intermediate_tables, materialize
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_EVERY = 50
 
 _BATCH_PREFIX = "batch-"
@@ -25,13 +28,15 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep running, from where the last start left off."""
+        """Keep running, from where the last start left off. Spark logs each batch's progress."""
         return self.writer.trigger(processingTime=interval).start()
 
     def catch_up(self) -> StreamingQuery:
-        """Work off everything that has arrived since the last start, then stop."""
+        """Work off everything that has arrived since the last start, log what the batches observed, and stop."""
         query = self.writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        for progress in query.recentProgress:
+            log.info("batch %d: %d rows read %s", progress.batchId, progress.numInputRows, progress.observedMetrics)
         return query
 
 

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "3g")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
         .config("spark.sql.warehouse.dir", f"{folder}/warehouse")

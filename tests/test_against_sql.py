@@ -1,10 +1,12 @@
 """Every job that has a SQL statement returns what that statement returns."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from ringwright.plans.index import batch_jobs
 from ringwright.plans.statements import statement, statement_files
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 JOBS = batch_jobs()
 STATED = [name for name in JOBS if name in statement_files()]
@@ -32,6 +34,14 @@ def test_job_matches_its_statement_when_keys_are_hot(spark, awkward_data, as_if_
     assert_matches_sql(JOBS[name](spark, awkward_data), awkward_data, statement(name))
 
 
+@pytest.mark.parametrize("sources", [63, 64])
+def test_source_overlap_with_many_sources(spark, tmp_path, sources):
+    created = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [("S", *(f"K{no % (20 + step)}" for step in range(7)), f"{no % sources}", created, "a") for no in range(99)]
+    data = write_tables(tmp_path, loaded_fragments=rows)
+    assert_matches_sql(JOBS["source_overlap"](spark, data), data, statement("source_overlap"))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_data, name):
     assert len(JOBS[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

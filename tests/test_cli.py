@@ -47,6 +47,9 @@ def test_export_chooses_its_input_and_replaces_the_output(spark, awkward_data, t
         "export {0}/no_url.props --output {0}/out",
         "export {0}/absent.props --output {0}/out",
         "export {0}/good.props {0}/absent.txt --output {0}/out",
+        "export {0}/good.props --output {0}",
+        "export-ranges {0}/good.props r1 --output {0}",
+        "run compound_relation {1} {0}/good.props",
         "export-ranges {0}/good.props ../up --output {0}/out",
         "load {0}/good.props {0}/no_url.props {0}/good.props",
         "run no_such_job {0} {0}/out",
@@ -55,10 +58,10 @@ def test_export_chooses_its_input_and_replaces_the_output(spark, awkward_data, t
         "watch id_queue {0} {0}/out",
     ],
 )
-def test_bad_calls_are_refused_and_write_nothing(spark, tmp_path, capsys, arguments):
-    given = {properties(tmp_path / "good.props", tmp_path), properties(tmp_path / "no_url.props", "")}
+def test_bad_calls_are_refused_and_write_nothing(spark, empty_data, tmp_path, capsys, arguments):
+    given = {properties(tmp_path / "good.props", empty_data), properties(tmp_path / "no_url.props", "")}
     with pytest.raises(SystemExit) as refusal:
-        call(*arguments.format(tmp_path).split())
+        call(*arguments.format(tmp_path, empty_data).split())
     assert refusal.value.code == 2 and "usage:" in capsys.readouterr().err
     assert set(tmp_path.iterdir()) == given
 

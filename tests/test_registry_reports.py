@@ -7,7 +7,7 @@ import pytest
 from ringwright.plans.registry import matches, structures
 from ringwright.plans.registry.ids import balanced_scan_bounds
 from tests.exported import assert_one_to_one, compound_inputs, sample_inputs
-from tests.plain_chemistry import kind_of, read_molfile, read_smiles
+from tests.plain_chemistry import Molecule, kind_of, read_molfile, read_smiles
 from tests.support import bag, table_rows
 
 
@@ -132,6 +132,18 @@ def test_sample_scaffold_groups(spark, data):
     assert bag(matches.sample_scaffold_groups(spark, data)) == bag(expected)
 
 
+def test_side_chain_census(spark, data):
+    holders = defaultdict(list)
+    for name, _, molecule in readable_registrations(data):
+        parent, core = molecule.parent, molecule.parent.framework.atoms.keys()
+        for chain in parent.only(parent.atoms.keys() - core).pieces:
+            for anchor in {other for atom in chain.atoms for other in parent.neighbours[atom]} & core:
+                attached = parent.only(chain.atoms.keys() | {anchor})
+                holders[kind_of(Molecule({**attached.atoms, anchor: ("R", 0, 0)}, attached.bonds))].append(name)
+    found = [(kind_of(read_smiles(row[0])), *row[1:]) for row in matches.side_chain_census(spark, data).collect()]
+    assert bag(found) == bag((kind, len(ids), len(set(ids))) for kind, ids in holders.items())
+
+
 @pytest.mark.parametrize("size", [0, 3, 60_000])
 def test_balanced_scan_bounds_keep_all_bits_of_uneven_keys(spark, size):
     compounds = spark.range(size).selectExpr(f"if(id % 3 = 0, -id * id, {2**62} + id) AS molregno", "NULL AS molfile")
