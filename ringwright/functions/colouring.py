@@ -1,12 +1,12 @@
 """Colour atoms so that the colours identify a graph, however its atoms are numbered.
 
 Colours are 64-bit hashes, refined from each atom's neighbours and its ring system for a whole
-Arrow batch at once. Refinement alone identifies forests, and a structure is a tree of ring
-systems. So the colours identify the structure as soon as no ring system holds a cycle of atoms
-that tie, that is, share their colour with others of the same system. The few pieces with such a
-cycle go through a search that tries every way of breaking the tie, which keeps the result exact
-for cages as well (individualisation and refinement; McKay and Piperno, "Practical Graph
-Isomorphism, II", 2014).
+Arrow batch at once. Refinement alone identifies forests and single rings, and a structure is a tree
+of ring systems. So the colours identify the structure as soon as no system of several rings holds a
+cycle of atoms that tie, that is, share their colour with others of the same system. The few pieces
+with such a cycle go through a search that tries every way of breaking the tie, which keeps the
+result exact for cages as well (individualisation and refinement; McKay and Piperno, "Practical
+Graph Isomorphism, II", 2014).
 
 Stored keys are digests of these colours, so any change to the arithmetic here changes all keys.
 """
@@ -193,8 +193,11 @@ class Pieces:
     def _cyclic_tie(self) -> np.ndarray:
         """Per piece that its colours do not identify yet, the atoms of one tie to break."""
         size = self._tie_sizes(self.system)
-        tied = (size[self.a] > 1) & (size[self.b] > 1) & (self.system[self.a] == self.system[self.b])
-        a, b = self.a[tied], self.b[tied]
+        in_ring = self.system[self.a] == self.system[self.b]
+        a, b = self.a[in_ring], self.b[in_ring]
+        has_several_rings = np.isin(self.system, self.system[degrees(len(size), a, b) > 2])
+        tied = (size[a] > 1) & (size[b] > 1) & has_several_rings[a]
+        a, b = a[tied], b[tied]
         core = core_bonds(len(size), a, b)
         return self._smallest_tie(np.flatnonzero(degrees(len(size), a[core], b[core])), size)
 

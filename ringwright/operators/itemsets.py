@@ -14,10 +14,11 @@ PAGE_SIZE = 250
 
 
 def _pairs_within_ids(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Every ``first`` and greater ``second`` among the ``item`` values of each id.
+    """Every ``first`` and greater ``second`` among the ``item`` values of an id, for ``n_ids`` ids at a time.
 
     Every two pages of an id's items are gathered in a tile of their own, so neither an array nor a
-    task holds a whole large set. Nearly all ids have one page, and thus one tile.
+    task holds a whole large set. Nearly all ids have one page, and thus one tile. Equal tiles, as
+    from copies of a structure, are taken apart only once.
     """
     paged_ids = sizes.where(F.col("size") > PAGE_SIZE).selectExpr("id", f"ceil(size / {PAGE_SIZE}) AS pages")
     paged = balanced_join(members, materialize(paged_ids, "paged-ids"), ["id"], "left").fillna({"pages": 1})
@@ -25,12 +26,14 @@ def _pairs_within_ids(members: DataFrame, sizes: DataFrame) -> DataFrame:
         paged.selectExpr("id", "item", "pmod(hash(item), pages) AS page", "explode(sequence(0, pages - 1)) AS other")
         .groupBy("id", F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
         .agg(F.expr("sort_array(collect_list(struct(item, page))) AS entries"))
+        .groupBy("low", "high", "entries")
+        .agg(F.count("*").alias("n_ids"))
     )
     return (
         tiles.selectExpr("*", "posexplode(entries) AS (place, first)")
         .selectExpr("*", "explode(slice(entries, place + 2, size(entries))) AS second")
         .where("low = high OR first.page != second.page")
-        .selectExpr("first.item AS first", "second.item AS second")
+        .selectExpr("first.item AS first", "second.item AS second", "n_ids")
     )
 
 
@@ -56,8 +59,8 @@ def frequent_pairs(holdings: Holdings, min_ids: int) -> DataFrame:
             F.expr("second.n_ids AS n_b"),
             F.expr("bit_count(first.large_holders & second.large_holders) AS n_large"),
         )
-        .count()
-        .selectExpr("fragment_a", "fragment_b", "count + n_large AS n_both", "n_a", "n_b")
+        .agg(F.sum("n_ids").alias("n_other"))
+        .selectExpr("fragment_a", "fragment_b", "n_other + n_large AS n_both", "n_a", "n_b")
         .where(F.col("n_both") >= min_ids)
     )
 

@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringwright.operators.columns import with_computed
 from ringwright.operators.fragment_sets import FragmentSets
 from ringwright.operators.ordering import number_rows
 from ringwright.operators.skew import balanced_join, tiled_join
@@ -29,7 +30,6 @@ MAX_CARRIED = 250
 CROWDED_FRAGMENT = 5_000
 
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b", "n_ids_a", "n_ids_b"]
-_SHARED_TAIL = "size(array_intersect(tail_a, tail_b))"
 
 
 def _at_least(value: str, share: Fraction, whole: str) -> str:
@@ -42,16 +42,6 @@ def _is_enough(shared: str, threshold: Fraction) -> str:
     return _at_least(shared, threshold / (1 + threshold), "size_a + size_b")
 
 
-def _tails_suffice(threshold: Fraction) -> str:
-    """SQL for whether two entries share enough.
-
-    Every bit in which their bitmaps differ stands for a code that they do not share, which rules
-    out most pairs before any array is read.
-    """
-    at_most = "(left_a + left_b - bit_count(bitmap_a ^ bitmap_b)) DIV 2"
-    return f"{_is_enough(at_most, threshold)} AND {_is_enough(_SHARED_TAIL, threshold)}"
-
-
 def _shared_members(sets: FragmentSets) -> DataFrame:
     """One row per set and ``code`` that another set holds too, with the number of its ``holders``."""
     members = sets.members.select("set_id", "n_ids", "size", F.xxhash64("fragment_h4").alias("code"))
@@ -85,29 +75,40 @@ def _entries(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _meetings(entries: DataFrame, threshold: Fraction, condition: str) -> DataFrame:
-    """The pairs of stored entries with one signature that meet the condition, the smaller set as side ``a``.
+def _meetings(entries: DataFrame, threshold: Fraction, most_shared: str) -> DataFrame:
+    """The pairs of stored entries with one signature for which the bound ``most_shared`` would be enough.
 
-    An entry also meets itself. The smaller set of a similar pair shares a larger part of itself,
-    so fewer entries can take that side.
+    Side ``a`` is never the larger set. It must share a larger part of itself, so fewer entries can
+    take that side. Entries of equal size meet both ways round, and each meets itself.
     """
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "signature"})
 
     smaller = entries.where(_at_least("left", 2 * threshold / (1 + threshold), "size"))
-    possible = _is_enough("least(left_a, left_b)", threshold)
-    in_order = "(size_a < size_b OR set_id_a <= set_id_b)"
-    checks = F.expr(f"size_a <= size_b AND {possible} AND {condition} AND {in_order}")
-    return tiled_join(as_side(smaller, "a"), as_side(entries, "b"), "signature", checks)
+    possible = F.expr(f"size_a <= size_b AND {_is_enough(most_shared, threshold)}")
+    return tiled_join(as_side(smaller, "a"), as_side(entries, "b"), "signature", possible)
+
+
+def _similar_tails(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
+    """The meetings, each one way round, that fulfil the condition and whose tails have enough in ``n_shared``.
+
+    Every bit in which two bitmaps differ stands for a code that the tails do not share, and that
+    rules out most meetings. The join sees only such numbers; any text or array in its condition
+    would be loaded for every comparison.
+    """
+    by_bitmaps = "shiftright(left_a + left_b - bit_count(bitmap_a ^ bitmap_b), 1)"
+    met = _meetings(entries, threshold, f"least(left_a, left_b, {by_bitmaps})")
+    wanted = f"(size_a < size_b OR set_id_a <= set_id_b) AND {condition}"
+    counted = with_computed(met, n_shared=F.expr(f"if({wanted}, size(array_intersect(tail_a, tail_b)), 0)"))
+    return counted.where(_is_enough("n_shared", threshold))
 
 
 def _carried_pairs(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
     """The similar pairs among the entries, each from the one meeting at its rarest common fragment."""
     is_first_meeting = "set_id_a != set_id_b AND NOT arrays_overlap(head_a, head_b)"
-    checks = f"{_tails_suffice(threshold)} AND {is_first_meeting} AND {condition}"
-    met = _meetings(materialize(entries.drop("holders"), "set-entries"), threshold, checks)
-    return met.selectExpr(*_PAIR, f"{_SHARED_TAIL} AS n_shared")
+    entries = materialize(entries.drop("holders"), "set-entries")
+    return _similar_tails(entries, threshold, f"{is_first_meeting} AND {condition}").select(*_PAIR, "n_shared")
 
 
 def _may_have_large_pairs(sets: FragmentSets, threshold: Fraction) -> bool:
@@ -122,7 +123,8 @@ def _large_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = commonest_first.selectExpr("code AS signature", "set_id", "n_ids", "size", "row_no AS left")
     large = materialize(ordered, "ordered-large-sets")
     entries = large.where(_at_least("left", threshold, "size"))
-    met = _meetings(entries, threshold, f"size_b > {MAX_CARRIED} AND set_id_a != set_id_b")
+    met = _meetings(entries, threshold, "least(left_a, left_b)")
+    met = met.where(f"size_b > {MAX_CARRIED} AND (size_a < size_b OR set_id_a < set_id_b)")
     candidates = materialize(met.select(_PAIR).distinct(), "large-set-candidates")
     return (
         balanced_join(large.selectExpr("set_id AS set_id_a", "signature"), candidates, ["set_id_a"])
@@ -185,7 +187,7 @@ def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFram
     entries = materialize(_entries(members, threshold).drop("holders", "n_ids", "head"), "set-entries")
     kind = ["signature", "size", "left", "bitmap", "tail"]
     firsts = materialize(entries.groupBy(kind).agg(F.min("set_id").alias("set_id")), "entry-kinds")
-    met = _meetings(firsts, threshold, _tails_suffice(threshold))
+    met = _similar_tails(firsts, threshold)
     met = materialize(met.select("set_id_a", "left_a", "set_id_b", "left_b"), "similar-kinds")
 
     partnered = met.selectExpr("stack(2, set_id_a, left_a, set_id_b, left_b) AS (set_id, left)").distinct()

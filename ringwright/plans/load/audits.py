@@ -45,7 +45,7 @@ def result_file_validation(spark: SparkSession, data: Tables, quarantine: str |
 def load_counts(spark: SparkSession, data: Tables) -> DataFrame:
     """The requests, missing files and inserted rows of the loader, per file, per run and in total."""
     requested = read_table(spark, data, "load_requests").groupBy("run_id", "file_name").count()
-    counted = requested.join(_file_rows(spark, data), "file_name", "left").selectExpr(
+    counted = balanced_join(requested, _file_rows(spark, data), ["file_name"], "left").selectExpr(
         "'file' AS level",
         "run_id",
         "file_name AS batch_file",

@@ -68,7 +68,7 @@ def load_strictly(
 
     for stop in stopped.head(LOGGED_EXAMPLES):
         log.warning("run %d stopped at line %d of %s", stop.run_id, stop.stop_line, stop.file_name)
-    return outcomes.join(kept, "file_name", "left").selectExpr(
+    return balanced_join(outcomes, kept, ["file_name"], "left").selectExpr(
         "request_id",
         "run_id",
         "file_name AS batch_file",

@@ -51,7 +51,7 @@ def id_list_fragment_enrichment(spark: SparkSession, data: Tables, min_members:
         F.count("*").alias("n_all"), holder_bits("id", largest).alias("large_holders")
     )
     others = holdings.held.where(~F.col("id").isin(largest))
-    tallies = balanced_join(others, members, ["id"]).groupBy("list_file", "fragment_h4").count()
+    tallies = balanced_join(members, others, ["id"]).groupBy("list_file", "fragment_h4").count()
     return (
         balanced_join(tallies, materialize(lists, "list-sizes"), ["list_file"])
         .join(fragments.where(F.col("n_all") >= min_members), "fragment_h4")

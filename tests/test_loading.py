@@ -118,10 +118,12 @@ def test_a_failed_rewrite_leaves_the_old_table(spark, awkward_data, tmp_path):
     assert table.read().count() == 1
 
 
-def test_one_source_is_read_from_its_own_files(spark, awkward_data):
-    rows = working_table(spark, awkward_data).read().where("source = 'EMPTY'")
-    assert rows.count() == 1
-    assert "DataFilters: []" in plan_of(rows) and "PartitionFilters: []" not in plan_of(rows)
+def test_a_source_of_any_name_is_read_from_its_own_files(spark, tmp_path):
+    sources, table = ["A", "a", "", "x/y", "x\0y", "é" * 500], FolderTable(spark, str(tmp_path))
+    rows = [("S1", *[None] * 7, source, datetime.now(UTC), "a.csv") for source in sources]
+    table.replace(spark.createDataFrame(rows, SCHEMAS["loaded_fragments"]))
+    assert [bag(table.read_source(source)) for source in sources] == [bag([row]) for row in rows]
+    assert "PartitionFilters: []" not in plan_of(table.read_source("A"))
 
 
 def test_validation_quarantines_malformed_lines_with_their_place(spark, awkward_data, tmp_path):

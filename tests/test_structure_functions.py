@@ -67,6 +67,11 @@ def test_molfile_property_lines(spark, properties, charges):
     assert graphs(spark, [text], Notation.MOLFILE).select("graph.atoms.charge").collect()[0][0] == charges
 
 
+def test_keys_stay_the_same_because_they_are_stored(spark):
+    described = graphs(spark, ["n1ccccc1"], Notation.SMILES).select(graph_key("graph"), graph_smiles("graph"))
+    assert described.collect() == [("e27f1804276d64c4bac34a21be3a3ff0", "c1ncccc1")]
+
+
 def carbons(bonds):
     return Molecule({atom: ("C", 0, 0) for bond in bonds for atom in bond}, {frozenset(bond): 1 for bond in bonds})
 
@@ -88,6 +93,17 @@ def random_graph(random):
     return Molecule(atoms, {frozenset(pair): random.choice([1, 1, 1, 4]) for pair in pairs})
 
 
+def rewired_copies(molecule, copies, random):
+    """Copies of a graph whose bonds are rewired among them. All such graphs look the same from each atom."""
+    atoms = {(atom, copy): label for atom, label in molecule.atoms.items() for copy in range(copies)}
+    bonds = {
+        frozenset([(min(bond), copy), (max(bond), other)]): kind
+        for bond, kind in molecule.bonds.items()
+        for copy, other in enumerate(random.sample(range(copies), copies))
+    }
+    return Molecule(atoms, bonds)
+
+
 def hard_graphs():
     cells = [(x, y) for x in range(4) for y in range(4)]
     rook = [(a, b) for a, b in combinations(cells, 2) if a[0] == b[0] or a[1] == b[1]]
@@ -105,6 +121,7 @@ def test_keys_and_texts_are_equal_exactly_for_alike_graphs(spark):
     random = Random(3)
     molecules = [random_graph(random) for _ in range(700)] + [read_smiles(text) for text in READABLE] + hard_graphs()
     molecules += [regular_graph(random, *shape) for shape in [(8, 3), (10, 3), (12, 3), (9, 4), (12, 2)] * 30]
+    molecules += [rewired_copies(molecule, copies, random) for molecule in molecules[:80] for copies in (2, 2, 3, 3, 3)]
     texts = [write_molfile(molecule, random) for molecule in molecules * 3]
     keys = [graph_key("graph", layer) for layer in (1, 2, 3, 4)]
     rows = graphs(spark, texts, Notation.MOLFILE).select(*keys, graph_smiles("graph")).collect()
