@@ -49,20 +49,23 @@ def _shared_members(sets: FragmentSets) -> DataFrame:
     return balanced_join(members, shared, ["code"])
 
 
-def _entries(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The entries of the sets that carry their codes.
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """One row per set that carries its codes, with its ``shared`` ones and their holders from rare to common."""
+    carried = members.where(F.col("size") <= MAX_CARRIED)
+    return carried.groupBy("set_id", "n_ids", "size").agg(
+        F.expr("sort_array(collect_list(struct(holders, code))) AS shared")
+    )
+
+
+def _entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of ordered sets.
 
     An entry's ``signature`` is the code it stands under. Its ``head`` holds the rarer codes, and its
     ``tail`` the ``left`` ones from the signature on.
     """
-    ordered = (
-        members.where(F.col("size") <= MAX_CARRIED)
-        .groupBy("set_id", "n_ids", "size")
-        .agg(F.expr("sort_array(collect_list(struct(holders, code))) AS members"))
-        .selectExpr("set_id", "n_ids", "size", "members.code AS codes", "posexplode(members) AS (place, member)")
-        .withColumn("left", F.size("codes") - F.col("place"))
-    )
-    return ordered.where(_at_least("left", threshold, "size")).selectExpr(
+    placed = ordered.selectExpr("*", "shared.code AS codes", "posexplode(shared) AS (place, member)")
+    placed = placed.withColumn("left", F.size("codes") - F.col("place"))
+    return placed.where(_at_least("left", threshold, "size")).selectExpr(
         "member.code AS signature",
         "member.holders",
         "set_id",
@@ -152,7 +155,8 @@ def _reported(pairs: DataFrame, sets: FragmentSets, members: DataFrame, threshol
 def similar_pairs(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
     """Every pair of stored sets, ``set_a`` before ``set_b``, that is at least ``threshold`` similar."""
     members = _shared_members(sets)
-    return _reported(_carried_pairs(_entries(members, threshold), threshold), sets, members, threshold)
+    entries = _entries(_rarest_first(members), threshold)
+    return _reported(_carried_pairs(entries, threshold), sets, members, threshold)
 
 
 def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses: int = 4) -> DataFrame:
@@ -168,7 +172,7 @@ def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses
     plain = f"if({_at_least('1', threshold, 'size')}, array(signature), array())"
     witnessed = f"concat(slice(sort_array({later}), 1, {witnesses}), {plain})"
     entries = (
-        _entries(members, threshold)
+        _entries(_rarest_first(members), threshold)
         .withColumn("signatures", F.expr(f"if(holders > {CROWDED_FRAGMENT}, {witnessed}, array(signature))"))
         .withColumn("signature", F.explode("signatures"))
     )
@@ -176,6 +180,29 @@ def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses
     return _reported(_carried_pairs(entries, threshold, at_first_witness), sets, members, threshold)
 
 
+def pairs_without_twins(sets: FragmentSets, threshold: Fraction = HALF) -> tuple[DataFrame, DataFrame]:
+    """The similar pairs in short form, with one set standing for all its twins, and the twins.
+
+    Twins have the same size and differ only in fragments that no other set holds, as do molecules
+    with the same rings on different linkers. They are equally similar to every other set, so only
+    the first is paired, and ``ids_a`` and ``ids_b`` count the sets that it stands for. The second
+    table has each later twin's ``set_id``, its ``first``, and their ``twin_similarity`` if it is enough.
+    """
+    members = _shared_members(sets).withColumn("n_ids", F.lit(1))
+    ordered = materialize(_rarest_first(members), "ordered-sets")
+    # Sets that may be compared with large ones go by their own rows there, so they stand for themselves.
+    own_name = F.expr(f"if({_at_least('size', threshold, str(MAX_CARRIED))}, set_id, NULL) AS own_name")
+    alike = ordered.groupBy("size", "shared", own_name)
+    firsts = materialize(alike.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_ids")), "first-twins")
+    pairs = _reported(_carried_pairs(_entries(firsts, threshold), threshold), sets, members, threshold)
+
+    either = "2 * size - size(shared)"
+    similarity = f"if({_at_least('size(shared)', threshold, either)}, size(shared) / ({either}), NULL)"
+    with_twins = firsts.where("n_ids > 1").selectExpr("size", "shared", "set_id AS first")
+    twins = balanced_join(ordered, with_twins, ["size", "shared"]).where("set_id != first")
+    return pairs, materialize(twins.selectExpr("set_id", "first", f"{similarity} AS twin_similarity"), "twins")
+
+
 def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
     """Links ``a``-``b`` that chain together exactly the sets that ``similar_pairs`` does, but far fewer.
 
@@ -184,7 +211,7 @@ def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFram
     others are linked to it. A million analogues give a million links, not a million squared pairs.
     """
     members = _shared_members(sets)
-    entries = materialize(_entries(members, threshold).drop("holders", "n_ids", "head"), "set-entries")
+    entries = materialize(_entries(_rarest_first(members), threshold).drop("holders", "n_ids", "head"), "set-entries")
     kind = ["signature", "size", "left", "bitmap", "tail"]
     firsts = materialize(entries.groupBy(kind).agg(F.min("set_id").alias("set_id")), "entry-kinds")
     met = _similar_tails(firsts, threshold)

@@ -60,7 +60,9 @@ def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark, requ
 
 def test_analogues_are_chained_without_pairing_them_all(spark):
     rows = spark.range(5000).selectExpr("string(id) AS id", "explode(array('a', 'b', string(id))) AS fragment_h4")
-    assert set_similarity.similarity_links(chemotypes(sets_by_id(rows))).count() == 4999
+    sets = chemotypes(sets_by_id(rows))
+    assert set_similarity.similarity_links(sets).count() == 4999
+    assert [table.count() for table in set_similarity.pairs_without_twins(sets)] == [0, 4999]
 
 
 def test_an_id_with_a_third_of_all_rows_is_never_gathered_or_paired(spark, without_broadcasts, tmp_path):
@@ -94,6 +96,15 @@ def test_sphere_exclusion_when_keys_are_hot(spark, awkward_data, as_if_huge):
     assert bag(jobs.sphere_exclusion_clusters(spark, awkward_data)) == expected_spheres(awkward_data)
 
 
+def test_sphere_exclusion_among_many_twins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(set_similarity, "MAX_CARRIED", 9)
+    random = Random(2)
+    cores = [random.sample("abcdefghijkl", random.choice([1, 2, 2, 3, 3, 5, 9])) for _ in range(40)]
+    sets = {f"S{no}": random.choice(cores) + [f"{no}-{own}" for own in range(no % 3)] for no in range(400)}
+    data = write_tables(tmp_path, loaded_fragments=loaded_rows(sets))
+    assert bag(jobs.sphere_exclusion_clusters(spark, data)) == expected_spheres(data)
+
+
 def expected_picks(data):
     sets, covered, rows = fragment_sets_of(data), set(), []
     while len(rows) < 20:
