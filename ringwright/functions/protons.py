@@ -5,7 +5,8 @@ makes aromatic and alternating spellings equal. Counting hydrogens minus charge
 an acid or base equal to its ion. Pooling that count over the heteroatoms of a conjugated system
 makes tautomers equal. This is the mobile-hydrogen idea of InChI and of Sayle's tautomer hash.
 
-The functions take whole graphs, in which the atom numbered n stands at index n - 1.
+The functions take the names of columns: a whole ``graph``, in which the atom numbered n stands at
+index n - 1, and arrays with one item per atom, such as ``near``, the atoms' neighbours.
 """
 
 from pyspark.sql import Column
@@ -24,13 +25,6 @@ def _one_of(elements: list[str]) -> str:
     return f"x.element IN ({', '.join(map(repr, elements))})"
 
 
-def neighbours(graph: str) -> Column:
-    """Per atom, its bonds: the neighbour's ``no``, the ``type``, and whether it is ``in_ring``."""
-    return F.expr(f"""transform({graph}.atoms, x -> transform(
-        filter({graph}.bonds, bond -> bond.a = x.no OR bond.b = x.no),
-        bond -> struct(bond.a + bond.b - x.no AS no, bond.type AS type, bond.system > 0 AS in_ring)))""")
-
-
 def plain_hydrogens(graph: str, near: str) -> Column:
     """The numbers of the ordinary hydrogens that are written as atoms."""
     plain = f"""x.element = 'H' AND x.isotope = 0 AND x.charge = 0 AND size({near}[i]) = 1

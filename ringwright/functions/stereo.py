@@ -71,6 +71,7 @@ def stereo_units(marks: str, graph: str, near: str, kept: str, labels: str) -> C
     """
 
     def alike(atoms: str) -> str:
+        """SQL for whether two of the atoms have the same label."""
         return f"size(array_distinct(transform({atoms}, no -> get({labels}, no - 1)))) < size({atoms})"
 
     turns = ", ".join(f"array({', '.join(f'slots[{place}]' for place in order[:3])}, x.atom)" for order in _ROTATIONS)
@@ -83,7 +84,8 @@ def stereo_units(marks: str, graph: str, near: str, kept: str, labels: str) -> C
     centres = f"transform({marks}.centres, x -> {let('slots', slots, centre)})"
 
     def sides(end: str, far_end: str) -> str:
-        slope = f"get(filter({marks}.slopes, slope -> {end} IN (slope.low, slope.high)), 0)"
+        """SQL for the neighbours at one end of a double bond, each ``up`` or not; null if that end is unmarked."""
+        slope = f"get({marks}.slopes, int(shiftright(array_position(slope_ends, {end}) - 1, 1)))"
         others = f"filter({near}[{end} - 1].no, no -> no != {far_end} AND array_contains({kept}, no))"
         placed = f"named_struct('no', no, 'up', (slope.low = {end}) = (no IN (slope.low, slope.high)))"
         return let("slope", slope, f"if(slope IS NULL, NULL, transform({others}, no -> {placed}))")
@@ -95,7 +97,8 @@ def stereo_units(marks: str, graph: str, near: str, kept: str, labels: str) -> C
             named_struct('label', if(one.up = other.up, 'cis', 'trans'), 'atoms', array(one.no, other.no)))))), NULL)"""
     doubles = f"filter({graph}.bonds, x -> x.type = {DOUBLE} AND size({marks}.slopes) > 1)"
     ends = f"array({sides('x.a', 'x.b')}, {sides('x.b', 'x.a')})"
-    bonds = f"transform({doubles}, x -> {let('ends', ends, bond)})"
+    slope_ends = f"flatten(transform({marks}.slopes, slope -> array(slope.low, slope.high)))"
+    bonds = let("slope_ends", slope_ends, f"transform({doubles}, x -> {let('ends', ends, bond)})")
     return F.expr(f"filter(concat({centres}, {bonds}), unit -> unit IS NOT NULL)")
 
 

@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 
 from ringwright.functions.batches import nest, scramble, sum_by, unnest
 from ringwright.functions.graph import GRAPH
 
+_NEIGHBOUR = StructType().add("no", IntegerType()).add("type", IntegerType()).add("in_ring", BooleanType())
+
 
 def degrees(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The number of edges at each of ``size`` nodes."""
@@ -144,6 +146,19 @@ def label_tables(tables: pa.Array) -> pa.Array:
 label_graph = F.arrow_udf(label_tables, GRAPH)
 
 
+@F.arrow_udf(ArrayType(ArrayType(_NEIGHBOUR)))
+def neighbours(number_lists: pa.Array, bond_lists: pa.Array) -> pa.Array:
+    """Per atom number of a whole graph, its bonds: the neighbour's ``no``, the ``type`` and ``in_ring``."""
+    numbers, row = unnest(number_lists)
+    # Bond i has its two ends at 2 * i and 2 * i + 1.
+    ends = np.column_stack(_bond_ends(bond_lists, row)).ravel()
+    by_atom = np.argsort(ends, kind="stable")
+    bonds = pc.list_flatten(bond_lists).take(by_atom // 2)
+    fields = [numbers.take(ends[by_atom ^ 1]), bonds.field("type"), pc.greater(bonds.field("system"), 0)]
+    per_atom = nest(pa.StructArray.from_arrays(fields, _NEIGHBOUR.names), ends[by_atom], numbers)
+    return nest(per_atom, row, number_lists)
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def connected_groups(flag_lists: pa.Array, bond_lists: pa.Array) -> pa.Array:
     """Per atom, the smallest atom number that it reaches along bonds between flagged atoms."""

@@ -14,6 +14,7 @@ from ringwright.functions.topology import connect
 from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.sources.scratch import materialize
 
+# How many Arrow batches of edges a task holds in memory at a time.
 CHUNK_BATCHES = 100
 
 
@@ -21,12 +22,15 @@ def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """For the nodes of each bounded chunk of edges, the node with the lowest draw that the chunk links them to."""
     for chunk in batched(batches, CHUNK_BATCHES):
         ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
-        draws = np.zeros(len(ends.dictionary), np.int64)
-        draws[ends.indices.to_numpy()] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in chunk])
-        order = np.argsort(draws)
-        leader, _ = connect(len(order), *np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1))
-        nodes = ends.dictionary.take(order)
-        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader), "draw": draws[order][leader]})
+        nodes, node_of_end = ends.dictionary, ends.indices.to_numpy()
+        draws = np.zeros(len(nodes), np.int64)
+        draws[node_of_end] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in chunk])
+
+        # Numbered by rising draw, a component's smallest node is its leader.
+        by_draw = np.argsort(draws)
+        a, b = np.argsort(by_draw)[node_of_end].reshape(2, -1)
+        leader = by_draw[connect(len(nodes), a, b)[0]]
+        yield pa.record_batch({"node": nodes.take(by_draw), "leader": nodes.take(leader), "draw": draws[leader]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,6 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
+    # Going back through the passes, each node takes over the final leader of the one it was merged into.
     labels = passes.pop()
     for earlier in reversed(passes):
         followed = balanced_join(earlier, labels.toDF("leader", "later"), ["leader"], "left")
@@ -71,9 +76,11 @@ def _certain_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     links = (link for batch in batches for link in zip(batch["node"].to_pylist(), batch["earlier"].to_pylist()))
     is_centre: dict[str, bool] = {}
     for node, own_links in groupby(links, itemgetter(0)):
-        before = {is_centre.get(earlier) for _, earlier in own_links if earlier != node}
-        if True in before or None not in before:
-            is_centre[node] = True not in before
+        before = [earlier for _, earlier in own_links if earlier != node]
+        if any(is_centre.get(earlier) for earlier in before):
+            is_centre[node] = False
+        elif all(earlier in is_centre for earlier in before):
+            is_centre[node] = True
     yield pa.record_batch({"earlier": pa.array([node for node in is_centre if is_centre[node]], pa.string())})
 
 
@@ -85,6 +92,7 @@ def exclusive_centres(links: DataFrame) -> DataFrame:
     slices of that order and decides all that can be decided within a slice.
     """
     ends = links.selectExpr("stack(2, node, priority, earlier, earlier_priority) AS (node, priority)").distinct()
+    # A link to itself keeps a node among the pending ones when it has no earlier neighbour left.
     pending = links.select("node", "priority", "earlier").union(ends.withColumn("earlier", F.col("node")))
     found = []
     while not found or not pending.isEmpty():

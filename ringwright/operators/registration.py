@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringwright.functions import graph, protons, stereo
 from ringwright.functions.canonical import table_keys
 from ringwright.functions.smiles import smiles_tokens, token_bonds
-from ringwright.functions.topology import connected_groups
+from ringwright.functions.topology import connected_groups, neighbours
 from ringwright.operators.columns import with_computed
 from ringwright.operators.structures import Notation, with_parent
 
@@ -66,7 +66,7 @@ def with_registration_keys(frame: DataFrame, notation: Notation) -> DataFrame:
     hydrogens sit, and stereo marks. ``stereo_key`` also tells stereoisomers apart, and equals the
     other key where nothing is marked. All additions are null for an unreadable structure.
     """
-    described = with_computed(with_parent(frame, notation), near=protons.neighbours("graph"))
+    described = with_computed(with_parent(frame, notation), near=neighbours("graph.atoms.no", "graph.bonds"))
     described = _with_true_units(_with_skeleton(_with_marks(described, notation)))
     tied = stereo.tied_table("skeleton", "kept", "units.ties")
     tables = f"CASE WHEN size(units) > 0 THEN array(skeleton, {tied}) WHEN size(kept) > 0 THEN array(skeleton) END"
