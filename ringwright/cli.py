@@ -19,7 +19,7 @@ from ringwright.sources import files
 from ringwright.sources.fragment_table import open_fragment_table
 from ringwright.sources.properties import read_properties
 from ringwright.sources.scratch import intermediate_tables, materialize
-from ringwright.sources.tables import SCHEMAS, read_table, write_table
+from ringwright.sources.tables import SCHEMAS, Tables, read_table, write_table
 from ringwright.sources.text_files import full_path, read_lines, read_numbered_lines
 from ringwright.streaming import jobs as streams
 from ringwright.streaming.inbox import watch_table, watch_text_files
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="a name from 'jobs'")
     run.add_argument("data", help="the folder of input tables")
     run.add_argument("result", help="the Parquet table to replace with the job's result")
+    run.add_argument("--table", metavar="PROPERTIES", help="read loaded_fragments from this target of 'load'")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
 
     watch = commands.add_parser("watch", help="run a streaming job on the files that arrive in a folder")
@@ -182,12 +183,21 @@ def _options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[
     return options
 
 
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
+    """The data folder, or its tables with the one that ``--table`` names in place of ``loaded_fragments``."""
+    if arguments.table is None:
+        return arguments.data
+    present = [name for name in SCHEMAS if files.exists(spark, f"{arguments.data}/{name}.parquet")]
+    loaded = open_fragment_table(spark, _settings(spark, arguments.table)).read()
+    return {name: read_table(spark, arguments.data, name) for name in present} | {"loaded_fragments": loaded}
+
+
 def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a batch job, write its result and preview it."""
     job = batch_jobs().get(arguments.job)
     if job is None:
         raise UsageError(f"there is no job {arguments.job}; 'ringwright jobs' lists them")
-    result = job(spark, arguments.data, **_options(job, arguments.set))
+    result = job(spark, _tables(spark, arguments), **_options(job, arguments.set))
     write_table(result, arguments.result).show(PREVIEW_ROWS)
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.operators.skew import balanced_join, is_small
+from ringwright.operators.skew import balanced_join, is_tiny
 from ringwright.sources.scratch import materialize
 
 # About how many fragments may be gathered in one array.
@@ -120,7 +120,7 @@ def sets_by_id(loaded: DataFrame) -> FragmentSets:
     estimate depends on nothing but the set, which keeps equal sets of the same kind.
     """
     rows = fragment_rows(loaded).select(F.col("id").alias("set_id"), "fragment_h4")
-    if is_small(rows):
+    if is_tiny(rows):
         return FragmentSets(_listed_sets(rows))
     sizes = rows.groupBy("set_id").agg(F.approx_count_distinct("fragment_h4", _SIZE_ERROR).alias("size"))
     wide_ids = materialize(sizes.where(F.col("size") > MAX_LISTED).select("set_id"), "wide-ids")

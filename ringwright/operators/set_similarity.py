@@ -32,6 +32,13 @@ CROWDED_FRAGMENT = 5_000
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b", "n_ids_a", "n_ids_b"]
 
 
+def _exact(threshold: Fraction | float) -> Fraction:
+    """The threshold as the fraction that it is written as, so that pairs right on it are not lost to rounding."""
+    if not 0 < threshold <= 1:
+        raise ValueError("a similarity threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator()
+
+
 def _at_least(value: str, share: Fraction, whole: str) -> str:
     """SQL for ``value >= share * whole`` in exact integers."""
     return f"{share.denominator}L * ({value}) >= {share.numerator}L * ({whole})"
@@ -82,7 +89,7 @@ def _meetings(entries: DataFrame, threshold: Fraction, most_shared: str) -> Data
     """The pairs of stored entries with one signature for which the bound ``most_shared`` would be enough.
 
     Side ``a`` is never the larger set. It must share a larger part of itself, so fewer entries can
-    take that side. Entries of equal size meet both ways round, and each meets itself.
+    take that side. Entries of equal size meet in both orders, and each meets itself.
     """
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
@@ -94,7 +101,7 @@ def _meetings(entries: DataFrame, threshold: Fraction, most_shared: str) -> Data
 
 
 def _similar_tails(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
-    """The meetings, each one way round, that fulfil the condition and whose tails have enough in ``n_shared``.
+    """The meetings, each in one order, that fulfil the condition and whose tails have enough in ``n_shared``.
 
     Every bit in which two bitmaps differ stands for a code that the tails do not share, and that
     rules out most meetings. The join sees only such numbers; any text or array in its condition
@@ -115,6 +122,7 @@ def _carried_pairs(entries: DataFrame, threshold: Fraction, condition: str = "tr
 
 
 def _may_have_large_pairs(sets: FragmentSets, threshold: Fraction) -> bool:
+    """Whether there is a set too large to carry its codes, and another large enough to be similar to such a one."""
     sizes = [row["size"] for row in sets.sets.select("size").orderBy(F.desc("size")).head(2)]
     return len(sizes) == 2 and sizes[0] > MAX_CARRIED and sizes[1] > threshold * MAX_CARRIED
 
@@ -154,7 +162,7 @@ def _reported(pairs: DataFrame, sets: FragmentSets, members: DataFrame, threshol
 
 def similar_pairs(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
     """Every pair of stored sets, ``set_a`` before ``set_b``, that is at least ``threshold`` similar."""
-    members = _shared_members(sets)
+    threshold, members = _exact(threshold), _shared_members(sets)
     entries = _entries(_rarest_first(members), threshold)
     return _reported(_carried_pairs(entries, threshold), sets, members, threshold)
 
@@ -167,7 +175,7 @@ def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses
     fragments or more, so each further witness at least halves the chance of a miss. A set so small
     that one shared fragment may be enough keeps its plain entry too.
     """
-    members = _shared_members(sets)
+    threshold, members = _exact(threshold), _shared_members(sets)
     later = "transform(slice(tail, 2, left), code -> xxhash64(signature, code))"
     plain = f"if({_at_least('1', threshold, 'size')}, array(signature), array())"
     witnessed = f"concat(slice(sort_array({later}), 1, {witnesses}), {plain})"
@@ -188,7 +196,7 @@ def pairs_without_twins(sets: FragmentSets, threshold: Fraction = HALF) -> tuple
     the first is paired, and ``ids_a`` and ``ids_b`` count the sets that it stands for. The second
     table has each later twin's ``set_id``, its ``first``, and their ``twin_similarity`` if it is enough.
     """
-    members = _shared_members(sets).withColumn("n_ids", F.lit(1))
+    threshold, members = _exact(threshold), _shared_members(sets).withColumn("n_ids", F.lit(1))
     ordered = materialize(_rarest_first(members), "ordered-sets")
     # Sets that may be compared with large ones go by their own rows there, so they stand for themselves.
     own_name = F.expr(f"if({_at_least('size', threshold, str(MAX_CARRIED))}, set_id, NULL) AS own_name")
@@ -210,7 +218,7 @@ def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFram
     similar to all. So only the first set of each kind is compared, and if it finds any partner, the
     others are linked to it. A million analogues give a million links, not a million squared pairs.
     """
-    members = _shared_members(sets)
+    threshold, members = _exact(threshold), _shared_members(sets)
     entries = materialize(_entries(_rarest_first(members), threshold).drop("holders", "n_ids", "head"), "set-entries")
     kind = ["signature", "size", "left", "bitmap", "tail"]
     firsts = materialize(entries.groupBy(kind).agg(F.min("set_id").alias("set_id")), "entry-kinds")

@@ -11,9 +11,11 @@ from ringwright.sources.scratch import materialize
 HotKeys = Mapping[int, int]
 """The hashes of the hot keys, hottest first, each with the number of salts that share its rows."""
 
+# A key is hot if it has rows for at least MIN_SALTS salts. Keys beyond the hottest hold under a thousandth each.
 MAX_HOT_KEYS = 1_000
 ROWS_PER_SALT = 500
 MIN_SALTS = 4
+
 SPLIT_BYTES = 128 * 1024**2
 TILE_ROWS = 2_000
 REPEAT_CHUNK_ROWS = 1_000
@@ -24,14 +26,19 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's own size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(frame: DataFrame, share: float = 1) -> bool:
+    """Whether Spark's own size estimate of a frame is within (a share of) ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark broadcasts such a frame by itself, and none of its keys can overload a task. The library
-    never forces a broadcast, so that setting alone decides.
+    Spark broadcasts such a frame by itself. The library never forces a broadcast, so that setting
+    alone decides.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= share * limit
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether a frame is so small that none of its keys can hold up a task, and looking for them would not pay."""
+    return is_small(frame, share=0.25)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -56,7 +63,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
     The estimate only decides how a join is partitioned, never which rows it returns.
     """
-    if is_small(rows):
+    if is_tiny(rows):
         return {}
     counts = rows.sample(1 / ROWS_PER_SALT, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
     hottest = counts.where(F.col("count") >= MIN_SALTS).orderBy(F.desc("count"), "key").head(MAX_HOT_KEYS)

@@ -26,9 +26,10 @@ def _decoded(metadata_field: str) -> str:
 
 
 def _scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Scan each path once, taking it literally and not as a pattern."""
+    """Scan each path once, with its subfolders, taking it literally and not as a pattern."""
     paths = [paths] if isinstance(paths, str) else paths
-    return spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in dict.fromkeys(paths)])
+    literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in dict.fromkeys(paths)]
+    return spark.read.text(literal, recursiveFileLookup=True)
 
 
 def tag_lines(scan: DataFrame, full_paths: bool = False) -> DataFrame:

@@ -22,5 +22,5 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of arriving text files, as ``file_name`` and ``line_text``."""
-    return tag_lines(_watch(spark, files_per_batch).text(folder))
+    """The lines of text files that arrive in a folder or below it, as ``file_name`` and ``line_text``."""
+    return tag_lines(_watch(spark, files_per_batch).text(folder, recursiveFileLookup=True))

@@ -81,6 +81,9 @@ def test_load_skips_missing_files_and_a_strict_load_stops(spark, tmp_path):
     expected = {"LENIENT": "ABCEAB", "STRICT": "AB"}
     assert bag(rows) == bag((source, name, "part.csv") for source, names in expected.items() for name in names)
 
+    assert call("run", "nest_loaded_fragments", tmp_path, tmp_path / "nested", "--table", settings) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/nested").select("source", "id")) == bag({row[:2] for row in bag(rows)})
+
 
 def test_the_output_of_export_ranges_can_be_loaded(spark, given_data, tmp_path):
     public, target = properties(tmp_path / "public.props", given_data), properties(tmp_path / "target.props", tmp_path)

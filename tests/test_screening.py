@@ -40,7 +40,7 @@ def analogue_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("analogues"), loaded_fragments=loaded_rows(sets))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(7, 10)])
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), 0.7])
 def test_no_similar_pair_is_missed_at_other_thresholds(spark, analogue_data, threshold, monkeypatch):
     monkeypatch.setattr(set_similarity, "MAX_CARRIED", 12)
     expected = similarities(named_sets(analogue_data), threshold)
