@@ -41,9 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020). Tasks follow the links among their own edges to the end, which saves most of the passes.
     """
     edges, passes = materialize(edges.select("a", "b"), "edges"), []
+    kind = edges.schema["a"].dataType.simpleString()
     for seed in count():
         drawn = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS draw_{end}" for end in "ab"))
-        offers = drawn.mapInArrow(_chunk_leaders, "node string, leader string, draw bigint")
+        offers = drawn.mapInArrow(_chunk_leaders, f"node {kind}, leader {kind}, draw bigint")
         leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader")), "leaders")
         passes.append(leaders)
 

@@ -1,5 +1,6 @@
 """Joins and row generation that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,14 @@ from ringwright.sources.scratch import materialize
 HotKeys = Mapping[int, int]
 """The hashes of the hot keys, hottest first, each with the number of salts that share its rows."""
 
-# A key is hot if it has rows for at least MIN_SALTS salts. Keys beyond the hottest hold under a thousandth each.
+# Keys beyond the hottest hold under a thousandth of the rows each.
 MAX_HOT_KEYS = 1_000
-ROWS_PER_SALT = 500
-MIN_SALTS = 4
+SALTS_PER_TASK = 4
+
+# One in so many rows is drawn to find hot keys. A key with rows for fewer draws than MIN_DRAWS is never hot.
+ROWS_PER_DRAW = 500
+MIN_DRAWS = 4
 
-SPLIT_BYTES = 128 * 1024**2
 TILE_ROWS = 2_000
 REPEAT_CHUNK_ROWS = 1_000
 
@@ -48,7 +51,8 @@ def spread(frame: DataFrame) -> DataFrame:
     scans and stream batches are dealt out evenly.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if not frame.isStreaming and estimated_input_bytes(frame) >= cores * SPLIT_BYTES:
+    split_bytes = frame.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if not frame.isStreaming and estimated_input_bytes(frame) >= cores * split_bytes:
         return frame
     return frame.repartition(cores)
 
@@ -58,17 +62,29 @@ def in_few_tasks(frame: DataFrame) -> DataFrame:
     return frame.coalesce(4 * frame.sparkSession.sparkContext.defaultParallelism)
 
 
+def heaviest_keys(counts: DataFrame, on: Sequence[str], rows: Column | str) -> HotKeys:
+    """The hot keys of a table whose ``rows`` per key are already counted.
+
+    A key is hot if it has more than half of what a task would get from an even shuffle. It gets
+    salts in proportion to its rows, so all keys together have a few salts per task at most.
+    """
+    totals = counts.select(F.xxhash64(*on).alias("key"), rows).toDF("key", "n").rollup("key").agg(F.sum("n").alias("n"))
+    largest = totals.orderBy(F.desc("n"), F.asc_nulls_first("key")).head(1 + MAX_HOT_KEYS)
+    if not largest:
+        return {}
+    per_task = largest[0].n / shuffle_tasks(counts)
+    hot = ((key, n) for key, n in largest[1:] if n > per_task / 2 and n >= MIN_DRAWS * ROWS_PER_DRAW)
+    return {key: math.ceil(SALTS_PER_TASK * n / per_task) for key, n in hot}
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
-    """Estimate which keys have the most rows, by counting the key hashes of a thin sample.
+    """Estimate which keys are hot from a thin sample.
 
     The estimate only decides how a join is partitioned, never which rows it returns.
     """
     if is_tiny(rows):
         return {}
-    counts = rows.sample(1 / ROWS_PER_SALT, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
-    hottest = counts.where(F.col("count") >= MIN_SALTS).orderBy(F.desc("count"), "key").head(MAX_HOT_KEYS)
-    most_salts = 4 * shuffle_tasks(rows)
-    return {key: min(count, most_salts) for key, count in hottest}
+    return heaviest_keys(rows.sample(1 / ROWS_PER_DRAW, seed=0), on, F.lit(ROWS_PER_DRAW))
 
 
 def has_hot_key(on: Sequence[str], hot: HotKeys) -> str:

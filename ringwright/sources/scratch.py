@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringwright.sources.files import locate
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[str] | None] = ContextVar("intermediate_tables", default=None)
 
 
@@ -29,6 +31,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into a table that outlives any executor.
 
@@ -38,7 +51,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     if (made := _scope.get()) is not None:
         made.append(folder)
-    frame.write.parquet(folder)
+    with releasing_shuffles(spark):
+        frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -57,3 +71,12 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = locate(spark, folder)
             file_system.delete(location, True)
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the tables that it wrote on the way there."""
+    outer = _scope.get()
+    with intermediate_tables(spark):
+        last = steps()
+        _scope.set(outer)
+        return materialize(last, label)

@@ -50,7 +50,7 @@ def many_partitions(spark, without_broadcasts):
 @pytest.fixture
 def as_if_huge(without_broadcasts, monkeypatch):
     """Lower every size limit, so that a few rows make a hot key, a wide set or a crowded tile."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_DRAW", 3)
     monkeypatch.setattr(skew, "TILE_ROWS", 5)
     monkeypatch.setattr(fragment_sets, "MAX_LISTED", 5)
     monkeypatch.setattr(set_similarity, "MAX_CARRIED", 4)
