@@ -14,7 +14,6 @@ from ringwright.functions.spelling import atom_text, bond_text, spell
 from ringwright.functions.topology import degrees, label_tables
 
 KEYED_TEXT = StructType([StructField("key", StringType()), StructField("text", StringType())])
-MAPPED_TEXT = StructType([*KEYED_TEXT, StructField("atom_map", ArrayType(IntegerType()))])
 
 
 def _keys(graphs: pa.Array, pieces: Pieces) -> pa.Array:
@@ -25,8 +24,8 @@ def _keys(graphs: pa.Array, pieces: Pieces) -> pa.Array:
     return pa.array(np.frombuffer(digits, "S32"), mask=missing).cast(pa.string())
 
 
-def _spellings(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
-    """Per graph the sorted and joined SMILES of its given pieces, and the canonical ranks of their atoms as written."""
+def _spellings(graphs: pa.Array, pieces: Pieces) -> pa.Array:
+    """Per graph, the sorted and joined SMILES of its given pieces."""
     size, a, b = len(pieces.atom), pieces.a, pieces.b
     order = pieces.canonical_order()
     rank = np.argsort(order)
@@ -45,21 +44,18 @@ def _spellings(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
         sign = bond_text(bond_type, ring, symbols[one].islower() and symbols[other].islower())
         bonds[one][other - start] = bonds[other][one - start] = sign
 
-    texts, walks = [[] for _ in range(len(graphs))], [[] for _ in range(len(graphs))]
+    texts = [[] for _ in range(len(graphs))]
     for row, start, end in zip(pieces.source, starts, starts[1:]):
-        text, walk = spell(symbols[start:end], bonds[start:end])
-        texts[row].append(text)
-        walks[row] += walk
-    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string()), pa.array(walks, pa.list_(pa.int32()))
+        texts[row].append(spell(symbols[start:end], bonds[start:end])[0])
+    return pa.array([".".join(sorted(parts)) for parts in texts], pa.string())
 
 
-def _described(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """Each graph's key and its ``_spellings``; alike graphs of a batch are spelled only once."""
+def _described(graphs: pa.Array, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
+    """Each graph's key and SMILES; alike graphs of a batch are spelled only once."""
     keys = _keys(graphs, pieces)
     first_alike = pc.index_in(keys, keys, skip_nulls=True)
     needed, _ = pieces.take(np.flatnonzero(np.isin(pieces.source, first_alike.drop_null().to_numpy())))
-    texts, walks = _spellings(graphs, needed)
-    return keys, texts.take(first_alike), walks.take(first_alike)
+    return keys, _spellings(graphs, needed).take(first_alike)
 
 
 def graph_key(graph: Column | str, layer: int = CHARGES) -> Column:
@@ -79,7 +75,7 @@ def graph_key(graph: Column | str, layer: int = CHARGES) -> Column:
 @F.arrow_udf(StringType())
 def graph_smiles(graphs: pa.Array) -> pa.Array:
     """The canonical SMILES of a graph; null for null."""
-    _, texts, _ = _described(graphs, Pieces.of(graphs, CHARGES).identified())
+    _, texts = _described(graphs, Pieces.of(graphs, CHARGES).identified())
     return texts
 
 
@@ -87,20 +83,17 @@ def graph_smiles(graphs: pa.Array) -> pa.Array:
 def keyed_smiles(graph_lists: pa.Array) -> pa.Array:
     """The finest key and the canonical SMILES of each graph in an array; null for null."""
     graphs, row = unnest(graph_lists)
-    keys, texts, _ = _described(graphs, Pieces.of(graphs, CHARGES).identified())
+    keys, texts = _described(graphs, Pieces.of(graphs, CHARGES).identified())
     return nest(pa.StructArray.from_arrays([keys, texts], KEYED_TEXT.names), row, graph_lists)
 
 
-@F.arrow_udf(MAPPED_TEXT)
-def mapped_smiles(graphs: pa.Array) -> pa.Array:
-    """Key and canonical SMILES of a connected graph, with the number of each atom in the order of that text."""
+@F.arrow_udf(ArrayType(ArrayType(IntegerType())))
+def canonical_atoms(graph_lists: pa.Array) -> pa.Array:
+    """The atom numbers of each connected graph in an array, in an order that is the same for alike graphs."""
+    graphs, row = unnest(graph_lists)
+    atoms, graph = unnest(pc.struct_field(graphs, "atoms"))
     pieces = Pieces.of(graphs, CHARGES).identified()
-    keys, texts, walks = _described(graphs, pieces)
-    ranks, row = unnest(walks)
-    written = pieces.atom[pieces.canonical_order()][np.searchsorted(row, row) + ranks.to_numpy()]
-    numbers = pc.list_flatten(pc.struct_field(graphs, "atoms")).field("no").take(written)
-    fields = [keys, texts, nest(numbers, row, graphs)]
-    return pa.StructArray.from_arrays(fields, MAPPED_TEXT.names, mask=graphs.is_null())
+    return nest(nest(atoms.field("no").take(pieces.atom[pieces.canonical_order()]), graph, graphs), row, graph_lists)
 
 
 @F.arrow_udf(ArrayType(StringType()))

@@ -77,11 +77,6 @@ def ring_systems(graph: str) -> Column:
     return F.expr(_parts(graph, "system"))
 
 
-def ring_system(graph: str, name: str) -> Column:
-    """The ring system with the given name, as a graph."""
-    return F.expr(_part(graph, f"x.system = {name}"))
-
-
 def framework(graph: str) -> Column:
     """The ring systems together with the chains that link them; it has no atoms without rings."""
     return F.expr(_part(graph, "x.framework"))
@@ -142,6 +137,11 @@ def is_benzene(graph: str) -> Column:
     return F.expr(_is_benzene(graph))
 
 
+def are_benzene(graphs: str) -> Column:
+    """``is_benzene`` for each graph of an array."""
+    return F.expr(f"transform({graphs}, ring -> {_is_benzene('ring')})")
+
+
 def fragments(graph: str) -> Column:
     """The ring systems and, if there are several, their framework; benzene is left out.
 

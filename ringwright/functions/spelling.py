@@ -4,6 +4,9 @@ from itertools import count
 
 from ringwright.functions.graph import AROMATIC, DOUBLE, SINGLE, TRIPLE
 
+# The highest ring label that two digits can write.
+MAX_LABEL = 99
+
 _PLAIN = {"B", "C", "N", "O", "P", "S", "F", "Cl", "Br", "I"}
 _AROMATIC = {"B", "C", "N", "O", "P", "S", "Se", "As"}
 _BOND_SIGNS = {SINGLE: "-", DOUBLE: "=", TRIPLE: "#", AROMATIC: ":"}
@@ -25,8 +28,8 @@ def bond_text(bond_type: int, in_ring: bool, lower_case_ends: bool) -> str:
 
 
 def _label_text(number: int) -> str:
-    """A ring label. Only a mesh with a hundred rings open at once, which no molecule is, needs the third form."""
-    return str(number) if number < 10 else f"%{number}" if number < 100 else f"%({number})"
+    """A ring label. The third form is for meshes that keep a hundred rings open on either walk, as no molecule does."""
+    return str(number) if number < 10 else f"%{number}" if number <= MAX_LABEL else f"%({number})"
 
 
 def _nearest_first(bonds: list[dict[int, str]]) -> list[list[int]]:
@@ -55,16 +58,34 @@ def _walk(neighbours: list[list[int]]) -> dict[int, int | None]:
     return reached_from
 
 
-def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]]:
-    """SMILES from each atom's text and its bond text to each neighbour, and the order the atoms have in it.
+def _walk_by_hub(neighbours: list[list[int]]) -> dict[int, int | None]:
+    """A walk that keeps to the shortest ways from the atom with the most bonds.
+
+    The bonds of a hub then need no labels. Branches follow the order of the plain walk, which
+    keeps those that are bonded to each other close together.
+    """
+    turn = {atom: place for place, atom in enumerate(_walk(neighbours))}
+    hub = max(range(len(neighbours)), key=lambda atom: len(neighbours[atom]))
+    queue, reached, branches = [hub], {hub}, [[] for _ in neighbours]
+    for atom in queue:
+        branches[atom] = sorted((other for other in neighbours[atom] if other not in reached), key=turn.get)
+        reached.update(branches[atom])
+        queue += branches[atom]
+    for atom in reversed(queue):
+        for other in branches[atom]:
+            branches[other].append(atom)
+    return _walk(branches)
+
+
+def _written(
+    atoms: list[str], bonds: list[dict[int, str]], neighbours: list[list[int]], reached_from: dict, first_label: int
+) -> tuple[int, str, list[int]]:
+    """The highest label, the text and the order of the atoms along a walk.
 
     All branches of an atom but its last go in parentheses, and bonds outside the walk get ring labels.
     """
-    neighbours = _nearest_first(bonds)
-    reached_from = _walk(neighbours)
     last_branch = {origin: atom for atom, origin in reached_from.items()}
-
-    text, labels = [], {}
+    text, labels, highest = [], {}, 0
     for atom, origin in reached_from.items():
         text += ("" if last_branch[origin] == atom else "(", bonds[atom].get(origin, ""), atoms[atom])
         closed = []
@@ -74,9 +95,19 @@ def spell(atoms: list[str], bonds: list[dict[int, str]]) -> tuple[str, list[int]
                 text += (bonds[atom][other], _label_text(closed[-1]))
             elif other != origin and reached_from[other] != atom:
                 taken = {*labels.values(), *closed}
-                labels[atom, other] = next(number for number in count(1) if number not in taken)
+                labels[atom, other] = next(number for number in count(first_label) if number not in taken)
                 text.append(_label_text(labels[atom, other]))
+                highest = max(highest, labels[atom, other])
         if atom not in last_branch:
             text.append(")")
     # The walk ends on the main chain, which has no parenthesis to close.
-    return "".join(text[:-1]), list(reached_from)
+    return highest, "".join(text[:-1]), list(reached_from)
+
+
+def spell(atoms: list[str], bonds: list[dict[int, str]], first_label: int = 1) -> tuple[str, list[int]]:
+    """SMILES from each atom's text and its bond text to each neighbour, and the order the atoms have in it."""
+    neighbours = _nearest_first(bonds)
+    written = _written(atoms, bonds, neighbours, _walk(neighbours), first_label)
+    if written[0] > MAX_LABEL:
+        written = min(written, _written(atoms, bonds, neighbours, _walk_by_hub(neighbours), first_label))
+    return written[1:]

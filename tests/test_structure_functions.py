@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from ringwright.functions.canonical import graph_key, graph_smiles
+from ringwright.operators.profiles import SMILES_RINGS
 from ringwright.operators.structures import Notation, with_graph
 from tests.made_up_tables import READABLE, UNREADABLE, damaged
 from tests.plain_chemistry import Molecule, kind_of, read_molfile, read_smiles, write_molfile
@@ -132,3 +133,13 @@ def test_keys_and_texts_are_equal_exactly_for_alike_graphs(spark):
         assert len(pairs) == len({key for key, _ in pairs}) == len({kind for _, kind in pairs})
     for row, molecule in zip(rows, molecules):
         assert kind_of(read_smiles(row[4])) == kind_of(molecule), row[4]
+
+
+@pytest.mark.parametrize("spoke", ["", "O"])
+def test_a_hub_of_many_rings_is_spelled_within_the_grammar(spark, spoke):
+    text = f"[Fe]({spoke}C1)" + f"({spoke}C12)({spoke}C21)" * 60 + f"{spoke}C1"
+    canonical = graphs(spark, [text], Notation.SMILES).select(graph_smiles("graph")).first()[0]
+    assert read_smiles(canonical).formula == read_smiles(text).formula
+    frame = spark.createDataFrame([(text,), (canonical,)], "structure string")
+    first, second = SMILES_RINGS(frame).select("h5", "fragments").collect()
+    assert first == second and first.fragments == {first.h5: canonical}
