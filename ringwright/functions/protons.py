@@ -3,7 +3,8 @@
 Once it is known how many hydrogens every atom has, the bond types follow, so leaving them out
 makes aromatic and alternating spellings equal. Counting hydrogens minus charge (``protons``) makes
 an acid or base equal to its ion. Pooling that count over the heteroatoms of a conjugated system
-makes tautomers equal. This is the mobile-hydrogen idea of InChI and of Sayle's tautomer hash.
+makes tautomers equal. This is the mobile-hydrogen idea of InChI and of Sayle's tautomer hash. The
+carbons that can trade a hydrogen with a heteroatom, as those of ketones and enols do, join the pool.
 
 The functions take the names of columns: a whole ``graph``, in which the atom numbered n stands at
 index n - 1, and arrays with one item per atom, such as ``near``, the atoms' neighbours.
@@ -12,11 +13,14 @@ index n - 1, and arrays with one item per atom, such as ``near``, the atoms' nei
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringwright.functions.graph import AROMATIC, DOUBLE, let
+from ringwright.functions.graph import AROMATIC, let
 
 # Outer electrons of the elements that get implicit hydrogens.
 OUTER_ELECTRONS = {3: ["B"], 4: ["C", "Si"], 5: ["N", "P", "As"], 6: ["O", "S", "Se"], 7: ["F", "Cl", "Br", "I"]}
 
+# How far these elements can raise their valence above the lowest, in steps of two.
+HIGHER_VALENCES = {2: ["N", "P", "As"], 4: ["S", "Se"]}
+
 # Elements between which hydrogens move.
 MOBILE_ELEMENTS = ["N", "O", "P", "S", "Se"]
 
@@ -32,18 +36,39 @@ def plain_hydrogens(graph: str, near: str) -> Column:
     return F.expr(f"filter({graph}.atoms, (x, i) -> {plain}).no")
 
 
-def sites(graph: str, near: str, stated: str, written_hydrogens: str) -> Column:
+def _by_element(values: dict[int, list[str]]) -> str:
+    return f"CASE {' '.join(f'WHEN {_one_of(elements)} THEN {value}' for value, elements in values.items())} END"
+
+
+def enolizable_carbons(graph: str, near: str, written_hydrogens: str) -> Column:
+    """Per atom, whether it is a carbon in a group of the kind of a ketone, imine or thione, or of their enols.
+
+    Such a group has an unsaturated carbon on a heteroatom with room for a hydrogen or a double bond,
+    and that carbon's neighbours with such room. Which of the two they have does not matter, so all
+    forms of the group give the same carbons.
+    """
+    degree = f"size(array_except({near}[i].no, {written_hydrogens}))"
+    with_room = f"if({degree} < 8 - {_by_element(OUTER_ELECTRONS)}, x.element, '')"
+    hetero = f"open[bond.no - 1] IN ({', '.join(map(repr, MOBILE_ELEMENTS))})"
+    is_pivot = f"element = 'C' AND exists({near}[i], bond -> bond.type > 1) AND exists({near}[i], bond -> {hetero})"
+    takes_part = f"element = 'C' AND (pivots[i] OR exists({near}[i], bond -> pivots[bond.no - 1]))"
+    carbons = let("pivots", *(f"transform(open, (element, i) -> {test})" for test in (is_pivot, takes_part)))
+    return F.expr(let("open", f"transform({graph}.atoms, (x, i) -> {with_room})", carbons))
+
+
+def sites(graph: str, near: str, stated: str, written_hydrogens: str, enolizable: str) -> Column:
     """Per atom its ``protons``, and whether it is ``mobile``, ``conjugated`` and ``unpaired``.
 
-    An atom without a ``stated`` hydrogen count fills its lowest normal valence. An unpaired atom
-    is an aromatic one that still needs a double bond to a neighbour.
+    An atom without a ``stated`` hydrogen count fills the lowest valence that its bonds allow. An
+    unpaired atom is an aromatic one that still needs a double bond to a neighbour.
     """
-    electrons = " ".join(f"WHEN {_one_of(elements)} THEN {n}" for n, elements in OUTER_ELECTRONS.items())
     used = f"aggregate({near}[i], 0, (total, bond) -> total + if(bond.type = {AROMATIC}, 1, bond.type))"
+    lacking = f"4 - abs(4 - ({_by_element(OUTER_ELECTRONS)} - x.charge)) - {used}"
+    free = f"CASE WHEN lack >= 0 THEN lack WHEN -lack <= {_by_element(HIGHER_VALENCES)} THEN -lack % 2 ELSE 0 END"
     facts = f"""named_struct(
-        'free', greatest(4 - abs(4 - (CASE {electrons} END - x.charge)) - {used}, 0),
+        'free', {let('lack', lacking, free)},
         'aromatic', array_contains({near}[i].type, {AROMATIC}),
-        'mobile', {_one_of(MOBILE_ELEMENTS)})"""
+        'mobile', {_one_of(MOBILE_ELEMENTS)} OR {enolizable}[i])"""
     site = f"""named_struct(
         'protons', hydrogens + size(filter({near}[i], bond -> array_contains({written_hydrogens}, bond.no))) - x.charge,
         'mobile', it.mobile,
@@ -53,28 +78,36 @@ def sites(graph: str, near: str, stated: str, written_hydrogens: str) -> Column:
     return F.expr(f"transform({graph}.atoms, (x, i) -> {let('it', facts, counted)})")
 
 
-def proton_counts(graph: str, near: str, site: str, unpaired_group: str) -> Column:
-    """Each atom's protons after two corrections.
+def proton_counts(graph: str, site: str, unpaired_group: str) -> Column:
+    """Each atom's protons after a correction.
 
-    An open-chain enol hands its proton to the carbon, which makes it the ketone. And an odd group
-    of unpaired atoms cannot pair up, so it has a pyrrole-like nitrogen whose hydrogen was not
-    stated, as it never is in a molfile with aromatic bonds.
+    An odd group of unpaired atoms cannot pair up, so it has a pyrrole-like nitrogen whose hydrogen
+    was not stated, as it never is in a molfile with aromatic bonds.
     """
-    hydroxyls = f"filter({graph}.atoms, (x, i) -> x.element = 'O' AND {site}[i].protons = 1)"
-    to_carbon = f"far.type = {DOUBLE} AND NOT far.in_ring AND {graph}.atoms[far.no - 1].element = 'C'"
-    enols = f"""flatten(transform({hydroxyls}, x -> transform(
-        filter(flatten(transform({near}[x.no - 1], bond -> {near}[bond.no - 1])), far -> {to_carbon}),
-        far -> struct(x.no AS giver, far.no AS taker))))"""
-
     nitrogens = f"filter({graph}.atoms, (x, i) -> x.element = 'N' AND {site}[i].unpaired).no"
     group = f"{unpaired_group}[no - 1]"
     first_of_odd_group = f"""(size({unpaired_group}) - size(array_remove({unpaired_group}, {group}))) % 2 = 1
         AND NOT exists(nitrogens, other -> other < no AND {unpaired_group}[other - 1] = {group})"""
     pyrrole_like = let("nitrogens", nitrogens, f"filter(nitrogens, no -> {first_of_odd_group})")
+    counts = f"transform({site}, (x, i) -> x.protons + int(array_contains(takers, i + 1)))"
+    return F.expr(let("takers", pyrrole_like, counts))
+
+
+def neutral_hydrogens(graph: str, kept: str, protons: str, conjugated_group: str) -> Column:
+    """The hydrogens of the ``kept`` atoms once they are neutralised as far as can be.
+
+    A conjugated group whose heteroatoms have no proton to give up, such as a quaternary nitrogen,
+    keeps its charge and so all its hydrogens.
+    """
+
+    def total(atoms: str) -> str:
+        return f"aggregate({atoms}, 0, (sum, no) -> sum + {protons}[no - 1])"
 
-    moved = "size(filter(takers, no -> no = i + 1)) - size(filter(enols, enol -> enol.giver = i + 1))"
-    counts = f"transform({site}, (x, i) -> x.protons + {moved})"
-    return F.expr(let("enols", enols, let("takers", f"concat(enols.taker, {pyrrole_like})", counts)))
+    in_group = total(f"filter(others, no -> {conjugated_group}[no - 1] = name)")
+    charged = f"transform(filter(others, no -> {protons}[no - 1] < 0), no -> {conjugated_group}[no - 1])"
+    permanent = f"aggregate(array_distinct({charged}), 0, (charges, name) -> charges + greatest(-{in_group}, 0))"
+    others = f"filter({kept}, no -> {graph}.atoms[no - 1].element != 'C')"
+    return F.expr(f"{total(kept)} + {let('others', others, permanent)}")
 
 
 def atom_labels(graph: str, site: str, protons: str, conjugated_group: str) -> Column:

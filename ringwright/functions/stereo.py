@@ -5,10 +5,12 @@ Both notations are first brought to the same marks:
 * ``hydrogens``: per atom, the stated hydrogen count or null;
 * ``centres``: an ``atom`` and the four atoms ``around`` it, ordered so that seen from the first
   the others run anticlockwise, with 0 for a hydrogen or lone pair;
-* ``slopes``: the ``low`` and ``high`` end of each bond that is drawn as rising.
+* ``sides``: for both ends of each double bond outside rings, its further neighbours, each ``up`` or not.
 """
 
+from collections.abc import Callable
 from itertools import combinations, permutations
+from math import radians, sin
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,12 @@ from ringwright.functions.molfile import molfile_lines
 # The twelve ways to reorder four neighbours that keep their handedness.
 _ROTATIONS = [order for order in permutations(range(4)) if sum(a > b for a, b in combinations(order, 2)) % 2 == 0]
 
+# A drawing that decides a configuration by less than one degree states none.
+_LEAST_SINE = sin(radians(1))
+
+# The stereo codes of a molfile's bonds: towards the viewer, away, and a double bond of unknown geometry.
+_WEDGE, _HASH, _CROSSED = 1, 6, 3
+
 
 def _centre(atom: str, around: str, mirrored: str) -> str:
     """SQL for a centre; swapping the first two neighbours turns a clockwise order into an anticlockwise one."""
@@ -26,7 +34,16 @@ def _centre(atom: str, around: str, mirrored: str) -> str:
     return f"named_struct('atom', {atom}, 'around', {let('around', around, ordered)})"
 
 
-def smiles_marks(tokens: str, token_bonds: str) -> Column:
+def _sides(bonds: str, near: str, is_up: Callable[[str], str]) -> str:
+    """SQL for the ``sides`` of some bonds ``x``, given SQL for whether the neighbour ``no`` of an end is up."""
+    ends = (
+        f"transform(array_remove({near}[{end} - 1].no, {far_end}), no -> named_struct('no', no, 'up', {is_up(end)}))"
+        for end, far_end in (("x.a", "x.b"), ("x.b", "x.a"))
+    )
+    return f"transform(filter({bonds}, x -> x.type = {DOUBLE} AND x.system = 0), x -> array({', '.join(ends)}))"
+
+
+def smiles_marks(tokens: str, token_bonds: str, graph: str, near: str) -> Column:
     """The marks of a SMILES. Around a centre come the atom before it, its hydrogen, its ring labels, then the rest."""
     steps = f"""zip_with({tokens}, {token_bonds}, (text, bond) -> named_struct(
         'text', text, 'atom', int(bond.atom), 'partner', int(bond.partner), 'is_label', right(text, 1) <= '9'))"""
@@ -38,30 +55,72 @@ def smiles_marks(tokens: str, token_bonds: str) -> Column:
     centre = _centre("x.atom", let("after", after, around), "contains(x.text, '@@')")
     slope = """if(contains(x.text, '/') = x.is_label,
         struct(x.atom AS low, x.partner AS high), struct(x.partner AS low, x.atom AS high))"""
-    marks = rf"""named_struct(
+    slopes = rf"transform(filter(steps, x -> contains(x.text, '/') OR contains(x.text, '\\')), x -> {slope})"
+
+    def is_up(end: str) -> str:
+        """Every slope at the end tells, and they must agree."""
+        told = f"(slope.low = {end}) = (no IN (slope.low, slope.high))"
+        answers = f"transform(filter(slopes, slope -> {end} IN (slope.low, slope.high)), slope -> {told})"
+        return let("answers", f"array_distinct({answers})", "if(size(answers) = 1, answers[0], NULL)")
+
+    marks = f"""named_struct(
         'hydrogens', transform(filter(steps, x -> NOT x.is_label), x -> {hydrogens}),
         'centres', transform(filter(steps, x -> contains(x.text, '@')), x -> {centre}),
-        'slopes', transform(filter(steps, x -> contains(x.text, '/') OR contains(x.text, '\\')), x -> {slope}))"""
+        'sides', {let('slopes', slopes, _sides(f'filter({graph}.bonds, x -> size(slopes) > 1)', near, is_up))})"""
     return F.expr(let("steps", steps, marks))
 
 
+def _direction(start: str, end: str) -> str:
+    """SQL for the angle at which one atom is drawn from another, given the ``points``; null if they coincide."""
+    one, other = f"points[{start} - 1]", f"points[{end} - 1]"
+    return f"if({one} = {other}, NULL, atan2({other}[1] - {one}[1], {other}[0] - {one}[0]))"
+
+
+def _drawn_volume(atoms: str) -> str:
+    """SQL for the volume that four neighbours of the atom ``x`` span. It is positive if they run clockwise."""
+    height = "nvl(get(filter(wedges, wedge -> wedge.a = x.no AND wedge.b = no), 0).height, 0)"
+    place = let("angle", _direction("x.no", "no"), f"array(cos(angle), sin(angle), {height})")
+    edges = "transform(slice(places, 2, 3), place -> zip_with(place, places[0], (own, first) -> own - first))"
+    turns = (0, 1, 2), (1, 2, 0), (2, 0, 1)
+    volume = " + ".join(f"e[0][{i}] * (e[1][{j}] * e[2][{k}] - e[1][{k}] * e[2][{j}])" for i, j, k in turns)
+    return let("places", f"transform({atoms}, no -> if(no = 0, array(0D, 0D, 0D), {place}))", let("e", edges, volume))
+
+
+def _clear_sign(value: str) -> str:
+    """SQL for whether a drawn value is positive; null if it is too near zero to tell."""
+    return let("value", value, f"if(abs(nanvl(value, 0)) >= {_LEAST_SINE}D, value > 0, NULL)")
+
+
 def molfile_marks(text: str, graph: str, near: str) -> Column:
-    """The marks of a molfile, from its atom parities. Wedges and coordinates are not read.
+    """The marks of a molfile: centres from atom parities or else from wedges, and sides as they are drawn.
 
     Parity 1 means that, with the highest neighbour or the hydrogen behind, the others run clockwise.
     """
-    parity = "substr(lines[x.no + 3], 40, 3)"
+    coordinates = "array(try_cast(substr(line, 1, 10) AS double), try_cast(substr(line, 11, 10) AS double))"
+    code = f"try_cast(substr(lines[4 + size({graph}.atoms) + i], 10, 3) AS int)"
+    height = f"CASE {code} WHEN {_WEDGE} THEN 1 WHEN {_HASH} THEN -1 END"
+    wedges = f"filter(transform({graph}.bonds, (x, i) -> struct(x.a, x.b, {height} AS height)), x -> x.height != 0)"
+
     falling = f"""sort_array(transform({near}[x.no - 1],
         bond -> struct({graph}.atoms[bond.no - 1].element = 'H' AS light, bond.no AS no)), false).no"""
-    centre = _centre("x.no", f"concat(array_repeat(0, 4 - size({near}[x.no - 1])), {falling})", f"{parity} = '  1'")
+    around = f"concat(array_repeat(0, 4 - size({near}[x.no - 1])), {falling})"
+    is_wedged = f"array_contains(wedges.a, x.no) AND size({near}[x.no - 1]) IN (3, 4)"
+    clockwise = f"""CASE trim(substr(lines[x.no + 3], 40, 3)) WHEN '1' THEN true WHEN '2' THEN false
+        ELSE if({is_wedged}, {_clear_sign(_drawn_volume(around))}, NULL) END"""
+    centre = let("clockwise", clockwise, f"if(clockwise IS NULL, NULL, {_centre('x.no', around, 'clockwise')})")
+
+    def is_up(end: str) -> str:
+        return _clear_sign(f"sin({_direction(end, 'no')} - {_direction('x.a', 'x.b')})")
+
     marks = f"""named_struct(
         'hydrogens', cast(NULL AS array<int>),
-        'centres', transform(filter({graph}.atoms, x -> {parity} IN ('  1', '  2')), x -> {centre}),
-        'slopes', cast(array() AS array<struct<low: int, high: int>>))"""
-    return F.expr(let("lines", molfile_lines(text), marks))
+        'centres', array_compact(transform({graph}.atoms, x -> {centre})),
+        'sides', {_sides(f'filter({graph}.bonds, (x, i) -> NOT {code} <=> {_CROSSED})', near, is_up)})"""
+    points = f"transform(slice(lines, 5, size({graph}.atoms)), line -> {coordinates})"
+    return F.expr(let("lines", molfile_lines(text), let("points", points, let("wedges", wedges, marks))))
 
 
-def stereo_units(marks: str, graph: str, near: str, kept: str, labels: str) -> Column:
+def stereo_units(marks: str, kept: str, labels: str) -> Column:
     """The marked centres and double bonds among the ``kept`` atoms.
 
     A unit's ``ties`` are its extra atoms, each a ``label`` and the ``atoms`` it is bonded to. A
@@ -83,22 +142,15 @@ def stereo_units(marks: str, graph: str, near: str, kept: str, labels: str) -> C
     slots = f"transform(x.around, no -> if(array_contains({kept}, no), no, 0))"
     centres = f"transform({marks}.centres, x -> {let('slots', slots, centre)})"
 
-    def sides(end: str, far_end: str) -> str:
-        """SQL for the neighbours at one end of a double bond, each ``up`` or not; null if that end is unmarked."""
-        slope = f"get({marks}.slopes, int(shiftright(array_position(slope_ends, {end}) - 1, 1)))"
-        others = f"filter({near}[{end} - 1].no, no -> no != {far_end} AND array_contains({kept}, no))"
-        placed = f"named_struct('no', no, 'up', (slope.low = {end}) = (no IN (slope.low, slope.high)))"
-        return let("slope", slope, f"if(slope IS NULL, NULL, transform({others}, no -> {placed}))")
-
     bond = f"""if(size(ends[0]) > 0 AND size(ends[1]) > 0, named_struct(
         'is_centre', false,
         'doubtful', {alike('ends[0].no')} OR {alike('ends[1].no')},
         'ties', flatten(transform(ends[0], one -> transform(ends[1], other ->
             named_struct('label', if(one.up = other.up, 'cis', 'trans'), 'atoms', array(one.no, other.no)))))), NULL)"""
-    doubles = f"filter({graph}.bonds, x -> x.type = {DOUBLE} AND size({marks}.slopes) > 1)"
-    ends = f"array({sides('x.a', 'x.b')}, {sides('x.b', 'x.a')})"
-    slope_ends = f"flatten(transform({marks}.slopes, slope -> array(slope.low, slope.high)))"
-    bonds = let("slope_ends", slope_ends, f"transform({doubles}, x -> {let('ends', ends, bond)})")
+    # An end tells its sides if each of its neighbours has one, and no two have the same.
+    clear = f"filter({marks}.sides, x -> forall(x, side -> size(array_distinct(array_compact(side.up))) = size(side)))"
+    ends = f"transform(x, side -> filter(side, atom -> array_contains({kept}, atom.no)))"
+    bonds = f"transform({clear}, x -> {let('ends', ends, bond)})"
     return F.expr(f"filter(concat({centres}, {bonds}), unit -> unit IS NOT NULL)")
 
 

@@ -19,7 +19,7 @@ def _with_marks(frame: DataFrame, notation: Notation) -> DataFrame:
         frame,
         tokens=smiles_tokens("structure"),
         token_bonds=token_bonds("tokens"),
-        marks=stereo.smiles_marks("tokens", "token_bonds"),
+        marks=stereo.smiles_marks("tokens", "token_bonds", "graph", "near"),
     )
 
 
@@ -36,9 +36,10 @@ def _with_skeleton(frame: DataFrame) -> DataFrame:
         frame,
         hydrogen_atoms=protons.plain_hydrogens("graph", "near"),
         kept=F.array_except("parent.atoms.no", "hydrogen_atoms"),
-        sites=protons.sites("graph", "near", "marks.hydrogens", "hydrogen_atoms"),
+        enolizable=protons.enolizable_carbons("graph", "near", "hydrogen_atoms"),
+        sites=protons.sites("graph", "near", "marks.hydrogens", "hydrogen_atoms", "enolizable"),
         groups=F.struct(*groups),
-        protons=protons.proton_counts("graph", "near", "sites", "groups.unpaired"),
+        protons=protons.proton_counts("graph", "sites", "groups.unpaired"),
         labels=protons.atom_labels("graph", "sites", "protons", "groups.conjugated"),
         skeleton=F.expr(skeleton),
     )
@@ -51,7 +52,7 @@ def _with_true_units(frame: DataFrame) -> DataFrame:
     changes_key = "element_at(trial_keys, int(array_position(doubtful, i))) != element_at(trial_keys, -1)"
     return with_computed(
         frame,
-        marked=stereo.stereo_units("marks", "graph", "near", "kept", "labels"),
+        marked=stereo.stereo_units("marks", "kept", "labels"),
         doubtful=F.expr("array_remove(transform(marked, (unit, i) -> if(unit.doubtful, i, -1)), -1)"),
         trials=F.expr(f"if(size(doubtful) > 0, {trials}, NULL)"),
         trial_keys=table_keys("trials"),
@@ -71,11 +72,11 @@ def with_registration_keys(frame: DataFrame, notation: Notation) -> DataFrame:
     tied = stereo.tied_table("skeleton", "kept", "units.ties")
     tables = f"CASE WHEN size(units) > 0 THEN array(skeleton, {tied}) WHEN size(kept) > 0 THEN array(skeleton) END"
     with_hydrogens = """transform(
-        concat(transform(kept, no -> graph.atoms[no - 1].element),
-               array_repeat('H', aggregate(kept, 0, (total, no) -> total + protons[no - 1]))),
+        concat(transform(kept, no -> graph.atoms[no - 1].element), array_repeat('H', n_hydrogens)),
         element -> named_struct('element', element))"""
     keyed = with_computed(
         described,
+        n_hydrogens=protons.neutral_hydrogens("graph", "kept", "protons", "groups.conjugated"),
         neutral=F.expr(f"named_struct('atoms', {with_hydrogens})"),
         neutral_formula=graph.formula("neutral"),
         tables=F.expr(tables),

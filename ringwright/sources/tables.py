@@ -27,6 +27,7 @@ SCHEMAS = {
     ),
     "fragment_searches": "search_id bigint, fragment_h4 string",
     "assay_labels": "id string, assay_id bigint, active int",
+    "submissions": "submission_id bigint, structure string",
     "documents": "doc_id bigint, text string",
 }
 

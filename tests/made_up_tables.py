@@ -58,7 +58,8 @@ def _registries(random: Random) -> dict:
     lines = [(name, 3 * n, random.choice(listed)) for name in names for n in range(1, 60)]
     lines += [("hits.txt", 0, "\ufeffS2")]
     compounds = list(zip(numbers, molfiles))
-    return {"samples": samples, "compound_structures": compounds, "public_ids": public_ids, "id_list_lines": lines}
+    tables = {"samples": samples, "compound_structures": compounds, "public_ids": public_ids, "id_list_lines": lines}
+    return tables | {"submissions": list(enumerate([*READABLE, *UNREADABLE, *molfiles]))}
 
 
 def _fragment_sets(random: Random) -> dict[str, list[str]]:

@@ -7,10 +7,10 @@ import pytest
 
 from ringwright.operators.registration import with_registration_keys
 from ringwright.operators.structures import Notation
-from ringwright.plans.registry.structures import stereo_tautomer_keys
+from ringwright.plans.registry.structures import stereo_tautomer_keys, submission_substances
 from tests.exported import compound_inputs, sample_inputs
 from tests.plain_chemistry import read_smiles, write_molfile
-from tests.support import bag
+from tests.support import bag, write_tables
 
 # One substance per line, in several spellings. No two lines are the same substance.
 FLAT = r"""
@@ -29,6 +29,22 @@ FLAT = r"""
     c1nnn[nH]1 c1nn[nH]n1 c1nnn[n-]1
     CC(N)=O CC(O)=N
     CC(C)=O CC(O)=C
+    CCC=O CC=CO
+    C=CCO
+    O=C1CCCCC1 OC1=CCCCC1
+    OC1C=CCCC1
+    O=C1C=CCCC1
+    O=C1CC=CCC1
+    O=C1CC(=O)NC(=O)N1 Oc1cc(O)nc(O)n1
+    CC1=NN(C)C(=O)C1 Cc1cc(O)n(C)n1 Cc1cc(=O)n(C)[nH]1
+    CC(C)=N CC(N)=C
+    CC(C)=S CC(S)=C
+    OCC=O OC=CO
+    O=CC=O
+    CC(=O)CC(C)=O CC(O)=CC(C)=O
+    CCC(=O)CC(C)O
+    CCC(O)CC(C)=O
+    COP(=O)OC CO[PH](=O)OC COP(O)OC
     CC(C)O
     C[N+](=O)[O-] CN(=O)=O
     CS(C)=O C[S+](C)[O-]
@@ -44,7 +60,7 @@ STEREO = r"""
     N[C@@H](C)C(=O)O N[C@H](C(=O)O)C [C@H](N)(C)C(=O)O N[C@@]([H])(C)C(=O)O C[C@H]([NH3+])C([O-])=O
     N[C@H](C)C(=O)O C[C@@H](N)C(=O)O
 
-    FC=CF F/C=CF
+    FC=CF F/C=CF F/C(\[H])=C/F
     F/C=C/F F\C=C\F C(\F)=C/F F/C([H])=C/F F/C=C(F)\[H] F/C=C/1.F1
     F/C=C\F C(/F)=C/F
 
@@ -113,6 +129,9 @@ def test_salts_ions_aromatic_spellings_and_tautomers_share_a_key(keys):
     assert all(keys[text].stereo_key == keys[text].tautomer_key for text in FLAT.split())
     assert keys["CC(=O)[O-].[Na+]"].neutral_formula == "C2H4O2"
     assert keys["Cc1c[nH]c[nH+]1"].neutral_formula == "C4H6N2"
+    assert keys["COP(=O)OC"].neutral_formula == keys["CO[PH](=O)OC"].neutral_formula == "C2H7O3P1"
+    assert keys["C[N+](C)(C)C"].neutral_formula == "C4H12N1"
+    assert keys["C[N+](=O)[O-]"].neutral_formula == "C1H3N1O2"
 
 
 @pytest.mark.parametrize("isomers", [lines(block) for block in STEREO.split("\n\n")], ids=lambda isomers: isomers[0][0])
@@ -147,6 +166,38 @@ def test_molfile_parities_agree_with_smiles_marks(spark, keys):
     assert [found[alanine(parity)].stereo_key for parity in range(4)] == [keys[text].stereo_key for text in spellings]
 
 
+def drawing(atoms, bonds):
+    lines = [f"{x:10.4f}{y:10.4f}{0:10.4f} {element:3} 0  0  0" for element, x, y in atoms]
+    lines += ["".join(f"{number:3}" for number in bond) for bond in bonds]
+    return "\n".join(["", "", "", f"{len(atoms):3}{len(bonds):3}{'':28}V2000", *lines, "M  END"])
+
+
+def butene(height, code=0):
+    return drawing([("C", -1, 1), ("C", 0, 0), ("C", 1, 0), ("C", 2, height)], [(1, 2, 1), (2, 3, 2, code), (3, 4, 1)])
+
+
+def wedged_alanine(methyl_bond):
+    """Seen from the front, nitrogen, methyl and carboxyl run clockwise."""
+    atoms = [("N", -1, -0.5), ("C", 0, 0), ("C", 0, 1), ("C", 1, -0.5), ("O", 1, -1.5), ("O", 2, 0)]
+    return drawing(atoms, [(1, 2, 1), methyl_bond, (2, 4, 1), (4, 5, 2), (4, 6, 1)])
+
+
+def test_drawings_get_the_keys_of_their_smiles(spark):
+    spellings = {butene(1): "C/C=C\\C", butene(-1): "C/C=C/C", butene(0.01): "CC=CC", butene(1, code=3): "CC=CC"}
+    spellings |= {wedged_alanine((2, 3, 1, 1)): "N[C@@H](C)C(=O)O", wedged_alanine((2, 3, 1, 6)): "N[C@H](C)C(=O)O"}
+    spellings |= {wedged_alanine(bond): "NC(C)C(=O)O" for bond in [(3, 2, 1, 1), (2, 3, 1, 4)]}
+    drawn, written = keyed(spark, spellings, Notation.MOLFILE), keyed(spark, spellings.values())
+    assert [drawn[molfile][1:] for molfile in spellings] == [written[text][1:] for text in spellings.values()]
+    assert len({row.stereo_key for row in written.values()}) == len(written)
+
+
+def test_submissions_of_one_substance_are_found_in_either_notation(spark, tmp_path):
+    texts = [butene(1), "C/C=C/C", "C(/C)=C/C.O", None, "C("]
+    found = submission_substances(spark, write_tables(tmp_path, submissions=list(enumerate(texts))))
+    expected = [(0, 0, 2), (1, 1, 1), (2, 0, 2), (3, None, None), (4, None, None)]
+    assert bag(found.select("submission_id", "substance_id", "n_submissions")) == bag(expected)
+
+
 def test_every_structure_of_both_registries_gets_one_row(spark, data):
     expected = [
         (origin, name, *[molecule is None] * 5)
