@@ -1,4 +1,4 @@
-"""Cut the side chains off a structure's framework."""
+"""Cut the side chains off a structure's framework, or one group off the rest of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +36,29 @@ def side_chains(structures: DataFrame) -> DataFrame:
         .withColumn("name", F.expr("explode(slice(detached.atoms.piece, -size(attaching), size(attaching)))"))
         .select(*structures.columns, graph.piece("detached", "name").alias("chain"))
     )
+
+
+def single_cuts(structures: DataFrame, core_ratio: int) -> DataFrame:
+    """From rows with a ``graph`` and its one-piece ``parent``, a row per way to cut a ``group`` off a ``core``.
+
+    A cut removes a single bond outside rings, and leaves ``core_atoms``, at least ``core_ratio`` times
+    those of the group. The core's atom that lost the bond has a star after its element.
+    """
+    table = "named_struct('atoms', graph.atoms, 'bonds', filter(parent.bonds, x -> x.a != a OR x.b != b))"
+    starred = """transform(side.atoms, x -> named_struct(
+        'no', x.no, 'element', concat(x.element, if(x.no = anchor, '*', '')), 'charge', x.charge,
+        'isotope', x.isotope, 'piece', x.piece, 'system', x.system, 'framework', x.framework))"""
+    cuttable = f"filter(parent.bonds, x -> x.type = {graph.SINGLE} AND x.system = 0)"
+    bonds = structures.selectExpr("*", f"inline(transform({cuttable}, x -> (x.a, x.b))) AS (a, b)")
+    halved = with_computed(bonds, table=F.expr(table), halves=label_graph("table"))
+    sides = with_computed(
+        halved.withColumn("anchor", F.explode(F.array("a", "b"))),
+        side=graph.piece("halves", "halves.atoms[anchor - 1].piece"),
+        core_atoms=F.size("side.atoms"),
+    )
+    cuts = with_computed(
+        sides.where(f"core_atoms >= {core_ratio} * (size(parent.atoms) - core_atoms)"),
+        core=F.expr(f"named_struct('atoms', {starred}, 'bonds', side.bonds)"),
+        group=graph.piece("halves", "halves.atoms[a + b - anchor - 1].piece"),
+    )
+    return cuts.select(*structures.columns, "core", "core_atoms", "group")
