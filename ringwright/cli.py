@@ -9,18 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwright.operators.export import Export
-from ringwright.operators.loading import load_lines
 from ringwright.plans.export.inputs import open_registry
 from ringwright.plans.export.jobs import export_compounds, export_ids, export_samples, read_id_files
 from ringwright.plans.export.restart import RestartableExport
 from ringwright.plans.index import batch_jobs
-from ringwright.plans.load.strict import load_strictly
+from ringwright.plans.load.named_files import load_files, result_files
 from ringwright.sources import files
-from ringwright.sources.fragment_table import open_fragment_table
+from ringwright.sources.fragment_table import FolderTable, open_fragment_table
 from ringwright.sources.properties import read_properties
-from ringwright.sources.scratch import intermediate_tables, materialize
+from ringwright.sources.scratch import intermediate_tables
 from ringwright.sources.tables import SCHEMAS, Tables, read_table, write_table
-from ringwright.sources.text_files import full_path, read_lines, read_numbered_lines
 from ringwright.streaming import jobs as streams
 from ringwright.streaming.inbox import watch_table, watch_text_files
 
@@ -66,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("properties", help=settings_help)
     load.add_argument("source", help="the source name to stamp on the rows")
     load.add_argument("files", nargs="+", help="result files, or folders of them")
-    load.add_argument("--strict", action="store_true", help="stop at the first malformed line")
+    modes = load.add_mutually_exclusive_group()
+    for mode, meaning in ("strict", "stop at the first malformed line"), ("resume", "finish a load that was stopped"):
+        modes.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, default="lenient", help=meaning)
     load.add_argument("--report", help="the folder for row counts and malformed lines")
 
     commands.add_parser("jobs", help="list the jobs that 'run' knows, with their options")
@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="a name from 'jobs'")
     run.add_argument("data", help="the folder of input tables")
     run.add_argument("result", help="the Parquet table to replace with the job's result")
-    run.add_argument("--table", metavar="PROPERTIES", help="read loaded_fragments from this target of 'load'")
+    run.add_argument("--table", metavar="PROPERTIES", help="work on this target of 'load' as loaded_fragments")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="set an option of the job")
 
     watch = commands.add_parser("watch", help="run a streaming job on the files that arrive in a folder")
@@ -110,7 +110,7 @@ def export_command(spark: SparkSession, arguments: argparse.Namespace) -> tuple[
             raise UsageError(f"{arguments.id_lists} does not exist")
         ids = read_id_files(spark, arguments.id_lists)
         ids.printSchema()
-        mode, export = "id_list", export_ids(ids, registry.samples(), arguments.output)
+        mode, export = "id_list", export_ids(ids, registry.samples(among=ids), arguments.output)
     elif os.path.basename(arguments.properties).lower().startswith(COMPOUND_SETTINGS_PREFIX):
         compounds = registry.compounds()
         compounds.printSchema()
@@ -133,28 +133,23 @@ def export_ranges_command(spark: SparkSession, arguments: argparse.Namespace) ->
     export.run(registry.compounds())
 
 
-def load_command(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Load the named files, skipping missing ones. Returns whether the run reached its end."""
+def load_command(spark: SparkSession, arguments: argparse.Namespace) -> tuple[str, int, DataFrame]:
+    """Load the named files and print their rows. Returns the run's status, its total, and the outcome of each file."""
     table = open_fragment_table(spark, _settings(spark, arguments.properties))
-    if os.path.isfile(arguments.source) or "/" in arguments.source:
+    if "/" in arguments.source or files.is_file(spark, arguments.source):
         raise UsageError(f"{arguments.source} looks like a path, not a source name")
-    paths = []
-    for name in arguments.files:
-        if files.exists(spark, name):
-            paths += files.data_files(spark, name)
-        else:
-            log.warning("skipping %s, which does not exist", name)
-    if not paths:
-        log.info("0 rows inserted in total")
-        return True
-
-    rows = [(request_id, 1, arguments.source, full_path(path)) for request_id, path in enumerate(paths)]
-    requests = materialize(spark.createDataFrame(rows, SCHEMAS["load_requests"]), "requests")
-    if arguments.strict:
-        outcomes = load_strictly(read_numbered_lines(spark, paths, full_paths=True), requests, table)
-        return outcomes.where("status = 'stopped'").isEmpty()
-    load_lines(read_lines(spark, paths, full_paths=True), requests, table, arguments.report)
-    return True
+    try:
+        paths = result_files(spark, arguments.files)
+    except ValueError as error:
+        raise UsageError(error) from error
+
+    outcomes = load_files(spark, paths, arguments.source, table, arguments.mode, arguments.report)
+    status, total = "loaded", 0
+    for file in outcomes.orderBy("request_id").toLocalIterator():
+        print(file.rows_inserted, file.status, file.path, sep="\t")
+        status, total = "stopped" if file.status == "stopped" else status, total + file.rows_inserted
+    print(total, status, "in total", sep="\t")
+    return status, total, outcomes
 
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
@@ -197,8 +192,14 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = batch_jobs().get(arguments.job)
     if job is None:
         raise UsageError(f"there is no job {arguments.job}; 'ringwright jobs' lists them")
-    result = job(spark, _tables(spark, arguments), **_options(job, arguments.set))
-    write_table(result, arguments.result).show(PREVIEW_ROWS)
+    files.check_replaceable(spark, arguments.result)
+    options = _options(job, arguments.set)
+    if arguments.table is not None and "table_folder" in _defaults(job):
+        table = open_fragment_table(spark, _settings(spark, arguments.table))
+        if not isinstance(table, FolderTable) or "table_folder" in options:
+            raise UsageError(f"{arguments.job} changes its table, which must be a folder, and named only once")
+        options["table_folder"] = table.folder
+    write_table(job(spark, _tables(spark, arguments), **options), arguments.result).show(PREVIEW_ROWS)
 
 
 def watch_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -223,7 +224,7 @@ def _dispatch(spark: SparkSession, arguments: argparse.Namespace) -> int:
         case "export-ranges":
             export_ranges_command(spark, arguments)
         case "load":
-            return 0 if load_command(spark, arguments) else 1
+            return 0 if load_command(spark, arguments)[0] == "loaded" else 1
         case "run":
             run_command(spark, arguments)
         case "watch":

@@ -16,7 +16,7 @@ from ringwright.sources.tables import KEYS
 log = logging.getLogger(__name__)
 
 # Folders inside an export folder. Readers of the result files skip them, and the next export replaces them.
-FAILED = "_failed"
+PROBLEMS = "_problems"
 SET_ASIDE = "_set_aside"
 
 # What one input row adds to each count.
@@ -46,16 +46,33 @@ class ExportCounts:
 
 @dataclass(frozen=True)
 class Export:
-    """A finished export. ``rows`` holds the written and the set-aside rows and needs no recomputing."""
+    """A finished export, whose tables need no recomputing.
+
+    ``rows`` holds the written and the set-aside rows, and ``structures`` what the profile made of
+    each input, with its ``problems``.
+    """
 
     folder: str
     counts: ExportCounts
     rows: DataFrame
+    structures: DataFrame
+
+
+def with_problems(enriched: DataFrame) -> DataFrame:
+    """Add the list of ``problems`` to a profile's output. Texts are bulky, so only those with a problem are kept."""
+    problems = F.array(
+        "error",
+        F.when(~F.col("standardised"), "not_standardised"),
+        F.when(F.isnull("error") & F.isnull("fragments"), "no_fragments"),
+    )
+    listed = enriched.withColumn("problems", F.array_compact(problems))
+    return listed.withColumn("structure", F.when(F.size("problems") > 0, F.col("structure")))
 
 
-def flatten(enriched: DataFrame) -> DataFrame:
-    """One row per structure and fragment; a structure without fragments keeps one row."""
-    return enriched.select("struc_id", *KEYS, F.explode_outer("fragments").alias("fragment_h4", "fragment_smiles"))
+def flatten(enriched: DataFrame, *more: str) -> DataFrame:
+    """One row per structure and fragment, with any ``more`` columns; a structure without fragments keeps one row."""
+    fragments = F.explode_outer("fragments").alias("fragment_h4", "fragment_smiles")
+    return enriched.select("struc_id", *KEYS, fragments, *more)
 
 
 def write_result_files(rows: DataFrame, folder: str, also_set_aside: Column | None = None) -> dict[str, int]:
@@ -81,7 +98,7 @@ def write_result_files(rows: DataFrame, folder: str, also_set_aside: Column | No
 def write_export(
     enriched: DataFrame, folder: str | None = None, also_set_aside: Column | None = None, copies: str | None = None
 ) -> Export:
-    """Write the output of a profile to a folder of result files, and list failed structures in ``_failed``.
+    """Write the output of a profile to a folder of result files, and list problem structures in ``_problems``.
 
     The profile runs once, into a table from which the files and reports are made, and the counts
     are observed during those writes. ``copies`` may name a column that says how many input rows
@@ -91,22 +108,21 @@ def write_export(
     files.check_replaceable(enriched.sparkSession, folder)
     seen = Observation()
     totals = [F.expr(f"nvl(sum({copies or 1} * {value}), 0) AS {name}") for name, value in _INPUT_COUNTS.items()]
-    # Structure texts are bulky, and only those that failed are needed again.
-    slim = enriched.withColumn("structure", F.when(F.col("error").isNotNull(), F.col("structure")))
-    table = materialize(slim.observe(seen, *totals), "enriched")
+    table = materialize(with_problems(enriched.observe(seen, *totals)), "enriched")
 
     rows = flatten(repeat_rows(table, copies) if copies else table)
     counts = ExportCounts(**seen.get, **write_result_files(rows, folder, also_set_aside))
-    if counts.failed:
-        report = f"{folder}/{FAILED}"
-        table.where("error IS NOT NULL").select("struc_id", "structure", "error").write.parquet(report)
-        log.warning("%d inputs failed, %d for lack of a structure, see %s", counts.failed, counts.no_structure, report)
+    if counts.failed or counts.not_standardised or counts.without_fragments:
+        report = f"{folder}/{PROBLEMS}"
+        table.where("size(problems) > 0").select("struc_id", "structure", "problems").write.parquet(report)
+        message = "%d inputs failed, %d were not standardised and %d have no fragments, see %s"
+        log.warning(message, counts.failed, counts.not_standardised, counts.without_fragments, report)
     log.info("exported %d partitions to %s: %s", len(table.inputFiles()), folder, counts)
-    return Export(folder, counts, rows)
+    return Export(folder, counts, rows, table)
 
 
 def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The table ``FAILED`` or ``SET_ASIDE`` of an export folder, or None if the export had no such rows."""
+    """The table ``PROBLEMS`` or ``SET_ASIDE`` of an export folder, or None if the export had no such rows."""
     if not files.exists(spark, f"{folder}/{name}"):
         return None
     return spark.read.parquet(f"{folder}/{name}/part-*")

@@ -19,8 +19,8 @@ class TableRegistry:
     spark: SparkSession
     data: Tables
 
-    def samples(self) -> DataFrame:
-        """The registrations that have a structure."""
+    def samples(self, among: DataFrame | None = None) -> DataFrame:
+        """The registrations that have a structure. A table has to be scanned even to find those ``among`` some ids."""
         return sample_structures(read_table(self.spark, self.data, "samples"))
 
     def compounds(self) -> DataFrame:
@@ -44,10 +44,14 @@ class DatabaseRegistry:
     id_column: str = "public_id"
     bounds: tuple[int, int] | None = None
 
-    def samples(self) -> DataFrame:
-        """The registrations that have a structure, read in parallel although they have no numeric key."""
+    def samples(self, among: DataFrame | None = None) -> DataFrame:
+        """The registrations that have a structure, read in parallel: all, or those ``among`` some ``struc_id``."""
         query = f"SELECT sample_id, smiles_iso FROM {self.sample_table} WHERE smiles_iso IS NOT NULL"
-        return self.database.read_slices(query, "sample_id").toDF("struc_id", "structure")
+        if among is None:
+            rows = self.database.read_slices(query, "sample_id")
+        else:
+            rows = self.database.read_matching(query, "sample_id", among.select("struc_id"))
+        return rows.toDF("struc_id", "structure")
 
     def compounds(self) -> DataFrame:
         """Each compound once per public id, read in parallel ranges of ``molregno``."""

@@ -16,14 +16,31 @@ from pyspark.sql import functions as F
 from ringwright.operators.export import read_export, write_export
 from ringwright.operators.ordering import key_range, quantile_cuts
 from ringwright.operators.profiles import MOLFILE_RINGS, Profile
-from ringwright.operators.skew import spread
+from ringwright.operators.skew import shuffle_tasks
 from ringwright.sources import files
+from ringwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _PLAN = "range_no int, lower_bound bigint, upper_bound bigint"
 
 
+def finished_output(spark: SparkSession, path: str) -> str:
+    """Where the result files of a path lie: in ``ranges`` if it is the folder of a run, which must be complete."""
+    names = [] if files.is_file(spark, path) else files.list_names(spark, path)
+    is_run = any(name.startswith("run=") for name in names)
+    if "_temporary" in names or is_run and "_SUCCESS" not in names:
+        raise ValueError(f"the export in {path} is not complete")
+    return f"{path}/ranges" if is_run else path
+
+
+def _by_range(compounds: DataFrame, ranges: list[Row]) -> DataFrame:
+    """The compounds of the given ranges, read once and stored so that each ``range_no`` can be read by itself."""
+    numbers = (F.when(key_range("molregno", lower, upper), range_no) for range_no, lower, upper in ranges)
+    numbered = compounds.withColumn("range_no", F.coalesce(*numbers)).dropna(subset="range_no")
+    return materialize(numbered, "compounds", partition_by="range_no")
+
+
 @dataclass(frozen=True)
 class RestartableExport:
     """One export of one state of the registry. The same ``run_id`` resumes; another replaces the folder."""
@@ -78,9 +95,10 @@ class RestartableExport:
             self._begin(compounds)
         waiting = [row for row in self._plan() if not files.exists(self.spark, self._done_marker(row.range_no))]
         due = waiting[:max_ranges]
-        for range_no, lower, upper in due:
-            share = compounds.where(key_range("molregno", lower, upper))
-            export = write_export(self.profile(spread(share)), self._range_folder(range_no))
+        stored = _by_range(compounds, due) if due else None
+        for range_no, *_ in due:
+            share = stored.where(F.col("range_no") == range_no).drop("range_no")
+            export = write_export(self.profile(share.repartition(shuffle_tasks(share))), self._range_folder(range_no))
             files.write_small_file(self.spark, self._done_marker(range_no), str(export.counts))
         if len(due) == len(waiting):
             files.write_small_file(self.spark, f"{self.folder}/_SUCCESS")

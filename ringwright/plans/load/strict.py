@@ -15,13 +15,12 @@ from ringwright.operators.ordering import number_rows
 from ringwright.operators.result_lines import parse_lines
 from ringwright.operators.skew import balanced_join
 from ringwright.sources.fragment_table import FragmentTable, folder_table
+from ringwright.sources.jdbc import COMMIT_ROWS
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import RESULT_FIELDS, Tables, read_table
 
 log = logging.getLogger(__name__)
 
-COMMIT_ROWS = 1000
-
 
 def _outcomes(parsed: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with its ``status``, its file's ``n_good``, and the ``stop_line`` if it stops its run."""

@@ -3,8 +3,11 @@
 PySpark has no API for these, so they go through the Hadoop file systems of the session's JVM.
 """
 
-from itertools import islice
+import os
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip files whose names start with one of these.
@@ -12,7 +15,6 @@ HIDDEN_PREFIXES = ("_", ".")
 
 _OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
 _PROBED_FILES = 16
-_CHECKED_NAMES = 200
 
 
 def locate(spark: SparkSession, path: str):
@@ -36,24 +38,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether a text, which need not be a path at all, names a file on this machine or in Spark's file systems."""
+    try:
+        file_system, location = locate(spark, name)
+        return os.path.isfile(name) or file_system.isFile(location)
+    except (IllegalArgumentException, Py4JJavaError):
+        return os.path.isfile(name)
+
+
+def _visible_files(file_system, folder) -> Iterator[str]:
+    for status in file_system.listStatus(folder):
+        if not (location := status.getPath()).getName().startswith(HIDDEN_PREFIXES):
+            yield from [location.toString()] if status.isFile() else _visible_files(file_system, location)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The qualified path of a file, or the sorted ones of a folder's files without hidden ones."""
+    """The qualified path of a file, or those of all files below a folder, by base name and without hidden ones."""
     file_system, location = locate(spark, path)
     if file_system.getFileStatus(location).isFile():
         if location.getName().startswith(HIDDEN_PREFIXES):
             raise ValueError(f"{path}: Spark does not read files whose names start with '_' or '.'")
         return [location.toString()]
-    found = (status.getPath() for status in file_system.listStatus(location) if status.isFile())
-    return sorted(file.toString() for file in found if not file.getName().startswith(HIDDEN_PREFIXES))
+    return sorted(_visible_files(file_system, location), key=lambda found: (found.rpartition("/")[2], found))
 
 
 def check_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
     """Refuse a folder that holds something other than earlier output, so that a mistyped path loses no data."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return
-    for status in islice(file_system.listStatus(location), _CHECKED_NAMES):
-        name = status.getPath().getName()
+    for name in list_names(spark, folder):
         if not name.startswith(_OUTPUT_PREFIXES + own_prefixes):
             raise FileExistsError(f"{folder} is not replaced, because {name} does not look like earlier output")
 

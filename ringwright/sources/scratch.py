@@ -42,17 +42,18 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a table that outlives any executor.
 
-    This cuts the lineage, and later joins are planned from the table's real size.
+    This cuts the lineage, and later joins are planned from the table's real size. A filter on the
+    last column, if it is named as ``partition_by``, reads only the files that it needs.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     if (made := _scope.get()) is not None:
         made.append(folder)
     with releasing_shuffles(spark):
-        frame.write.parquet(folder, compression="zstd")
+        frame.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 

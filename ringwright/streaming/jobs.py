@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwright.functions.times import utc_minute
-from ringwright.operators.export import flatten
+from ringwright.operators.export import flatten, with_problems
 from ringwright.operators.fragment_sets import fragment_rows
 from ringwright.operators.profiles import SMILES_RINGS
 from ringwright.operators.relations import one_structure_per_id, sample_structures
@@ -42,10 +42,18 @@ def sample_fragments(samples: DataFrame, folder: str) -> StreamJob:
     """Key and fragment samples as they are registered, exactly as the batch export does.
 
     Each batch's progress reports its ``input_rows`` and how many ``failed``, under ``structures``.
+    The text and reasons of each problem are committed with its rows; ``problem_structures`` reads them.
     """
     enriched = SMILES_RINGS(spread(sample_structures(samples)))
     observed = enriched.observe("structures", F.expr("count(*) AS input_rows"), F.expr("count(error) AS failed"))
-    return append_to_table(flatten(observed), folder)
+    job = append_to_table(flatten(with_problems(observed), "structure", "problems"), folder)
+    return replace(job, result=lambda: job.result().drop("structure", "problems"))
+
+
+def problem_structures(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``struc_id``, ``structure`` and ``problems`` of what ``sample_fragments`` has warned about in its folder."""
+    rows = spark.read.parquet(f"{folder}/table").where("size(problems) > 0")
+    return rows.select("struc_id", "structure", "problems").distinct()
 
 
 def result_file_load(lines: DataFrame, folder: str, source: str = "INBOX") -> StreamJob:

@@ -42,15 +42,6 @@ def loaded_rows(sets) -> list[tuple]:
     return [(name, *[None] * 5, key, "C", "A", created, "a.csv") for name, keys in sets.items() for key in keys]
 
 
-def execute(database, *statements: str) -> None:
-    """Run statements that return no rows in a database."""
-    manager = database.spark._jvm.java.sql.DriverManager
-    connection = manager.getConnection(database.url, database.user, database.password)
-    for statement in statements:
-        connection.createStatement().execute(statement)
-    connection.close()
-
-
 @contextmanager
 def session_setting(spark, name: str, value: str):
     before = spark.conf.get(name)

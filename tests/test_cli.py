@@ -66,7 +66,7 @@ def test_bad_calls_are_refused_and_write_nothing(spark, empty_data, tmp_path, ca
     assert set(tmp_path.iterdir()) == given
 
 
-def test_load_skips_missing_files_and_a_strict_load_stops(spark, tmp_path):
+def test_load_skips_missing_files_and_a_strict_load_stops(spark, tmp_path, capsys):
     settings = properties(tmp_path / "target.props", tmp_path)
     # The second file has a line that was cut on purpose. Both have the same base name.
     for folder, text in (("first", "A\nB\n"), ("second one", "C\nD\tcut\nE\n")):
@@ -75,7 +75,10 @@ def test_load_skips_missing_files_and_a_strict_load_stops(spark, tmp_path):
     named = [tmp_path / "first", tmp_path / "gone.csv", tmp_path / "second one/part.csv", tmp_path / "first/part.csv"]
 
     assert call("load", settings, "LENIENT", *named) == 0
-    assert call("load", settings, "STRICT", *named, "--strict") == 1
+    assert call("load", settings, "STRICT", *named, "--strict", "--report", tmp_path / "report") == 1
+    reported = [" ".join(line.split("\t")[:2]) for line in capsys.readouterr().out.splitlines()]
+    assert reported == [*["2 loaded"] * 3, "6 loaded", "2 loaded", "0 stopped", "0 not_reached", "2 stopped"]
+    assert bag(spark.read.parquet(f"{tmp_path}/report/files").select("stop_line")) == bag([(None,), (2,), (None,)])
 
     rows = FolderTable(spark, f"{tmp_path}/fragment_table").read().select("source", "id", "batch_file")
     expected = {"LENIENT": "ABCEAB", "STRICT": "AB"}
@@ -89,10 +92,31 @@ def test_the_output_of_export_ranges_can_be_loaded(spark, given_data, tmp_path):
     public, target = properties(tmp_path / "public.props", given_data), properties(tmp_path / "target.props", tmp_path)
     assert call("export-ranges", public, "r1", "--ranges", 2, "--output", tmp_path / "out") == 0
     assert RestartableExport(spark, f"{tmp_path}/out", "r1").is_complete()
-    assert call("load", target, "PUBLIC", *(tmp_path / "out/ranges").iterdir()) == 0
+    assert call("load", target, "PUBLIC", tmp_path / "out") == 0
+    (tmp_path / "out/_SUCCESS").unlink()
+    with pytest.raises(SystemExit):
+        call("load", target, "UNFINISHED", tmp_path / "out")
     assert_exported(FolderTable(spark, f"{tmp_path}/fragment_table").read().collect(), compound_inputs(given_data))
 
 
+def test_a_folder_without_result_files_is_warned_about(spark, tmp_path, caplog):
+    (tmp_path / "empty/_hidden").mkdir(parents=True)
+    (tmp_path / "empty/_hidden/part.csv").write_text("A\n")
+    assert call("load", properties(tmp_path / "target.props", tmp_path), "a:b", tmp_path / "empty") == 0
+    assert "holds no result file" in caplog.text
+
+
+def test_a_rewriting_job_changes_the_named_table_or_is_refused(spark, tmp_path):
+    settings, file = properties(tmp_path / "target.props", tmp_path), tmp_path / "part.csv"
+    file.write_text("A\nB\n")
+    assert call("load", settings, "TWICE", file, file) == 0
+    compaction = "run", "fragment_table_compaction", tmp_path, tmp_path / "kept", "--table"
+    assert call(*compaction, settings) == 0
+    assert FolderTable(spark, f"{tmp_path}/fragment_table").read().count() == 2
+    with pytest.raises(SystemExit):
+        call(*compaction, properties(tmp_path / "database.props", "jdbc:derby:memory:unused"))
+
+
 def test_jobs_are_listed_and_run_with_options(spark, awkward_data, tmp_path, capsys):
     assert call("jobs") == 0
     assert "top_fragments_per_source [top=25]" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ringwright.operators.export import FAILED, SET_ASIDE, read_export, read_side_table
+from ringwright.operators.export import PROBLEMS, SET_ASIDE, read_export, read_side_table
 from ringwright.operators.profiles import toolkit_profile
 from ringwright.plans.export import jobs, reports
 from ringwright.plans.export.inputs import TableRegistry
@@ -63,10 +63,25 @@ def test_files_are_verbatim_and_replace_earlier_output(spark, tmp_path):
     assert fields.keys() == {" #a\\ ", "#plain", "bad"}
     assert (fields["bad"], fields["#plain"][5:], fields[" #a\\ "][6]) == ([""] * 7, ["", ""], "C1CC1")
     assert {row.struc_id for row in read_side_table(spark, export.folder, SET_ASIDE).collect()} == {'q"', "t\tb"}
-    assert bag(read_side_table(spark, export.folder, FAILED)) == bag([("bad", "C(", "unreadable")])
+    problems = [("bad", "C(", ["unreadable"]), *((*row, ["no_fragments"]) for row in rows if row[1] == "CCO")]
+    assert bag(read_side_table(spark, export.folder, PROBLEMS)) == bag(problems)
     assert (export.counts.input_rows, export.counts.output_rows, export.counts.set_aside) == (5, 5, 2)
 
 
+def test_one_foreign_file_among_a_thousand_parts_is_not_overwritten(spark, tmp_path):
+    for name in [*(f"part-{no:05}.csv" for no in range(1000)), "results.xlsx"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match="results.xlsx"):
+        jobs.export_samples(structures(spark, [("S", "C")]), str(tmp_path))
+
+
+def test_the_fragment_map_names_its_failures(spark, awkward_data, tmp_path):
+    jobs.compound_fragment_map(spark, awkward_data, str(tmp_path))
+    failed = spark.read.parquet(str(tmp_path)).where("h4 IS NULL").select("struc_id", "structure", "problems")
+    unread = [(name, text) for name, text, molecule in compound_inputs(awkward_data) if molecule is None]
+    assert bag(failed) == bag((name, text, ["no_structure" if text is None else "unreadable"]) for name, text in unread)
+
+
 def test_incremental_export_takes_only_due_registrations(spark, data):
     loads = table_rows(data, "loaded_fragments", "id", "created", "h4")
     last_good = dict(sorted((name, created) for name, created, key in loads if key is not None))

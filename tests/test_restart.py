@@ -47,6 +47,18 @@ def test_a_stopped_run_resumes_without_losing_doubling_or_redoing(spark, awkward
     assert not result_files(folder) and not export.is_complete()
 
 
+def test_the_registry_is_read_twice_however_many_ranges_there_are(spark, awkward_data, tmp_path):
+    compounds, read = TableRegistry(spark, awkward_data).compounds(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    RestartableExport(spark, str(tmp_path), "release", ranges=4).run(compounds.mapInArrow(counting, compounds.schema))
+    assert read.value == 2 * compounds.count()
+
+
 def test_a_run_id_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="run id"):
         RestartableExport(spark, str(tmp_path), "../elsewhere")

@@ -13,7 +13,7 @@ from ringwright.sources.tables import KEYS, read_table
 from ringwright.streaming import jobs
 from ringwright.streaming.inbox import watch_table, watch_text_files
 from ringwright.streaming.sinks import KeyedTable
-from tests.exported import id_list_inputs
+from tests.exported import id_list_inputs, sample_inputs
 from tests.support import assert_matches_sql, bag, session_setting, table_rows
 
 
@@ -55,6 +55,8 @@ def grouped(rows, key_width):
 def test_sample_fragments(spark, awkward_data, tmp_path):
     found = replay(spark, awkward_data, "samples", jobs.sample_fragments, tmp_path)
     assert found == bag(sample_fragment_export(spark, awkward_data))
+    unreadable = jobs.problem_structures(spark, str(tmp_path / "job")).where("problems[0] = 'unreadable'")
+    assert bag(unreadable.drop("problems")) == bag({row[:2] for row in sample_inputs(awkward_data) if row[2] is None})
 
 
 def test_id_queue(spark, awkward_data, tmp_path):
