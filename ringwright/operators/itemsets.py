@@ -1,17 +1,20 @@
 """Count the combinations of fragments that many structures hold."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwright.operators.fragment_sets import Holdings, holder_bits
-from ringwright.operators.skew import balanced_join, spread
+from ringwright.operators.skew import balanced_join, heaviest_keys, spread
 from ringwright.sources.scratch import materialize
 
 # A larger set is cut into pages of about this many fragments before its pairs are formed.
 PAGE_SIZE = 250
 
+# An id with more frequent fragments than this is never gathered into a basket.
+MAX_BASKET = 32
+
 
 def _pairs_within_ids(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Every ``first`` and greater ``second`` among the ``item`` values of an id, for ``n_ids`` ids at a time.
@@ -72,32 +75,52 @@ def _grown_by_one(combinations: DataFrame) -> DataFrame:
     )
 
 
-def frequent_combinations(holdings: Holdings, min_ids: int, max_size: int) -> DataFrame:
-    """The sorted combinations of two to ``max_size`` ``fragments`` that at least ``min_ids`` ids hold.
+def _grown_by_join(held: DataFrame, members: DataFrame, additions: DataFrame) -> DataFrame:
+    """Extend the ``fragments`` that an ``id`` holds by each of their ``additions`` that it holds too."""
+    tried = balanced_join(held, additions, ["fragments"])
+    grown = tried.join(members.selectExpr("id", "fragment_h4 AS added"), ["id", "added"], "semi")
+    return grown.selectExpr("id", "array_append(fragments, added) AS fragments", "1L AS n_ids")
 
-    ``min_ids`` should be a fixed share of the population. Then the number of frequent fragments,
-    and with it the size of any id's basket of them, does not grow with the table. Equal baskets are
-    counted once, and only frequent combinations grow by a further fragment in the next pass.
-    """
-    counts = holdings.held.groupBy("fragment_h4").count()
-    frequent = materialize(counts.where(F.col("count") >= min_ids), "frequent-fragments")
+
+def baskets_and_large_sets(holdings: Holdings, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments of the pairs: as baskets that ``n_ids`` ids have, and row by row for ids with too many."""
+    paired = pairs.select(F.explode("fragments").alias("fragment_h4")).distinct()
+    members = materialize(balanced_join(holdings.held, paired, ["fragment_h4"], "semi"), "paired-fragments")
+    large = materialize(members.groupBy("id").count().where(F.col("count") > MAX_BASKET), "large-ids")
+    by_size = partial(balanced_join, members, large, ["id"], hot=heaviest_keys(large, ["id"], "count"))
     baskets = (
-        balanced_join(holdings.held, frequent, ["fragment_h4"], "semi")
+        by_size("anti")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("fragment_h4")).alias("later"))
-        .where(F.size("later") > 1)
+        .where(F.size("later") > 2)
         .groupBy("later")
         .agg(F.count("*").alias("n_ids"))
     )
-    no_fragments = F.array().cast("array<string>")
-    held = _grown_by_one(spread(materialize(baskets, "baskets")).withColumn("fragments", no_fragments))
-
-    found = []
-    for size in range(2, max_size + 1):
-        held = _grown_by_one(held)
-        counted = held.groupBy("fragments").agg(F.sum("n_ids").alias("n_ids")).where(F.col("n_ids") >= min_ids)
-        if size < max_size:
-            counted = materialize(counted, "combinations")
-            held = balanced_join(held, counted.select("fragments"), ["fragments"], "semi")
-        found.append(counted)
+    return spread(materialize(baskets, "baskets")), spread(by_size("semi"))
+
+
+def frequent_combinations(holdings: Holdings, min_ids: int, max_size: int) -> DataFrame:
+    """The sorted combinations of two to ``max_size`` ``fragments`` that at least ``min_ids`` ids hold.
+
+    Only frequent combinations grow by a further fragment in the next pass. Small sets grow within
+    their baskets, equal ones once. A large set stays one row per fragment, and is asked by a join
+    only for the fragments that make a frequent pair with the last of a combination.
+    """
+    pairs = frequent_pairs(holdings, min_ids).select(F.array("fragment_a", "fragment_b"), "n_both")
+    pairs = materialize(pairs.toDF("fragments", "n_ids"), "combinations")
+    found = [pairs]
+    baskets, large = baskets_and_large_sets(holdings, pairs)
+    followers = pairs.selectExpr("fragments[0] AS last", "fragments[1] AS added")
+
+    in_baskets = _grown_by_one(_grown_by_one(baskets.withColumn("fragments", F.array().cast("array<string>"))))
+    singles = large.selectExpr("id", "array(fragment_h4) AS fragments")
+    in_large = _grown_by_join(singles, large, followers.selectExpr("array(last) AS fragments", "added"))
+    for _ in range(3, max_size + 1):
+        frequent = found[-1].select("fragments")
+        additions = balanced_join(frequent.withColumn("last", F.element_at("fragments", -1)), followers, ["last"])
+        in_baskets = _grown_by_one(balanced_join(in_baskets, frequent, ["fragments"], "semi"))
+        in_large = materialize(_grown_by_join(in_large, large, additions), "held-combinations")
+        held = in_baskets.select("fragments", "n_ids").union(in_large.select("fragments", "n_ids"))
+        counted = held.groupBy("fragments").agg(F.sum("n_ids").alias("n_ids"))
+        found.append(materialize(counted.where(F.col("n_ids") >= min_ids), "combinations"))
     return reduce(DataFrame.union, found)

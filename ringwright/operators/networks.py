@@ -1,22 +1,29 @@
 """Iterative algorithms on networks of ids. Every pass is written to the shared folder."""
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched, count, groupby
-from operator import itemgetter
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwright.functions.topology import connect
+from ringwright.operators.ordering import top_rows
 from ringwright.operators.skew import balanced_join, hot_keys
 from ringwright.sources.scratch import materialize
 
 # How many Arrow batches of edges a task holds in memory at a time.
 CHUNK_BATCHES = 100
 
+# In the search for centres, how many nodes one task walks, and how many earlier neighbours it sees of each.
+SLICE_NODES = 250_000
+LISTED_NEIGHBOURS = 32
+
+# Numbered so that a node's state is the opposite of the highest among its earlier neighbours.
+_MEMBER, _UNDECIDED, _CENTRE = 0, 1, 2
+
 
 def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the nodes of each bounded chunk of edges, the node with the lowest draw that the chunk links them to."""
@@ -72,38 +79,34 @@ def named_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return balanced_join(led, totals, ["leader"]).drop("leader")
 
 
-def _certain_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one slice of the order. A node that waits for one from another slice stays undecided."""
-    links = (link for batch in batches for link in zip(batch["node"].to_pylist(), batch["earlier"].to_pylist()))
-    is_centre: dict[str, bool] = {}
-    for node, own_links in groupby(links, itemgetter(0)):
-        before = [earlier for _, earlier in own_links if earlier != node]
-        if any(is_centre.get(earlier) for earlier in before):
-            is_centre[node] = False
-        elif all(earlier in is_centre for earlier in before):
-            is_centre[node] = True
-    yield pa.record_batch({"earlier": pa.array([node for node in is_centre if is_centre[node]], pa.string())})
+def _walk_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide the nodes of one slice in turn. One that waits for a node of another slice stays undecided."""
+    if not (batches := list(batches)):
+        return
+    nodes = pa.concat_batches(batches)
+    # Neighbours outside the slice share a last place, which stays undecided.
+    earlier = pc.index_in(nodes["earlier"].flatten(), nodes["node"]).fill_null(len(nodes)).to_numpy()
+    least = np.where(nodes["has_more"].to_numpy(zero_copy_only=False), _UNDECIDED, _MEMBER)
+    state, starts = np.append(_CENTRE - least, _UNDECIDED), nodes["earlier"].offsets.to_numpy()
+    for node in np.flatnonzero(np.diff(starts)):
+        state[node] = _CENTRE - state[earlier[starts[node] : starts[node + 1]]].max(initial=least[node])
+    yield nodes.select(["node"]).filter(state[:-1] == _CENTRE)
 
 
-def exclusive_centres(links: DataFrame) -> DataFrame:
-    """The linked nodes, as ``centre``, that have no centre among their earlier neighbours.
+def certain_centres(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` that can be shown to have no centre among its earlier neighbours, and so is one itself.
 
-    Nodes are ordered by ``priority`` and then by name. A link has a ``node``, its ``priority``, an
-    ``earlier`` neighbour and its ``earlier_priority``. Each pass cuts the undecided nodes into
-    slices of that order and decides all that can be decided within a slice.
+    The stored ``nodes`` take turns by their ``tag``, a struct that ends in the name ``node``, and a link
+    is a ``tag_a`` and a ``tag_b``. Of a node's links only the first few are ever shuffled. The nodes
+    are walked in slices of bounded size, as few as can be, and the first node is always decided.
     """
-    ends = links.selectExpr("stack(2, node, priority, earlier, earlier_priority) AS (node, priority)").distinct()
-    # A link to itself keeps a node among the pending ones when it has no earlier neighbour left.
-    pending = links.select("node", "priority", "earlier").union(ends.withColumn("earlier", F.col("node")))
-    found = []
-    while not found or not pending.isEmpty():
-        ordered = pending.repartitionByRange("priority", "node").sortWithinPartitions("priority", "node")
-        found.append(materialize(ordered.mapInArrow(_certain_centres, "earlier string"), "centres"))
-        hubs = hot_keys(pending, ["earlier"])
-        decided = balanced_join(pending, found[-1], ["earlier"], "semi", hubs).select("node").distinct()
-        still_linked = balanced_join(pending, decided.toDF("earlier"), ["earlier"], "anti", hubs)
-        pending = materialize(still_linked.join(decided, "node", "anti"), "undecided")
-    return reduce(DataFrame.union, found).toDF("centre")
+    directed = links.selectExpr("greatest(tag_a, tag_b) AS tag", "least(tag_a, tag_b) AS earlier")
+    lists = top_rows(directed, ["tag"], ["earlier"], LISTED_NEIGHBOURS).groupBy("tag")
+    listed = nodes.join(lists.agg(F.collect_list("earlier.node").alias("earlier")), "tag", "left").selectExpr(
+        "tag", "tag.node", "nvl(earlier, array()) AS earlier", f"size(earlier) <=> {LISTED_NEIGHBOURS} AS has_more"
+    )
+    slices = materialize(listed, "first-neighbours").repartitionByRange(nodes.count() // SLICE_NODES + 1, "tag")
+    return slices.sortWithinPartitions("tag").drop("tag").mapInArrow(_walk_slice, "node string")
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ no pair is missed for it.
 Fragments are compared by their 64-bit hashes, called codes.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -26,10 +27,12 @@ HALF = Fraction(1, 2)
 # Sets up to this size carry their codes in their entries. Larger ones are compared by joining rows.
 MAX_CARRIED = 250
 
-# In the approximate search, fragments in more sets than this need a witness. Below it, comparing is cheaper.
-CROWDED_FRAGMENT = 5_000
+# How many witnesses an entry of the approximate search has at most.
+WITNESSES = 4
 
 _PAIR = ["set_id_a", "set_id_b", "size_a", "size_b", "n_ids_a", "n_ids_b"]
+_IS_FIRST_MEETING = "set_id_a != set_id_b AND NOT arrays_overlap(head_a, head_b)"
+_SIMILARITY = "n_shared / (size_a + size_b - n_shared) AS similarity"
 
 
 def _exact(threshold: Fraction | float) -> Fraction:
@@ -68,39 +71,46 @@ def _entries(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """The entries of ordered sets.
 
     An entry's ``signature`` is the code it stands under. Its ``head`` holds the rarer codes, and its
-    ``tail`` the ``left`` ones from the signature on.
+    ``tail`` the ``left`` ones from the signature on. Its ``reach`` is the most that a first meeting there shares.
     """
     placed = ordered.selectExpr("*", "shared.code AS codes", "posexplode(shared) AS (place, member)")
     placed = placed.withColumn("left", F.size("codes") - F.col("place"))
     return placed.where(_at_least("left", threshold, "size")).selectExpr(
         "member.code AS signature",
-        "member.holders",
         "set_id",
         "n_ids",
         "size",
         "left",
+        "left AS reach",
         "slice(codes, 1, place) AS head",
         "slice(codes, place + 1, left) AS tail",
         "aggregate(slice(codes, place + 1, left), 0L, (bits, code) -> bits | shiftleft(1L, int(code & 63))) AS bitmap",
     )
 
 
-def _meetings(entries: DataFrame, threshold: Fraction, most_shared: str) -> DataFrame:
+def _can_be_smaller(threshold: Fraction) -> str:
+    """SQL for whether an entry's ``reach`` is enough for the smaller set of a pair, which must share more of itself."""
+    return _at_least("reach", 2 * threshold / (1 + threshold), "size")
+
+
+def _meetings(entries: DataFrame, threshold: Fraction, most_shared: str, others: DataFrame | None = None) -> DataFrame:
     """The pairs of stored entries with one signature for which the bound ``most_shared`` would be enough.
 
-    Side ``a`` is never the larger set. It must share a larger part of itself, so fewer entries can
-    take that side. Entries of equal size meet in both orders, and each meets itself.
+    Side ``a`` is never the larger set, and side ``b`` comes from ``others`` if they are given. Entries
+    of equal size meet in both orders, and each meets itself.
     """
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "signature"})
 
-    smaller = entries.where(_at_least("left", 2 * threshold / (1 + threshold), "size"))
+    smaller, larger = entries.where(_can_be_smaller(threshold)), entries if others is None else others
     possible = F.expr(f"size_a <= size_b AND {_is_enough(most_shared, threshold)}")
-    return tiled_join(as_side(smaller, "a"), as_side(entries, "b"), "signature", possible)
+    return tiled_join(as_side(smaller, "a"), as_side(larger, "b"), "signature", possible)
 
 
-def _similar_tails(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
+def _similar_tails(
+    entries: DataFrame, threshold: Fraction, condition: str = "true", others: DataFrame | None = None
+) -> DataFrame:
     """The meetings, each in one order, that fulfil the condition and whose tails have enough in ``n_shared``.
 
     Every bit in which two bitmaps differ stands for a code that the tails do not share, and that
@@ -108,7 +118,7 @@ def _similar_tails(entries: DataFrame, threshold: Fraction, condition: str = "tr
     would be loaded for every comparison.
     """
     by_bitmaps = "shiftright(left_a + left_b - bit_count(bitmap_a ^ bitmap_b), 1)"
-    met = _meetings(entries, threshold, f"least(left_a, left_b, {by_bitmaps})")
+    met = _meetings(entries, threshold, f"least(left_a, left_b, {by_bitmaps})", others)
     wanted = f"(size_a < size_b OR set_id_a <= set_id_b) AND {condition}"
     counted = with_computed(met, n_shared=F.expr(f"if({wanted}, size(array_intersect(tail_a, tail_b)), 0)"))
     return counted.where(_is_enough("n_shared", threshold))
@@ -116,9 +126,8 @@ def _similar_tails(entries: DataFrame, threshold: Fraction, condition: str = "tr
 
 def _carried_pairs(entries: DataFrame, threshold: Fraction, condition: str = "true") -> DataFrame:
     """The similar pairs among the entries, each from the one meeting at its rarest common fragment."""
-    is_first_meeting = "set_id_a != set_id_b AND NOT arrays_overlap(head_a, head_b)"
-    entries = materialize(entries.drop("holders"), "set-entries")
-    return _similar_tails(entries, threshold, f"{is_first_meeting} AND {condition}").select(*_PAIR, "n_shared")
+    entries = materialize(entries, "set-entries")
+    return _similar_tails(entries, threshold, f"{_IS_FIRST_MEETING} AND {condition}").select(*_PAIR, "n_shared")
 
 
 def _may_have_large_pairs(sets: FragmentSets, threshold: Fraction) -> bool:
@@ -133,7 +142,7 @@ def _large_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     commonest_first = number_rows(materialize(large, "large-sets"), ["set_id"], ["rarity", "code"])
     ordered = commonest_first.selectExpr("code AS signature", "set_id", "n_ids", "size", "row_no AS left")
     large = materialize(ordered, "ordered-large-sets")
-    entries = large.where(_at_least("left", threshold, "size"))
+    entries = large.where(_at_least("left", threshold, "size")).withColumn("reach", F.col("left"))
     met = _meetings(entries, threshold, "least(left_a, left_b)")
     met = met.where(f"size_b > {MAX_CARRIED} AND (size_a < size_b OR set_id_a < set_id_b)")
     candidates = materialize(met.select(_PAIR).distinct(), "large-set-candidates")
@@ -154,7 +163,7 @@ def _reported(pairs: DataFrame, sets: FragmentSets, members: DataFrame, threshol
         "least(set_id_a, set_id_b) AS set_a",
         "greatest(set_id_a, set_id_b) AS set_b",
         "int(n_shared) AS n_shared",
-        "n_shared / (size_a + size_b - n_shared) AS similarity",
+        _SIMILARITY,
         "if(set_id_a < set_id_b, n_ids_a, n_ids_b) AS ids_a",
         "if(set_id_a < set_id_b, n_ids_b, n_ids_a) AS ids_b",
     )
@@ -167,48 +176,109 @@ def similar_pairs(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
     return _reported(_carried_pairs(entries, threshold), sets, members, threshold)
 
 
-def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses: int = 4) -> DataFrame:
+def _witnessed(entries: DataFrame, threshold: Fraction, witnesses: int) -> DataFrame:
+    """Each entry once per witness, with that in its ``signature``, and with all its ``signatures``.
+
+    Of its later fragments, a set can lack only so many in a similar one, so it needs no more
+    witnesses than one beyond that.
+    """
+    later = "transform(slice(tail, 2, left), code -> xxhash64(signature, code))"
+    needed = f"left + 1 - ceil({threshold.numerator}L * size / {threshold.denominator})"
+    plain = f"if({_at_least('1', threshold, 'size')}, array(signature), array())"
+    signatures = f"concat(slice(sort_array({later}), 1, int(least({witnesses}, {needed}))), {plain})"
+    repeated = entries.selectExpr("*", f"{signatures} AS signatures").selectExpr("*", "posexplode(signatures)")
+    # Sets that first meet at a later witness do not share the earlier ones.
+    reach = F.expr("if(col = signature, 1, left - pos)")
+    return repeated.withColumns({"signature": F.col("col"), "reach": reach}).drop("pos", "col")
+
+
+def most_similar_pairs(sets: FragmentSets, threshold: Fraction = HALF, witnesses: int = WITNESSES) -> DataFrame:
     """Nearly all of ``similar_pairs``, and nothing else, from far fewer comparisons.
 
-    Entries under a crowded fragment must also agree in a witness: one of the few later fragments
-    with the smallest hashes, as in a bottom-k MinHash. Similar sets share about half of their later
+    Entries under a fragment must also agree in a witness: one of the few later fragments with the
+    smallest hashes, as in a bottom-k MinHash. Similar sets share about half of their later
     fragments or more, so each further witness at least halves the chance of a miss. A set so small
     that one shared fragment may be enough keeps its plain entry too.
     """
     threshold, members = _exact(threshold), _shared_members(sets)
-    later = "transform(slice(tail, 2, left), code -> xxhash64(signature, code))"
-    plain = f"if({_at_least('1', threshold, 'size')}, array(signature), array())"
-    witnessed = f"concat(slice(sort_array({later}), 1, {witnesses}), {plain})"
-    entries = (
-        _entries(_rarest_first(members), threshold)
-        .withColumn("signatures", F.expr(f"if(holders > {CROWDED_FRAGMENT}, {witnessed}, array(signature))"))
-        .withColumn("signature", F.explode("signatures"))
-    )
-    at_first_witness = "signature = array_min(array_intersect(signatures_a, signatures_b))"
+    entries = _witnessed(_entries(_rarest_first(members), threshold), threshold, witnesses)
+    at_first_witness = "signature = array_intersect(signatures_a, signatures_b)[0]"
     return _reported(_carried_pairs(entries, threshold, at_first_witness), sets, members, threshold)
 
 
-def pairs_without_twins(sets: FragmentSets, threshold: Fraction = HALF) -> tuple[DataFrame, DataFrame]:
-    """The similar pairs in short form, with one set standing for all its twins, and the twins.
+def count_comparisons(sets: FragmentSets, threshold: Fraction = HALF, witnesses: int | None = None) -> int:
+    """How many pairs of entries the exact search compares, or the one with witnesses. This sizes up a run cheaply."""
+    entries = _entries(_rarest_first(_shared_members(sets)), threshold := _exact(threshold))
+    entries = _witnessed(entries, threshold, witnesses) if witnesses else entries
+    meetings = entries.groupBy("signature").agg(F.expr(f"count(*) * count_if({_can_be_smaller(threshold)}) AS n"))
+    return meetings.agg(F.sum("n")).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Some sets of a ``SimilarityIndex``, each with a ``tag`` and a ``scope``, and their entries."""
+
+    sets: DataFrame
+    entries: DataFrame
+
+
+@dataclass(frozen=True)
+class SimilarityIndex:
+    """Stored entries, from which similar pairs flow straight into an aggregation without being stored.
 
     Twins have the same size and differ only in fragments that no other set holds, as do molecules
     with the same rings on different linkers. They are equally similar to every other set, so only
-    the first is paired, and ``ids_a`` and ``ids_b`` count the sets that it stands for. The second
-    table has each later twin's ``set_id``, its ``first``, and their ``twin_similarity`` if it is enough.
+    the first is entered. ``sets`` gives each ``set_id`` its ``first``, which may be itself, and the
+    ``twin_similarity`` of any two of those twins, if that is enough.
     """
-    threshold, members = _exact(threshold), _shared_members(sets).withColumn("n_ids", F.lit(1))
-    ordered = materialize(_rarest_first(members), "ordered-sets")
-    # Sets that may be compared with large ones go by their own rows there, so they stand for themselves.
-    own_name = F.expr(f"if({_at_least('size', threshold, str(MAX_CARRIED))}, set_id, NULL) AS own_name")
-    alike = ordered.groupBy("size", "shared", own_name)
-    firsts = materialize(alike.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_ids")), "first-twins")
-    pairs = _reported(_carried_pairs(_entries(firsts, threshold), threshold), sets, members, threshold)
 
-    either = "2 * size - size(shared)"
-    similarity = f"if({_at_least('size(shared)', threshold, either)}, size(shared) / ({either}), NULL)"
-    with_twins = firsts.where("n_ids > 1").selectExpr("size", "shared", "set_id AS first")
-    twins = balanced_join(ordered, with_twins, ["size", "shared"]).where("set_id != first")
-    return pairs, materialize(twins.selectExpr("set_id", "first", f"{similarity} AS twin_similarity"), "twins")
+    threshold: Fraction
+    sets: DataFrame
+    entries: DataFrame
+    large_pairs: DataFrame | None
+
+    @classmethod
+    def of(cls, sets: FragmentSets, threshold: Fraction = HALF) -> "SimilarityIndex":
+        """The index of some stored sets."""
+        threshold, members = _exact(threshold), _shared_members(sets)
+        # Sets that may be compared with large ones go by their own rows there, so they stand for themselves.
+        own_name = f"if({_at_least('size', threshold, str(MAX_CARRIED))}, set_id, '') AS own_name"
+        ordered = materialize(_rarest_first(members).selectExpr("*", own_name), "ordered-sets")
+        alike = ["size", "shared", "own_name"]
+        firsts = ordered.groupBy(alike).agg(F.min("set_id").alias("set_id"), F.count("*").alias("n_ids"))
+        firsts = materialize(firsts, "first-twins")
+
+        either = "2 * size - size(shared)"
+        similarity = f"if({_at_least('size(shared)', threshold, either)}, size(shared) / ({either}), NULL)"
+        with_twins = firsts.where("n_ids > 1").selectExpr(*alike, "set_id AS first", f"{similarity} AS twin_similarity")
+        twins = balanced_join(ordered, with_twins, alike).select("set_id", "first", "twin_similarity")
+        named = sets.sets.select("set_id").join(twins, "set_id", "left").withColumn("first", F.nvl("first", "set_id"))
+        large = None
+        if _may_have_large_pairs(sets, threshold):
+            large = materialize(_large_pairs(members, threshold), "large-set-pairs")
+        return cls(threshold, materialize(named, "twins"), _entries(firsts, threshold).drop("n_ids"), large)
+
+    def select(self, chosen: DataFrame) -> Selection:
+        """Choose first twins by ``set_id``, each with a ``tag``. With a ``scope``, only those within one pair up."""
+        chosen = chosen.select("set_id", "tag", "scope" if "scope" in chosen.columns else F.lit(0).alias("scope"))
+        entries = self.entries.join(chosen, "set_id").withColumn("signature", F.xxhash64("signature", "scope"))
+        return Selection(chosen, materialize(entries.drop("scope"), "chosen-entries"))
+
+    def pairs_among(self, first: Selection, second: Selection | None = None) -> DataFrame:
+        """The ``tag_a``, ``tag_b`` and ``similarity`` of each similar pair, in the one order that a pair has."""
+        second = second or first
+        pairs = _similar_tails(first.entries, self.threshold, _IS_FIRST_MEETING, second.entries)
+        pairs = pairs.selectExpr("tag_a", "tag_b", _SIMILARITY)
+        if self.large_pairs is None:
+            return pairs
+        large = self.large_pairs.join(first.sets.toDF("set_id_a", "tag_a", "scope"), "set_id_a")
+        large = large.join(second.sets.toDF("set_id_b", "tag_b", "scope"), ["set_id_b", "scope"])
+        return pairs.union(large.selectExpr("tag_a", "tag_b", _SIMILARITY))
+
+    def pairs_between(self, first: Selection, second: Selection) -> DataFrame:
+        """Like ``pairs_among``, for every set of the first selection with every other one of the second."""
+        turned = self.pairs_among(second, first).select("tag_b", "tag_a", "similarity")
+        return self.pairs_among(first, second).union(turned)
 
 
 def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFrame:
@@ -219,8 +289,8 @@ def similarity_links(sets: FragmentSets, threshold: Fraction = HALF) -> DataFram
     others are linked to it. A million analogues give a million links, not a million squared pairs.
     """
     threshold, members = _exact(threshold), _shared_members(sets)
-    entries = materialize(_entries(_rarest_first(members), threshold).drop("holders", "n_ids", "head"), "set-entries")
-    kind = ["signature", "size", "left", "bitmap", "tail"]
+    entries = materialize(_entries(_rarest_first(members), threshold).drop("n_ids", "head"), "set-entries")
+    kind = ["signature", "size", "left", "reach", "bitmap", "tail"]
     firsts = materialize(entries.groupBy(kind).agg(F.min("set_id").alias("set_id")), "entry-kinds")
     met = _similar_tails(firsts, threshold)
     met = materialize(met.select("set_id_a", "left_a", "set_id_b", "left_b"), "similar-kinds")

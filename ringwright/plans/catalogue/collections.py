@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import MAX_HOLDER_BITS, fragment_rows, holder_bits
+from ringwright.operators.fragment_sets import fragment_rows
 from ringwright.operators.ordering import top_rows
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import KEYS, Tables, read_table
@@ -24,18 +24,10 @@ def top_fragments_per_source(spark: SparkSession, data: Tables, top: int = 25) -
 
 
 def _source_combinations(loaded: DataFrame) -> DataFrame:
-    """Per ``key_column`` and combination of ``sources``, the ``count`` of keys that exactly those have.
-
-    The usual few sources fit the bits of one number, which saves a shuffle and the gathering of lists.
-    """
+    """Per ``key_column`` and combination of ``sources``, the ``count`` of keys that exactly those have."""
     keys = loaded.unpivot("source", [*KEYS, "fragment_h4"], "key_column", "key").where("key IS NOT NULL")
-    names = [row.source for row in loaded.select("source").distinct().head(MAX_HOLDER_BITS + 1)]
-    if len(names) > MAX_HOLDER_BITS:
-        listed = keys.distinct().groupBy("key_column", "key").agg(F.expr("sort_array(collect_list(source)) AS sources"))
-        return listed.groupBy("key_column", "sources").count()
-    patterns = keys.groupBy("key_column", "key").agg(holder_bits("source", names).alias("bits"))
-    sources = F.filter(F.lit(names).cast("array<string>"), lambda name, place: F.bit_get("bits", place) == 1)
-    return patterns.groupBy("key_column", "bits").count().select("key_column", sources.alias("sources"), "count")
+    listed = keys.distinct().groupBy("key_column", "key").agg(F.expr("sort_array(collect_list(source)) AS sources"))
+    return listed.groupBy("key_column", "sources").count()
 
 
 def source_overlap(spark: SparkSession, data: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringwright.operators.fragment_sets import FragmentSets, chemotypes, sets_by_id
 from ringwright.operators.outcomes import assay_outcomes
-from ringwright.operators.set_similarity import HALF, similar_pairs
+from ringwright.operators.set_similarity import HALF, SimilarityIndex
 from ringwright.operators.skew import balanced_join
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table
@@ -25,29 +25,42 @@ def _chemotype_outcomes(by_id: FragmentSets, distinct: FragmentSets, labels: Dat
     )
 
 
+def _inactive_neighbours(index: SimilarityIndex, outcomes: DataFrame) -> DataFrame:
+    """Per assay and ``first`` twin, how many inactive sets are similar to its active twins, and the nearest."""
+    twins = outcomes.groupBy("assay_id", "first", "active", "twin_similarity")
+    tagged = twins.agg(F.count("*").alias("n"), F.min("set_id").alias("least")).selectExpr(
+        "*", "first AS set_id", "assay_id AS scope", "struct(assay_id, first, n, least) AS tag"
+    )
+    active, inactive = tagged.where("active = 1"), tagged.where("active = 0")
+    among_twins = inactive.where("twin_similarity IS NOT NULL").select("tag", "tag", "twin_similarity")
+    return (
+        index.pairs_between(index.select(active), index.select(inactive))
+        .union(among_twins)
+        .groupBy("tag_a.assay_id", "tag_a.first")
+        .agg(
+            F.sum("tag_b.n").alias("n_inactive"),
+            F.expr("min_by(tag_b.least, struct(-similarity, tag_b.least)) AS nearest_inactive"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
+
+
 def activity_cliffs(spark: SparkSession, data: Tables, threshold: Fraction = HALF) -> DataFrame:
     """Find the active chemotypes that have similar but inactive ones, which shows what the activity hangs on.
 
     One row per assay and such chemotype, with the number of its inactive neighbours and the most
-    similar of them, the smallest name on ties.
+    similar of them, the smallest name on ties. Only active sets meet inactive ones, within each
+    assay and with one set standing for all its twins, and their pairs are aggregated as they arise.
     """
     by_id = sets_by_id(read_table(spark, data, "loaded_fragments")).stored("fragment-sets")
     distinct = chemotypes(by_id)
     outcomes = materialize(_chemotype_outcomes(by_id, distinct, read_table(spark, data, "assay_labels")), "outcomes")
     tested = distinct.transform(lambda rows: balanced_join(rows, outcomes, ["set_id"], "semi")).stored("tested-sets")
-    both_ways = "stack(2, set_a, set_b, set_b, set_a) AS (set_id, neighbour)"
-    neighbours = materialize(similar_pairs(tested, threshold).selectExpr(both_ways, "similarity"), "similar-sets")
-
-    of_actives = balanced_join(neighbours, outcomes.where("active = 1"), ["set_id"])
-    inactive = outcomes.where("active = 0").selectExpr("assay_id", "set_id AS neighbour")
-    return (
-        balanced_join(of_actives, inactive, ["assay_id", "neighbour"], "semi")
-        .groupBy("assay_id", "set_id")
-        .agg(
-            F.count("*").alias("n_inactive"),
-            F.expr("min_by(neighbour, struct(-similarity, neighbour)) AS nearest_inactive"),
-            F.max("similarity").alias("similarity"),
-        )
+    index = SimilarityIndex.of(tested, threshold)
+    outcomes = materialize(outcomes.join(index.sets, "set_id"), "twin-outcomes")
+    cliffs = materialize(_inactive_neighbours(index, outcomes), "cliffs")
+    return balanced_join(outcomes.where("active = 1"), cliffs, ["assay_id", "first"]).select(
+        "assay_id", "set_id", "n_inactive", "nearest_inactive", "similarity"
     )
 
 

@@ -3,30 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringwright.operators.fragment_sets import fragment_rows, sets_by_id
+from ringwright.operators.fragment_sets import fragment_rows, postings
 from ringwright.operators.ordering import top_rows
 from ringwright.operators.skew import balanced_join
+from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table
 
 
-def _overlaps(spark: SparkSession, data: Tables) -> DataFrame:
+def shared_fragments(loaded: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per search and ``id``, how many of the wanted fragments it holds, if any. Only matching rows are shuffled."""
+    return (
+        balanced_join(loaded, wanted, ["fragment_h4"])
+        .groupBy("id", "search_id", "n_wanted")
+        .agg(F.count_distinct("fragment_h4").cast("int").alias("n_shared"))
+    )
+
+
+def _overlaps(spark: SparkSession, data: Tables, condition: str = "true") -> DataFrame:
     """Per search and id with a fragment in common: ``n_shared``, ``n_wanted`` and ``n_held``.
 
-    The table is shuffled once, by id, for all searches together; they are few and written by hand.
+    The searches are few and written by hand, so their keys filter the table as it is scanned.
+    A second scan counts the fragments of just the ids that this finds.
     """
     wanted = fragment_rows(read_table(spark, data, "fragment_searches")).distinct()
-    wanted = wanted.withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id")))
-    held = sets_by_id(read_table(spark, data, "loaded_fragments")).members
-    return (
-        balanced_join(held.selectExpr("set_id AS id", "size AS n_held", "fragment_h4"), wanted, ["fragment_h4"])
-        .groupBy("id", "n_held", "search_id", "n_wanted")
-        .agg(F.count("*").cast("int").alias("n_shared"))
-    )
+    wanted = materialize(wanted.withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id"))), "searches")
+    loaded = fragment_rows(read_table(spark, data, "loaded_fragments")).select("id", "fragment_h4")
+    matches = materialize(shared_fragments(loaded, wanted).where(condition), "matches")
+    sizes = postings(balanced_join(loaded, matches.select("id"), ["id"], "semi")).groupBy("id").count()
+    return matches.join(sizes.toDF("id", "n_held"), "id")
 
 
 def fragment_search(spark: SparkSession, data: Tables) -> DataFrame:
     """Find all structures that hold every fragment a search wants, with the number of their other fragments."""
-    complete = _overlaps(spark, data).where("n_shared = n_wanted")
+    complete = _overlaps(spark, data, "n_shared = n_wanted")
     return complete.selectExpr("search_id", "id", "int(n_held - n_shared) AS n_other")
 
 

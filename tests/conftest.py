@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
-from ringwright.operators import fragment_sets, itemsets, set_similarity, skew
+from ringwright.operators import fragment_sets, itemsets, networks, set_similarity, skew
 from ringwright.sources.jdbc import Database
 from tests.made_up_tables import awkward_tables
 from tests.support import session_setting, write_tables
@@ -55,6 +55,9 @@ def as_if_huge(without_broadcasts, monkeypatch):
     monkeypatch.setattr(fragment_sets, "MAX_LISTED", 5)
     monkeypatch.setattr(set_similarity, "MAX_CARRIED", 4)
     monkeypatch.setattr(itemsets, "PAGE_SIZE", 2)
+    monkeypatch.setattr(itemsets, "MAX_BASKET", 4)
+    monkeypatch.setattr(networks, "LISTED_NEIGHBOURS", 2)
+    monkeypatch.setattr(networks, "SLICE_NODES", 60)
 
 
 @pytest.fixture
@@ -64,14 +67,25 @@ def database(spark):
     return Database(spark, url, "app", "made-up", "org.apache.derby.iapi.jdbc.AutoloadedDriver")
 
 
+def _sample_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def given_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def largest_data():
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -127,6 +127,16 @@ def test_every_fragment_gets_its_truly_nearest_replacements_in_a_small_table(spa
         assert row.similarities == pytest.approx([cosines[place[key]] for key in row.replacements], abs=1e-5)
 
 
+def test_nearly_all_true_replacements_are_found_in_a_large_table(spark, largest_data):
+    rows = fragment_embeddings(spark, largest_data).collect()
+    points, due, found = np.array([row.vector for row in rows]), 0, 0
+    for no in range(0, len(rows), 10):
+        best = [value for value in np.sort(np.delete(points @ points[no], no))[-5:] if value > 1e-5]
+        due += len(best)
+        found += sum(value > min(best, default=1) - 1e-5 for value in rows[no].similarities)
+    assert len(rows) > 10_000 and found >= 0.95 * due
+
+
 def test_most_true_neighbours_are_found_across_many_blocks(spark, many_partitions):
     random = np.random.default_rng(1)
     points = np.repeat(random.normal(size=(400, 64)), 10, 0) + random.normal(scale=0.3, size=(4000, 64))

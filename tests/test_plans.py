@@ -9,8 +9,9 @@ from ringwright.plans.catalogue.collections import top_fragments_per_source
 from ringwright.plans.export.inputs import TableRegistry
 from ringwright.plans.load.audits import result_line_parse
 from ringwright.plans.registry.ids import compound_relation, registry_load_coverage
-from ringwright.sources.scratch import intermediate_tables, materialize, scratch_folder
-from ringwright.sources.tables import write_table
+from ringwright.plans.screening.search import shared_fragments
+from ringwright.sources.scratch import intermediate_tables, materialize, materialize_last, scratch_folder
+from ringwright.sources.tables import read_table, write_table
 from tests.support import plan_of
 
 
@@ -32,6 +33,12 @@ def test_filters_and_column_choices_reach_the_scans(spark, given_data):
     assert "molfile" not in plan_of(registry_load_coverage(spark, given_data))
 
 
+def test_a_search_filters_the_table_before_it_is_shuffled(spark, given_data):
+    wanted = read_table(spark, given_data, "fragment_searches").selectExpr("*", "1 AS n_wanted")
+    plan = plan_of(shared_fragments(read_table(spark, given_data, "loaded_fragments"), wanted))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, given_data):
     assert "row_number(), 25, Partial" in plan_of(top_fragments_per_source(spark, given_data))
 
@@ -50,3 +57,9 @@ def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
         passing = materialize(earlier, "test")
         result = write_table(passing, None)
     assert is_there(earlier) and is_there(result) and not is_there(passing)
+
+    def steps():
+        steps.passing = materialize(earlier, "test")
+        return steps.passing
+
+    assert is_there(materialize_last(spark, steps, "test")) and not is_there(steps.passing)

@@ -6,11 +6,12 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from ringwright.operators import set_similarity
-from ringwright.operators.fragment_sets import chemotypes, sets_by_id
-from ringwright.operators.networks import connected_components, exclusive_centres, tree_roots
-from ringwright.plans.screening import associations
+from ringwright.operators import itemsets, networks, set_similarity
+from ringwright.operators.fragment_sets import Holdings, chemotypes, sets_by_id
+from ringwright.operators.networks import certain_centres, connected_components, tree_roots
+from ringwright.plans.screening import associations, hits
 from ringwright.plans.screening import chemotypes as jobs
 from tests.support import bag, fragment_sets_of, loaded_rows, write_tables
 
@@ -49,8 +50,7 @@ def test_no_similar_pair_is_missed_at_other_thresholds(spark, analogue_data, thr
 
 
 @pytest.mark.parametrize("tables", ["analogue_data", "larger_data"])
-def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark, request, tables, monkeypatch):
-    monkeypatch.setattr(set_similarity, "CROWDED_FRAGMENT", 0)
+def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark, request, tables):
     data = request.getfixturevalue(tables)
     expected = bag((*pair, value) for pair, value in similarities(named_sets(data)).items())
     found = bag(jobs.approx_similar_fragment_sets(spark, data))
@@ -58,11 +58,68 @@ def test_the_approximate_search_finds_nearly_all_pairs_and_no_others(spark, requ
     assert found.total() >= 0.95 * expected.total() > 100
 
 
+def test_the_approximate_search_compares_far_less(spark, largest_data):
+    sets = jobs.read_chemotypes(spark, largest_data)
+    exact, approximate = (set_similarity.count_comparisons(sets, witnesses=n) for n in (None, set_similarity.WITNESSES))
+    assert approximate < exact / 2
+    assert set_similarity.most_similar_pairs(sets).count() >= 0.95 * set_similarity.similar_pairs(sets).count()
+
+
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """The rows of every table that is written, by its label."""
+    sizes, write = defaultdict(list), DataFrameWriter.parquet
+
+    def counting(writer, folder, **options):
+        write(writer, folder, **options)
+        sizes[folder.rpartition("/")[2].rpartition("-")[0]].append(spark.read.schema("any int").parquet(folder).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return sizes
+
+
+def test_cliffs_among_analogues_store_no_pairs(spark, tmp_path, stored_rows):
+    sets = {f"S{no:04}": ["a", "b", f"own{no}"] for no in range(3000)}
+    labels = [(name, 1, int(no % 100 == 0)) for no, name in enumerate(sets)]
+    data = write_tables(tmp_path, loaded_fragments=loaded_rows(sets), assay_labels=labels)
+    cliffs = hits.activity_cliffs(spark, data)
+    assert bag(cliffs) == bag((1, name, 2970, "S0001", 0.5) for name, _, active in labels if active)
+    assert max(map(max, stored_rows.values())) <= len(sets)
+
+
+def test_a_combinatorial_library_is_clustered_without_storing_its_pairs(spark, tmp_path, stored_rows):
+    sets = {f"S{a:02}-{b:02}": [*"core", f"left{a}", f"right{b}"] for a in range(50) for b in range(50)}
+    clusters = jobs.sphere_exclusion_clusters(spark, write_tables(tmp_path, loaded_fragments=loaded_rows(sets)))
+    assert bag(clusters.select("centre_id", "n_neighbours")) == {("S00-00", 2499): 2500}
+    assert max(map(max, stored_rows.values())) <= 4 * len(sets)
+
+
+def test_a_long_chain_is_clustered_in_one_pass(spark, tmp_path, many_partitions, stored_rows):
+    sets = {f"S{no:04}": [f"F{no + step}" for step in range(3)] for no in range(2000)}
+    data = write_tables(tmp_path, loaded_fragments=loaded_rows(sets))
+    assert bag(jobs.sphere_exclusion_clusters(spark, data)) == expected_spheres(data)
+    assert len(stored_rows["centres"]) == 1
+
+
+def test_an_id_with_thousands_of_frequent_fragments_gets_no_basket(spark, tmp_path):
+    sets = {f"S{no}": [f"F{no // 4}{letter}" for letter in "abcd"] for no in range(2000)}
+    sets["PLACEHOLDER"] = sorted({key for keys in sets.values() for key in keys})
+    data = write_tables(tmp_path, loaded_fragments=loaded_rows(sets))
+    found = associations.frequent_fragment_sets(spark, data)
+    assert bag(found.select("n_fragments", "n_ids")) == {(2, 5): 6 * 500, (3, 5): 4 * 500, (4, 5): 500}
+
+    holdings = Holdings.of(spark.read.parquet(f"{data}/loaded_fragments.parquet"))
+    baskets, large = itemsets.baskets_and_large_sets(holdings, found)
+    assert baskets.selectExpr("max(size(later))").first()[0] == 4
+    shares = bag(large.selectExpr("spark_partition_id()"))
+    assert shares.total() == 2000 and len(shares) == spark.sparkContext.defaultParallelism
+
+
 def test_analogues_are_chained_without_pairing_them_all(spark):
     rows = spark.range(5000).selectExpr("string(id) AS id", "explode(array('a', 'b', string(id))) AS fragment_h4")
     sets = chemotypes(sets_by_id(rows))
     assert set_similarity.similarity_links(sets).count() == 4999
-    assert [table.count() for table in set_similarity.pairs_without_twins(sets)] == [0, 4999]
+    assert bag(set_similarity.SimilarityIndex.of(sets).sets.select("first")) == {("0",): 5000}
 
 
 def test_an_id_with_a_third_of_all_rows_is_never_gathered_or_paired(spark, without_broadcasts, tmp_path):
@@ -131,10 +188,14 @@ def test_long_chains_and_large_stars_are_single_components(spark, many_partition
     assert sorted(size for _, size in sizes.collect()) == [3001, 3001]
 
 
-def test_centres_wait_for_earlier_slices(spark, many_partitions):
-    chain = ["string(id) AS node", "id AS priority", "string(id - 1) AS earlier", "id - 1 AS earlier_priority"]
-    centres = exclusive_centres(spark.range(1, 40).where("id % 13 > 0").selectExpr(*chain))
-    assert bag(centres) == bag((str(no),) for no in range(39) if no % 13 % 2 == 0)
+@pytest.mark.parametrize("slice_nodes", [100, 10])
+def test_centres_wait_for_earlier_slices(spark, monkeypatch, slice_nodes):
+    monkeypatch.setattr(networks, "SLICE_NODES", slice_nodes)
+    tag = "struct({0} AS priority, string({0}) AS node) AS {1}".format
+    links = spark.range(39).where("id % 13 > 0").selectExpr(tag("id", "tag_a"), tag("id - 1", "tag_b"))
+    found = bag(certain_centres(spark.range(39).selectExpr(tag("id", "tag")), links))
+    centres = bag((str(no),) for no in range(39) if no % 13 % 2 == 0)
+    assert bag(zip(["0", "13", "26"])) < found <= centres and (found == centres) == (slice_nodes > 39)
 
 
 def test_deep_trees_are_climbed_to_their_roots(spark):

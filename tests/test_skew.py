@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringwright.operators import skew
 from ringwright.operators.ordering import number_rows, value_runs
 from ringwright.sources.scratch import materialize
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, session_setting
 
 ROWS = 120_000
 
@@ -45,6 +45,12 @@ def test_a_balanced_join_shares_out_a_hot_key(lopsided, many_partitions, columns
     assert largest_share(skew.balanced_join(rows, lookup, ["key"])) < 0.25
 
 
+def test_a_key_is_hot_by_its_share_and_not_by_its_rows(spark, lopsided, many_partitions):
+    assert skew.hot_keys(spark.range(10_000_000).selectExpr("id % 1000 AS key"), ["key"]) == {}
+    salts = skew.hot_keys(lopsided, ["key"])
+    assert len(salts) <= 2 and 8 <= max(salts.values()) <= sum(salts.values()) <= skew.SALTS_PER_TASK * 8
+
+
 def test_only_a_small_lookup_is_broadcast(spark, lopsided):
     small, large = (spark.range(size).withColumnRenamed("id", "key") for size in (10, 10**10))
     assert skew.is_small(small) and not skew.is_small(large) and not skew.is_small(large.join(large, "key"))
@@ -69,12 +75,12 @@ def test_rows_are_repeated_by_many_tasks(spark):
     assert largest_share(repeated) <= 2 / spark.sparkContext.defaultParallelism
 
 
-def test_large_files_are_not_shuffled_to_spread_them(spark, tmp_path, monkeypatch):
+def test_large_files_are_not_shuffled_to_spread_them(spark, tmp_path):
     spark.range(1000).write.parquet(f"{tmp_path}/a b%é")
     table = spark.read.parquet(f"{tmp_path}/a b%é")
     assert "RoundRobinPartitioning" in plan_of(skew.spread(table))
-    monkeypatch.setattr(skew, "SPLIT_BYTES", 10)
-    assert skew.spread(table) is table
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "10"):
+        assert skew.spread(table) is table
 
 
 def test_rows_are_numbered_across_the_slices_of_a_hot_group(lopsided, many_partitions):
