@@ -240,7 +240,7 @@ def _links(texts: DataFrame, sets: DataFrame, join: _SetJoin) -> DataFrame:
 
 
 def _grouped(texts: DataFrame, join: _SetJoin) -> DataFrame:
-    """Each document's key, ``doc_id``, ``size`` and ``n_links``, and as ``first`` the key and id that lead its group."""
+    """Each document's key, ``doc_id``, ``size`` and ``n_links``, and the key and id of its group's ``first``."""
     signed, identity = _signed(texts, join), [*DOCUMENT_KEY, "doc_id"]
     classes = (
         signed.where("size > 0")

@@ -144,7 +144,7 @@ class KneserNeyModel:
         return grams
 
     def _write_order(self, order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum and store a task's shard, and pass on its summary, earlier summaries and the blocks for the next order."""
+        """Sum and store a task's shard, and pass on all summaries and the blocks for the next order."""
         write = self._write_vocabulary if order == _VOCABULARY else partial(self._write_grams, order)
         summaries = []
 

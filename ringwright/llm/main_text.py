@@ -119,7 +119,7 @@ class _Extraction:
         return not (prose > whole / 2 and _holds(node, "h1", MAIN) or prose > 0.9 * whole and _holds(node, ARTICLE))
 
     def _visit(self, node: Node, term: Term, article: _Span | None, series: _Span | None, weight: int) -> None:
-        """An element stands for the ``article`` that it is in, or else for the ``series`` of sections that it is one of."""
+        """An element stands for the ``article`` that it is in, or else for its ``series`` of like sections."""
         if node.text:
             self._blocks.append((node.text, term.is_template and 2 * term.seen > self._wrapper.seen))
             return

@@ -137,7 +137,8 @@ def preference_pairs(
     sections = {f"{side}_turns": F.slice(side, F.col("shared") + 1, F.size(side)) for side in ("chosen", "rejected")}
     sections["prompt_turns"] = F.slice("chosen", 1, "shared")
     texts = (template.render(f"{section}_turns").alias(section) for section in _SECTIONS)
-    rendered = pairs.withColumns(sections).select("conv_id", "part", F.expr("shared AS n_shared_turns"), *texts, *sections)
+    shared = F.col("shared").alias("n_shared_turns")
+    rendered = pairs.withColumns(sections).select("conv_id", "part", shared, *texts, *sections)
     kept = ", ".join(f"{name} {kind}" for name, kind in rendered.drop(*sections).dtypes)
     tokenize = partial(_tokenize, template, read_byte_pair_tokenizer(tokenizer_path))
     is_trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)

@@ -258,7 +258,8 @@ def train_model(
         if 0 < is_toxic.sum() < len(is_toxic):
             model = _fit(texts, is_toxic, _chosen_features(sample, float(is_toxic.mean())), steps, seed)
         else:
-            model = _fit(texts, is_toxic, pa.table({"feature": np.zeros(0, np.int64), "evidence": np.zeros(0)}), 0, seed)
+            no_features = pa.table({"feature": np.zeros(0, np.int64), "evidence": np.zeros(0)})
+            model = _fit(texts, is_toxic, no_features, 0, seed)
     # Training saw both classes equally often; this restores their odds among all labels.
     model.weights["output_bias"] += log((n_toxic + 0.5) / (n_clean + 1))
     return model

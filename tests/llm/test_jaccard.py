@@ -46,7 +46,8 @@ def test_a_crowd_of_copies_is_tiled_and_each_link_counted_once(spark, as_if_huge
     monkeypatch.setattr(tiles, "MAX_STRIP_ROWS", 9)
     rng = random.Random(3)
     words = some_words(rng, 80)
-    texts = [" ".join([*words[:at], f"new{rng.randrange(2)}", *words[at + 1 :]]) for at in rng.choices(range(80), k=100)]
+    places = rng.choices(range(80), k=100)
+    texts = [" ".join([*words[:at], f"new{rng.randrange(2)}", *words[at + 1 :]]) for at in places]
     # These have 8, 10 and 13 shingles: the first two are exactly at the threshold.
     texts += [" ".join(f"w{at}" for at in range(count)) for count in (12, 14, 17)] + [texts[0]] * 50
     rows = list(enumerate(texts))
@@ -58,7 +59,8 @@ def test_odd_rows(spark):
     rows = [(None, long), (7, long + " more"), (1, "a b"), (1, "a b"), (2, "A  B"), (3, None), (4, None), (None, "own")]
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     groups = similar_groups(documents).select("doc_id", "component_id", "n_links")
-    assert bag(groups) == bag([(None, 7, 1), (7, 7, 1), *[(1, 1, 2)] * 2, (2, 1, 2), (3, 3, 0), (4, 4, 0), (None, None, 0)])
+    alone = [(3, 3, 0), (4, 4, 0), (None, None, 0)]
+    assert bag(groups) == bag([(None, 7, 1), (7, 7, 1), *[(1, 1, 2)] * 2, (2, 1, 2), *alone])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert bag(kept.select("doc_id", "text")) == bag([rows[1], rows[2], *rows[5:]])

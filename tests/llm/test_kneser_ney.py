@@ -19,7 +19,8 @@ class PlainModel:
 
     def __init__(self, texts, order: int):
         self.order, self.tokens = order, Counter(token for text in texts for token in [*words_of(text), END])
-        counts, self.followers, self.discounts = Counter(gram for text in texts for gram in self.grams(text)), defaultdict(dict), {}
+        self.followers, self.discounts = defaultdict(dict), {}
+        counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count

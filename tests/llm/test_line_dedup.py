@@ -53,7 +53,8 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
 def edited_corpus(seed: int, max_edits: int) -> list[tuple]:
     rng = random.Random(seed)
     lines = [prose(rng, 40)[:length] for length in range(10, 72, 2)]
-    texts = ["\n".join(edited(rng, line, rng.randrange(max_edits + 3)) for line in rng.choices(lines, k=6)) for _ in range(60)]
+    drawn = (rng.choices(lines, k=6) for _ in range(60))
+    texts = ["\n".join(edited(rng, line, rng.randrange(max_edits + 3)) for line in own) for own in drawn]
     return list(enumerate(texts + ODD_TEXTS + ODD_TEXTS))
 
 
@@ -115,5 +116,5 @@ def test_given_documents_keep_no_line_twice(spark, given_data):
     kept = [line for row in result for line in row.text.split("\n") if line.strip()]
     assert len(result) == len(before) and len(kept) == len(set(kept))
     for row in result:
-        staying = [line for number, line in enumerate(before[row.doc_id].split("\n")) if number not in row.removed_lines]
+        staying = [line for at, line in enumerate(before[row.doc_id].split("\n")) if at not in row.removed_lines]
         assert row.text == "\n".join(staying)

@@ -21,19 +21,22 @@ LAYOUTS = {
         {body}<div class=ad>{aside}</div><form><p>{aside}</form><section id="comments">{comments}</section></article>
         </main><aside>{aside}</aside><footer>{fixed}</footer>""",
     "named": """<div id=page class="with-sidebar"><div id=topNav>{menu}</div><div class="post post-{number}">{title}
-        <div class=entry>{body}</div></div><div class="comment-list">{comments}</div><div class=sidebar>{aside}</div></div>""",
+        <div class=entry>{body}</div></div><div class="comment-list">{comments}</div>
+        <div class=sidebar>{aside}</div></div>""",
     "obscure": """<div class=q1>{menu}</div>{banner}<div class=q2><div class=q3>{title}{body}<div class=q7>{fixed}</div>
         <div class=q8>{menu}</div></div><div class=q4>{comments}</div><div class=q5><p>{aside}</p></div></div>""",
     "nameless": "<div>{menu}</div>{banner}<div>{title}{body}</div><div>{comments}</div><div><p>{fixed}<p>{fixed}</div>",
     "tables": "<table><tr><td>{fixed}<tr><td>{menu}<td>{title}{body}<td>{aside}<tr><td>{fixed}</table>",
-    "form": "<form><nav>{menu}</nav><div class='layout sidebar-left'><main>{title}{body}</main><aside>{aside}</aside></div></form>",
+    "form": """<form><nav>{menu}</nav><div class='layout sidebar-left'><main>{title}{body}</main>
+        <aside>{aside}</aside></div></form>""",
 }
 
 
 def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
     """A page and its main text. Some articles are far shorter than what surrounds them."""
     blocks = [prose(rng, 5), *(prose(rng, rng.randrange(2, 80)) for _ in range(rng.randrange(1, 12)))]
-    shapes = ["<p>{}</p>", "<p>{}</p>", "<p>\n <i>{}</i>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    shapes = ["<p>{}</p>", "<p>{}</p>", "<p>\n <i>{}</i>", "<h2>{}</h2>"]
+    shapes += ["<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
     html = LAYOUTS[layout].format(
         title=f"<h1>{blocks[0]}</h1>",
         body="".join(rng.choice(shapes).format(block) for block in blocks[1:]),
@@ -77,7 +80,8 @@ def test_sites_of_many_layouts(spark, as_if_huge, monkeypatch):
 
 
 def test_versions_of_one_article_keep_what_they_share():
-    pages = [f"<article><p>{'Shared words. ' * 3}<p>{'More shared. ' * 3}<p>{'Version. ' * 5}{at}</article>" for at in range(5)]
+    shared = f"<p>{'Shared words. ' * 3}<p>{'More shared. ' * 3}"
+    pages = [f"<article>{shared}<p>{'Version. ' * 5}{at}</article>" for at in range(5)]
     assert page_text(pages[0], wrapper_of(*pages)).count("\n\n") == 2
 
 
@@ -100,7 +104,8 @@ def test_broken_and_unusual_markup(html, text):
 
 def test_odd_rows(spark):
     long = [f"paragraph {at}" for at in range(30_000)]
-    rows = [(None, None, "<p>a"), (1, "no url", None), (2, "http://a.example", ""), *[(3, "//A.example:80/x", "<p>b")] * 2]
+    rows = [(None, None, "<p>a"), (1, "no url", None), (2, "http://a.example", "")]
+    rows += [(3, "//A.example:80/x", "<p>b")] * 2
     rows += [(4, "http://a.example/long", "<p>".join(long)), (5, "http://b.example", "<div>" * 5_000 + "deep")]
     result = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)).selectExpr("*", "1 AS host"))
     expected = [(None, "a"), (1, ""), (2, ""), (3, "b"), (3, "b"), (4, "\n\n".join(long)), (5, "deep")]

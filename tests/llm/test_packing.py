@@ -32,8 +32,8 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple = ()) -> int:
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    choices = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads) if load + first <= capacity]
-    return min(fewest_bins(rest, capacity, choice) for choice in [*choices, (*loads, first)])
+    choices = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate([*loads, 0])]
+    return min(fewest_bins(rest, capacity, choice) for choice in choices if max(choice) <= capacity)
 
 
 def expected_pieces(library, rows, capacity: int):

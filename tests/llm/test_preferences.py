@@ -49,7 +49,7 @@ def test_matches_brute_force(spark, as_if_huge, library, part_turns):
         return [(rng.choice(["user", "assistant", "system"]), rng.choice(texts)) for _ in range(rng.randrange(most))]
 
     prompts = [some_turns(most) + some_turns(2) for most in [7] * 30 + [300]]
-    pairs = [([("user", "Hi"), *prompt, *some_turns(7)], [("user", "Hi"), *prompt, *some_turns(7)]) for prompt in prompts]
+    pairs = [[[("user", "Hi"), *prompt, *some_turns(7)] for _ in range(2)] for prompt in prompts]
     chosen, rejected = (
         [(conv_id, step * at, *turn) for conv_id, pair in enumerate(pairs) for at, turn in enumerate(pair[side])]
         for side, step in [(0, 1), (1, 10)]
@@ -65,7 +65,8 @@ def test_matches_brute_force(spark, as_if_huge, library, part_turns):
 
 def test_odd_rows(spark):
     ask, good, bad = (0, "user", "Why?"), (1, "assistant", "Because. " * 50_000), (1, "assistant", None)
-    chosen = [(1, *ask), (1, *good), (2, *ask), (2, *good), (3, *good), (None, *ask), (4, None, None, "b"), (4, None, None, "a")]
+    chosen = [(1, *ask), (1, *good), (2, *ask), (2, *good), (3, *good), (None, *ask)]
+    chosen += [(4, None, None, "b"), (4, None, None, "a")]
     rejected = [(1, *ask), (1, *bad), (2, *ask), (2, *good), (4, 5, "", "a")]
     rows = examples(spark, chosen, rejected)
     summary = [(row.conv_id, row.n_shared_turns, row.is_trainable) for row in rows]

@@ -27,7 +27,7 @@ def test_encodes_and_decodes_like_the_library(spark, model, library):
     texts += ["".join(rng.choices(pieces, k=30)) for _ in range(1_000)] + [" ".join(pieces), prose(rng, 50_000)]
     texts += ["".join(rng.choices(letters, k=300)) for letters in ("ab", "- ", "es ", "*/=", ".\n ") for _ in range(20)]
     documents = with_clashing_columns(spark.createDataFrame([(None, text) for text in texts], DOCUMENTS))
-    encoded = documents.select("text", model.encode("text").alias("ids")).withColumn("back", model.decode("ids")).collect()
+    encoded = documents.withColumn("ids", model.encode("text")).select("text", "ids", model.decode("ids")).collect()
     assert len(encoded) == len(texts)
     for text, ids, back in encoded:
         assert ids == library.encode(text or "")
@@ -58,7 +58,8 @@ def test_empty_table(spark, model):
 def test_given_documents(spark, given_data, library):
     def digests(doc_id, text):
         ids = library.encode(text)
-        return doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), library.decode(ids)))
+        parts = ",".join(map(str, ids)), library.decode(ids)
+        return doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in parts)
 
     expected = [digests(*row) for row in table_rows(given_data, "documents", "doc_id", "text")]
     assert bag(sentence_piece_digests(spark, given_data)) == bag(expected)

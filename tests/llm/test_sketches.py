@@ -35,8 +35,9 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
 def test_containment_between_very_unequal_texts(spark):
     rng = random.Random(5)
     quote, book, other = prose(rng, 800), prose(rng, 100_000), prose(rng, 800)
-    pairs = [(quote, f"{book} {quote}"), (f"{quote} {other}", f"{quote} {book}"), (other, book), (None, book), ("", None)]
-    whole, half, none, *empty = sketched(spark, pairs).select(SKETCHER.containment("a", "b"), resemblance("a", "b")).collect()
+    pairs = [(quote, f"{book} {quote}"), (f"{quote} {other}", f"{quote} {book}"), (other, book)]
+    sketches = sketched(spark, [*pairs, (None, book), ("", None)])
+    whole, half, none, *empty = sketches.select(SKETCHER.containment("a", "b"), resemblance("a", "b")).collect()
     assert whole[0] == 1 and whole[1] == pytest.approx(0.008, abs=0.003)
     assert half[0] == pytest.approx(0.5, abs=0.1)
     assert [none, *empty] == [(0, 0), (None, 0), (None, 1)]
