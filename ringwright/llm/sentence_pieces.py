@@ -37,6 +37,13 @@ _UNKNOWN_TEXT = " \u2047 "
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
+def _as_text(runs: pa.BinaryArray) -> pa.StringArray:
+    try:
+        return runs.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array(run.decode(errors="surrogateescape").translate(_STRAY_BYTES) for run in runs.to_pylist())
+
+
 class _PrefixTableEncoder:
     def __init__(self, model: "PieceModel"):
         self._ids, self._scores, self._byte_ids = model.ids, model.scores, model.byte_ids
@@ -117,11 +124,10 @@ class PieceModel:
         starts = offsets[:-1][np.diff(offsets) > 0]
         first_ids = ids.take(np.searchsorted(begins, starts, "right") - 1).to_numpy()
         added = starts[(data[starts] == 0x20) & ~np.isin(first_ids, [self.byte_ids[0x20], self.unknown_id])]
-        texts = arrays.binary_array(np.delete(data, added), offsets - np.searchsorted(added, offsets))
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array(text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in texts.to_pylist())
+        # Bytes on two sides of a control id, which has none itself, do not make one character.
+        cuts = np.union1d(offsets, begins[:-1][np.diff(begins) == 0])
+        runs = _as_text(arrays.binary_array(np.delete(data, added), cuts - np.searchsorted(added, cuts)))
+        return pc.binary_join(arrays.list_array(runs, np.diff(np.searchsorted(cuts, offsets))), "")
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the sentencepiece library makes of an array of ids. Null arrays and ids stand for nothing."""
