@@ -51,7 +51,6 @@ NETWORK_RATE = 0.02
 VECTOR_RATE = 0.5
 
 _WINDOWS_AT_ONCE = 256
-_COUNTING_SLICE_BYTES = 256 * 1024
 _FEATURE_COUNTS = "feature bigint, is_word boolean, toxic bigint, clean bigint"
 
 
@@ -176,27 +175,25 @@ def _sample(documents: DataFrame, verdicts: DataFrame, rows: int, chars: int, se
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each feature is."""
-    for batch in arrays.small_batches(batches, budget=_COUNTING_SLICE_BYTES):
+    """In how many words of toxic and of clean texts each feature is. A text's repeats of a word count once."""
+    for batch in arrays.small_batches(batches):
         words, is_toxic = _Words(batch["text"]), batch["toxic"].to_numpy()
-        pairs = np.unique(words.numbers.astype(np.int64) * len(batch) + arrays.owners(words.counts))
-        holders = np.bincount(pairs // len(batch))
+        uses = pc.unique(words.numbers.astype(np.int64) * len(batch) + arrays.owners(words.counts)).to_numpy()
+        by_class = np.bincount(2 * (uses // len(batch)) + is_toxic[uses % len(batch)], None, 2 * len(words.spellings))
         for is_word, spelling, hashes in words.features():
             features = pa.array(hashes.view(np.int64)).dictionary_encode()
-            text = (pairs % len(batch))[arrays.ranges(arrays.offsets_of(holders)[spelling], holders[spelling])]
-            cells = np.repeat(features.indices.to_numpy().astype(np.int64), holders[spelling]) * len(batch) + text
-            feature, text = np.divmod(pc.unique(cells).to_numpy(), len(batch))
-            counts = np.bincount(2 * feature + is_toxic[text], minlength=2 * len(features.dictionary))
+            clean, toxic = (np.bincount(features.indices, by_class[2 * spelling + label]) for label in (0, 1))
             known = {"feature": features.dictionary, "is_word": np.full(len(features.dictionary), is_word)}
-            yield pa.record_batch({**known, "toxic": counts[1::2], "clean": counts[::2]})
+            yield pa.record_batch({**known, "toxic": toxic.astype(np.int64), "clean": clean.astype(np.int64)})
 
 
-def _chosen_features(sample: DataFrame, toxic_share: float) -> pa.Table:
+def _chosen_features(sample: DataFrame) -> pa.Table:
     """The features that get a vector, each with its ``evidence`` for toxicity from 0 to 1."""
     counted = spread(sample).mapInArrow(_count_features, _FEATURE_COUNTS)
     counts = counted.groupBy("feature", "is_word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = materialize(counts.where(toxic + clean > 1), "features")
+    toxic_share = counts.agg((F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2)).first()[0] or 0.5
 
     def surprise(seen: Column, share: float) -> Column:
         return 2 * seen * F.ln(F.greatest(seen, F.lit(1)) / ((toxic + clean) * share))
@@ -256,7 +253,7 @@ def train_model(
         examples = sample.toArrow().sort_by([("toxic", "ascending"), ("turn", "ascending")])
         texts, is_toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
         if 0 < is_toxic.sum() < len(is_toxic):
-            model = _fit(texts, is_toxic, _chosen_features(sample, float(is_toxic.mean())), steps, seed)
+            model = _fit(texts, is_toxic, _chosen_features(sample), steps, seed)
         else:
             no_features = pa.table({"feature": np.zeros(0, np.int64), "evidence": np.zeros(0)})
             model = _fit(texts, is_toxic, no_features, 0, seed)
