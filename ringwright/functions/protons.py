@@ -93,6 +93,11 @@ def proton_counts(graph: str, site: str, unpaired_group: str) -> Column:
     return F.expr(let("takers", pyrrole_like, counts))
 
 
+def donors(graph: str, protons: str) -> Column:
+    """The numbers of the heteroatoms that have a hydrogen to pass on."""
+    return F.expr(f"filter({graph}.atoms, (x, i) -> {_one_of(MOBILE_ELEMENTS)} AND {protons}[i] > 0).no")
+
+
 def neutral_hydrogens(graph: str, kept: str, protons: str, conjugated_group: str) -> Column:
     """The hydrogens of the ``kept`` atoms once they are neutralised as far as can be.
 

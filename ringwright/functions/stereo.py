@@ -5,7 +5,7 @@ Both notations are first brought to the same marks:
 * ``hydrogens``: per atom, the stated hydrogen count or null;
 * ``centres``: an ``atom`` and the four atoms ``around`` it, ordered so that seen from the first
   the others run anticlockwise, with 0 for a hydrogen or lone pair;
-* ``sides``: for both ends of each double bond outside rings, its further neighbours, each ``up`` or not.
+* ``sides``: for both ends of each double bond outside rings, the neighbours at that ``end``, each ``up`` or not.
 """
 
 from collections.abc import Callable
@@ -37,7 +37,8 @@ def _centre(atom: str, around: str, mirrored: str) -> str:
 def _sides(bonds: str, near: str, is_up: Callable[[str], str]) -> str:
     """SQL for the ``sides`` of some bonds ``x``, given SQL for whether the neighbour ``no`` of an end is up."""
     ends = (
-        f"transform(array_remove({near}[{end} - 1].no, {far_end}), no -> named_struct('no', no, 'up', {is_up(end)}))"
+        f"""transform(array_remove({near}[{end} - 1].no, {far_end}),
+            no -> named_struct('no', no, 'end', {end}, 'up', {is_up(end)}))"""
         for end, far_end in (("x.a", "x.b"), ("x.b", "x.a"))
     )
     return f"transform(filter({bonds}, x -> x.type = {DOUBLE} AND x.system = 0), x -> array({', '.join(ends)}))"
@@ -120,13 +121,16 @@ def molfile_marks(text: str, graph: str, near: str) -> Column:
     return F.expr(let("lines", molfile_lines(text), let("points", points, let("wedges", wedges, marks))))
 
 
-def stereo_units(marks: str, kept: str, labels: str) -> Column:
+def stereo_units(marks: str, graph: str, kept: str, labels: str, donors: str) -> Column:
     """The marked centres and double bonds among the ``kept`` atoms.
 
     A unit's ``ties`` are its extra atoms, each a ``label`` and the ``atoms`` it is bonded to. A
     centre has one per equivalent order of its neighbours and a double bond one per pair of
     neighbours across it, so none depends on how the structure was written. A unit is ``doubtful``
     if two neighbours of one atom have the same label, as only then can its mark be meaningless.
+
+    A double bond whose carbon bears one of the ``donors`` of a hydrogen, as in an enol, is single in
+    another tautomer, and so has no lasting sides.
     """
 
     def alike(atoms: str) -> str:
@@ -150,7 +154,9 @@ def stereo_units(marks: str, kept: str, labels: str) -> Column:
     # An end tells its sides if each of its neighbours has one, and no two have the same.
     clear = f"filter({marks}.sides, x -> forall(x, side -> size(array_distinct(array_compact(side.up))) = size(side)))"
     ends = f"transform(x, side -> filter(side, atom -> array_contains({kept}, atom.no)))"
-    bonds = f"transform({clear}, x -> {let('ends', ends, bond)})"
+    fleeting = f"array_contains({donors}, atom.no) AND {graph}.atoms[atom.end - 1].element = 'C'"
+    lasting = f"filter({clear}, x -> NOT exists(flatten(x), atom -> {fleeting}))"
+    bonds = f"transform({lasting}, x -> {let('ends', ends, bond)})"
     return F.expr(f"filter(concat({centres}, {bonds}), unit -> unit IS NOT NULL)")
 
 

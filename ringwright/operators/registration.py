@@ -31,7 +31,8 @@ def _with_skeleton(frame: DataFrame) -> DataFrame:
             transform(graph.bonds, x -> named_struct(
                 'a', int(array_position(kept, x.a)), 'b', int(array_position(kept, x.b)), 'type', 0)),
             x -> x.a > 0 AND x.b > 0))"""
-    groups = [connected_groups(f"sites.{flag}", "graph.bonds").alias(flag) for flag in ("unpaired", "conjugated")]
+    along = {"unpaired": f"filter(graph.bonds, x -> x.type = {graph.AROMATIC})", "conjugated": "graph.bonds"}
+    groups = [connected_groups(f"sites.{flag}", F.expr(bonds)).alias(flag) for flag, bonds in along.items()]
     return with_computed(
         frame,
         hydrogen_atoms=protons.plain_hydrogens("graph", "near"),
@@ -52,7 +53,8 @@ def _with_true_units(frame: DataFrame) -> DataFrame:
     changes_key = "element_at(trial_keys, int(array_position(doubtful, i))) != element_at(trial_keys, -1)"
     return with_computed(
         frame,
-        marked=stereo.stereo_units("marks", "kept", "labels"),
+        donors=protons.donors("graph", "protons"),
+        marked=stereo.stereo_units("marks", "graph", "kept", "labels", "donors"),
         doubtful=F.expr("array_remove(transform(marked, (unit, i) -> if(unit.doubtful, i, -1)), -1)"),
         trials=F.expr(f"if(size(doubtful) > 0, {trials}, NULL)"),
         trial_keys=table_keys("trials"),

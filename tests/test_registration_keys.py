@@ -25,6 +25,7 @@ FLAT = r"""
     Cc1c[nH]cn1 Cc1cnc[nH]1 CC1=CNC=N1 Cc1c[nH]c[nH+]1
     Cn1ccnc1 CN1C=CN=C1
     c1cc[nH]c1 C1=CNC=C1
+    c1cc[nH]c1-c1cc[nH]c1 C1=CNC(=C1)C1=CNC=C1
     O=c1cc[nH]c(=O)[nH]1 Oc1ccnc(O)n1 O=C1C=CNC(=O)N1
     c1nnn[nH]1 c1nn[nH]n1 c1nnn[n-]1
     CC(N)=O CC(O)=N
@@ -68,6 +69,12 @@ STEREO = r"""
 
     CC(C)=CF C/C(C)=C/F
 
+    CCC(C)=O C/C=C(/C)O C/C=C(\C)O
+
+    CC=NO
+    C/C=N/O
+    C/C=N\O
+
     CC1CCCCC1 C[C@H]1CCCCC1
 
     CC1CCC(C)CC1 C[C@H]1CCC(C)CC1
