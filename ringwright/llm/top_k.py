@@ -27,15 +27,21 @@ _MATCHES = "query_no bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of each component. One that is null, not finite or beyond 32 bits becomes null."""
+    """``floor(scale * x)`` of each component. One that is null, not finite or beyond a bigint becomes null."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**32, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
 
+def _exact_type(queries: np.ndarray, vectors: np.ndarray, factor: int = 1) -> type:
+    """Floats, if they hold so many times any score exactly, and else Python's integers."""
+    reach = np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)
+    return float if (reach.max() + 1) * factor < 2**52 else object
+
+
 class SortedLists:
     """The vectors of a shard as one list of (value, row) per dimension, by rising value."""
 
@@ -47,11 +53,10 @@ class SortedLists:
         """Which of its ``allowed`` rows are each query's best k, and how deep the lists were read for that.
 
         Bounds are multiplied by the number of rows and lessened by the row's number, which settles
-        ties for the earlier row. They are floats while those are exact, and else Python's integers.
+        ties for the earlier row.
         """
         count, dimensions = self._values.shape
-        reach = np.abs(queries).astype(float) @ np.abs(self._values).max(axis=0).astype(float)
-        exact = float if (reach.max() + 1) * count < 2**52 else object
+        exact = _exact_type(queries, self._values[[0, -1]], count)
         weights = queries.astype(exact) * count
         read, unread = np.zeros((count, dimensions), exact), np.ones((count, dimensions), exact)
         contenders, depth = allowed.copy(), 0
@@ -87,19 +92,21 @@ def _search_shard(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         candidates = candidates.sort_by("vec_id")
         vec_id, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
         lists, weights = SortedLists(vectors), _matrix(queries["vector"], vectors.shape[1])
+        exact = _exact_type(weights, vectors)
         for part in np.array_split(np.arange(len(queries)), ceil(len(queries) / QUERIES_AT_ONCE)):
             query, row = np.nonzero(lists.leaders(weights[part], query_id[part, None] != vec_id, k)[0])
-            found.append([part[query], vec_id[row], np.vecdot(weights[part[query]], vectors[row])])
+            scores = (weights[part[query]].astype(exact) * vectors[row].astype(exact)).sum(axis=1)
+            found.append([part[query], vec_id[row], scores.clip(-(2**63), 2**63 - 1).astype(np.int64)])
     query, match, score = np.concatenate(found, axis=1)
     asked = {"query_no": queries["row_no"].take(query), "query_id": query_id[query]}
     return pa.table({**asked, "vec_id": match, "score": score})
 
 
 def _usable(vectors: DataFrame, label: str) -> DataFrame:
-    """The numbered rows that take part. With squared lengths below 2**63, every score fits a bigint."""
+    """The rows that take part, numbered."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-    fitting = rows.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 9.2e18")
-    return materialize(fitting.withColumn("row_no", F.monotonically_increasing_id()), label)
+    filled = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return materialize(filled.withColumn("row_no", F.monotonically_increasing_id()), label)
 
 
 def _in_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
@@ -114,9 +121,9 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. The score is
     the inner product, ties go to the smaller id, and a query never matches its own id.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector's product
-    with itself does not fit a bigint. Shorter vectors are filled up with zeros. Repeated rows
-    each ask and match by themselves. If either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. Shorter vectors are filled up
+    with zeros, and a score beyond a bigint is given as its limit. Repeated rows each ask and match
+    by themselves. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

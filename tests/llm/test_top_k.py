@@ -13,7 +13,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def brute_force(queries, candidates, k: int):
     def usable(rows):
-        return [row for row in rows if None not in row and None not in row[1] and sum(x * x for x in row[1]) < 2**63]
+        return [row for row in rows if None not in row and None not in row[1]]
 
     for query_id, query in usable(queries):
         others = [(vec_id, vector) for vec_id, vector in usable(candidates) if vec_id != query_id]
@@ -27,7 +27,8 @@ def test_matches_brute_force(spark, monkeypatch, largest, k):
     monkeypatch.setattr(top_k, "BLOCK_QUERIES", 15)
     rng = random.Random(k)
     rows = [(vec_id, [rng.randint(-largest, largest) for _ in range(6)]) for vec_id in range(-20, 180)]
-    odd = [(None, [1]), (200, None), (201, [1, None]), (202, []), (203, [7]), (204, [1] * 9), (205, [2**40]), rows[0]]
+    odd = [(None, [1]), (200, None), (201, [1, None]), (202, []), (203, [7]), (204, [1] * 9), rows[0]]
+    odd += [(205, [2**61 // max(largest, 7) + 1])]
     rows += odd + [(vec_id, rows[5][1]) for vec_id in range(300, 400)]
     frames = [with_clashing_columns(spark.createDataFrame(part, VECTORS)) for part in (rows[::9] + odd, rows)]
     assert bag(top_k.top_matches(*frames, k)) == bag(brute_force(rows[::9] + odd, rows, k))
@@ -45,6 +46,12 @@ def test_quantized_components(spark):
     assert floats.select(top_k.quantized("x")).first()[0] == [512, -1, None, None, None, None]
 
 
+def test_a_score_beyond_a_bigint_is_its_limit(spark):
+    vectors = spark.createDataFrame([(1, [2**40]), (2, [2**40]), (3, [-(2**40)])], VECTORS)
+    matches = top_k.top_matches(vectors.where("vec_id = 1"), vectors)
+    assert bag(matches) == bag([(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))])
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], VECTORS), spark.createDataFrame([(1, [1])], VECTORS)
     assert [top_k.top_matches(*sides).count() for sides in [(none, one), (one, none), (one, one)]] == [0, 0, 0]
