@@ -2,7 +2,7 @@
 
 A word enters the network as its own vector beside the sum of the vectors of its character
 n-grams, so unseen forms of an insult still count. A text is read in overlapping windows, whose
-verdicts are pooled: a doubtful word among many clean windows counts little, and a plainly toxic
+logits are pooled: a doubtful word among many clean windows counts little, and a plainly toxic
 window decides a text of any length. So labels of whole documents can train the network.
 
 Spark draws a bounded sample of labelled texts, picks the words and n-grams that get a vector, and
@@ -151,15 +151,15 @@ class ToxicityModel:
         return documents.where(self.probability("text") < threshold)
 
 
-def _verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _usable_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One ``toxic`` for each labelled document."""
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    return verdicts.join(documents.select("doc_id"), "doc_id", "semi")
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    return usable.join(documents.select("doc_id"), "doc_id", "semi")
 
 
-def _sample(documents: DataFrame, verdicts: DataFrame, rows: int, chars: int, seed: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, rows: int, chars: int, seed: int) -> DataFrame:
     """Different whole texts with their ``toxic``, as many per class as the bounds allow."""
-    ordered = verdicts.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw")
+    ordered = labels.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw")
     drawn = ordered.where("toxic = 0").limit(rows).union(ordered.where("toxic = 1").limit(rows))
     texts = (
         documents.select("doc_id", F.nvl("text", F.lit("")).alias("text"))
@@ -247,9 +247,9 @@ def train_model(
     below a half if there are none at all.
     """
     with intermediate_tables(documents.sparkSession):
-        verdicts = materialize(_verdicts(documents, labels), "verdicts")
-        n_clean, n_toxic = verdicts.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
-        sample = materialize(_sample(documents, verdicts, max_rows_per_class, max_chars_per_class, seed), "examples")
+        labels = materialize(_usable_labels(documents, labels), "labels")
+        n_clean, n_toxic = labels.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+        sample = materialize(_sample(documents, labels, max_rows_per_class, max_chars_per_class, seed), "examples")
         examples = sample.toArrow().sort_by([("toxic", "ascending"), ("turn", "ascending")])
         texts, is_toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
         if 0 < is_toxic.sum() < len(is_toxic):
