@@ -1,16 +1,20 @@
 """From raw documents to packed training sequences: drop toxic ones, repeated lines and near copies, then pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+As a program: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwright.llm.jaccard import drop_near_duplicates
 from ringwright.llm.jobs import BYTE_PAIR_TOKENIZER, read_corpus_table, toxicity_model
 from ringwright.llm.line_dedup import without_repeated_lines
-from ringwright.llm.packing import pack_pieces, token_pieces
+from ringwright.llm.packing import pack_pieces, packed_sequences, token_pieces
 from ringwright.llm.tokens import tokenizer_file
-from ringwright.sources.scratch import materialize
+from ringwright.sources.scratch import intermediate_tables, materialize
+from ringwright.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,3 +51,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the Parquet table to replace with the sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("ringwright corpus pipeline").getOrCreate()
+    with intermediate_tables(spark):
+        write_table(packed_sequences(run(spark, arguments.data)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
