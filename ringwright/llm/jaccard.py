@@ -213,12 +213,23 @@ def _neighbourhoods(sets: DataFrame, join: _SetJoin) -> DataFrame:
 
 
 def _tiles(members: DataFrame, details: DataFrame, bytes_per_shingle: float) -> DataFrame:
-    """The members of the bands that can hold a pair, with their details, dealt into tiles."""
+    """The members of the bands that can hold a pair, with their details, dealt into tiles.
+
+    Two long near copies can be together under thousands of leaders, so of bands with the same
+    members only the first is kept.
+    """
     bands = members.groupBy(*_BAND).agg(
-        F.count("*").alias("members"), F.max(F.when(~F.col("is_guest"), F.col("size"))).alias("largest")
+        F.count("*").alias("members"),
+        F.max(F.when(~F.col("is_guest"), F.col("size"))).alias("largest"),
+        F.struct(F.min("set_id"), F.bit_xor(F.xxhash64("set_id"))).alias("company"),
+    )
+    bands = (
+        bands.where("members > 1 AND largest IS NOT NULL")
+        .groupBy("band", "members", "largest", "company")
+        .agg(F.min("leader").alias("leader"))
+        .withColumn("strips", strip_count(F.col("members"), F.col("largest") * float(bytes_per_shingle)))
     )
-    strips = strip_count(F.col("members"), F.col("largest") * float(bytes_per_shingle))
-    bands = materialize(bands.where("members > 1 AND largest IS NOT NULL").withColumn("strips", strips), "bands")
+    bands = materialize(bands.drop("company"), "bands")
     stripped = balanced_join(members, bands.select(*_BAND, "strips"), _BAND, hot=heaviest_keys(bands, _BAND, "members"))
     return in_tiles(stripped.join(details, "set_id"), _BAND, "set_id")
 
