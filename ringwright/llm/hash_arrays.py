@@ -1,8 +1,9 @@
 """Tables from 64-bit hashes to rows of counts, stored as sorted arrays that workers map into memory.
 
 A table is a file per shard. The leading bits of a hash pick a short run of the sorted array and
-are not stored; the bits after them are. Equal rows of counts are stored once, so an entry with
-32 stored bits takes six or seven bytes, and a missing hash is mistaken about once in 10**8 times.
+are not stored; the bits after them are. Equal rows of counts are stored once, and the commonest are
+named by one byte. So an entry with 32 stored bits takes a little over five bytes, and a missing
+hash is mistaken about once in 10**8 times.
 """
 
 import uuid
@@ -22,6 +23,8 @@ MAX_MAPPED_SHARDS = 8_192
 
 # Runs hold 2**_RUN_BITS entries on average at most.
 _RUN_BITS = 5
+# The code of the entries whose rows are too rare for a byte. They are listed apart, by their places.
+_RARE = 255
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:
@@ -49,19 +52,25 @@ def _file_system(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def write_shard(folder: str, table: str, shard: int, hashes: np.ndarray, counts: list[np.ndarray], stored: type) -> None:
+def write_shard(
+    folder: str, table: str, shard: int, hashes: np.ndarray, counts: list[np.ndarray], stored: type
+) -> None:
     """Store rising hashes with their counts. The file appears whole, so a task may be lost or run twice."""
     runs = 2 ** max(1, len(hashes).bit_length() - _RUN_BITS)
     run, rest = _run_and_rest(hashes, runs, np.dtype(stored))
-    # Row 0 is all zeros, for the hashes that are missing.
-    codes = pa.array(row_hashes(*counts)).dictionary_encode().indices.to_numpy() + 1
+    # Rows are numbered from the commonest on. Row 0 is all zeros, for the hashes that are missing.
+    kinds = pa.array(row_hashes(*counts)).dictionary_encode().indices.to_numpy()
+    codes = narrowed(np.argsort(np.argsort(-np.bincount(kinds), kind="stable")) + 1)[kinds]
+    rare = np.flatnonzero(codes >= _RARE)
     rows = np.zeros((codes.max(initial=0) + 1, len(counts)), np.uint64)
     for number, column in enumerate(counts):
         rows[codes, number] = column
     parts = {
         "starts": narrowed(np.searchsorted(run, np.arange(runs + 1))),
         "rests": np.append(rest, stored(0)),
-        "codes": narrowed(np.append(codes, 0)),
+        "codes": np.append(np.minimum(codes, _RARE).astype(np.uint8), np.uint8(0)),
+        "rare_places": narrowed(rare),
+        "rare_codes": codes[rare],
         "rows": narrowed(rows.ravel()),
     }
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
@@ -92,7 +101,7 @@ class MappedTable:
             return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
-        starts, rests, codes, rows = self._mapped(shard)
+        starts, rests, codes, rare_places, rare_codes, rows = self._mapped(shard)
         run, rest = _run_and_rest(hashes, len(starts) - 1, rests.dtype)
         at, stop = starts[run].astype(np.int64), starts[run + 1].astype(np.int64)
         left = stop - at
@@ -100,7 +109,10 @@ class MappedTable:
             half = left >> 1
             at += half * (rests[at + half] <= rest)
             left -= half
-        return rows.reshape(-1, self._width).take(codes[at] * ((at < stop) & (rests[at] == rest)), axis=0)
+        code = codes[at].astype(np.int64) * ((at < stop) & (rests[at] == rest))
+        rare = np.flatnonzero(code == _RARE)
+        code[rare] = rare_codes[np.searchsorted(rare_places, at[rare].astype(rare_places.dtype))]
+        return rows.reshape(-1, self._width).take(code, axis=0)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash; zeros if it is missing."""
