@@ -68,6 +68,11 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes between consecutive offsets as an Arrow column."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]

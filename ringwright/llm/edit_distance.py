@@ -6,7 +6,7 @@ See Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit d
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ringwright.llm.arrays import offsets_of, owners
+from ringwright.llm.arrays import code_points, offsets_of, owners
 
 # The band of 2 * edits + 1 diagonals has to fit one machine word.
 MAX_EDITS = 31
@@ -21,7 +21,7 @@ class EditVerifier:
     def __init__(self, texts: list[str], max_edits: int):
         self.max_edits = max_edits
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        letters, text_of = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), owners(self.lengths)
+        letters, text_of = code_points("".join(texts)), owners(self.lengths)
 
         # A margin around each text lets the band reach past its ends without matching anything.
         margin = max_edits + 1

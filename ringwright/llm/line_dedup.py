@@ -3,7 +3,8 @@
 Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). If a line has
 one segment more than there may be edits, then any close line holds one of them unchanged, near
 its old place. So only hashes of segments are joined, and only the few lines that share one have
-their text fetched and their edit distance checked.
+their text fetched and their edit distance checked. Where very many lines share a segment, as
+those from one template do, they are split by the rest of their text, and then into tiles.
 """
 
 from collections.abc import Iterator
@@ -86,6 +87,19 @@ class _SegmentJoin:
                 }
             )
 
+    def letter_class_hashes(self, lines: pa.Array) -> pa.ListArray:
+        """For each line and class of letters, a hash of its letters of that class in order.
+
+        An edit touches two classes at most, and there is one class more than all edits can touch.
+        So close lines agree in one of these hashes, each of which draws on the whole line.
+        """
+        classes, letters = 2 * self.max_edits + 1, arrays.code_points("".join(lines.to_pylist()))
+        cells = arrays.owners(pc.utf8_length(lines).to_numpy()) * classes + letters % classes
+        sizes = np.bincount(cells, minlength=len(lines) * classes) * letters.itemsize
+        by_class = letters[np.argsort(cells, kind="stable")].view(np.uint8)
+        hashes = arrays.span_hashes(by_class, arrays.offsets_of(sizes)[:-1], sizes)
+        return arrays.list_array(hashes.view(np.int64), np.full(len(lines), classes))
+
     def _have_close_predecessor(self, rows: pa.RecordBatch, tile_sizes: np.ndarray) -> np.ndarray:
         """Whether each line is close to an earlier one of its tile.
 
@@ -116,44 +130,55 @@ class _SegmentJoin:
                 yield pa.record_batch({"line_id": repeats.unique()})
 
 
-def _shared_keys(firsts: DataFrame, max_edits: int) -> DataFrame:
-    """For each ``line_id`` that has any, the ``entries`` under which a segment meets another line."""
-    entries = firsts.select("line_id", "length", F.posexplode("keys").alias("probe_no", "key")).select(
-        "key", "line_id", "length", (F.col("probe_no") <= max_edits).alias("is_segment")
-    )
+def _under_shared_keys(entries: DataFrame) -> DataFrame:
+    """The entries of the keys under which a segment meets another line, each with its key's number of ``strips``."""
     buckets = entries.groupBy("key").agg(
         F.count("*").alias("lines"), F.max(F.when(F.col("is_segment"), F.col("length"))).alias("longest")
     )
     strips = strip_count(F.col("lines"), F.col("longest")).alias("strips")
-    shared = materialize(buckets.where("lines > 1 AND longest IS NOT NULL").select("key", "lines", strips), "segments")
+    shared = materialize(buckets.where("lines > 1 AND longest IS NOT NULL").select("key", "lines", strips), "keys")
     hot = heaviest_keys(shared, ["key"], "lines")
-    met = balanced_join(entries.drop("length"), shared.drop("lines"), ["key"], hot=hot)
-    return met.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
-
+    return balanced_join(entries.drop("length"), shared.drop("lines"), ["key"], hot=hot)
 
-def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
-    """For each document that has any, the numbers of its ``originals``: the lines that repeat no earlier one."""
-    lines = spread(texts).mapInArrow(join.describe_lines, _LINES)
-    firsts = lines.groupBy("digest").agg(F.min(F.struct(*_POSITION, "length", "keys")).alias("first"))
-    firsts = materialize(firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"), "lines")
-    positions = firsts.select("line_id", *_POSITION)
 
-    suspects = (
-        _shared_keys(firsts, join.max_edits)
-        .join(positions, "line_id")
+def _suspects(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+    """The lines that share a key with another: position, ``line_id``, the ``line`` itself, and those ``entries``."""
+    entries = firsts.select("line_id", "length", F.posexplode("keys").alias("probe_no", "key"))
+    wanted = (
+        _under_shared_keys(entries.withColumn("is_segment", F.col("probe_no") <= max_edits).drop("probe_no"))
+        .groupBy("line_id")
+        .agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
+        .join(firsts.select("line_id", *_POSITION), "line_id")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("line_id", "line_no", "entries")).alias("suspects"))
+        .agg(F.collect_list(F.struct("line_id", "line_no", "entries")).alias("wanted"))
     )
-    entries = (
-        texts.join(suspects, DOCUMENT_KEY)
+    return (
+        texts.join(wanted, DOCUMENT_KEY)
         .withColumn("lines", F.split("text", "\n"))
-        .select(*DOCUMENT_KEY, "lines", F.inline("suspects"))
+        .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
         .select(*_POSITION, "line_id", "entries", F.get("lines", "line_no").alias("line"))
         .dropDuplicates(_POSITION)
-        .select(*_POSITION, "line_id", "line", F.inline("entries"))
     )
-    repeats = in_tiles(entries, ["key"], "line_id", _POSITION).mapInArrow(join.near_repeats, "line_id bigint")
-    originals = positions.join(repeats, "line_id", "anti")
+
+
+def _near_repeats(suspects: DataFrame, join: _SegmentJoin) -> DataFrame:
+    """The ``line_id`` of the stored suspects that are close to an earlier line."""
+    entries = suspects.select(*_POSITION, "line_id", "line", F.inline("entries"))
+    if not (crowded := entries.where("strips > 1").drop("strips")).isEmpty():
+        hashes = F.posexplode(arrays.map_texts("line", lambda: join.letter_class_hashes, "array<bigint>"))
+        finer = crowded.select("*", hashes).withColumn("key", F.xxhash64("key", "pos", "col")).drop("pos", "col")
+        finer = _under_shared_keys(finer.withColumn("length", F.length("line")))
+        entries = entries.where("strips = 1").unionByName(finer)
+    return in_tiles(entries, ["key"], "line_id", _POSITION).mapInArrow(join.near_repeats, "line_id bigint")
+
+
+def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
+    """For each document that has any, the numbers of its ``originals``: the lines that repeat no earlier one."""
+    lines = spread(texts).mapInArrow(join.describe_lines, _LINES)
+    firsts = lines.groupBy("digest").agg(F.min(F.struct(*_POSITION, "length", "keys")).alias("first"))
+    firsts = materialize(firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"), "lines")
+    suspects = materialize(_suspects(texts, firsts, join.max_edits), "suspect-lines")
+    originals = firsts.select("line_id", *_POSITION).join(_near_repeats(suspects, join), "line_id", "anti")
     return originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("originals"))
 
 

@@ -71,7 +71,7 @@ class _Words:
 
         # With a space at both ends of each spelling, n-grams tell beginnings and endings.
         framed = np.insert(data, np.repeat(offsets, 2)[1:-1], 0x20).tobytes().decode()
-        letters = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64)
+        letters = arrays.code_points(framed).astype(np.uint64)
         sizes, hashes = pc.utf8_length(self.spellings).to_numpy() + 2, letters
         for length in range(2, LONGEST_STEM + 1):
             hashes = hashes[:-1] * arrays.GOLDEN + letters[length - 1 :]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ringwright.llm import tiles
+from ringwright.llm import line_dedup, tiles
 from ringwright.llm.edit_distance import EditVerifier
 from ringwright.llm.jobs import deduplicated_lines
 from ringwright.llm.line_dedup import dedup_lines, without_repeated_lines
@@ -84,6 +84,21 @@ def test_crowded_segments_are_tiled_without_losing_a_match(spark, as_if_huge, mo
     assert dict(result.select("doc_id", "text").collect()) == brute_force(rows, 3, 32)
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    rng, pairs = random.Random(19), []
+
+    def counting_tiles(*arguments):
+        tiled = tiles.in_tiles(*arguments)
+        pairs.append(tiled.groupBy("key", "tile").count().selectExpr("sum(count * count)").first()[0])
+        return tiled
+
+    monkeypatch.setattr(line_dedup, "in_tiles", counting_tiles)
+    lines = [f"This page was last changed by our reader {prose(rng, 30)[:60]}" for _ in range(20_000)]
+    result = dedup_lines(spark.createDataFrame(list(enumerate([*lines, lines[5][:-2] + "!"])), DOCUMENTS))
+    assert [row.doc_id for row in result.where("size(removed_lines) > 0").collect()] == [len(lines)]
+    assert pairs[0] < len(lines) ** 2 / 100
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 6_000)
     rows = [(None, "shared\nonly here", 1), (1, f"shared\n\n{long}", 2), (2, f"X{long[1:-1]}\n \nend", 3)]
