@@ -121,10 +121,10 @@ class _SetJoin:
         yield from _stripe_rows({number: stripe for number, stripe in stripes if stripe.any()})
 
     def _prefix(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """So many of a set's rarest shingles that the prefix of every similar set holds one of them."""
+        """So many of a set's shingles, from the rarest on, that the prefix of every similar set holds one of them."""
         spare = len(shingles) * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator
         order = counts[_counter_of(shingles)].astype(np.int64) << 31 | np.arange(len(shingles))
-        return shingles[np.partition(order, spare)[: spare + 1] & (2**31 - 1)] if len(shingles) else shingles
+        return shingles[np.sort(order)[: spare + 1] & (2**31 - 1)]
 
     def sign(self, counts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -203,10 +203,20 @@ def _signed(texts: DataFrame, join: _SetJoin) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame, join: _SetJoin) -> DataFrame:
-    """The members of each leader's size bands. A set is also a guest in the band above its own."""
-    entries = sets.select("set_id", "size", F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("holders"))
-    shared = materialize(holders.where("holders > 1"), "shared-shingles")
+    """The members of each leader's size bands. A set is also a guest in the band above its own.
+
+    The smaller set of a pair must share more of itself, so their rarest common shingle comes early
+    in its prefix. A shingle that is early in none makes no neighbourhood, however many hold it.
+    """
+    entries = sets.select("set_id", "size", F.posexplode("prefix").alias("rank", "shingle"))
+    share = (1 - join.threshold) / (1 + join.threshold)
+    holders = entries.groupBy("shingle").agg(
+        F.min("set_id").alias("leader"),
+        F.count("*").alias("holders"),
+        F.expr(f"bool_or({share.denominator}L * rank <= {share.numerator}L * size) AS is_early"),
+    )
+    shared = materialize(holders.where("holders > 1 AND is_early").drop("is_early"), "shared-shingles")
+    entries = entries.drop("rank")
     led = balanced_join(entries, shared.drop("holders"), ["shingle"], hot=heaviest_keys(shared, ["shingle"], "holders"))
     members = led.select("leader", "set_id", "size").distinct().withColumn("is_guest", F.explode(F.lit([False, True])))
     return members.withColumn("band", join.size_band(F.col("size")) + F.col("is_guest").cast("int"))
