@@ -224,7 +224,7 @@ class Selection:
 
 @dataclass(frozen=True)
 class SimilarityIndex:
-    """Stored entries, from which similar pairs flow straight into an aggregation without being stored.
+    """The entries of some sets, from which similar pairs flow straight into an aggregation without being stored.
 
     Twins have the same size and differ only in fragments that no other set holds, as do molecules
     with the same rings on different linkers. They are equally similar to every other set, so only
