@@ -104,9 +104,9 @@ class BytePairEncoder:
         starts_call = ~self._begins_word(np.frombuffer(text, np.uint8), offsets)[offsets[:-1]]
         starts_call[::_WORDS_PER_CALL] = True
         calls = (text[start:stop].decode() for start, stop in pairwise([*offsets[:-1][starts_call], len(text)]))
-        ids = np.fromiter(
-            chain.from_iterable(self._tokenizer.encode(call, add_special_tokens=False).ids for call in calls), ID_TYPE
-        )
+        # This form works out no character offsets, and with a single text it stays on the task's own core.
+        encodings = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         ends = np.searchsorted(offsets_of(self._bytes_of_id[ids]), offsets) * ID_TYPE.itemsize
         return binary_array(ids, ends).to_numpy(zero_copy_only=False).tolist()
 
