@@ -109,13 +109,14 @@ class _Extraction:
         self._visit(page, wrapper, None, None, 1)
 
     def _is_furniture(self, node: Node, term: Term, in_article: bool) -> bool:
+        """An element that holds most of the prose frames the page, even with many links or a misleading name."""
+        prose, whole = ((part.chars - part.link_chars) / part.seen for part in (term, self._wrapper))
         if node.role != FURNITURE:
-            is_box = node.tag in ("ol", "ul") or node.tag not in _RUNNING_TEXT
-            return is_box and not node.role and term.link_chars > MAX_LINK_SHARE * term.chars and not _holds(node, "h1")
+            is_box = not node.role and (node.tag in ("ol", "ul") or node.tag not in _RUNNING_TEXT)
+            is_linked = is_box and term.link_chars > MAX_LINK_SHARE * term.chars
+            return is_linked and prose <= whole / 2 and not _holds(node, "h1")
         if in_article:
             return not _holds(node, "h1")
-        # Whatever its name, an element that holds most of the prose along with the headline frames the page.
-        prose, whole = ((part.chars - part.link_chars) / part.seen for part in (term, self._wrapper))
         return not (prose > whole / 2 and _holds(node, "h1", MAIN) or prose > 0.9 * whole and _holds(node, ARTICLE))
 
     def _visit(self, node: Node, term: Term, article: _Span | None, series: _Span | None, weight: int) -> None:

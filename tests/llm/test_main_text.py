@@ -93,10 +93,11 @@ def test_versions_of_one_article_keep_what_they_share():
         ("<p title='a>b'>x<!-- <p>no --><script>var t='</p>'</script>y<span class=ad>buy</span>z", "xyz"),
         ("<article><p hidden>no<p>yes</div></span><style>p{}", "yes"),
         ("<article><header><h1>T</h1></header><section><p>a</section><section><p>b</section>", "T\n\na\n\nb"),
+        ("<div><div>" + "<a href=/>link</a>" * 99 + "</div><p>short</div>", "short"),
         ("<nav>menu</nav><footer>foot</footer>", ""),
         ("<div>" * 5_000 + "deep<p>er<a href=", "deep\n\ner"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_broken_and_unusual_markup(html, text):
     assert page_text(html) == text
