@@ -21,7 +21,7 @@ _CACHED_GRAPHS = 4_096
 
 
 def _distinct(group: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    _, firsts = np.unique(scramble(group) + code, return_index=True)
+    _, firsts = np.unique(scramble(group) + scramble(code), return_index=True)
     return group[firsts], code[firsts]
 
 
