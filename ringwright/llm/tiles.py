@@ -33,14 +33,14 @@ def in_tiles(members: DataFrame, group: Sequence[str], member: str, order: Seque
     two members of a group in exactly one tile.
     """
     own, other = F.pmod(F.xxhash64(member), "strips"), F.col("other_strip")
+    low, high = F.least(own, other), F.greatest(own, other)
     placed = members.withColumn("other_strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1))).withColumns(
-        {
-            "tile": F.least(own, other) * F.col("strips") + F.greatest(own, other),
-            "side": F.signum(own - other).cast("tinyint"),
-        }
+        {"tile": F.shiftright(high * (high + 1), 1) + low, "side": F.signum(own - other).cast("tinyint")}
     )
-    # A tile is quick to read and slow to compare, so adaptive execution must not merge them by size.
-    dealt = placed.drop("strips", "other_strip").repartition(shuffle_tasks(members), *group, "tile")
+    # A group's tiles go to the tasks in turn. They are quick to read and slow to compare, so tasks are not merged.
+    tasks = shuffle_tasks(members)
+    task = F.pmod(F.hash(*group) + F.col("tile"), F.lit(tasks)).cast("int")
+    dealt = placed.drop("strips", "other_strip").repartitionById(tasks, task)
     return dealt.sortWithinPartitions(*group, "tile", *order)
 
 
