@@ -11,10 +11,18 @@ from ringwright.llm.arrays import code_points, offsets_of, owners
 # The band of 2 * edits + 1 diagonals has to fit one machine word.
 MAX_EDITS = 31
 
+_COLUMNS_AT_ONCE = 2_048
 _LETTER_CLASSES = 32
 _NO_LETTER = 2**32 - 1
 
 
+def _next_column(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From where letters are equal and a column rises and falls: the same of the next, and its level diagonals."""
+    level = (((equal & rises) + rises) ^ rises) | equal | falls
+    rises_across, falls_across = falls | ~(level | rises), level & rises
+    return falls_across | ~((level >> 1) | rises_across), (level >> 1) & rises_across, level
+
+
 class EditVerifier:
     """Tells which pairs of some texts are at most ``max_edits`` insertions, deletions and replacements apart."""
 
@@ -47,6 +55,7 @@ class EditVerifier:
 
         Bit k of a word stands for the diagonal k - max_edits of the distance table. The distance
         never falls along the diagonal that ends in the table's corner, so hopeless pairs leave early.
+        Once few are left, each tries many columns at once and skips those that change nothing.
         """
         limit, swap = self.max_edits, self.lengths[first] < self.lengths[second]
         longer, shorter = np.where(swap, second, first), np.where(swap, first, second)
@@ -55,20 +64,22 @@ class EditVerifier:
         bits = np.uint64(1) << np.arange(2 * limit + 1, dtype=np.uint64)
 
         pairs = np.flatnonzero((distances <= limit) & (self.lengths[shorter] > 0))
-        score, columns = distances[pairs], self.lengths[shorter[pairs]]
-        band_at, letter_at = self._starts[longer[pairs]] - limit, self._starts[shorter[pairs]]
+        score, left = distances[pairs], self.lengths[shorter[pairs]]
+        band_end, letter_end = self._starts[longer[pairs]] - limit + left, self._starts[shorter[pairs]] + left
         corner_bit = bits[limit + score]
         rises, falls = np.full(len(pairs), ~np.uint64(0) << np.uint64(limit)), np.zeros(len(pairs), np.uint64)
-        column = 0
         while len(pairs):
-            equal = (bands[band_at + column] == self._letters[letter_at + column, None]) @ bits
-            level = (((equal & rises) + rises) ^ rises) | equal | falls
-            rises_across, falls_across = falls | ~(level | rises), level & rises
-            rises, falls = falls_across | ~((level >> 1) | rises_across), (level >> 1) & rises_across
-            score += (level & corner_bit) == 0
-            column += 1
-            if not (going := (score <= limit) & (columns > column)).all():
+            from_end = np.maximum(left - np.arange(_COLUMNS_AT_ONCE // len(pairs) + 1)[:, None], 1)
+            equal = (bands[band_end - from_end] == self._letters[letter_end - from_end, None]) @ bits
+            new_rises, new_falls, level = _next_column(equal, rises, falls)
+            costs = (level & corner_bit) == 0
+            changes = costs | (new_rises != rises) | (new_falls != falls)
+            changes[-1] = True
+            reached = changes.argmax(axis=0), np.arange(len(pairs))
+            rises, falls, left = new_rises[reached], new_falls[reached], from_end[reached] - 1
+            score += costs[reached]
+            if not (going := (score <= limit) & (left > 0)).all():
                 distances[pairs] = score
-                state = pairs, score, columns, band_at, letter_at, corner_bit, rises, falls
-                pairs, score, columns, band_at, letter_at, corner_bit, rises, falls = (part[going] for part in state)
+                state = pairs, score, left, band_end, letter_end, corner_bit, rises, falls
+                pairs, score, left, band_end, letter_end, corner_bit, rises, falls = (part[going] for part in state)
         return distances

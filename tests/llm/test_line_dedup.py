@@ -68,6 +68,12 @@ def test_banded_distance_matches_the_full_table(texts, limit):
     assert verifier.are_close(first, second).tolist() == (expected <= limit).tolist()
 
 
+def test_lines_of_millions_of_characters_are_verified():
+    line = prose(random.Random(0), 500_000)
+    verifier = EditVerifier([line, f"X{line[:900_000]}{line[900_001:]}Y", f"XX{line}YY"], 3)
+    assert verifier.distances(np.array([0, 0]), np.array([1, 2])).tolist() == [3, 4]
+
+
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(3, 32), (4, 5), (0, 1)])
 def test_matches_brute_force(spark, max_edits, min_chars):
     rows = edited_corpus(max_edits, max_edits)
