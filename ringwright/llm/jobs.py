@@ -68,11 +68,12 @@ def sentence_piece_digests(spark: SparkSession, data: str, tokenizer_folder: str
     """The number and a checksum of each document's SentencePiece ids, and a checksum of what they decode to."""
     model = read_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_folder))
     documents = spread(read_corpus_table(spark, data, "documents").select("doc_id", "text"))
-    return documents.select("doc_id", model.encode("text").alias("ids")).select(
+    coded = documents.select("doc_id", model.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

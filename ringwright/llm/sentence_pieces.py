@@ -140,6 +140,20 @@ class PieceModel:
 
         return F.arrow_udf(decode_all, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of ``encode`` and their ``decoded`` text, from one Python worker per task instead of two."""
+
+        def prepare() -> arrays.ArrayFunction:
+            encoder, surfaces = _PrefixTableEncoder(self), pa.array(self.surfaces, pa.large_binary())
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encoder.encode(texts)
+                return pa.StructArray.from_arrays([ids, self._decode_lists(surfaces, ids)], ["ids", "decoded"])
+
+            return there_and_back
+
+        return arrays.map_texts(text, prepare, "ids array<int>, decoded string", TOKENIZER_SLICE_BYTES)
+
 
 def read_piece_model(path: Path | str) -> PieceModel:
     """Read a model file. Its vocabulary travels with the tasks, so only the caller needs the file.
