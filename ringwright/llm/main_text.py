@@ -1,13 +1,10 @@
 """Extract the article from web pages, with a wrapper that is inferred from all pages of their host.
 
 Every task aligns the pages that it reads, so only small wrappers are shuffled to be merged, however
-many pages a host has. A wrapper tells which texts are the site's template, which parts are lists
-of links, and which element holds the most varying prose on average. That finds the article even on
-a page where it is shorter than what surrounds it.
+many pages a host has. Each page is then matched with its host's wrapper (see ``articles``).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ringwright.llm import wrappers
 from ringwright.llm.arrays import small_batches
-from ringwright.llm.markup import ARTICLE, FURNITURE, MAIN, TEXT, Node, read_page
-from ringwright.llm.wrappers import GROUP, Term
+from ringwright.llm.articles import page_text
+from ringwright.llm.markup import read_page
+from ringwright.llm.wrappers import Term
 from ringwright.operators.skew import balanced_join, heaviest_keys, spread
 from ringwright.sources.scratch import materialize
 
@@ -27,16 +25,9 @@ from ringwright.sources.scratch import materialize
 BYTES_PER_INFERENCE = 16 * 1024**2
 MERGE_GROUPS = 64
 
-# Above this share of linked text, a part is a menu. Prose counts this many times if marked as the main content.
-MAX_LINK_SHARE = 0.8
-MARKED_WEIGHT = 4
-
 _CACHED_WRAPPERS = 128
 _WRAPPERS = "host string, pages bigint, wrapper binary"
 
-# The blocks that running text is made of. Their prose counts for the element around them.
-_RUNNING_TEXT = {TEXT, GROUP, *"blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()}
-
 
 def _wrapper_row(host: str, wrapper: Term) -> dict:
     return {"host": host, "pages": wrapper.seen, "wrapper": wrappers.to_bytes(wrapper)}
@@ -79,86 +70,6 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts
 
 
-def _prose(term: Term) -> int:
-    """The varying, unlinked characters of a term's own running text, over all that it matched."""
-    if term.label == TEXT:
-        return 0 if term.is_template else term.chars - term.link_chars
-    return sum(_prose(part) for part in term.body if _is_running_text(part))
-
-
-def _is_running_text(term: Term) -> bool:
-    """Whether a term is a block of running text, or just a shell around one."""
-    is_shell = len(term.body) == 1 and term.body[0].label != GROUP and _is_running_text(term.body[0])
-    return is_shell or term.label.partition(".")[0] in _RUNNING_TEXT
-
-
-@dataclass(slots=True)
-class _Span:
-    """The blocks of one element, as places in the list of a page's blocks."""
-
-    start: int
-    stop: int = 0
-
-
-class _Extraction:
-    """One walk through a page and its wrapper, which lists the blocks outside furniture and rates the elements."""
-
-    def __init__(self, page: Node, wrapper: Term):
-        self._wrapper, self._blocks, self._headlines = wrapper, [], []
-        self._best, self._best_prose, self._best_weight = _Span(0), -1.0, 1
-        self._visit(page, wrapper, None, None, 1)
-
-    def _is_furniture(self, node: Node, term: Term, in_article: bool) -> bool:
-        """An element that holds most of the prose frames the page, even with many links or a misleading name."""
-        prose, whole = ((part.chars - part.link_chars) / part.seen for part in (term, self._wrapper))
-        if node.role != FURNITURE:
-            is_box = not node.role and (node.tag in ("ol", "ul") or node.tag not in _RUNNING_TEXT)
-            is_linked = is_box and term.link_chars > MAX_LINK_SHARE * term.chars
-            return is_linked and prose <= whole / 2 and not _holds(node, "h1")
-        if in_article:
-            return not _holds(node, "h1")
-        return not (prose > whole / 2 and _holds(node, "h1", MAIN) or prose > 0.9 * whole and _holds(node, ARTICLE))
-
-    def _visit(self, node: Node, term: Term, article: _Span | None, series: _Span | None, weight: int) -> None:
-        """An element stands for the ``article`` that it is in, or else for its ``series`` of like sections."""
-        if node.text:
-            self._blocks.append((node.text, term.is_template and 2 * term.seen > self._wrapper.seen))
-            return
-        span = _Span(len(self._blocks))
-        article = article or (span if node.role == ARTICLE else None)
-        weight = MARKED_WEIGHT if node.role in (ARTICLE, MAIN) else weight
-        for child, part in wrappers.matched_children(node, term):
-            if not self._is_furniture(child, part, article is not None):
-                self._visit(child, part, article, span if part.seen > term.seen else None, weight)
-        span.stop = len(self._blocks)
-        if span.start == span.stop:
-            return
-        if node.tag == "h1" and not self._blocks[span.start][1]:
-            self._headlines.append(span.start)
-        if node.tag not in _RUNNING_TEXT:
-            prose = _prose(term) / term.seen
-            if weight * prose > self._best_weight * self._best_prose:
-                self._best, self._best_prose, self._best_weight = article or series or span, prose, weight
-
-    def text(self) -> str:
-        """The blocks from the headline to the end of the best element, without those of the template."""
-        start, stop = self._best.start, self._best.stop
-        blocks = self._blocks[min(start, max((at for at in self._headlines if at < stop), default=start)) : stop]
-        # Where little varies, the site's pages are versions of one article, and what they share belongs to it.
-        are_versions = sum(len(text) for text, is_template in blocks if is_template) > self._best_prose
-        return "\n\n".join(text for text, is_template in blocks if are_versions or not is_template)
-
-
-def _holds(node: Node, *tags: str) -> bool:
-    return node.tag in tags or any(_holds(child, *tags) for child in node.children)
-
-
-def page_text(html: str | None, wrapper: Term | None = None) -> str:
-    """The main text of one page. Without a wrapper of its site, the page is its own."""
-    page = read_page(html)
-    return _Extraction(page, wrapper or wrappers.literal_wrapper(page)).text()
-
-
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrapper_of = lru_cache(_CACHED_WRAPPERS)(wrappers.from_bytes)
     for batch in small_batches(batches, "html"):

@@ -29,10 +29,11 @@ _ENDED_BY = {
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad adbox ads adsense adslot advert advertisement advertising adverts alert announcement aside banner breadcrumb
+    breadcrumbs byline comment comments complementary consent contentinfo cookie cookies copyright crumbs dialog
+    disclaimer foot footer gdpr header masthead menu meta modal nav navbar navigation newsletter notice notification
+    pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar trending widget""".split()
 )
 
 _LINE_BREAK = "\N{LINE SEPARATOR}"
@@ -44,7 +45,9 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_STATE_CLASS = re.compile(r"(?:\b|_)(?:has|with|without|no|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(
+    r"(?:\b|_)(?:has|with|without|no|tag|category)[-_]\S*|\b[a-z]++[-_](?:open|closed|enabled|disabled|free)\b"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 

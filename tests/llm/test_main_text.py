@@ -8,8 +8,9 @@ from html import unescape
 import pytest
 
 from ringwright.llm import main_text, wrappers
+from ringwright.llm.articles import page_text
 from ringwright.llm.jobs import page_texts
-from ringwright.llm.main_text import extract_main_text, page_text
+from ringwright.llm.main_text import extract_main_text
 from ringwright.llm.markup import read_page
 from tests.llm.made_up import prose, with_clashing_columns
 from tests.support import bag, table_rows
@@ -29,6 +30,16 @@ LAYOUTS = {
     "tables": "<table><tr><td>{fixed}<tr><td>{menu}<td>{title}{body}<td>{aside}<tr><td>{fixed}</table>",
     "form": """<form><nav>{menu}</nav><div class='layout sidebar-left'><main>{title}{body}</main>
         <aside>{aside}</aside></div></form>""",
+    "comments-inside": "<div class=a>{menu}</div><div class=b>{title}{body}<div class=c>{comments}</div></div>",
+    "comments-in-article": "<article>{title}{body}<section><h3>Your thoughts</h3>{comments}</section></article>",
+    "bare-comments": "<div class=b>{title}{body}</div><div class=c><h3>Your thoughts</h3>{paragraphs}</div>",
+    "teasers-around": "<div class=t>{teasers}</div><div class=b>{title}{body}</div><div class=u>{teasers}</div>",
+    "teasers-inside": "<article>{title}{body}<div class=z><h3>Read next</h3>{teasers}</div></article>",
+    "box-between": "<div class=h>{title}</div><div class=s><h3>More</h3><p>{aside}</div><div class=b>{body}</div>",
+    "captioned": "<div class=b>{title}{start}<div class=x><span>Advertisement</span><p>{aside}</div>{end}</div>",
+    "interrupted": "<div>{title}<div class=p>{start}</div><div class=ad>{aside}</div><div class=p>{end}</div></div>",
+    "lesser-title": "<div><h1>Site</h1>{menu}</div><div>{subtitle}<div class='b comments-open'>{body}</div></div>",
+    "byline": "<article><header>{title}<p class=meta>{number}</header>{body}<footer>{aside}</footer></article>",
 }
 
 
@@ -37,9 +48,15 @@ def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
     blocks = [prose(rng, 5), *(prose(rng, rng.randrange(2, 80)) for _ in range(rng.randrange(1, 12)))]
     shapes = ["<p>{}</p>", "<p>{}</p>", "<p>\n <i>{}</i>", "<h2>{}</h2>"]
     shapes += ["<ul><li>{}</ul>", "<blockquote><p>{}</blockquote>"]
+    body = [rng.choice(shapes).format(block) for block in blocks[1:]]
     html = LAYOUTS[layout].format(
         title=f"<h1>{blocks[0]}</h1>",
-        body="".join(rng.choice(shapes).format(block) for block in blocks[1:]),
+        subtitle=f"<h2>{blocks[0]}</h2>",
+        body="".join(body),
+        start="".join(body[:2]),
+        end="".join(body[2:]),
+        paragraphs="".join(f"<p>{prose(rng, 60)}" for _ in range(rng.randrange(14))),
+        teasers="".join(f"<article><h3><a>{prose(rng, 4)}</a></h3><p>{prose(rng, 30)}</article>" for _ in range(3)),
         menu="<ul>" + "".join(f"<li><a href='/'>{prose(rng, 2)}</a>" for _ in range(rng.randrange(2, 9))) + "</ul>",
         comments="".join(f"<div><h4>{prose(rng, 2)}</h4><p>{prose(rng, 50)}</div>" for _ in range(rng.randrange(9))),
         banner=rng.choice(["", f"<div>{prose(rng, 20)}</div>"]),
@@ -96,8 +113,12 @@ def test_versions_of_one_article_keep_what_they_share():
         ("<div><div>" + "<a href=/>link</a>" * 99 + "</div><p>short</div>", "short"),
         ("<nav>menu</nav><footer>foot</footer>", ""),
         ("<div>" * 5_000 + "deep<p>er<a href=", "deep\n\ner"),
+        ("<article><p>lead<div><h2>A</h2><p>a</div><div><h2>B</h2><p>b</div>", "lead\n\nA\n\na\n\nB\n\nb"),
+        ("<article><p>intro<ul><li>A<ul><li>a</ul><li>B<ul><li>b</ul></ul>", "intro\n\nA\n\na\n\nB\n\nb"),
+        ("<article><p>in<ol><li><h4>A</h4><p>a<li><h4>B</h4><p>b</ol><p>out", "in\n\nA\n\na\n\nB\n\nb\n\nout"),
+        ("<div><div>Advertisement</div><p>The only text</div>", "The only text"),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_broken_and_unusual_markup(html, text):
     assert page_text(html) == text
