@@ -6,16 +6,18 @@ named by one byte. So an entry with 32 stored bits takes a little over five byte
 hash is mistaken about once in 10**8 times.
 """
 
+import shutil
 import uuid
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import xxhash
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from ringwright.llm.arrays import offsets_of, row_hashes
 
@@ -82,22 +84,32 @@ def write_shard(
     file_system.move(draft, f"{path}/{table}-{shard}.arrow")
 
 
-def share_with_workers(spark: SparkSession, folder: str) -> None:
-    """Let workers map a folder's tables. One that is not mounted is fetched by each executor, once."""
-    if not _is_mounted(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
+def _local_copy(folder: str, name: str) -> str:
+    """The path of a stored file on this machine. One that is not mounted is fetched, once for an executor's workers."""
+    file_system, path = _file_system(folder)
+    if _is_mounted(folder):
+        return f"{path}/{name}"
+    stored = file_system.get_file_info(f"{path}/{name}")
+    version = xxhash.xxh3_128_hexdigest(f"{folder} {stored.size} {stored.mtime_ns}".encode())
+    copy = Path(SparkFiles.getRootDirectory(), f"{version}-{name}")
+    if not copy.exists():
+        copy.parent.mkdir(exist_ok=True)
+        draft = copy.with_name(f".draft-{uuid.uuid4().hex}")
+        with file_system.open_input_stream(stored.path) as source, draft.open("wb") as sink:
+            shutil.copyfileobj(source, sink)
+        draft.rename(copy)
+    return str(copy)
 
 
 class MappedTable:
     """A worker's view of a stored table. The operating system shares its pages among all workers of a machine."""
 
     def __init__(self, folder: str, table: str, shards: int, width: int):
-        local = _file_system(folder)[1] if _is_mounted(folder) else SparkFiles.get(folder.rpartition("/")[2])
-        self._prefix, self._shards, self._width = f"{local}/{table}", shards, width
+        self._folder, self._table, self._shards, self._width = folder, table, shards, width
         self._mapped = lru_cache(MAX_MAPPED_SHARDS)(self._map)
 
     def _map(self, shard: int) -> list[np.ndarray]:
-        with pa.memory_map(f"{self._prefix}-{shard}.arrow") as source:
+        with pa.memory_map(_local_copy(self._folder, f"{self._table}-{shard}.arrow")) as source:
             return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns]
 
     def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:

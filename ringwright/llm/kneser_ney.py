@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwright.llm import arrays
-from ringwright.llm.hash_arrays import MappedTable, narrowed, share_with_workers, write_shard
+from ringwright.llm.hash_arrays import MappedTable, narrowed, write_shard
 from ringwright.llm.tallies import Tally, deal, gather
 from ringwright.llm.words import word_hashes
 from ringwright.operators.skew import shuffle_tasks, spread
@@ -204,7 +204,6 @@ class KneserNeyModel:
         ``n_tokens``, ``n_known`` were seen in training. ``base_score`` is the log10 probability under
         smoothed token frequencies alone. Null and empty texts are just the end token.
         """
-        share_with_workers(documents.sparkSession, self.folder)
         scores = self._scores("text")
         columns = {name: scores[name] for name in ("n_tokens", "n_known", "base_score", "score")}
         return spread(documents).withColumns(columns).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -1,9 +1,11 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import log10
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
 from ringwright.llm import kneser_ney, tallies
 from ringwright.llm.hash_arrays import MappedTable, shard_of, write_shard
@@ -107,6 +109,30 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path, stored):
     assert (found[::2] == np.column_stack([counts, counts % 3])).all() and not found[1::2].any()
 
 
+def as_if_remote(folder: str) -> str:
+    """A local folder under Arrow's other scheme for it, which is then treated like an object store."""
+    return "local:///" + folder.removeprefix("file:").lstrip("/")
+
+
+def test_workers_fetch_a_model_that_is_not_mounted(spark):
+    rng = random.Random(19)
+    documents = spark.createDataFrame([(at, prose(rng, 50)) for at in range(30)], DOCUMENTS)
+    model = kneser_ney.train_model(documents, order=2)
+    fetched = replace(model, folder=as_if_remote(model.folder))
+    assert sorted(fetched.score(documents).collect()) == sorted(model.score(documents).collect())
+
+
+def test_a_table_is_fetched_once_per_version(tmp_path, monkeypatch):
+    own_files, folder = tmp_path / "executor", as_if_remote(f"{tmp_path}/store")
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(own_files))
+    for version, entries in enumerate([10, 1_000], 1):
+        hashes, counts = np.arange(1, entries + 1, dtype=np.uint64) << 50, np.full(entries, version)
+        write_shard(folder, "table", 0, hashes, [counts], np.uint32)
+        for _ in range(2):
+            assert (MappedTable(folder, "table", 1, 1).look_up(hashes) == version).all()
+        assert len(list(own_files.iterdir())) == version
+
+
 def test_given_documents(spark, larger_data):
     texts = dict(table_rows(larger_data, "documents", "doc_id", "text"))
     scored = language_model_scores(spark, larger_data).collect()
