@@ -75,19 +75,24 @@ def flatten(enriched: DataFrame, *more: str) -> DataFrame:
     return enriched.select("struc_id", *KEYS, fragments, *more)
 
 
-def write_result_files(rows: DataFrame, folder: str, also_set_aside: Column | None = None) -> dict[str, int]:
+def _either(condition: Column, other: Column | None) -> Column:
+    return condition if other is None else condition | other
+
+
+def write_result_files(
+    rows: DataFrame, folder: str, also_set_aside: Column | None = None, fit_rows: DataFrame | None = None
+) -> dict[str, int]:
     """Write rows of eight fields as result files, replacing earlier output. Returns the row counts.
 
     Rows that a line cannot carry, and those that meet ``also_set_aside``, go to the Parquet table
-    ``_set_aside`` inside the folder instead.
+    ``_set_aside`` inside the folder instead. That takes a second pass over ``rows``. Further rows
+    that are known to need no such care may be given as ``fit_rows``, and are read only once.
     """
     files.check_replaceable(rows.sparkSession, folder)
-    unfit = breaks_line(*rows.columns)
-    aside = unfit if also_set_aside is None else unfit | also_set_aside
-    seen = Observation()
-    marked = rows.withColumn("aside", aside).observe(
-        seen, F.count("*").alias("output_rows"), F.count_if("aside").alias("set_aside")
-    )
+    aside, seen = _either(breaks_line(*rows.columns), also_set_aside), Observation()
+    marked = rows.withColumn("aside", aside)
+    marked = marked if fit_rows is None else marked.union(fit_rows.withColumn("aside", F.lit(False)))
+    marked = marked.observe(seen, F.count("*").alias("output_rows"), F.count_if("aside").alias("set_aside"))
     result_writer(marked.where("NOT aside").drop("aside")).save(folder)
     if seen.get["set_aside"]:
         rows.where(aside).write.parquet(f"{folder}/{SET_ASIDE}")
@@ -101,24 +106,33 @@ def write_export(
     """Write the output of a profile to a folder of result files, and list problem structures in ``_problems``.
 
     The profile runs once, into a table from which the files and reports are made, and the counts
-    are observed during those writes. ``copies`` may name a column that says how many input rows
-    each row stands for.
+    are observed during those writes. Structures with a problem or with a row to set aside lie in
+    a partition of their own, so the reports read nothing else. ``also_set_aside`` is a condition on
+    id and keys. ``copies`` may name a column that says how many input rows each row stands for.
     """
     folder = folder or scratch_folder(enriched.sparkSession, "fragments")
     files.check_replaceable(enriched.sparkSession, folder)
     seen = Observation()
     totals = [F.expr(f"nvl(sum({copies or 1} * {value}), 0) AS {name}") for name, value in _INPUT_COUNTS.items()]
-    table = materialize(with_problems(enriched.observe(seen, *totals)), "enriched")
+    unfit = breaks_line("struc_id", *KEYS, F.map_keys("fragments"), F.map_values("fragments"))
+    regular = _either(unfit | (F.size("problems") > 0), also_set_aside).eqNullSafe(False)
+    marked = with_problems(enriched.observe(seen, *totals)).withColumn("regular", regular)
+    table = materialize(marked, "enriched", partition_by="regular")
+
+    def rows_where(condition: str) -> DataFrame:
+        structures = table.where(condition)
+        return flatten(repeat_rows(structures, copies) if copies else structures)
 
-    rows = flatten(repeat_rows(table, copies) if copies else table)
-    counts = ExportCounts(**seen.get, **write_result_files(rows, folder, also_set_aside))
+    written = write_result_files(rows_where("NOT regular"), folder, also_set_aside, rows_where("regular"))
+    counts = ExportCounts(**seen.get, **written)
     if counts.failed or counts.not_standardised or counts.without_fragments:
         report = f"{folder}/{PROBLEMS}"
-        table.where("size(problems) > 0").select("struc_id", "structure", "problems").write.parquet(report)
+        table.where("NOT regular AND size(problems) > 0").select("struc_id", "structure", "problems").write.parquet(report)
         message = "%d inputs failed, %d were not standardised and %d have no fragments, see %s"
         log.warning(message, counts.failed, counts.not_standardised, counts.without_fragments, report)
-    log.info("exported %d partitions to %s: %s", len(table.inputFiles()), folder, counts)
-    return Export(folder, counts, rows, table)
+    partitions = {uri.rpartition("/")[2].split("-")[1] for uri in table.inputFiles()}
+    log.info("exported %d partitions to %s: %s", len(partitions), folder, counts)
+    return Export(folder, counts, rows_where("true"), table.drop("regular"))
 
 
 def read_side_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:

@@ -10,32 +10,30 @@ from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table
 
 
-def shared_fragments(loaded: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per search and ``id``, how many of the wanted fragments it holds, if any. Only matching rows are shuffled."""
-    return (
-        balanced_join(loaded, wanted, ["fragment_h4"])
-        .groupBy("id", "search_id", "n_wanted")
-        .agg(F.count_distinct("fragment_h4").cast("int").alias("n_shared"))
-    )
+def wanted_postings(loaded: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each pair of ``id`` and ``fragment_h4`` that any search wants. Only matching rows are shuffled."""
+    return postings(balanced_join(loaded, searches.select("fragment_h4"), ["fragment_h4"], "semi"))
 
 
-def _overlaps(spark: SparkSession, data: Tables, condition: str = "true") -> DataFrame:
+def _overlaps(spark: SparkSession, data: Tables) -> DataFrame:
     """Per search and id with a fragment in common: ``n_shared``, ``n_wanted`` and ``n_held``.
 
-    The searches are few and written by hand, so their keys filter the table as it is scanned.
-    A second scan counts the fragments of just the ids that this finds.
+    The searches are few and written by hand, so their keys filter the table as it is scanned. A hit
+    is stored once, however many searches want it. A second scan counts the fragments of just the
+    ids with a hit.
     """
-    wanted = fragment_rows(read_table(spark, data, "fragment_searches")).distinct()
-    wanted = wanted.withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id")))
+    searches = fragment_rows(read_table(spark, data, "fragment_searches"))
+    wanted = searches.distinct().withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id")))
     loaded = fragment_rows(read_table(spark, data, "loaded_fragments")).select("id", "fragment_h4")
-    matches = materialize(shared_fragments(loaded, wanted).where(condition), "matches")
-    sizes = postings(balanced_join(loaded, matches.select("id"), ["id"], "semi")).groupBy("id").count()
-    return matches.join(sizes.toDF("id", "n_held"), "id")
+    hits = materialize(wanted_postings(loaded, searches), "hits")
+    shared = balanced_join(hits, wanted, ["fragment_h4"]).groupBy("id", "search_id", "n_wanted")
+    sizes = postings(balanced_join(loaded, hits.select("id"), ["id"], "semi")).groupBy("id")
+    return shared.agg(F.expr("int(count(*)) AS n_shared")).join(sizes.agg(F.expr("count(*) AS n_held")), "id")
 
 
 def fragment_search(spark: SparkSession, data: Tables) -> DataFrame:
     """Find all structures that hold every fragment a search wants, with the number of their other fragments."""
-    complete = _overlaps(spark, data, "n_shared = n_wanted")
+    complete = _overlaps(spark, data).where("n_shared = n_wanted")
     return complete.selectExpr("search_id", "id", "int(n_held - n_shared) AS n_other")
 
 

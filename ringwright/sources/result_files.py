@@ -22,8 +22,8 @@ _VERBATIM = {
 }
 
 
-def breaks_line(*columns: str) -> Column:
-    """Whether one of the values holds a tab, a line break or a double quote."""
+def breaks_line(*columns: Column | str) -> Column:
+    """Whether one of the texts, or arrays of texts, holds a tab, a line break or a double quote."""
     return F.concat_ws("", *columns).rlike('[\t\r\n"]')
 
 

@@ -7,9 +7,10 @@ from ringwright.operators.export import flatten
 from ringwright.operators.profiles import MOLFILE_RINGS, SMILES_RINGS, text_profile
 from ringwright.plans.catalogue.collections import top_fragments_per_source
 from ringwright.plans.export.inputs import TableRegistry
+from ringwright.plans.export.jobs import export_samples
 from ringwright.plans.load.audits import result_line_parse
 from ringwright.plans.registry.ids import compound_relation, registry_load_coverage
-from ringwright.plans.screening.search import shared_fragments
+from ringwright.plans.screening.search import wanted_postings
 from ringwright.sources.scratch import intermediate_tables, materialize, materialize_last, scratch_folder
 from ringwright.sources.tables import read_table, write_table
 from tests.support import plan_of
@@ -34,11 +35,19 @@ def test_filters_and_column_choices_reach_the_scans(spark, given_data):
 
 
 def test_a_search_filters_the_table_before_it_is_shuffled(spark, given_data):
-    wanted = read_table(spark, given_data, "fragment_searches").selectExpr("*", "1 AS n_wanted")
-    plan = plan_of(shared_fragments(read_table(spark, given_data, "loaded_fragments"), wanted))
+    searches = read_table(spark, given_data, "fragment_searches")
+    plan = plan_of(wanted_postings(read_table(spark, given_data, "loaded_fragments"), searches))
     assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+def test_an_export_stores_apart_what_its_reports_read_again(spark, tmp_path):
+    rows = [("plain", "c1ccncc1"), ("with\ttab", "c1ccncc1"), ("unreadable", "C1")]
+    export = export_samples(spark.createDataFrame(rows, "struc_id string, structure string"), str(tmp_path))
+    apart = [uri for uri in export.structures.inputFiles() if "/regular=false/" in uri]
+    assert {row.struc_id for row in spark.read.parquet(*apart).collect()} == {"with\ttab", "unreadable"}
+    assert (export.counts.output_rows, export.counts.set_aside, export.counts.failed) == (3, 1, 1)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, given_data):
     assert "row_number(), 25, Partial" in plan_of(top_fragments_per_source(spark, given_data))
 
