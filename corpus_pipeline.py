@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: drop toxic ones, repeated lines and near copies, then pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
+All read whole texts of any length and turn an empty table into an empty one, and all but the last
+pass every other column through, whatever its name and nulls.
+
 As a program: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
@@ -18,22 +21,35 @@ from ringwright.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels does not find toxic."""
+    """The documents that a model of the folder's labels does not find toxic.
+
+    Only the text counts, so repeated rows stay or go together. Null is scored like the empty text.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their repeated lines. One that had lines and lost them all goes."""
+    """The documents without their repeated lines. One that had lines and lost them all goes.
+
+    A line stays in the document with the smallest ``doc_id``, where null is the largest. Null and
+    blank texts stay as they are, and rows equal in id and text are left to the next stage.
+    """
     return without_repeated_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The document with the smallest ``doc_id`` of each group of near copies, where null is the largest.
+
+    A text without words is a copy of no other. Of rows equal in id and text, one stays at most.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, with their token ids and their places in sequences of 2048 tokens."""
+    """The pieces of the documents, with their token ids and their places in sequences of 2048 tokens.
+
+    Null and empty texts are the end id alone, and every row gets pieces of its own.
+    """
     return pack_pieces(token_pieces(docs, tokenizer_file(BYTE_PAIR_TOKENIZER)))
 
 
