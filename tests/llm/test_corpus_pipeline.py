@@ -1,10 +1,11 @@
 import random
+from functools import cache
 
 import corpus_pipeline
 from ringwright.llm.jobs import read_corpus_table
 from ringwright.sources.scratch import materialize
-from tests.llm.made_up import prose, with_clashing_columns
-from tests.support import table_rows
+from tests.llm.made_up import DOCUMENTS, prose, with_clashing_columns
+from tests.support import bag, table_rows
 
 
 def test_each_stage_takes_effect_on_what_the_last_kept(spark, larger_data):
@@ -25,6 +26,20 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, larger_data):
     assert kept == [[1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 5, 6]]
 
 
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, given_data, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "toxicity_model", cache(corpus_pipeline.toxicity_model))
+    long = " ".join(map(str, range(100_000)))
+    once = [(None, None), (None, "10 11 12"), (1, ""), (2, " \n"), (3, long), (4, "20 21"), (4, "30 31"), (5, "40 41")]
+    rows = [*once, (5, "40 41"), (None, "20 21")]
+    docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)).selectExpr("*", "bigint(NULL) AS n_chars")
+
+    *filtered, pieces = (stage(spark, docs, given_data) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == docs.dtypes for kept in filtered)
+    assert [bag(kept.select("doc_id", "text")) for kept in filtered] == [bag(rows), bag(rows[:-1]), bag(once)]
+    assert bag(pieces.where("piece = 0").select("doc_id")) == bag([row[:1] for row in rows])
+    assert all(stage(spark, docs.where("false"), given_data).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
 def test_the_given_documents_end_as_packed_pieces(spark, given_data):
     pieces = corpus_pipeline.run(spark, given_data)
     assert 0.7 < pieces.select("doc_id").distinct().count() / len(table_rows(given_data, "documents", "doc_id")) < 1
