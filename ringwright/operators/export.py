@@ -126,10 +126,11 @@ def write_export(
     written = write_result_files(rows_where("NOT regular"), folder, also_set_aside, rows_where("regular"))
     counts = ExportCounts(**seen.get, **written)
     if counts.failed or counts.not_standardised or counts.without_fragments:
-        report = f"{folder}/{PROBLEMS}"
-        table.where("NOT regular AND size(problems) > 0").select("struc_id", "structure", "problems").write.parquet(report)
+        report, troubled = f"{folder}/{PROBLEMS}", table.where("NOT regular AND size(problems) > 0")
+        troubled.select("struc_id", "structure", "problems").write.parquet(report)
         message = "%d inputs failed, %d were not standardised and %d have no fragments, see %s"
         log.warning(message, counts.failed, counts.not_standardised, counts.without_fragments, report)
+    # The files that one task wrote have the same number after "part-".
     partitions = {uri.rpartition("/")[2].split("-")[1] for uri in table.inputFiles()}
     log.info("exported %d partitions to %s: %s", len(partitions), folder, counts)
     return Export(folder, counts, rows_where("true"), table.drop("regular"))
