@@ -6,13 +6,15 @@ See Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit d
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ringwright.llm.arrays import code_points, offsets_of, owners
+from ringwright.llm.arrays import GOLDEN, code_points, offsets_of, owners
 
-# The band of 2 * edits + 1 diagonals has to fit one machine word.
-MAX_EDITS = 31
+# Up to this many edits, the band of 2 * edits + 1 diagonals fits one machine word.
+WORD_EDITS = 31
 
 _COLUMNS_AT_ONCE = 2_048
+_PAIRS_AT_ONCE = 8_192
 _LETTER_CLASSES = 32
+_PAIR_CLASSES = 256
 _NO_LETTER = 2**32 - 1
 
 
@@ -23,44 +25,106 @@ def _next_column(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tup
     return falls_across | ~((level >> 1) | rises_across), (level >> 1) & rises_across, level
 
 
+def _is_within(longer: np.ndarray, shorter: np.ndarray, limit: int) -> bool:
+    """Whether two texts are at most ``limit`` edits apart, by a band in one integer of as many words as it takes."""
+    score, width = len(longer) - len(shorter), 2 * limit + 1
+    if score > limit:
+        return False
+    band, corner_bit = (1 << width) - 1, 1 << limit + score
+    rises, falls = band >> limit << limit, 0
+    padded, step = np.concatenate([np.full(limit, _NO_LETTER, np.uint32), longer]), max(width, 512)
+    for start in range(0, len(shorter), step):
+        letters, reach = shorter[start : start + step].tolist(), padded[start : start + step + width]
+        places = {x: int.from_bytes(np.packbits(reach == x, bitorder="little"), "little") for x in set(letters)}
+        for column, letter in enumerate(letters):
+            equal = places[letter] >> column & band
+            level = (((equal & rises) + rises) ^ rises | equal | falls) & band
+            across, below = falls | band ^ (level | rises), level >> 1
+            rises, falls = level & rises | band ^ (below | across), below & across
+            if not level & corner_bit and (score := score + 1) > limit:
+                return False
+    return True
+
+
+def _least_edits(first: np.ndarray, second: np.ndarray) -> int:
+    """A lower bound on the distance of two texts: an edit takes away four runs of four letters, and adds four."""
+    bits = (4 * len(first)).bit_length()
+
+    def counts(letters: np.ndarray) -> np.ndarray:
+        runs = sum(letters[at : len(letters) - 3 + at].astype(np.uint64) << 16 * at for at in range(4))
+        return np.bincount((runs * GOLDEN >> 64 - bits).view(np.int64), minlength=2**bits)
+
+    return int(np.abs(counts(first) - counts(second)).sum()) // 8 if min(len(first), len(second)) > 3 else 0
+
+
+def _count_changes(counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """By how much the counts of each pair differ in all. Counts that wrap around only understate that."""
+    return np.abs(counts[first] - counts[second]).view(np.uint8).sum(axis=1, dtype=np.uint16)
+
+
 class EditVerifier:
-    """Tells which pairs of some texts are at most ``max_edits`` insertions, deletions and replacements apart."""
+    """Tells which pairs of some texts are few insertions, deletions and replacements apart.
+
+    The limit is ``max_edits``, or one per ``chars_per_edit`` letters of the longer text if that is more.
+    """
 
-    def __init__(self, texts: list[str], max_edits: int):
-        self.max_edits = max_edits
+    def __init__(self, texts: list[str], max_edits: int, chars_per_edit: int | None = None):
         self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.limits = np.full(len(texts), max_edits)
+        if chars_per_edit:
+            self.limits = np.maximum(self.limits, self.lengths // chars_per_edit)
+        self.word_limit = min(int(self.limits.max(initial=0)), WORD_EDITS)
         letters, text_of = code_points("".join(texts)), owners(self.lengths)
 
         # A margin around each text lets the band reach past its ends without matching anything.
-        margin = max_edits + 1
+        margin = self.word_limit + 1
         begins = offsets_of(self.lengths + margin) + margin
-        self._starts, self._letters = begins[:-1], np.full(begins[-1] + margin, _NO_LETTER, np.uint32)
-        self._letters[np.arange(len(letters)) + (text_of + 1) * margin] = letters
+        self._starts, self._letters = begins[:-1], np.full(begins[-1] + 64, _NO_LETTER, np.uint32)
+        places = np.arange(len(letters)) + (text_of + 1) * margin
+        self._letters[places] = letters
 
-        cells = text_of * _LETTER_CLASSES + letters % _LETTER_CLASSES
-        counts = np.bincount(cells, minlength=len(texts) * _LETTER_CLASSES)
-        self._letter_counts = counts.astype(np.int8).reshape(-1, _LETTER_CLASSES)
+        def counts(values: np.ndarray, classes: int) -> np.ndarray:
+            cells = np.bincount(text_of * classes + (values & classes - 1), minlength=len(texts) * classes)
+            return cells.astype(np.int8).reshape(-1, classes)
+
+        self._letter_counts = counts(letters, _LETTER_CLASSES)
+        self._pair_counts = counts(letters * 37 + self._letters[1:][places], _PAIR_CLASSES)
 
     def are_close(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether each pair of texts, given by their numbers, is within the limit."""
-        close = np.abs(self.lengths[first] - self.lengths[second]) <= self.max_edits
-        # An edit changes two letter counts at most. Counts that wrap around only understate the change.
-        changes = self._letter_counts[first[close]] - self._letter_counts[second[close]]
-        close[close] = np.abs(changes).view(np.uint8).sum(axis=1, dtype=np.uint16) <= 2 * self.max_edits
-        close[close] = self.distances(first[close], second[close]) <= self.max_edits
+        """Whether each pair of texts, given by their numbers, is within its limit."""
+        limits = np.maximum(self.limits[first], self.limits[second])
+        close = np.abs(self.lengths[first] - self.lengths[second]) <= limits
+        # An edit changes two counts of letters at most, and four of neighbouring letters.
+        for counts, changed in (self._letter_counts, 2), (self._pair_counts, 4):
+            close[close] = _count_changes(counts, first[close], second[close]) <= changed * limits[close]
+        pairs = np.flatnonzero(close)
+        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+            part = pairs[start : start + _PAIRS_AT_ONCE]
+            close[part] = self.distances(first[part], second[part]) <= np.minimum(limits[part], WORD_EDITS)
+        for pair in pairs[~close[pairs] & (limits[pairs] > WORD_EDITS)]:
+            close[pair] = self._is_close_in_wide_band(first[pair], second[pair], int(limits[pair]))
         return close
 
+    def _is_close_in_wide_band(self, first: int, second: int, limit: int) -> bool:
+        """Very wide bands are slow, so narrower ones are tried first."""
+        texts = (self._letters[self._starts[text] :][: self.lengths[text]] for text in (first, second))
+        shorter, longer = sorted(texts, key=len)
+        least, limits = _least_edits(longer, shorter), [limit]
+        while limits[-1] // 8 > max(least, WORD_EDITS):
+            limits.append(limits[-1] // 8)
+        return least <= limit and any(_is_within(longer, shorter, edits) for edits in reversed(limits))
+
     def distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The edit distance of each pair, or ``max_edits + 1`` if it is larger.
+        """The edit distance of each pair, or ``word_limit + 1`` if it is larger.
 
-        Bit k of a word stands for the diagonal k - max_edits of the distance table. The distance
+        Bit k of a word stands for the diagonal k - word_limit of the distance table. The distance
         never falls along the diagonal that ends in the table's corner, so hopeless pairs leave early.
         Once few are left, each tries many columns at once and skips those that change nothing.
         """
-        limit, swap = self.max_edits, self.lengths[first] < self.lengths[second]
+        limit, swap = self.word_limit, self.lengths[first] < self.lengths[second]
         longer, shorter = np.where(swap, second, first), np.where(swap, first, second)
         distances = np.minimum(self.lengths[longer] - self.lengths[shorter], limit + 1)
-        bands = sliding_window_view(self._letters, 2 * limit + 1)
+        bands = sliding_window_view(self._letters, 64)
         bits = np.uint64(1) << np.arange(2 * limit + 1, dtype=np.uint64)
 
         pairs = np.flatnonzero((distances <= limit) & (self.lengths[shorter] > 0))
@@ -70,7 +134,8 @@ class EditVerifier:
         rises, falls = np.full(len(pairs), ~np.uint64(0) << np.uint64(limit)), np.zeros(len(pairs), np.uint64)
         while len(pairs):
             from_end = np.maximum(left - np.arange(_COLUMNS_AT_ONCE // len(pairs) + 1)[:, None], 1)
-            equal = (bands[band_end - from_end] == self._letters[letter_end - from_end, None]) @ bits
+            same = bands[band_end - from_end] == self._letters[letter_end - from_end, None]
+            equal = np.packbits(same, bitorder="little").view("<u8").reshape(from_end.shape) & 2 ** len(bits) - 1
             new_rises, new_falls, level = _next_column(equal, rises, falls)
             costs = (level & corner_bit) == 0
             changes = costs | (new_rises != rises) | (new_falls != falls)

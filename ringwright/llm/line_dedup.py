@@ -2,32 +2,38 @@
 
 Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). If a line has
 one segment more than there may be edits, then any close line holds one of them unchanged, near
-its old place. So only hashes of segments are joined, and only the few lines that share one have
-their text fetched and their edit distance checked. Where very many lines share a segment, as
-those from one template do, they are split by the rest of their text, and then into tiles.
+its old place. Longer lines may differ by more edits, and have more segments. Only hashes are joined,
+and only the lines that share one have their edit distance checked. Where very many lines share a
+segment, as those from one template do, they are split by the rest of their text, and then into tiles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwright.llm import arrays
 from ringwright.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
-from ringwright.llm.edit_distance import MAX_EDITS, EditVerifier
+from ringwright.llm.edit_distance import EditVerifier
+from ringwright.llm.segments import segment_groups
 from ringwright.llm.tiles import in_tiles, strip_count, whole_tiles
 from ringwright.operators.skew import balanced_join, heaviest_keys, spread
 from ringwright.sources.scratch import materialize, materialize_last
 
 PAIRS_AT_ONCE = 250_000
+# The length classes of a large corpus are joined in turns, so that only a part of its probes is on disk at a time.
+CHARS_PER_TURN = 100_000_000
+MAX_TURNS = 5
 
 _POSITION = [*DOCUMENT_KEY, "line_no"]
-_LINES = "place bigint, text_hash bigint, line_no int, digest binary, length int, keys array<bigint>"
+_CLASS_GROWTH = 1.15
+_MIN_FINER_WIDTH = 6
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
@@ -35,57 +41,36 @@ _NOT_BLANK = r"[^\x20\x09-\x0D]"
 class _SegmentJoin:
     max_edits: int
     min_chars: int
-
-    def _length_class(self, lengths: np.ndarray) -> np.ndarray:
-        """The least length of the lines that are cut alike. Classes are so wide that a line probes two at most."""
-        step = 4 * (self.max_edits + 1)
-        return self.min_chars + np.maximum(lengths - self.min_chars, 0) // step * step
-
-    def _substrings(self) -> np.ndarray:
-        """Which substrings a line probes with, as (counted from the right, segment, shift). Its segments are first.
-
-        Half of the segments lie side by side at each end. Among the unchanged ones there is always
-        one with no more edits between it and its end than there are segments, and that bounds its shift.
-        """
-        segments = [(number % 2, number // 2) for number in range(self.max_edits + 1)]
-        probes = [(right, place, shift) for right, place in segments for shift in range(-place, place + 1)]
-        return np.array(sorted(probes, key=lambda probe: probe[2] != 0))
-
-    def _keys(self, lines: pa.Array, lengths: np.ndarray) -> pa.ListArray:
-        """The index keys of each line: a hash of length class, segment number and text for each substring."""
-        own, lower = self._length_class(lengths), self._length_class(lengths - self.max_edits)
-        probed = np.column_stack([lengths >= self.min_chars, lower < own])
-        line, classes = np.nonzero(probed)[0][:, None], np.column_stack([own, lower])[probed][:, None]
-
-        right, place, shift = self._substrings().T
-        width = classes // (self.max_edits + 1)
-        first = np.where(right, lengths[line] - (place + 1) * width, place * width) + shift
-        first += arrays.offsets_of(lengths)[line]
-        data, _ = arrays.bytes_of(lines)
-        byte_of = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        starts, stops = byte_of[first].ravel(), byte_of[first + width].ravel()
-        segments = (classes * (self.max_edits + 1) + 2 * place + right).ravel()
-        keys = arrays.row_hashes(arrays.span_hashes(data, starts, stops - starts), segments)
-        return arrays.list_array(keys.view(np.int64), probed.sum(axis=1) * len(shift))
-
-    def describe_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each line that is not blank."""
-        for batch in arrays.small_batches(batches):
-            split = pc.split_pattern(batch["text"].fill_null(""), "\n")
-            counts, lines = split.value_lengths().to_numpy(), split.flatten()
-            filled = np.flatnonzero(pc.binary_length(pc.ascii_ltrim_whitespace(lines)).to_numpy())
-            lines, document = lines.take(filled), arrays.owners(counts)[filled]
-            lengths = pc.utf8_length(lines).cast(pa.int32())
-            digests = map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(document) for name in DOCUMENT_KEY},
-                    "line_no": arrays.ranges(0, counts)[filled].astype(np.int32),
-                    "digest": pa.array(digests, pa.binary()),
-                    "length": lengths,
-                    "keys": self._keys(lines, lengths.to_numpy().astype(np.int64)),
-                }
-            )
+    chars_per_edit: int
+
+    def limit(self, length: Column) -> Column:
+        """The most edits between a line of this length and a close one that is no longer."""
+        return F.greatest(F.lit(self.max_edits), F.floor(length / self.chars_per_edit))
+
+    def _length_class(self, length: Column) -> Column:
+        """The number of a class of lines that are cut alike. Close lines are at most one class apart."""
+        return F.floor(F.log(self._growth, length + self._slack))
+
+    @property
+    def _growth(self) -> float:
+        return max(_CLASS_GROWTH, 1 + 2 / (self.chars_per_edit - 1))
+
+    @property
+    def _slack(self) -> float:
+        return (self.max_edits + 1) / (self._growth - 1)
+
+    def cuts(self, lines: DataFrame) -> DataFrame:
+        """Each line as it is cut for its own length class, where it also probes, and for a lower one in reach."""
+        length, kind = F.col("length"), F.col("kind")
+        own, lowest = self._length_class(length), self._length_class(length - self.limit(length))
+        least = F.greatest(F.lit(self.min_chars), F.floor(F.pow(self._growth, kind) - self._slack))
+        # Segments are narrowest in a class's shortest line, or in the first that has one segment more.
+        count = self.limit(least) + 1
+        width = F.floor(F.least(least / count, count * self.chars_per_edit / (count + 1)))
+        longest_partner = length + F.floor(length / (self.chars_per_edit - 1))
+        probed = F.when(kind == own, self.limit(longest_partner) + 1).otherwise(0)
+        classed = lines.where(length >= self.min_chars).withColumn("kind", F.explode(F.sequence(lowest, own)))
+        return classed.withColumns({"width": width, "segments": self.limit(length) + 1, "probed": probed})
 
     def letter_class_hashes(self, lines: pa.Array) -> pa.ListArray:
         """For each line and class of letters, a hash of its letters of that class in order.
@@ -106,7 +91,7 @@ class _SegmentJoin:
         Lines meet their predecessors in waves of doubling size and stop at the first match, so a
         crowd of near copies takes few comparisons.
         """
-        verifier = EditVerifier(rows["line"].to_pylist(), self.max_edits)
+        verifier = EditVerifier(rows["line"].to_pylist(), self.max_edits, self.chars_per_edit)
         line_id, side = rows["line_id"].to_numpy(), rows["side"].to_numpy()
         is_segment = rows["is_segment"].to_numpy(zero_copy_only=False)
         rank, found, met = arrays.ranges(0, tile_sizes), np.zeros(len(rows), bool), 0
@@ -141,44 +126,74 @@ def _under_shared_keys(entries: DataFrame) -> DataFrame:
     return balanced_join(entries.drop("length"), shared.drop("lines"), ["key"], hot=hot)
 
 
-def _suspects(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
-    """The lines that share a key with another: position, ``line_id``, the ``line`` itself, and those ``entries``."""
-    entries = firsts.select("line_id", "length", F.posexplode("keys").alias("probe_no", "key"))
-    wanted = (
-        _under_shared_keys(entries.withColumn("is_segment", F.col("probe_no") <= max_edits).drop("probe_no"))
-        .groupBy("line_id")
-        .agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
-        .join(firsts.select("line_id", *_POSITION), "line_id")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("line_id", "line_no", "entries")).alias("wanted"))
-    )
-    return (
-        texts.join(wanted, DOCUMENT_KEY)
-        .withColumn("lines", F.split("text", "\n"))
-        .select(*DOCUMENT_KEY, "lines", F.inline("wanted"))
-        .select(*_POSITION, "line_id", "entries", F.get("lines", "line_no").alias("line"))
-        .dropDuplicates(_POSITION)
+def _common_start(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    return pa.array((len(commonprefix(pair)) for pair in zip(firsts.to_pylist(), seconds.to_pylist())), pa.int32())
+
+
+def _split_crowds(crowded: DataFrame, join: _SegmentJoin) -> DataFrame:
+    """The members of crowded groups under finer keys, of which close lines still share one.
+
+    Short lines are told apart by classes of letters. Longer ones are cut anew without the start
+    and end that their whole group has, which add nothing to any distance.
+    """
+
+    def common(text: Column) -> Column:
+        return F.arrow_udf(_common_start, "int")(F.min(text), F.max(text))
+
+    shapes = crowded.groupBy("key").agg(
+        common(F.col("line")).alias("head"),
+        common(F.reverse("line")).alias("tail"),
+        F.min("length").alias("shortest"),
+        F.sum("length").alias("chars"),
+        F.count("*").alias("lines"),
+        (join.limit(F.max("length")) + 1).alias("segments"),
     )
+    shapes = materialize(shapes.withColumn("width", F.expr("(shortest - head - tail) div segments")), "crowds")
+    is_short = F.col("segments") == join.max_edits + 1
+    is_framed = ~is_short & (F.least("width", F.col("head") + F.col("tail")) >= _MIN_FINER_WIDTH)
+    shaped = balanced_join(crowded, shapes, ["key"], hot=heaviest_keys(shapes, ["key"], "lines"))
+
+    hashes = F.posexplode(arrays.map_texts("line", lambda: join.letter_class_hashes, "array<bigint>"))
+    lettered = shaped.where(is_short).select("*", hashes).withColumn("key", F.xxhash64("key", "pos", "col"))
+    parts = [lettered, shaped.where(~is_short & ~is_framed)]
+    if chars := shapes.where(is_framed).agg(F.sum("chars")).first()[0]:
+        rest = F.expr("substr(line, head + 1, length - head - tail)")
+        cuts = shaped.where(is_framed).withColumns({"line": rest, "kind": F.col("key"), "probed": F.col("segments")})
+        groups = segment_groups(cuts.sortWithinPartitions("line_id"), chars).withColumn("key", F.xxhash64("key"))
+        lines = crowded.drop("key", "is_segment").dropDuplicates(["line_id"])
+        parts.append(materialize(groups, "finer-groups").join(lines, "line_id"))
+    return _under_shared_keys(reduce(DataFrame.union, (part.select(crowded.columns) for part in parts)))
+
+
+def _suspects(firsts: DataFrame, join: _SegmentJoin) -> DataFrame:
+    """The lines that share a group with another, each with its ``entries`` in such groups."""
+    chars = firsts.agg(F.sum("length")).first()[0] or 0
+    cuts, turns = join.cuts(firsts), min(chars // CHARS_PER_TURN + 1, MAX_TURNS)
+    parts = (segment_groups(cuts.where(F.col("kind") % turns == turn), chars // turns) for turn in range(turns))
+    groups = reduce(DataFrame.union, (materialize(part, "groups") for part in parts))
+    entries = _under_shared_keys(groups.join(firsts.select("line_id", "length"), "line_id"))
+    wanted = entries.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
+    return firsts.join(wanted, "line_id")
 
 
 def _near_repeats(suspects: DataFrame, join: _SegmentJoin) -> DataFrame:
     """The ``line_id`` of the stored suspects that are close to an earlier line."""
-    entries = suspects.select(*_POSITION, "line_id", "line", F.inline("entries"))
-    if not (crowded := entries.where("strips > 1").drop("strips")).isEmpty():
-        hashes = F.posexplode(arrays.map_texts("line", lambda: join.letter_class_hashes, "array<bigint>"))
-        finer = crowded.select("*", hashes).withColumn("key", F.xxhash64("key", "pos", "col")).drop("pos", "col")
-        finer = _under_shared_keys(finer.withColumn("length", F.length("line")))
-        entries = entries.where("strips = 1").unionByName(finer)
+    entries = suspects.select(*_POSITION, "line_id", "line", "length", F.inline("entries"))
+    crowded, entries = entries.where("strips > 1").drop("strips"), entries.drop("length")
+    if not crowded.isEmpty():
+        entries = entries.where("strips = 1").unionByName(_split_crowds(crowded, join))
     return in_tiles(entries, ["key"], "line_id", _POSITION).mapInArrow(join.near_repeats, "line_id bigint")
 
 
 def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
     """For each document that has any, the numbers of its ``originals``: the lines that repeat no earlier one."""
-    lines = spread(texts).mapInArrow(join.describe_lines, _LINES)
-    firsts = lines.groupBy("digest").agg(F.min(F.struct(*_POSITION, "length", "keys")).alias("first"))
-    firsts = materialize(firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*"), "lines")
-    suspects = materialize(_suspects(texts, firsts, join.max_edits), "suspect-lines")
-    originals = firsts.select("line_id", *_POSITION).join(_near_repeats(suspects, join), "line_id", "anti")
+    lines = spread(texts).select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    firsts = lines.where(F.col("line").rlike(_NOT_BLANK)).groupBy("line").agg(F.min(F.struct(*_POSITION)).alias("at"))
+    line_id, length = F.monotonically_increasing_id().alias("line_id"), F.length("line").alias("length")
+    originals = materialize(firsts.select(line_id, "at.*", "line", length), "lines")
+    if join.max_edits:
+        suspects = materialize(_suspects(originals, join), "suspect-lines")
+        originals = originals.join(_near_repeats(suspects, join), "line_id", "anti")
     return originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("originals"))
 
 
@@ -193,11 +208,11 @@ def _rewritten(lines: Column) -> Column:
     )
 
 
-def _cleaned(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _cleaned(documents: DataFrame, join: _SegmentJoin) -> DataFrame:
     """Each ``row`` with its new text, its ``removed_lines``, and its ``originals`` if it has any."""
-    if not 0 <= max_edits <= MAX_EDITS or min_chars <= max_edits:
-        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and below min_chars")
-    texts, join = keyed_texts(documents).drop("doc_id"), _SegmentJoin(max_edits, min_chars)
+    if not 0 <= join.max_edits < join.min_chars or join.chars_per_edit < 2:
+        raise ValueError("max_edits must be from 0 to below min_chars, and chars_per_edit at least 2")
+    texts = keyed_texts(documents).drop("doc_id")
     originals = materialize_last(documents.sparkSession, lambda: _original_lines(texts, join), "original-lines")
     # Passing the lines through a lambda makes Spark split each text once.
     rewritten = F.inline(F.transform(F.array(F.split("row.text", "\n")), _rewritten))
@@ -209,12 +224,13 @@ def _cleaned(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return cleaned.withColumn("row", row)
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 3, min_chars: int = 32) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 3, min_chars: int = 32, chars_per_edit: int = 20) -> DataFrame:
     """Every row of ``documents``, with the repeated lines taken out of its ``text``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their number. A line goes if
     any earlier line, kept or not, is equal to it, or if both have at least ``min_chars`` code points
-    and are at most ``max_edits`` insertions, deletions or replacements apart. Blank lines stay.
+    and are few insertions, deletions or replacements apart: one per ``chars_per_edit`` code points of
+    the longer, or ``max_edits`` if that is more. With ``max_edits=0`` only equal lines go. Blank lines stay.
 
     Adds ``removed_lines``, their numbers from 0, in place of any column of that name. ``n_chars`` is
     counted anew where it exists and lines went, and all other columns pass through. A null text
@@ -222,10 +238,13 @@ def dedup_lines(documents: DataFrame, max_edits: int = 3, min_chars: int = 32) -
     are ordered by a hash, and rows equal in id and text get the same result.
     """
     row = F.col("row").withField("removed_lines", F.col("removed_lines"))
-    return _cleaned(documents, max_edits, min_chars).select(row.alias("row")).select("row.*")
+    cleaned = _cleaned(documents, _SegmentJoin(max_edits, min_chars, chars_per_edit))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
-def without_repeated_lines(documents: DataFrame, max_edits: int = 3, min_chars: int = 32) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, max_edits: int = 3, min_chars: int = 32, chars_per_edit: int = 20
+) -> DataFrame:
     """Like ``dedup_lines``, but with just the given columns, and without the rows that lost all but blank lines."""
-    cleaned = _cleaned(documents, max_edits, min_chars)
+    cleaned = _cleaned(documents, _SegmentJoin(max_edits, min_chars, chars_per_edit))
     return cleaned.where("originals IS NOT NULL OR size(removed_lines) = 0").select("row.*")

@@ -15,6 +15,7 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, larger_data):
     toxic = max((text for doc_id, text, lang in given if doc_id in toxic_ids and lang == "en"), key=len)
     first, second = prose(rng, 200), prose(rng, 50)
     texts = [toxic, first, first, f"{second}\n{first}!", f"{first} and a longer ending", None, ""]
+    texts.append(first.replace(" ", "  "))
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
     docs = with_clashing_columns(spark.createDataFrame(rows, read_corpus_table(spark, larger_data, "documents").schema))
 
@@ -23,7 +24,7 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, larger_data):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, larger_data), name)
         kept.append(sorted(row.doc_id for row in docs.collect()))
-    assert kept == [[1, 2, 3, 4, 5, 6], [1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 5, 6]]
+    assert kept == [[1, 2, 3, 4, 5, 6, 7], [1, 3, 5, 6, 7], [1, 3, 5, 6], [1, 3, 5, 6]]
 
 
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, given_data, monkeypatch):

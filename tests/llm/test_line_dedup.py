@@ -81,6 +81,46 @@ def test_matches_brute_force(spark, max_edits, min_chars):
     assert dict(result.select("doc_id", "text").collect()) == brute_force(rows, max_edits, min_chars)
 
 
+def long_distance(first: str, second: str) -> int:
+    letters, columns = np.array(list(second)), np.arange(len(second) + 1)
+    row = columns
+    for at, letter in enumerate(first, 1):
+        row = np.append(at, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
+        row = np.minimum.accumulate(row - columns) + columns
+    return int(row[-1])
+
+
+def test_bands_of_several_words_match_the_full_table():
+    rng = random.Random(3)
+    for _ in range(40):
+        line = prose(rng, rng.randrange(30, 300))
+        texts = [line, edited(rng, line, rng.randrange(20, 150))]
+        distance = long_distance(*texts)
+        found = [EditVerifier(texts, distance - less).are_close(np.array([0]), np.array([1]))[0] for less in (0, 1)]
+        assert found == [True, False]
+
+
+def test_the_limit_grows_with_the_length(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHARS_PER_TURN", 150_000)
+    rng, pairs = random.Random(4), []
+    words = prose(rng, 120).split()
+    pairs.append((" ".join(words), " ".join("other" if at % 30 == 9 else word for at, word in enumerate(words)), True))
+    for length in [*range(60, 260, 3), 380, 399, 400, 640, 1_500, 9_000]:
+        for too_many in (0, 1):
+            # Edits at even distances leave the fewest segments whole, and deletions shift them the most.
+            line, edits = prose(rng, length)[:length], length // 20 + too_many
+            places, mark = {length * at // edits + 7 for at in range(edits)}, rng.choice(["", "#"])
+            other = "".join(mark if at in places else letter for at, letter in enumerate(line))
+            pairs.append((*rng.sample([line, other], 2), not too_many))
+    for length in range(70, 900, 7):
+        line = prose(rng, length)[:length]
+        other = edited(rng, line, length // 15)
+        pairs.append((line, other, long_distance(line, other) <= max(length, len(other)) // 20))
+    rows = list(enumerate(line for *lines, _ in pairs for line in lines))
+    removed = dedup_lines(spark.createDataFrame(rows, DOCUMENTS)).where("size(removed_lines) > 0").collect()
+    assert {row.doc_id for row in removed} == {2 * at + 1 for at, (*_, is_close) in enumerate(pairs) if is_close}
+
+
 def test_crowded_segments_are_tiled_without_losing_a_match(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(tiles, "MAX_STRIP_ROWS", 7)
     rng = random.Random(1)
