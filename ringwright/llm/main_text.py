@@ -1,12 +1,12 @@
 """Extract the article from web pages, with a wrapper that is inferred from all pages of their host.
 
-Every task aligns the pages that it reads, so only small wrappers are shuffled to be merged, however
+Every task aligns the pages that it reads, so only wrappers are shuffled to be merged, however
 many pages a host has. Each page is then matched with its host's wrapper (see ``articles``).
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,7 +25,8 @@ from ringwright.sources.scratch import materialize
 BYTES_PER_INFERENCE = 16 * 1024**2
 MERGE_GROUPS = 64
 
-_CACHED_WRAPPERS = 128
+# So many bytes of stored wrappers make a batch, or are kept unpacked. A larger wrapper is handled alone, and whole.
+_WRAPPER_BYTES = 2 * 1024**2
 _WRAPPERS = "host string, pages bigint, wrapper binary"
 
 
@@ -33,28 +34,37 @@ def _wrapper_row(host: str, wrapper: Term) -> dict:
     return {"host": host, "pages": wrapper.seen, "wrapper": wrappers.to_bytes(wrapper)}
 
 
+def _wrapper_batches(by_host: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for host, wrapper in by_host:
+        rows.append(_wrapper_row(host, wrapper))
+        if (size := size + len(rows[-1]["wrapper"])) > _WRAPPER_BYTES:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_host: dict[str, Term] = {}
     read = 0
     for batch in small_batches(batches, "html"):
         if read > BYTES_PER_INFERENCE:
-            yield pa.RecordBatch.from_pylist([_wrapper_row(*item) for item in by_host.items()])
+            yield from _wrapper_batches(by_host.items())
             by_host, read = {}, 0
         read += batch.nbytes
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = wrappers.literal_wrapper(read_page(html))
             by_host[host] = wrappers.merged(by_host[host], page) if host in by_host else page
-    if by_host:
-        yield pa.RecordBatch.from_pylist([_wrapper_row(*item) for item in by_host.items()])
+    yield from _wrapper_batches(by_host.items())
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    merged = (
-        _wrapper_row(host, reduce(wrappers.merged, (wrappers.from_bytes(row["wrapper"]) for row in parts)))
+    return _wrapper_batches(
+        (host, reduce(wrappers.merged, (wrappers.from_bytes(row["wrapper"]) for row in parts)))
         for host, parts in groupby(rows, itemgetter("host"))
     )
-    return map(pa.RecordBatch.from_pylist, batched(merged, 1_000))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
@@ -71,7 +81,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrapper_of = lru_cache(_CACHED_WRAPPERS)(wrappers.from_bytes)
+    unpacked, size = {}, 0
+
+    def wrapper_of(stored: bytes) -> Term:
+        nonlocal size
+        if stored not in unpacked:
+            if (size := size + len(stored)) > _WRAPPER_BYTES:
+                unpacked.clear()
+                size = len(stored)
+            unpacked[stored] = wrappers.from_bytes(stored)
+        return unpacked[stored]
+
     for batch in small_batches(batches, "html"):
         pages = zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())
         texts = [page_text(html, stored and wrapper_of(stored)) for html, stored in pages]

@@ -17,8 +17,6 @@ GROUP = "#group"
 
 # The most terms that one repetition is looked for among.
 MAX_SQUARE = 16
-# A larger wrapper forgets its rarest terms. The parts of a page that a wrapper lacks are judged by themselves.
-MAX_TERMS = 4_000
 # A text belongs to the template if it has been the same beside this many different articles.
 TEMPLATE_WITNESSES = 3
 
@@ -159,14 +157,6 @@ def merged(ours: Term, theirs: Term) -> Term:
     return ours
 
 
-def trim(wrapper: Term) -> None:
-    """Forget the rarest terms of a wrapper that has more than ``MAX_TERMS``."""
-    terms = sorted(wrapper.walk(), key=lambda term: -term.seen)
-    if len(terms) > MAX_TERMS:
-        for term in terms:
-            term.body = [part for part in term.body if part.seen > terms[MAX_TERMS].seen]
-
-
 def matched_children(node: Node, term: Term) -> Iterator[tuple[Node, Term]]:
     """The children of a node, each with the term that matches it in the body of the node's term."""
     places: dict[str, list[tuple[int, int, Term]]] = {}
@@ -185,8 +175,7 @@ def matched_children(node: Node, term: Term) -> Iterator[tuple[Node, Term]]:
 
 
 def to_bytes(wrapper: Term) -> bytes:
-    """A wrapper, trimmed to its bound, as compressed JSON."""
-    trim(wrapper)
+    """A wrapper as compressed JSON. Every term is kept, since each is judged against the counts of the others."""
     fields = json.dumps(wrapper, default=lambda term: [getattr(term, name) for name in Term.__match_args__])
     return zlib.compress(fields.encode())
 

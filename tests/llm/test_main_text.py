@@ -80,11 +80,33 @@ def test_mismatches_become_slots_options_and_repetitions():
     assert wrappers.from_bytes(wrappers.to_bytes(wrapper)) == wrapper
 
 
-def test_a_trimmed_wrapper_loses_no_text(monkeypatch):
-    monkeypatch.setattr(wrappers, "MAX_TERMS", 10)
+def stored(wrapper: wrappers.Term) -> wrappers.Term:
+    return wrappers.from_bytes(wrappers.to_bytes(wrapper))
+
+
+def test_a_stored_wrapper_keeps_its_rarest_terms():
     pages = [f"<nav>Home</nav><article><p class={name}>{name}<p>More {name}</article>" for name in "abcdefghijkl"]
-    wrapper = wrappers.from_bytes(wrappers.to_bytes(wrapper_of(*pages)))
-    assert len(list(wrapper.walk())) <= 10 and page_text(pages[2], wrapper) == "c\n\nMore c"
+    pages.append("<article>" + "".join(f"<p class=k{at}>Rare {at}" for at in range(2_500)))
+    wrapper = stored(wrapper_of(*pages))
+    assert wrapper == wrapper_of(*pages) and page_text(pages[2], wrapper) == "c\n\nMore c"
+
+
+def test_a_huge_menu_does_not_hide_the_template():
+    rng, menu = random.Random(20), "".join(f"<li><a href=/>Topic {at}</a>" for at in range(2_100))
+    articles = [(prose(rng, 5), prose(rng, 60)) for _ in range(5)]
+    pages = [f"<ul>{menu}</ul><div><h1>{title}</h1><p>{body}<p>All rights reserved.</div>" for title, body in articles]
+    for wrapper in wrapper_of(*pages), stored(wrapper_of(*pages)):
+        assert [page_text(html, wrapper) for html in pages] == list(map("\n\n".join, articles))
+
+
+def test_a_very_long_page_alone_in_its_task_does_not_empty_the_others():
+    rng = random.Random(21)
+    pages, texts = zip(*(made_up_page(rng, "form") for _ in range(6)))
+    more = [prose(rng, 20) for _ in range(2_100)]
+    long = pages[0].replace("</main>", "".join(f"<p>{block}" for block in more) + "</main>")
+    for handed_on in (lambda wrapper: wrapper), stored:
+        wrapper = handed_on(wrappers.merged(handed_on(wrapper_of(*pages)), handed_on(wrapper_of(long))))
+        assert [page_text(html, wrapper) for html in (*pages, long)] == [*texts, "\n\n".join([texts[0], *more])]
 
 
 def test_sites_of_many_layouts(spark, as_if_huge, monkeypatch):
