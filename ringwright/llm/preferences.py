@@ -97,14 +97,26 @@ def _paired(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(*sides).withColumn("shared", shared)
 
 
+def _fork() -> Column:
+    """The ``part`` of a pair if its sides differ in it."""
+    return F.when(F.col("shared") < F.greatest(F.size("chosen"), F.size("rejected")), F.col("part"))
+
+
+def _paired_whole(turns: DataFrame) -> DataFrame:
+    """``_paired`` for conversations of one part."""
+    pairs = _paired(turns.withColumn("part", F.lit(0)))
+    return pairs.withColumns({"fork_part": _fork(), "total_shared_turns": F.col("shared").cast("bigint")})
+
+
 def _paired_in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """``_paired`` for very long conversations. Nothing is shared after the first part in which the sides differ."""
     numbered = number_rows(materialize(turns.distinct(), "turns"), ["conv_id", "is_chosen"], ["turn", "role", "text"])
     parts = materialize(_paired(numbered.withColumn("part", F.expr(f"int((row_no - 1) div {part_turns})"))), "parts")
-    differs = F.col("shared") < F.greatest(F.size("chosen"), F.size("rejected"))
-    forks = parts.groupBy("conv_id").agg(F.min(F.when(differs, F.col("part"))).alias("fork"))
-    forked = balanced_join(parts, forks, ["conv_id"])
-    return forked.withColumn("shared", F.expr("if(part > fork, 0, shared)")).drop("fork")
+    before_fork = F.min(_fork().cast("bigint") * part_turns + F.col("shared"))
+    forks = parts.groupBy("conv_id").agg(
+        F.min(_fork()).alias("fork_part"), F.nvl(before_fork, F.sum("shared")).alias("total_shared_turns")
+    )
+    return balanced_join(parts, forks, ["conv_id"]).withColumn("shared", F.expr("if(part > fork_part, 0, shared)"))
 
 
 def preference_pairs(
@@ -121,6 +133,10 @@ def preference_pairs(
     for each completion. It ``is_trainable`` if both masks mark something, which equal and one-sided
     conversations do not. One of over ``part_turns`` turns continues in further rows, by ``part`` from 0.
 
+    Every row has its conversation's ``total_shared_turns`` and the ``fork_part`` in which the sides
+    first differ, or null. A continuation lacks the start of its prompt, so it is never trainable by
+    itself: joining the texts, ids and masks of all parts in order gives the whole example.
+
     Null roles and texts count as empty, and rows without a ``conv_id`` belong to no conversation.
     Repeated rows count once. A null ``turn`` comes first, and ties go by role and text. Other
     columns are ignored, and empty tables give an empty result.
@@ -128,18 +144,19 @@ def preference_pairs(
     turns = _turns(chosen, True).union(_turns(rejected, False))
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns), "long-conversations")
     if long.isEmpty():
-        pairs = _paired(turns.withColumn("part", F.lit(0)))
+        pairs = _paired_whole(turns)
     else:
         by_length = partial(balanced_join, turns, long, ["conv_id"], hot=heaviest_keys(long, ["conv_id"], "count"))
-        pairs = _paired(by_length("anti").withColumn("part", F.lit(0)))
+        pairs = _paired_whole(by_length("anti"))
         pairs = pairs.unionByName(_paired_in_parts(by_length("semi"), part_turns))
 
     sections = {f"{side}_turns": F.slice(side, F.col("shared") + 1, F.size(side)) for side in ("chosen", "rejected")}
     sections["prompt_turns"] = F.slice("chosen", 1, "shared")
     texts = (template.render(f"{section}_turns").alias(section) for section in _SECTIONS)
-    shared = F.col("shared").alias("n_shared_turns")
-    rendered = pairs.withColumns(sections).select("conv_id", "part", shared, *texts, *sections)
+    shared = F.col("shared").alias("n_shared_turns"), "fork_part", "total_shared_turns"
+    rendered = pairs.withColumns(sections).select("conv_id", "part", *shared, *texts, *sections)
     kept = ", ".join(f"{name} {kind}" for name, kind in rendered.drop(*sections).dtypes)
     tokenize = partial(_tokenize, template, read_byte_pair_tokenizer(tokenizer_path))
-    is_trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)
+    has_replies = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)
+    is_trainable = has_replies & (F.col("part") == 0)
     return rendered.mapInArrow(tokenize, f"{kept}, {_TOKENS}").withColumn("is_trainable", is_trainable)

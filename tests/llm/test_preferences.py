@@ -63,6 +63,22 @@ def test_matches_brute_force(spark, as_if_huge, library, part_turns):
             assert ("".join(values) if isinstance(expected, str) else sum(values, type(expected)())) == expected
 
 
+def test_continuations_know_the_fork_and_are_not_trainable_alone(spark):
+    lengths_and_forks = [(12, 5), (8, 1), (6, 6), (2, 1)]
+    chosen, rejected = (
+        [
+            (conv_id, at, ["user", "assistant"][at % 2], side if at == fork else f"turn {at}")
+            for conv_id, (length, fork) in enumerate(lengths_and_forks)
+            for at in range(length)
+        ]
+        for side in ("good", "bad")
+    )
+    rows = examples(spark, chosen, rejected, part_turns=4)
+    assert [(row.conv_id, row.part) for row in rows if row.is_trainable] == [(1, 0), (3, 0)]
+    forks = [(row.fork_part, row.total_shared_turns) for row in rows]
+    assert forks == [(1, 5)] * 3 + [(0, 1)] * 2 + [(None, 6)] * 2 + [(0, 1)]
+
+
 def test_odd_rows(spark):
     ask, good, bad = (0, "user", "Why?"), (1, "assistant", "Because. " * 50_000), (1, "assistant", None)
     chosen = [(1, *ask), (1, *good), (2, *ask), (2, *good), (3, *good), (None, *ask)]
