@@ -1,51 +1,23 @@
-"""Banded bit-parallel edit distance for many pairs at once.
+"""Banded edit distance for many pairs at once, in one step per edit rather than one per letter.
 
-See Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances" (2003).
+See Ukkonen, "Algorithms for approximate string matching" (1985).
 """
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ringwright.llm.arrays import GOLDEN, code_points, offsets_of, owners
+from ringwright.llm.arrays import GOLDEN, code_points, offsets_of, owners, ranges, slices
 
-# Up to this many edits, the band of 2 * edits + 1 diagonals fits one machine word.
-WORD_EDITS = 31
-
-_COLUMNS_AT_ONCE = 2_048
-_PAIRS_AT_ONCE = 8_192
+_DIAGONALS_AT_ONCE = 2**16
+_LETTERS_AT_ONCE = 2**21
+_LONGEST_WINDOW = 1_024
+# From this limit on, a band costs more than counting a pair's runs of four letters.
+_WIDE_LIMIT = 256
 _LETTER_CLASSES = 32
 _PAIR_CLASSES = 256
 _NO_LETTER = 2**32 - 1
 
 
-def _next_column(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> tuple[np.ndarray, ...]:
-    """From where letters are equal and a column rises and falls: the same of the next, and its level diagonals."""
-    level = (((equal & rises) + rises) ^ rises) | equal | falls
-    rises_across, falls_across = falls | ~(level | rises), level & rises
-    return falls_across | ~((level >> 1) | rises_across), (level >> 1) & rises_across, level
-
-
-def _is_within(longer: np.ndarray, shorter: np.ndarray, limit: int) -> bool:
-    """Whether two texts are at most ``limit`` edits apart, by a band in one integer of as many words as it takes."""
-    score, width = len(longer) - len(shorter), 2 * limit + 1
-    if score > limit:
-        return False
-    band, corner_bit = (1 << width) - 1, 1 << limit + score
-    rises, falls = band >> limit << limit, 0
-    padded, step = np.concatenate([np.full(limit, _NO_LETTER, np.uint32), longer]), max(width, 512)
-    for start in range(0, len(shorter), step):
-        letters, reach = shorter[start : start + step].tolist(), padded[start : start + step + width]
-        places = {x: int.from_bytes(np.packbits(reach == x, bitorder="little"), "little") for x in set(letters)}
-        for column, letter in enumerate(letters):
-            equal = places[letter] >> column & band
-            level = (((equal & rises) + rises) ^ rises | equal | falls) & band
-            across, below = falls | band ^ (level | rises), level >> 1
-            rises, falls = level & rises | band ^ (below | across), below & across
-            if not level & corner_bit and (score := score + 1) > limit:
-                return False
-    return True
-
-
 def _least_edits(first: np.ndarray, second: np.ndarray) -> int:
     """A lower bound on the distance of two texts: an edit takes away four runs of four letters, and adds four."""
     bits = (4 * len(first)).bit_length()
@@ -73,15 +45,15 @@ class EditVerifier:
         self.limits = np.full(len(texts), max_edits)
         if chars_per_edit:
             self.limits = np.maximum(self.limits, self.lengths // chars_per_edit)
-        self.word_limit = min(int(self.limits.max(initial=0)), WORD_EDITS)
         letters, text_of = code_points("".join(texts)), owners(self.lengths)
 
-        # A margin around each text lets the band reach past its ends without matching anything.
-        margin = self.word_limit + 1
-        begins = offsets_of(self.lengths + margin) + margin
-        self._starts, self._letters = begins[:-1], np.full(begins[-1] + 64, _NO_LETTER, np.uint32)
-        places = np.arange(len(letters)) + (text_of + 1) * margin
+        # A margin after each text lets the band reach past its end. The margins of the two copies match nothing.
+        begins = offsets_of(self.lengths + self.limits + 1)
+        self._starts, places = begins[:-1], ranges(begins[:-1], self.lengths)
+        self._letters = np.full(begins[-1] + _LONGEST_WINDOW, _NO_LETTER, np.uint32)
         self._letters[places] = letters
+        self._others = np.minimum(self._letters, _NO_LETTER - 1)
+        self._windows = [sliding_window_view(copy, _LONGEST_WINDOW) for copy in (self._letters, self._others)]
 
         def counts(values: np.ndarray, classes: int) -> np.ndarray:
             cells = np.bincount(text_of * classes + (values & classes - 1), minlength=len(texts) * classes)
@@ -97,54 +69,69 @@ class EditVerifier:
         # An edit changes two counts of letters at most, and four of neighbouring letters.
         for counts, changed in (self._letter_counts, 2), (self._pair_counts, 4):
             close[close] = _count_changes(counts, first[close], second[close]) <= changed * limits[close]
-        pairs = np.flatnonzero(close)
-        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
-            part = pairs[start : start + _PAIRS_AT_ONCE]
-            close[part] = self.distances(first[part], second[part]) <= np.minimum(limits[part], WORD_EDITS)
-        for pair in pairs[~close[pairs] & (limits[pairs] > WORD_EDITS)]:
-            close[pair] = self._is_close_in_wide_band(first[pair], second[pair], int(limits[pair]))
+        for pair in np.flatnonzero(close & (limits >= _WIDE_LIMIT)):
+            texts = (self._letters[self._starts[text] :][: self.lengths[text]] for text in (first[pair], second[pair]))
+            close[pair] = _least_edits(*texts) <= limits[pair]
+        close[close] = self.distances(first[close], second[close]) <= limits[close]
         return close
 
-    def _is_close_in_wide_band(self, first: int, second: int, limit: int) -> bool:
-        """Very wide bands are slow, so narrower ones are tried first."""
-        texts = (self._letters[self._starts[text] :][: self.lengths[text]] for text in (first, second))
-        shorter, longer = sorted(texts, key=len)
-        least, limits = _least_edits(longer, shorter), [limit]
-        while limits[-1] // 8 > max(least, WORD_EDITS):
-            limits.append(limits[-1] // 8)
-        return least <= limit and any(_is_within(longer, shorter, edits) for edits in reversed(limits))
-
     def distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The edit distance of each pair, or ``word_limit + 1`` if it is larger.
-
-        Bit k of a word stands for the diagonal k - word_limit of the distance table. The distance
-        never falls along the diagonal that ends in the table's corner, so hopeless pairs leave early.
-        Once few are left, each tries many columns at once and skips those that change nothing.
-        """
-        limit, swap = self.word_limit, self.lengths[first] < self.lengths[second]
+        """The edit distance of each pair, or one more than its limit if it is larger."""
+        swap = self.lengths[first] < self.lengths[second]
         longer, shorter = np.where(swap, second, first), np.where(swap, first, second)
-        distances = np.minimum(self.lengths[longer] - self.lengths[shorter], limit + 1)
-        bands = sliding_window_view(self._letters, 64)
-        bits = np.uint64(1) << np.arange(2 * limit + 1, dtype=np.uint64)
-
-        pairs = np.flatnonzero((distances <= limit) & (self.lengths[shorter] > 0))
-        score, left = distances[pairs], self.lengths[shorter[pairs]]
-        band_end, letter_end = self._starts[longer[pairs]] - limit + left, self._starts[shorter[pairs]] + left
-        corner_bit = bits[limit + score]
-        rises, falls = np.full(len(pairs), ~np.uint64(0) << np.uint64(limit)), np.zeros(len(pairs), np.uint64)
-        while len(pairs):
-            from_end = np.maximum(left - np.arange(_COLUMNS_AT_ONCE // len(pairs) + 1)[:, None], 1)
-            same = bands[band_end - from_end] == self._letters[letter_end - from_end, None]
-            equal = np.packbits(same, bitorder="little").view("<u8").reshape(from_end.shape) & 2 ** len(bits) - 1
-            new_rises, new_falls, level = _next_column(equal, rises, falls)
-            costs = (level & corner_bit) == 0
-            changes = costs | (new_rises != rises) | (new_falls != falls)
-            changes[-1] = True
-            reached = changes.argmax(axis=0), np.arange(len(pairs))
-            rises, falls, left = new_rises[reached], new_falls[reached], from_end[reached] - 1
-            score += costs[reached]
-            if not (going := (score <= limit) & (left > 0)).all():
-                distances[pairs] = score
-                state = pairs, score, left, band_end, letter_end, corner_bit, rises, falls
-                pairs, score, left, band_end, letter_end, corner_bit, rises, falls = (part[going] for part in state)
+        distances = self.limits[longer] + 1
+        pairs = np.flatnonzero(self.lengths[longer] - self.lengths[shorter] < distances)
+        pairs = pairs[np.argsort(distances[pairs], kind="stable")]
+        for part in slices(2 * distances[pairs], _DIAGONALS_AT_ONCE):
+            distances[pairs[part]] = self._in_band(longer[pairs[part]], shorter[pairs[part]])
         return distances
+
+    def _in_band(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Allow one edit after another, until the diagonal through the distance table's corner reaches it.
+
+        ``reach`` has a row per diagonal from ``lowest`` on, and says for each pair how far into the shorter
+        text it gets. Diagonals that are too far from the corner for the edits left are dropped.
+        """
+        limit, gap = self.limits[longer], self.lengths[longer] - self.lengths[shorter]
+        end, apart = self._starts[shorter] + self.lengths[shorter], self._starts[longer] - self._starts[shorter]
+        pairs, distances = np.arange(len(longer)), limit + 1
+        reach, lowest, edits = self._starts[shorter][None], 0, 0
+        while True:
+            there = reach + apart + np.arange(lowest, lowest + len(reach))[:, None]
+            reach = self._next_difference(reach.ravel(), there.ravel()).reshape(reach.shape)
+            going = limit > edits
+            near = np.flatnonzero(gap <= edits)
+            arrived = near[reach[gap[near] - lowest, near] == end[near]]
+            distances[pairs[arrived]], going[arrived] = edits, False
+            if not going.any():
+                return distances
+            if not going.all():
+                pairs, limit, gap, end, apart = (part[going] for part in (pairs, limit, gap, end, apart))
+                reach = reach[:, going]
+
+            edits += 1
+            wider = np.zeros((len(reach) + 2, len(pairs)), np.int64)
+            wider[2:] = reach
+            onward = np.minimum(reach + 1, end)
+            for rows in wider[:-2], wider[1:-1]:
+                np.maximum(rows, onward, out=rows)
+            first, last = max(lowest - 1, (gap - limit).min() + edits), (gap + limit).max() - edits
+            reach, lowest = wider[first - lowest + 1 : last - lowest + 2], first
+
+    def _next_difference(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """Move each place ``here`` on while its letters equal those from ``there`` on. Most runs are very short."""
+        going = np.flatnonzero(self._letters.take(here) == self._others.take(there, mode="clip"))
+        apart = there[going] - here[going]
+        for _ in range(2):
+            here[going] = at = here[going] + 1
+            equal = np.flatnonzero(self._letters[at] == self._others[at + apart])
+            going, apart = going[equal], apart[equal]
+        width = 8
+        while len(going):
+            at, width = here[going], min(4 * width, _LONGEST_WINDOW, _LETTERS_AT_ONCE // len(going) + 1)
+            same = self._windows[0][at, :width] == self._windows[1][at + apart, :width]
+            run = same.argmin(axis=1)
+            equal = same[:, 0] & (run == 0)
+            here[going] = at + run + width * equal
+            going, apart = going[equal], apart[equal]
+        return here

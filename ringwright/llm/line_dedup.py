@@ -9,7 +9,7 @@ segment, as those from one template do, they are split by the rest of their text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -27,7 +27,7 @@ from ringwright.operators.skew import balanced_join, heaviest_keys, spread
 from ringwright.sources.scratch import materialize, materialize_last
 
 PAIRS_AT_ONCE = 250_000
-# The length classes of a large corpus are joined in turns, so that only a part of its probes is on disk at a time.
+# A large corpus is joined and compared in turns, so that only a part of its probes or tiles is on disk at a time.
 CHARS_PER_TURN = 100_000_000
 MAX_TURNS = 5
 
@@ -123,7 +123,7 @@ def _under_shared_keys(entries: DataFrame) -> DataFrame:
     strips = strip_count(F.col("lines"), F.col("longest")).alias("strips")
     shared = materialize(buckets.where("lines > 1 AND longest IS NOT NULL").select("key", "lines", strips), "keys")
     hot = heaviest_keys(shared, ["key"], "lines")
-    return balanced_join(entries.drop("length"), shared.drop("lines"), ["key"], hot=hot)
+    return balanced_join(entries, shared.drop("lines"), ["key"], hot=hot)
 
 
 def _common_start(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -165,9 +165,8 @@ def _split_crowds(crowded: DataFrame, join: _SegmentJoin) -> DataFrame:
     return _under_shared_keys(reduce(DataFrame.union, (part.select(crowded.columns) for part in parts)))
 
 
-def _suspects(firsts: DataFrame, join: _SegmentJoin) -> DataFrame:
+def _suspects(firsts: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
     """The lines that share a group with another, each with its ``entries`` in such groups."""
-    chars = firsts.agg(F.sum("length")).first()[0] or 0
     cuts, turns = join.cuts(firsts), min(chars // CHARS_PER_TURN + 1, MAX_TURNS)
     parts = (segment_groups(cuts.where(F.col("kind") % turns == turn), chars // turns) for turn in range(turns))
     groups = reduce(DataFrame.union, (materialize(part, "groups") for part in parts))
@@ -176,13 +175,23 @@ def _suspects(firsts: DataFrame, join: _SegmentJoin) -> DataFrame:
     return firsts.join(wanted, "line_id")
 
 
-def _near_repeats(suspects: DataFrame, join: _SegmentJoin) -> DataFrame:
-    """The ``line_id`` of the stored suspects that are close to an earlier line."""
-    entries = suspects.select(*_POSITION, "line_id", "line", "length", F.inline("entries"))
-    crowded, entries = entries.where("strips > 1").drop("strips"), entries.drop("length")
+def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
+    """The ``line_id`` of the stored suspects that are close to an earlier line.
+
+    A line is copied into each of its tiles. However many those are, a turn shuffles about as much
+    text as all lines have together, which is ``chars``.
+    """
+    columns = [*_POSITION, "line_id", "line", "length"]
+    entries = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips == 1)))
+    crowded = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips > 1))).drop("strips")
     if not crowded.isEmpty():
-        entries = entries.where("strips = 1").unionByName(_split_crowds(crowded, join))
-    return in_tiles(entries, ["key"], "line_id", _POSITION).mapInArrow(join.near_repeats, "line_id bigint")
+        entries = entries.unionByName(materialize(_split_crowds(materialize(crowded, "crowded-lines"), join), "split"))
+    copied = entries.agg(F.sum(F.col("length").cast("bigint") * F.col("strips"))).first()[0] or 0
+    turns = copied // max(chars, CHARS_PER_TURN) + 1
+    shares = (entries.where(F.pmod("key", F.lit(turns)) == turn).drop("length") for turn in range(turns))
+    tiled = (in_tiles(share, ["key"], "line_id", _POSITION) for share in shares)
+    found = (materialize(part.mapInArrow(join.near_repeats, "line_id bigint"), "near-repeats") for part in tiled)
+    return reduce(DataFrame.union, found)
 
 
 def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
@@ -192,8 +201,9 @@ def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
     line_id, length = F.monotonically_increasing_id().alias("line_id"), F.length("line").alias("length")
     originals = materialize(firsts.select(line_id, "at.*", "line", length), "lines")
     if join.max_edits:
-        suspects = materialize(_suspects(originals, join), "suspect-lines")
-        originals = originals.join(_near_repeats(suspects, join), "line_id", "anti")
+        chars = originals.agg(F.sum("length")).first()[0] or 0
+        suspects = materialize_last(texts.sparkSession, partial(_suspects, originals, chars, join), "suspect-lines")
+        originals = originals.join(_near_repeats(suspects, chars, join), "line_id", "anti")
     return originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("originals"))
 
 

@@ -1,8 +1,12 @@
 """Group the lines of which one holds a segment of another near its old place (Li et al., "Pass-Join", 2011).
 
 A long line probes with about one substring per character, too many for a row each. So an entry is
-packed into 64 bits: its key, the low bits of its ``line_id``, and whether it is a segment. Entries
-are shuffled in blocks, and only those that meet another line become rows.
+packed into 64 bits: its key, its sequel, the low bits of its ``line_id``, and whether it is a segment.
+Entries are shuffled in blocks, and only those that meet another line become rows.
+
+In a large corpus, most lines share some segment by chance. But close lines always share one after
+which the next holds one edit at most (Qin and Xiao, "Pigeonring", 2018). The sequel is a sketch of
+that next stretch, and entries only meet if their sequels allow for this.
 """
 
 from collections.abc import Iterator
@@ -16,23 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwright.functions.batches import scramble
-from ringwright.llm import arrays, tiles
+from ringwright.functions.topology import connect
+from ringwright.llm import arrays
 
 # Keys are dealt into one bucket per so many characters.
 BUCKET_CHARS = 2_000_000
+# The entries of a key whose segments have more different sequels than this all meet, without being compared.
+MAX_SEQUELS = 1_024
 
 _LINE_BITS = 16
-_KEY_SHIFT = _LINE_BITS + 1
-_SIEVE_SIZE = 2**22
+_SEQUEL_BITS = 24
+_SEQUEL_SHIFT = _LINE_BITS + 1
+_KEY_SHIFT = _SEQUEL_SHIFT + _SEQUEL_BITS
+# An edit takes two pairs of neighbouring letters out of a stretch of fixed width, and brings in two.
+_FLIPS_PER_EDIT = 4
+_PAIRS_AT_ONCE = 250_000
 _CHARS_AT_ONCE = 512 * 1024
 _INVERSE = np.uint64(pow(int(arrays.GOLDEN), -1, 2**64))
 
 
 class _SubstringHasher:
-    """Polynomial hashes, which take two lookups for a substring of any width."""
+    """Polynomial hashes and parity sketches, which take two lookups for a substring of any width."""
 
     def __init__(self):
-        self._powers = self._inverses = self._sums = np.zeros(0, np.uint64)
+        self._powers = self._inverses = self._sums = self._parities = np.zeros(0, np.uint64)
 
     def read(self, lines: pa.Array) -> None:
         letters = arrays.code_points("".join(lines.to_pylist()))
@@ -40,9 +51,16 @@ class _SubstringHasher:
             size = max(len(letters), _CHARS_AT_ONCE)
             self._powers, self._inverses = (np.full(size, base).cumprod() for base in (arrays.GOLDEN, _INVERSE))
         self._sums = np.cumulative_sum(letters * self._powers[: len(letters)], include_initial=True)
+        pairs = (np.roll(letters, 1) * np.uint32(0x85EBCA6B) ^ letters) * np.uint32(0x9E3779B1)
+        bits = np.uint32(1) << ((pairs >> 16) * _SEQUEL_BITS >> 16)
+        self._parities = np.append(np.uint32(0), np.bitwise_xor.accumulate(bits))
+
+    def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
 
-    def hashes(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
-        return (self._sums[starts + widths] - self._sums[starts]) * self._inverses[starts]
+    def sketches(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Each letter, together with the one before it, flips one bit."""
+        return (self._parities[stops] ^ self._parities[starts]).astype(np.uint64)
 
 
 def _zone(place: np.ndarray) -> np.ndarray:
@@ -50,11 +68,12 @@ def _zone(place: np.ndarray) -> np.ndarray:
     return np.where(place < 8, place, 4 + np.frexp(place)[1])
 
 
-def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> np.ndarray:
-    """The packed entries of some lines, sorted, with one per key and line.
+def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> tuple[np.ndarray, np.ndarray]:
+    """The packed entries of some lines, and the whole hashes of which they hold the low bits as keys.
 
-    Half of the segments lie side by side at each end. Among the unchanged ones there is always
-    one with no more edits between it and its end than there are segments, and that bounds its shift.
+    Half of the segments lie side by side at each end. Take the last that has as many edits as segments
+    before it. It is unchanged, the next has one edit at most, and there are no more edits than
+    segments between it and either end, which bounds its shift.
     """
     hasher.read(cuts["line"])
     lengths = pc.utf8_length(cuts["line"]).to_numpy().astype(np.int64)
@@ -66,53 +85,85 @@ def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> np.ndarray:
     salt = arrays.row_hashes(cuts["kind"].to_numpy()[line], 2 * _zone(place) + right)
     owner = (cuts["line_id"].to_numpy() % 2**_LINE_BITS * 2).astype(np.uint64)[line]
 
-    def packed(nearest: np.ndarray, farthest: np.ndarray, wanted: np.ndarray, is_segment: int) -> np.ndarray:
+    def packed(nearest: np.ndarray, farthest: np.ndarray, wanted: np.ndarray, is_segment: int) -> list[np.ndarray]:
         farthest = np.minimum(farthest, last)
         sizes = np.maximum(farthest - nearest + 1, 0) * wanted
         starts = arrays.ranges(begin + np.where(right, last - farthest, nearest), sizes)
-        keys = scramble(hasher.hashes(starts, np.repeat(width, sizes)) + np.repeat(salt, sizes))
-        return keys << _KEY_SHIFT | np.repeat(owner | is_segment, sizes)
+        stops = starts + (widths := np.repeat(width, sizes))
+        keys = scramble(hasher.hashes(starts, stops) + np.repeat(salt, sizes))
+        sequels = hasher.sketches(stops, np.minimum(stops + widths, np.repeat(begin + last + width, sizes)))
+        return [keys << _KEY_SHIFT | sequels << _SEQUEL_SHIFT | np.repeat(owner | is_segment, sizes), keys]
 
     own = place * width
     nearest = np.where(_zone(place) == _zone(place - 1), own + np.maximum(-place, place - width), own - place)
     probes = packed(nearest, own + place, number < probed[line], 0)
-    entries = np.concatenate([probes, packed(own, own, number < segments[line], 1)])
-    entries.sort()
-    return entries[np.append((entries[1:] ^ entries[:-1]) > 1, True)]
+    return tuple(map(np.concatenate, zip(probes, packed(own, own, number < segments[line], 1))))
+
+
+def _by_bucket(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries in the order of their buckets, with one per key, sequel and line, and the buckets' offsets."""
+    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    entries = entries[np.argsort(bucket, kind="stable")]
+    offsets = arrays.offsets_of(np.bincount(bucket, minlength=buckets))
+    for start, stop in pairwise(offsets.tolist()):
+        entries[start:stop].sort()
+    is_last = np.append((entries[1:] ^ entries[:-1]) > 1, True)
+    is_last[offsets[1:] - 1] = True
+    kept = np.flatnonzero(is_last)
+    return entries[kept], np.searchsorted(kept, offsets)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The entries by ``bucket`` of keys and by ``page``, the high bits of their ``line_id``."""
     hasher = _SubstringHasher()
-    bounds = np.arange(buckets, dtype=np.uint64) * (2 ** (64 - _KEY_SHIFT) // buckets) << _KEY_SHIFT
     for batch in arrays.small_batches(batches, "line", _CHARS_AT_ONCE):
         pages = batch["line_id"].to_numpy() >> _LINE_BITS
         for start, stop in pairwise([*arrays.run_starts(pages), len(batch)]):
-            entries = _entries(batch[start:stop], hasher)
-            offsets = np.append(np.searchsorted(entries, bounds), len(entries))
+            entries, offsets = _by_bucket(*_entries(batch[start:stop], hasher), buckets)
             filled = np.flatnonzero(np.diff(offsets))
             blocks = arrays.binary_array(entries.view(np.uint8), offsets[np.append(filled, buckets)] * entries.itemsize)
             yield pa.record_batch({"bucket": filled, "page": np.full(len(filled), pages[start]), "entries": blocks})
 
 
+def _parties(entries: np.ndarray) -> np.ndarray:
+    """A number for each sorted entry, which a segment shares with all that have its key and a like sequel."""
+    starts = arrays.run_starts(entries >> _SEQUEL_SHIFT)
+    cells = entries[starts] >> _SEQUEL_SHIFT
+    keys, segments = cells >> _SEQUEL_BITS, np.flatnonzero(np.bitwise_or.reduceat(entries, starts) & 1)
+    first = np.searchsorted(keys[segments], keys)
+    counts = np.searchsorted(keys[segments], keys, "right") - first
+    crowded = np.flatnonzero(counts > MAX_SEQUELS)
+    links, counts[crowded] = [(crowded, segments[first[crowded]])], 0
+    for part in arrays.slices(counts, _PAIRS_AT_ONCE):
+        own, other = part.start + arrays.owners(counts[part]), segments[arrays.ranges(first[part], counts[part])]
+        alike = np.bitwise_count(cells[own] ^ cells[other]) <= _FLIPS_PER_EDIT
+        links.append((own[alike], other[alike]))
+    party, _ = connect(len(cells), *map(np.concatenate, zip(*links)))
+    return np.repeat(party, np.diff(starts, append=len(entries)))
+
+
 def _meetings(pages: tuple[int, ...], blocks: tuple[bytes, ...]) -> pa.RecordBatch:
-    """The entries of one bucket's keys under which a segment meets another line."""
+    """The entries of one bucket by which a segment meets another line."""
     entries = np.frombuffer(b"".join(blocks), np.uint64)
-    keys, sieve = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(_SIEVE_SIZE, bool)
-    in_order = np.sort(keys)
-    sieve[in_order[1:][in_order[1:] == in_order[:-1]] & _SIEVE_SIZE - 1] = True
-    kept = np.flatnonzero(sieve[keys & _SIEVE_SIZE - 1])
-    kept = kept[np.argsort(keys[kept])]
+    keys, has_segment = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(2 ** (64 - _KEY_SHIFT), bool)
+    has_segment[keys[entries & 1 == 1]] = True
+    kept = np.flatnonzero(has_segment[keys])
+    kept = kept[np.argsort(entries[kept])]
+    sizes = np.diff(arrays.run_starts(keys[kept]), append=len(kept))
+    kept = kept[np.repeat(sizes > 1, sizes)]
+    parties = _parties(entries[kept])
+    order = np.argsort(parties, kind="stable")
+    kept, starts = kept[order], arrays.run_starts(parties[order])
 
     block = np.searchsorted(np.cumsum(list(map(len, blocks))), kept * entries.itemsize, "right")
-    low_bits = (entries[kept] % 2**_KEY_SHIFT).view(np.int64)
+    low_bits = (entries[kept] % 2**_SEQUEL_SHIFT).view(np.int64)
     line_id, is_segment = np.array(pages)[block] << _LINE_BITS | low_bits >> 1, low_bits & 1 == 1
-    starts = arrays.run_starts(keys[kept])
-    sizes = np.diff(starts, append=len(kept))
-    # Near copies meet under most of their keys. Keys with the same least line and a like size make one group.
-    groups = arrays.row_hashes(np.minimum.reduceat(line_id, starts), np.frexp(sizes)[1] // 3).view(np.int64)
+    sizes, least = np.diff(starts, append=len(kept)), np.minimum.reduceat(line_id, starts)
+    # Near copies meet under most of their keys. Parties with the same least line and a like size make one group.
+    groups = arrays.row_hashes(least, np.frexp(sizes)[1] // 3).view(np.int64)
     rows = pa.record_batch({"key": np.repeat(groups, sizes), "line_id": line_id, "is_segment": is_segment})
-    return rows.filter(np.repeat((sizes > 1) & np.logical_or.reduceat(is_segment, starts), sizes))
+    is_meeting = (np.maximum.reduceat(line_id, starts) > least) & np.logical_or.reduceat(is_segment, starts)
+    return rows.filter(np.repeat(is_meeting, sizes))
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -145,6 +145,40 @@ def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     assert pairs[0] < len(lines) ** 2 / 100
 
 
+@pytest.fixture
+def tiled_chars(monkeypatch):
+    """How much text each turn shuffles into tiles."""
+    turns = []
+
+    def measured_tiles(*arguments):
+        tiled = tiles.in_tiles(*arguments)
+        turns.append(tiled.selectExpr("nvl(sum(length(line)), 0)").first()[0])
+        return tiled
+
+    monkeypatch.setattr(line_dedup, "in_tiles", measured_tiles)
+    return turns
+
+
+def test_lines_that_only_share_stock_phrases_are_not_copied_into_tiles(spark, tiled_chars):
+    rng = random.Random(5)
+    phrases = [prose(rng, 12)[:19] for _ in range(2_000)]
+    lines = ["".join(rng.choices(phrases, k=30)) for _ in range(1_000)]
+    result = dedup_lines(spark.createDataFrame(list(enumerate([*lines, edited(rng, lines[5], 25)])), DOCUMENTS))
+    assert [row.doc_id for row in result.where("size(removed_lines) > 0").collect()] == [len(lines)]
+    assert sum(tiled_chars) < sum(map(len, lines))
+
+
+def test_many_tiles_are_compared_in_turns(spark, tiled_chars, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_STRIP_ROWS", 20)
+    monkeypatch.setattr(line_dedup, "CHARS_PER_TURN", 8_000)
+    rng = random.Random(6)
+    line = prose(rng, 30)[:47]
+    rows = [(doc_id, edited(rng, line, rng.randrange(2, 6))) for doc_id in range(60)]
+    result = dedup_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert dict(result.select("doc_id", "text").collect()) == brute_force(rows, 3, 32)
+    assert max(tiled_chars) < sum(tiled_chars)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 6_000)
     rows = [(None, "shared\nonly here", 1), (1, f"shared\n\n{long}", 2), (2, f"X{long[1:-1]}\n \nend", 3)]
