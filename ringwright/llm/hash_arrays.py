@@ -64,7 +64,7 @@ def write_shard(
     kinds = pa.array(row_hashes(*counts)).dictionary_encode().indices.to_numpy()
     codes = narrowed(np.argsort(np.argsort(-np.bincount(kinds), kind="stable")) + 1)[kinds]
     rare = np.flatnonzero(codes >= _RARE)
-    rows = np.zeros((codes.max(initial=0) + 1, len(counts)), np.uint64)
+    rows = np.zeros((int(codes.max(initial=0)) + 1, len(counts)), np.uint64)
     for number, column in enumerate(counts):
         rows[codes, number] = column
     parts = {

@@ -109,6 +109,13 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path, stored):
     assert (found[::2] == np.column_stack([counts, counts % 3])).all() and not found[1::2].any()
 
 
+@pytest.mark.parametrize("kinds", [254, 255, 256, 65_535, 65_536])
+def test_a_shard_may_have_as_many_different_rows_as_a_type_can_number(tmp_path, kinds):
+    counts = np.arange(1, kinds + 1, dtype=np.uint64)
+    write_shard(tmp_path.as_uri(), "table", 0, counts << 44, [counts], np.uint32)
+    assert (MappedTable(tmp_path.as_uri(), "table", 1, 1).look_up(counts << 44).ravel() == counts).all()
+
+
 def as_if_remote(folder: str) -> str:
     """A local folder under Arrow's other scheme for it, which is then treated like an object store."""
     return "local:///" + folder.removeprefix("file:").lstrip("/")
