@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringwright.operators.fragment_sets import Holdings
+from ringwright.operators import neighbours
 from ringwright.operators.neighbours import nearest_neighbours
 from ringwright.plans.models import activity
 from ringwright.plans.models.embeddings import fragment_embeddings
@@ -147,3 +148,16 @@ def test_most_true_neighbours_are_found_across_many_blocks(spark, many_partition
     rows = nearest_neighbours(materialize(vectors, "test"), 64, 3, block_rows=133).collect()
     assert len(rows) == 4000
     assert mean(len(set(map(int, row.neighbours)) & set(nearest[int(row.name)])) / 3 for row in rows) > 0.9
+
+
+def test_a_crowded_cell_is_cut_into_shards_without_losing_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
+    points = np.random.default_rng(2).normal(size=(480, 64))
+    points[:250] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(zip(map(str, range(480)), points.tolist())), ["name", "vector"])
+    expected = -np.sort(-points @ points.T)[:, 1:4]
+
+    rows = nearest_neighbours(materialize(vectors, "test"), 64, 3, recall=1, block_rows=160).collect()
+    assert len(rows) == 480 and all(len({row.name, *row.neighbours}) == 4 for row in rows)
+    assert all(row.similarities == pytest.approx(expected[int(row.name)], abs=1e-5) for row in rows)
