@@ -5,30 +5,47 @@ from pyspark.sql import functions as F
 
 from ringwright.operators.fragment_sets import fragment_rows, postings
 from ringwright.operators.ordering import top_rows
-from ringwright.operators.skew import balanced_join
+from ringwright.operators.skew import balanced_join, prefiltered, shuffle_tasks
 from ringwright.sources.scratch import materialize
 from ringwright.sources.tables import Tables, read_table
 
+# Tasks are added as the table grows, so that each groups and sorts about so many rows at most.
+ROWS_PER_TASK = 500_000
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+
 
 def wanted_postings(loaded: DataFrame, searches: DataFrame) -> DataFrame:
     """Each pair of ``id`` and ``fragment_h4`` that any search wants. Only matching rows are shuffled."""
-    return postings(balanced_join(loaded, searches.select("fragment_h4"), ["fragment_h4"], "semi"))
+    matching = balanced_join(loaded, searches.select("fragment_h4"), ["fragment_h4"], "semi")
+    return postings(matching.repartition(_tasks_for(loaded), "id", "fragment_h4"))
+
+
+def _set_sizes(loaded: DataFrame, tasks: int) -> DataFrame:
+    """Each ``id`` with its ``n_held`` fragments. They are first counted in shares, so a hot id fills no task."""
+    shares = loaded.withColumn("share", F.pmod(F.xxhash64("fragment_h4"), F.lit(shuffle_tasks(loaded))))
+    counts = shares.repartition(tasks, "id", "share").distinct().groupBy("id", "share").count()
+    return counts.repartition(tasks, "id").groupBy("id").agg(F.sum("count").alias("n_held"))
 
 
 def _overlaps(spark: SparkSession, data: Tables) -> DataFrame:
     """Per search and id with a fragment in common: ``n_shared``, ``n_wanted`` and ``n_held``.
 
     The searches are few and written by hand, so their keys filter the table as it is scanned. A hit
-    is stored once, however many searches want it. A second scan counts the fragments of just the
-    ids with a hit.
+    is stored once, however many searches want it. A second scan counts the fragments of the ids,
+    and where the hits are few, of just those with a hit.
     """
     searches = fragment_rows(read_table(spark, data, "fragment_searches"))
     wanted = searches.distinct().withColumn("n_wanted", F.count("*").over(Window.partitionBy("search_id")))
     loaded = fragment_rows(read_table(spark, data, "loaded_fragments")).select("id", "fragment_h4")
     hits = materialize(wanted_postings(loaded, searches), "hits")
-    shared = balanced_join(hits, wanted, ["fragment_h4"]).groupBy("id", "search_id", "n_wanted")
-    sizes = postings(balanced_join(loaded, hits.select("id"), ["id"], "semi")).groupBy("id")
-    return shared.agg(F.expr("int(count(*)) AS n_shared")).join(sizes.agg(F.expr("count(*) AS n_held")), "id")
+    matches = balanced_join(hits, wanted, ["fragment_h4"])
+    tasks = max(_tasks_for(loaded), _tasks_for(matches))
+    shared = matches.repartition(tasks, "id").groupBy("id", "search_id", "n_wanted")
+    sizes = _set_sizes(prefiltered(loaded, hits, ["id"]), tasks)
+    return shared.agg(F.expr("int(count(*)) AS n_shared")).join(sizes, "id")
 
 
 def fragment_search(spark: SparkSession, data: Tables) -> DataFrame:
