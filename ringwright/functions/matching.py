@@ -1,55 +1,157 @@
-"""Whether one graph lies within another: hashed walks that rule most pairs out, and a search that settles the rest."""
+"""Whether one graph lies within another: hashed traits that rule most pairs out, and a search that settles the rest."""
 
 import json
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from ringwright.functions.batches import nest, scramble
 from ringwright.functions.colouring import CHARGES, Pieces
 
 WALK_BONDS = 6
-
-_GRAPHS_AT_ONCE = 500
+RING_BONDS = 7
+LINK_BONDS = 8
+# A graph with more walks of one length than this for each way along a bond is too dense to have its links listed.
+MAX_WALKS_PER_STEP = 128
+# A graph's walks and counts are hashed into the first half of so many words of 64 bits, its links into the second.
+SCREEN_WORDS = 32
+
+_GRAPHS_AT_ONCE = 200
 _CACHED_GRAPHS = 4_096
+_TRAITS = StructType([StructField(name, ArrayType(LongType())) for name in ("walks", "links", "screen")])
+
+# Hashes, each after the row or step that it belongs to.
+_Codes = tuple[np.ndarray, np.ndarray]
 
 
-def _distinct(group: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    _, firsts = np.unique(scramble(group) + scramble(code), return_index=True)
+def _distinct(group: np.ndarray, code: np.ndarray) -> _Codes:
+    mixed = scramble(group) + scramble(code)
+    order = np.argsort(mixed)
+    firsts = order[np.diff(mixed[order], prepend=~mixed[order[:1]]) != 0]
     return group[firsts], code[firsts]
 
 
-def _walk_codes(graphs: pa.Array) -> pa.Array:
-    pieces = Pieces.of(graphs, CHARGES)
-    # A step is a bond taken one way. Sorted by their tails, the steps from one atom lie together.
-    order = np.argsort(np.concatenate([pieces.a, pieces.b]), kind="stable")
-    tail, head = np.concatenate([pieces.a, pieces.b])[order], np.concatenate([pieces.b, pieces.a])[order]
-    gain = scramble(np.tile(pieces.bond_type, 2)[order]) + pieces.colour[head]
-    first_from = np.searchsorted(tail, np.arange(len(pieces.atom) + 1))
-
-    step, code, found = np.arange(len(tail)), scramble(pieces.colour[tail]) + gain, []
-    for _ in range(WALK_BONDS):
-        found.append(_distinct(pieces.source[pieces.owner[tail[step]]], code))
-        ways = np.diff(first_from)[head[step]]
-        walk = np.repeat(np.arange(len(step)), ways)
-        onward = np.arange(len(walk)) + (first_from[head[step]] - np.cumsum(ways) + ways)[walk]
-        forwards = head[onward] != tail[step[walk]]
-        step, code = _distinct(onward[forwards], (scramble(code)[walk] + gain[onward])[forwards])
-    row, code = map(np.concatenate, zip(*found))
-    return nest(pa.array(scramble(code)[np.argsort(row, kind="stable")].view(np.int64)), np.sort(row), graphs)
-
-
-@F.arrow_udf(ArrayType(LongType()))
-def walk_codes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A hash for each different walk of up to ``WALK_BONDS`` bonds. A graph has all those of the graphs within it."""
+def _runs(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items of the chosen runs: which choice each is from, and its place."""
+    sizes = offsets[chosen + 1] - offsets[chosen]
+    choice = np.repeat(np.arange(len(chosen)), sizes)
+    return choice, np.arange(len(choice)) + (offsets[chosen] - np.cumsum(sizes) + sizes)[choice]
+
+
+class _Walker:
+    """Hashes walks that never turn straight back. A step is a bond taken one way; those from one atom lie together."""
+
+    def __init__(self, graphs: pa.Array):
+        pieces = Pieces.of(graphs, CHARGES)
+        order = np.argsort(tail := np.concatenate([pieces.a, pieces.b]), kind="stable")
+        self.tail, self.head = tail[order], np.concatenate([pieces.b, pieces.a])[order]
+        self.reverse = np.roll(np.argsort(order), len(pieces.a))[order]
+        self.first_from = np.searchsorted(self.tail, np.arange(len(pieces.atom) + 1))
+        self.ways = np.diff(self.first_from)[self.head] - 1
+        self.row, self.system = pieces.source[pieces.owner[self.tail]], pieces.system[self.tail]
+        self.in_ring = self.system == pieces.system[self.head]
+        self.gain = scramble(np.tile(pieces.bond_type, 2)[order]) + pieces.colour[self.head]
+        self.code = scramble(pieces.colour[self.tail]) + self.gain
+        self.allowed = MAX_WALKS_PER_STEP * np.bincount(self.row, minlength=len(graphs))
+        self.dense = np.zeros(len(graphs), bool)
+
+    def _onward(self, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every way to go on from some last steps: which of them it follows, and the next step."""
+        walk, onward = _runs(self.first_from, self.head[step])
+        forwards = onward != self.reverse[step][walk]
+        return walk[forwards], onward[forwards]
+
+    def _onward_unless_dense(self, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.dense |= np.bincount(self.row[step], self.ways[step], len(self.dense)) > self.allowed
+        going = np.flatnonzero(~self.dense[self.row[step]])
+        walk, onward = self._onward(step[going])
+        return going[walk], onward
+
+    def walks(self) -> Iterator[_Codes]:
+        """The different walks of each length up to ``WALK_BONDS``."""
+        step, code = np.arange(len(self.tail)), self.code
+        yield self.row, code
+        for _ in range(WALK_BONDS - 1):
+            walk, onward = self._onward(step)
+            step, code = _distinct(onward, scramble(code)[walk] + self.gain[onward])
+            yield self.row[step], code
+
+    def counts(self) -> Iterator[_Codes]:
+        """That a kind of bond is there once, twice and so on: in all, in rings, at forks, and in one ring system."""
+        in_all, at_fork = np.ones(len(self.row), bool), self.ways > 1
+        scopes = (in_all, self.row), (self.in_ring, self.row), (at_fork, self.row), (self.in_ring, self.system)
+        for salt, (counted, group) in enumerate(scopes):
+            kind = (scramble(group) + scramble(self.code))[counted]
+            order = np.argsort(kind)
+            step, before = np.flatnonzero(counted)[order], np.arange(len(kind)) - kind[order].searchsorted(kind[order])
+            yield self.row[step], self.code[step] ^ scramble(before * len(scopes) + salt)
+
+    def _rings(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The first step, last step and code of the closed walks of up to ``RING_BONDS`` bonds."""
+        first = step = np.flatnonzero(self.in_ring)
+        code = self.code[step]
+        for _ in range(RING_BONDS - 1):
+            walk, step = self._onward_unless_dense(step)
+            first, code = first[walk], scramble(code)[walk] + self.gain[step]
+            closed = self.head[step] == self.tail[first]
+            yield first[closed], step[closed], ~code[closed]
+            going = np.flatnonzero(self.in_ring[step] & ~closed)
+            first, step, code = first[going], step[going], code[going]
+
+    def links(self) -> Iterator[_Codes]:
+        """Each ring: alone, with each walk from it into a ring, and with each walk of ``LINK_BONDS`` from it."""
+        first, last, ring = map(np.concatenate, zip(*self._rings()))
+        one_way = self.gain[first] <= self.gain[self.reverse[last]]
+        first, last, ring = first[one_way], last[one_way], ring[one_way]
+        yield self.row[last], ring
+        walk, step = self._onward_unless_dense(last)
+        leaves = step != first[walk]
+        step, code = _distinct(step[leaves], (scramble(ring)[walk] + self.gain[step])[leaves])
+        order = np.argsort(self.reverse[step])
+        entered, offsets = code[order], np.searchsorted(self.reverse[step[order]], np.arange(len(self.tail) + 1))
+        for _ in range(LINK_BONDS - 1):
+            walk, entrance = _runs(offsets, step)
+            yield self.row[step[walk]], scramble(code[walk]) + entered[entrance]
+            walk, onward = self._onward_unless_dense(step)
+            step, code = _distinct(onward, scramble(code)[walk] + self.gain[onward])
+        yield self.row[step], code
+
+
+def _traits(graphs: pa.Array) -> pa.Array:
+    walker, bits = _Walker(graphs), np.zeros((len(graphs), 2, 32 * SCREEN_WORDS), bool)
+
+    def screened(found: Iterator[_Codes], half: int) -> _Codes:
+        row, code = map(np.concatenate, zip(*found))
+        bits[row, half, scramble(code) % bits.shape[2]] = True
+        return row, code
+
+    def listed(found: _Codes, missing: np.ndarray) -> pa.Array:
+        row, code = _distinct(*(values[~missing[found[0]]] for values in found))
+        order = np.argsort(row.astype(np.uint16), kind="stable")
+        return nest(pa.array(code[order].view(np.int64)), row[order], pa.array(missing, mask=missing))
+
+    walks, _, links = screened(walker.walks(), 0), screened(walker.counts(), 0), screened(walker.links(), 1)
+    bits[walker.dense, 1] = False
+    words = pa.array(np.packbits(bits).view(np.int64))
+    screen = nest(words, np.arange(len(words)) // SCREEN_WORDS, graphs)
+    columns = [listed(walks, np.zeros(len(graphs), bool)), listed(links, walker.dense), screen]
+    return pa.StructArray.from_arrays(columns, _TRAITS.names)
+
+
+@F.arrow_udf(_TRAITS)
+def search_traits(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Hashes of a graph's different ``walks`` and ``links``, and a bit ``screen`` of those and of its counts of bonds.
+
+    A graph has all the traits of the graphs within it. A very dense one has null for links, and no bits for them.
+    """
     for graphs in columns:
-        yield from (_walk_codes(graphs[at : at + _GRAPHS_AT_ONCE]) for at in range(0, len(graphs), _GRAPHS_AT_ONCE))
+        yield from (_traits(graphs[at : at + _GRAPHS_AT_ONCE]) for at in range(0, len(graphs), _GRAPHS_AT_ONCE))
 
 
 def search_form(graph: str) -> Column:
@@ -66,7 +168,9 @@ class _Graph:
         for a, b, kind in bonds:
             self.near[a][b] = self.near[b][a] = kind
 
-        # The order in which the atoms are placed: each piece outwards from an atom of a rare kind.
+    @cached_property
+    def steps(self) -> list[tuple[str, int, list[tuple[int, int]]]]:
+        """The order in which the atoms are placed: each piece outwards from an atom of a rare kind."""
         place, commonness = {}, Counter(self.label.values())
         for start in sorted(self.label, key=lambda atom: (commonness[self.label[atom]], -len(self.near[atom]))):
             reached = [start]
@@ -74,10 +178,11 @@ class _Graph:
                 if atom not in place:
                     place[atom] = len(place)
                     reached += self.near[atom]
-        self.steps = []
+        steps = []
         for atom, at in place.items():
             links = [(place[other], kind) for other, kind in self.near[atom].items() if place[other] < at]
-            self.steps.append((self.label[atom], len(self.near[atom]), links))
+            steps.append((self.label[atom], len(self.near[atom]), links))
+        return steps
 
     def holds(self, part: "_Graph") -> bool:
         """Place the part's atoms one by one.

@@ -3,55 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.functions.matching import lies_within, search_form, walk_codes
+from ringwright.functions.matching import SCREEN_WORDS, lies_within, search_form, search_traits
 from ringwright.operators.columns import with_computed
-from ringwright.operators.skew import balanced_join, heaviest_keys, shuffle_tasks, tiled_join
+from ringwright.operators.skew import balanced_join, has_hot_key, heaviest_keys, hot_keys, shuffle_tasks, tiled_join
 from ringwright.sources.scratch import materialize
 
-# A graph's walks are hashed into so many words of 64 bits.
-SCREEN_WORDS = 16
 
-_SCREEN = [f"screen{word}" for word in range(SCREEN_WORDS)]
-
-
-def _described(graphs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each ``key`` with its search ``form``, with each ``code`` of its walks, and with its size and bit screen."""
-    described = {"form": search_form("graph"), "size": F.size("graph.bonds"), "codes": walk_codes("graph")}
+def _described(graphs: DataFrame) -> DataFrame:
+    """Each ``key`` with its search ``form``, its ``size`` and the fields of its ``search_traits``."""
+    described = {"form": search_form("graph"), "size": F.size("graph.bonds"), "traits": search_traits("graph")}
     forms = graphs.repartition(shuffle_tasks(graphs)).withColumns(described)
-    forms = materialize(forms.select("key", *described), "search-forms")
-    walks = forms.select("key", "size", F.explode("codes").alias("code"))
-    bit = "if(pmod(shiftright(code, 6), {}) = {}, shiftleft(1L, int(code & 63)), 0)"
-    words = (F.bit_or(F.expr(bit.format(SCREEN_WORDS, word))).alias(name) for word, name in enumerate(_SCREEN))
-    screens = materialize(walks.groupBy("key", "size").agg(*words), "screens")
-    return forms.select("key", "form"), walks.drop("size"), screens
+    return materialize(forms.select("key", "form", "size", "traits.*"), "search-forms")
 
 
 def _as_side(frame: DataFrame, side: str) -> DataFrame:
     return frame.withColumnsRenamed({name: f"{side}_{name}" for name in frame.columns if name != "code"})
 
 
+def _screened(parts: DataFrame, part_codes: str, wholes: DataFrame, whole_codes: str, words: int) -> DataFrame:
+    """The pairs in which the whole has the rarest of the part's codes, and its bits in the screen's first words."""
+    needed = parts.selectExpr("key", f"explode({part_codes}) AS code")
+    held = wholes.selectExpr("key", f"explode({whole_codes}) AS code")
+    screen = ["key", "size", *(f"screen[{word}] AS screen{word}" for word in range(words))]
+    holders = materialize(held.groupBy("code").agg(F.count("*").alias("n")), "code-counts")
+    rarest = balanced_join(needed, holders, ["code"], "left").groupBy("key").agg(F.expr("min_by(code, nvl(n, 0)) code"))
+    asking = materialize(rarest.join(parts.selectExpr(*screen), "key"), "rarest-codes")
+    wanted = balanced_join(held, asking.select("code"), ["code"], "semi", heaviest_keys(holders, ["code"], "n"))
+    offered = materialize(wanted.join(wholes.selectExpr(*screen), "key"), "wanted-codes")
+
+    has_bits = (f"part_screen{word} & ~whole_screen{word} = 0" for word in range(words))
+    passes = F.expr(" AND ".join(["part_size <= whole_size", *has_bits]))
+    pairs = tiled_join(_as_side(asking, "part"), _as_side(offered, "whole"), "code", passes)
+    return pairs.select("part_key", "whole_key")
+
+
 def containments(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     """Each ``part_key`` and ``whole_key`` such that the part lies within the whole.
 
     Both tables have a unique ``key`` and a ``graph`` with at least one bond. A part meets only the
-    wholes that have its rarest walk, in tiles where those are many. Bit screens of all their walks
-    then leave few pairs for the exact search, and no stage drops a true one.
+    wholes that have its rarest link, which is a ring with the way to another, in tiles where those are
+    many. Parts without small rings, and graphs too dense to have their links listed, meet by plain
+    walks instead. Bit screens then leave few but true pairs for the exact search, and no stage drops one.
     """
-    (part_forms, part_walks, part_screens), (whole_forms, whole_walks, whole_screens) = map(_described, (parts, wholes))
-    holders = materialize(whole_walks.groupBy("code").agg(F.count("*").alias("n")), "walk-counts")
-    rarest = (
-        balanced_join(part_walks, holders, ["code"], "left")
-        .groupBy("key")
-        .agg(F.expr("min(struct(nvl(n, 0), code)).code AS code"))
-    )
-    asking = materialize(rarest.join(part_screens, "key"), "rarest-walks")
-    wanted = balanced_join(whole_walks, asking.select("code"), ["code"], "semi", heaviest_keys(holders, ["code"], "n"))
-    offered = materialize(wanted.join(whole_screens, "key"), "wanted-walks")
-
-    passes = " AND ".join(["part_size <= whole_size", *(f"part_{word} & ~whole_{word} = 0" for word in _SCREEN)])
-    pairs = tiled_join(_as_side(asking, "part"), _as_side(offered, "whole"), "code", F.expr(passes))
-    pairs = materialize(pairs.select("part_key", "whole_key"), "screened-pairs")
-    for side, forms in ("whole", whole_forms), ("part", part_forms):
-        pairs = balanced_join(pairs, _as_side(forms, side), [f"{side}_key"])
-    searched = with_computed(pairs.repartition(shuffle_tasks(parts)), found=lies_within("part_form", "whole_form"))
+    parts, wholes = _described(parts), _described(wholes)
+    listed, dense = wholes.where("links IS NOT NULL"), wholes.where("links IS NULL")
+    pairs = _screened(parts, "if(size(links) > 0, links, walks)", listed, "concat(links, walks)", SCREEN_WORDS)
+    if not dense.isEmpty():
+        pairs = pairs.union(_screened(parts, "walks", dense, "walks", SCREEN_WORDS // 2))
+    pairs = materialize(pairs, "screened-pairs")
+
+    # The pairs of a whole stay together, so that it is read once, unless they are too many for one task.
+    hot = hot_keys(pairs, ["whole_key"])
+    task = F.expr(f"if({has_hot_key(['whole_key'], hot)}, hash(part_key), 0)" if hot else "0")
+    for side, forms in ("whole", wholes), ("part", parts):
+        pairs = balanced_join(pairs, _as_side(forms.select("key", "form"), side), [f"{side}_key"])
+    pairs = pairs.repartition(shuffle_tasks(pairs), "whole_key", task).sortWithinPartitions("whole_key")
+    searched = with_computed(pairs, found=lies_within("part_form", "whole_form"))
     return searched.where("found").select("part_key", "whole_key")
