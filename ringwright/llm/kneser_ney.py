@@ -58,6 +58,12 @@ def _discounts(of_count: list[int]) -> list[float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _shared_out(documents: DataFrame) -> DataFrame:
+    """The rows with a share for every core. Texts are only shuffled if they are not in a file per core already."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if len(documents.inputFiles()) >= cores else spread(documents)
+
+
 def _token_hashes(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words, n_words = word_hashes(texts)
     return pa.array(np.insert(words, np.cumsum(n_words), _END_HASH)).dictionary_encode(), n_words + 1
@@ -172,8 +178,9 @@ class KneserNeyModel:
             every_shard = spark.range(self._shards(order), numPartitions=1).selectExpr("int(id) AS shard")
             rows = rows.unionByName(every_shard, allowMissingColumns=True).repartitionById(self._shards(order), "shard")
             rows = rows.mapInArrow(partial(self._write_order, order), _ROWS_DDL)
-        totals = rows.groupBy("order").agg(F.array(*(F.sum(F.col("summary")[at]) for at in range(6))))
         with releasing_shuffles(spark):
+            # Whether collecting a frame frees its shuffles is settled when the frame is made.
+            totals = rows.groupBy("order").agg(F.array(*(F.sum(F.col("summary")[at]) for at in range(6))))
             return replace(self, summaries=(*self.summaries, *(summary for _, summary in sorted(totals.collect()))))
 
     def _score_texts(self, tables: list[MappedTable], texts: pa.Array) -> pa.StructArray:
@@ -206,7 +213,8 @@ class KneserNeyModel:
         """
         scores = self._scores("text")
         columns = {name: scores[name] for name in ("n_tokens", "n_known", "base_score", "score")}
-        return spread(documents).withColumns(columns).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        scored = _shared_out(documents).withColumns(columns)
+        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def train_model(documents: DataFrame, order: int = 3, folder: str | None = None) -> KneserNeyModel:
@@ -217,7 +225,7 @@ def train_model(documents: DataFrame, order: int = 3, folder: str | None = None)
     """
     if order < 1:
         raise ValueError("order must be positive")
-    spark, texts = documents.sparkSession, spread(documents.select("text"))
+    spark, texts = documents.sparkSession, _shared_out(documents.select("text"))
     folder = files.locate(spark, folder or scratch_folder(spark, "language-model"))[1].toString()
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")

@@ -1,7 +1,9 @@
 import random
+import time
 from collections import Counter, defaultdict
 from dataclasses import replace
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from ringwright.llm import kneser_ney, tallies
 from ringwright.llm.hash_arrays import MappedTable, shard_of, write_shard
 from ringwright.llm.jobs import language_model_scores
 from tests.llm.made_up import CLASHING, DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, words_of
-from tests.support import table_rows
+from tests.support import plan_of, table_rows
 
 BEGIN, END = "begin token", "end token"
 
@@ -92,6 +94,29 @@ def test_a_model_is_kept_and_never_overwritten(spark, tmp_path):
         kneser_ney.train_model(documents, folder=folder)
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_training_leaves_no_shuffle_on_the_disk(spark):
+    documents, before = spark.range(500).selectExpr("concat('one two ', id) AS text"), shuffle_files(spark)
+    kneser_ney.train_model(documents)
+    deadline = time.monotonic() + 2
+    while (left := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not left
+
+
+def test_texts_in_a_file_per_core_are_not_shuffled(spark, tmp_path):
+    texts = spark.range(500, numPartitions=spark.sparkContext.defaultParallelism).selectExpr("string(id) AS text")
+    texts.write.parquet(f"{tmp_path}/texts")
+    documents = spark.read.parquet(f"{tmp_path}/texts")
+    scored = kneser_ney.train_model(documents).score(documents)
+    assert "Exchange" not in plan_of(scored)
+    assert [row.n_known for row in scored.collect()] == [2] * 500
+
+
 def test_empty_table(spark):
     model = kneser_ney.train_model(frame_of(spark, []))
     assert model.score(frame_of(spark, [])).collect() == []
