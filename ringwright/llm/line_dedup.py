@@ -15,7 +15,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringwright.llm import arrays
@@ -29,7 +29,7 @@ from ringwright.sources.scratch import materialize, materialize_last
 PAIRS_AT_ONCE = 250_000
 # A large corpus is joined and compared in turns, so that only a part of its probes or tiles is on disk at a time.
 CHARS_PER_TURN = 100_000_000
-MAX_TURNS = 5
+MAX_TURNS = 2
 
 _POSITION = [*DOCUMENT_KEY, "line_no"]
 _CLASS_GROWTH = 1.15
@@ -116,14 +116,27 @@ class _SegmentJoin:
 
 
 def _under_shared_keys(entries: DataFrame) -> DataFrame:
-    """The entries of the keys under which a segment meets another line, each with its key's number of ``strips``."""
+    """The entries of the keys under which a segment meets another line, with the key's ``lines`` and ``strips``."""
     buckets = entries.groupBy("key").agg(
         F.count("*").alias("lines"), F.max(F.when(F.col("is_segment"), F.col("length"))).alias("longest")
     )
     strips = strip_count(F.col("lines"), F.col("longest")).alias("strips")
     shared = materialize(buckets.where("lines > 1 AND longest IS NOT NULL").select("key", "lines", strips), "keys")
     hot = heaviest_keys(shared, ["key"], "lines")
-    return balanced_join(entries, shared.drop("lines"), ["key"], hot=hot)
+    return balanced_join(entries, shared, ["key"], hot=hot)
+
+
+def _without_nested_groups(entries: DataFrame) -> DataFrame:
+    """Drop the groups whose lines all meet in another, as the many groups of one family of near copies do.
+
+    A line's home is its largest group of one strip, and there it meets every other line.
+    """
+    key, home, is_small = F.col("key"), F.col("home"), F.col("strips") == 1
+    largest = F.max(F.when(is_small, F.struct("lines", "key"))).over(Window.partitionBy("line_id"))
+    group = Window.partitionBy(key, F.when(~is_small, F.col("line_id")))
+    is_nested = is_small & (home != key) & (F.min(home).over(group) == F.max(home).over(group))
+    kept = entries.withColumn("home", largest["key"]).withColumn("is_nested", is_nested).where("NOT is_nested")
+    return kept.withColumn("is_segment", F.col("is_segment") | home.eqNullSafe(key))
 
 
 def _common_start(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -162,7 +175,7 @@ def _split_crowds(crowded: DataFrame, join: _SegmentJoin) -> DataFrame:
         groups = segment_groups(cuts.sortWithinPartitions("line_id"), chars).withColumn("key", F.xxhash64("key"))
         lines = crowded.drop("key", "is_segment").dropDuplicates(["line_id"])
         parts.append(materialize(groups, "finer-groups").join(lines, "line_id"))
-    return _under_shared_keys(reduce(DataFrame.union, (part.select(crowded.columns) for part in parts)))
+    return _under_shared_keys(reduce(DataFrame.union, (part.select(crowded.columns) for part in parts))).drop("lines")
 
 
 def _suspects(firsts: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
@@ -170,7 +183,7 @@ def _suspects(firsts: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
     cuts, turns = join.cuts(firsts), min(chars // CHARS_PER_TURN + 1, MAX_TURNS)
     parts = (segment_groups(cuts.where(F.col("kind") % turns == turn), chars // turns) for turn in range(turns))
     groups = reduce(DataFrame.union, (materialize(part, "groups") for part in parts))
-    entries = _under_shared_keys(groups.join(firsts.select("line_id", "length"), "line_id"))
+    entries = _without_nested_groups(_under_shared_keys(groups.join(firsts.select("line_id", "length"), "line_id")))
     wanted = entries.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
     return firsts.join(wanted, "line_id")
 

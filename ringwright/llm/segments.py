@@ -1,8 +1,10 @@
 """Group the lines of which one holds a segment of another near its old place (Li et al., "Pass-Join", 2011).
 
-A long line probes with about one substring per character, too many for a row each. So an entry is
-packed into 64 bits: its key, its sequel, the low bits of its ``line_id``, and whether it is a segment.
-Entries are shuffled in blocks, and only those that meet another line become rows.
+A long line probes with about one substring per character. But the key of a wide one is only its core,
+which its own letters pick. Equal substrings have equal cores, and about four neighbouring ones have the
+very same (Groot Koerkamp and Pibiri, "The mod-minimizer", 2014). That is still too many for a row each.
+So an entry is packed into 64 bits: its key, its sequel, the low bits of its ``line_id``, and whether it
+is a segment. Entries are shuffled in blocks, and only those that meet another line become rows.
 
 In a large corpus, most lines share some segment by chance. But close lines always share one after
 which the next holds one edit at most (Qin and Xiao, "Pigeonring", 2018). The sequel is a sketch of
@@ -28,39 +30,60 @@ BUCKET_CHARS = 2_000_000
 # The entries of a key whose segments have more different sequels than this all meet, without being compared.
 MAX_SEQUELS = 1_024
 
-_LINE_BITS = 16
-_SEQUEL_BITS = 24
+# From this width on, a segment's core is shorter than it by the margin.
+_MIN_CORED_WIDTH = 16
+_CORE_MARGIN = 4
+_LINE_BITS = 14
+_SEQUEL_BITS = 28
 _SEQUEL_SHIFT = _LINE_BITS + 1
 _KEY_SHIFT = _SEQUEL_SHIFT + _SEQUEL_BITS
 # An edit takes two pairs of neighbouring letters out of a stretch of fixed width, and brings in two.
 _FLIPS_PER_EDIT = 4
 _PAIRS_AT_ONCE = 250_000
 _CHARS_AT_ONCE = 512 * 1024
-_INVERSE = np.uint64(pow(int(arrays.GOLDEN), -1, 2**64))
+_BASE = np.uint32(0x9E3779B1)
+_INVERSE = np.uint32(pow(int(_BASE), -1, 2**32))
+
+
+def _last_bytes(lines: pa.Array) -> np.ndarray:
+    """The last byte of each letter, which is enough of it for hashing."""
+    data, _ = arrays.bytes_of(lines)
+    return data[np.append(data[1:] & 0xC0 != 0x80, True)]
 
 
 class _SubstringHasher:
     """Polynomial hashes and parity sketches, which take two lookups for a substring of any width."""
 
     def __init__(self):
-        self._powers = self._inverses = self._sums = self._parities = np.zeros(0, np.uint64)
+        self._powers = self._inverses = self._sums = self._pairs = self._parities = np.zeros(0, np.uint32)
 
     def read(self, lines: pa.Array) -> None:
-        letters = arrays.code_points("".join(lines.to_pylist()))
-        if len(letters) > len(self._powers):
-            size = max(len(letters), _CHARS_AT_ONCE)
-            self._powers, self._inverses = (np.full(size, base).cumprod() for base in (arrays.GOLDEN, _INVERSE))
-        self._sums = np.cumulative_sum(letters * self._powers[: len(letters)], include_initial=True)
-        pairs = (np.roll(letters, 1) * np.uint32(0x85EBCA6B) ^ letters) * np.uint32(0x9E3779B1)
-        bits = np.uint32(1) << ((pairs >> 16) * _SEQUEL_BITS >> 16)
-        self._parities = np.append(np.uint32(0), np.bitwise_xor.accumulate(bits))
+        letters = _last_bytes(lines)
+        if (size := len(letters)) > len(self._powers):
+            repeated = (np.full(max(size, _CHARS_AT_ONCE), base) for base in (_BASE, _INVERSE))
+            self._powers, self._inverses = (bases.cumprod(dtype=np.uint32) for bases in repeated)
+            self._sums, self._parities = np.zeros((2, len(self._powers) + 1), np.uint32)
+        np.add.accumulate(letters * self._powers[:size], dtype=np.uint32, out=self._sums[1 : size + 1])
+        pairs = (np.roll(letters, 1).astype(np.uint16) << 8 | letters) * 0x88B5
+        self._pairs = (pairs ^ pairs >> 7) * 0xDB2D >> 5
+        bits = np.uint32(1) << (self._pairs * _SEQUEL_BITS >> 11).astype(np.uint32)
+        np.bitwise_xor.accumulate(bits, out=self._parities[1 : size + 1])
+
+    def core_shifts(self) -> np.ndarray:
+        """How far into the wide segment at each place its core begins: in step with its least pair of letters."""
+        # The low four bits count how far away the least pair is, of the fifteen in the first sixteen letters.
+        least = np.append(self._pairs[1:] << 4, np.zeros(_MIN_CORED_WIDTH - 1, np.uint16))
+        for reach in (1, 2, 4, 7):
+            least = np.minimum(least[:-reach], least[reach:] + reach)
+        away = least.astype(np.uint8) & 15
+        return away - away // (_CORE_MARGIN + 1) * (_CORE_MARGIN + 1)
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        return (self._sums[stops] - self._sums[starts]) * self._inverses[starts]
+        return (self._sums.take(stops) - self._sums.take(starts)) * self._inverses.take(starts)
 
     def sketches(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Each letter, together with the one before it, flips one bit."""
-        return (self._parities[stops] ^ self._parities[starts]).astype(np.uint64)
+        return (self._parities.take(stops) ^ self._parities.take(starts)).astype(np.uint64)
 
 
 def _zone(place: np.ndarray) -> np.ndarray:
@@ -82,35 +105,48 @@ def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> tuple[np.ndarray
     line, number = arrays.owners(counts), arrays.ranges(0, counts)
     place, right, width = number >> 1, number & 1, cuts["width"].to_numpy()[line]
     begin, last = arrays.offsets_of(lengths)[line], lengths[line] - width
-    salt = arrays.row_hashes(cuts["kind"].to_numpy()[line], 2 * _zone(place) + right)
+    zones = _zone(np.arange(-1, place.max() + 1))
+    zone = zones[place + 1]
+    salt = scramble(cuts["kind"].to_numpy())[line] + (2 * zone + right).view(np.uint64) * arrays.GOLDEN
     owner = (cuts["line_id"].to_numpy() % 2**_LINE_BITS * 2).astype(np.uint64)[line]
 
-    def packed(nearest: np.ndarray, farthest: np.ndarray, wanted: np.ndarray, is_segment: int) -> list[np.ndarray]:
+    # The outermost segments have one probe each, so cores would save nothing there.
+    is_cored, shifts = (width >= _MIN_CORED_WIDTH) & (place > 0), hasher.core_shifts()
+    is_new = np.append(True, shifts[1:] + 1 != shifts[:-1])
+    cores = np.flatnonzero(is_new)
+    core_at = np.cumsum(is_new, dtype=np.int32)
+    cores += shifts.take(cores)
+
+    def packed(nearest: np.ndarray, farthest: np.ndarray, wanted: np.ndarray, is_segment: int) -> Iterator[tuple]:
         farthest = np.minimum(farthest, last)
-        sizes = np.maximum(farthest - nearest + 1, 0) * wanted
-        starts = arrays.ranges(begin + np.where(right, last - farthest, nearest), sizes)
-        stops = starts + (widths := np.repeat(width, sizes))
-        keys = scramble(hasher.hashes(starts, stops) + np.repeat(salt, sizes))
-        sequels = hasher.sketches(stops, np.minimum(stops + widths, np.repeat(begin + last + width, sizes)))
-        return [keys << _KEY_SHIFT | sequels << _SEQUEL_SHIFT | np.repeat(owner | is_segment, sizes), keys]
-
-    own = place * width
-    nearest = np.where(_zone(place) == _zone(place - 1), own + np.maximum(-place, place - width), own - place)
+        leftmost, more = begin + np.where(right, last - farthest, nearest), farthest - nearest
+        for margin, has_margin in (0, ~is_cored), (_CORE_MARGIN, is_cored):
+            rows = np.flatnonzero(wanted & has_margin & (more >= 0))
+            first, final = (core_at[at[rows]] - 1 if margin else at[rows] for at in (leftmost, leftmost + more))
+            starts, rows = arrays.ranges(first, final - first + 1), np.repeat(rows, final - first + 1)
+            starts, widths = cores.take(starts) if margin else starts, width.take(rows)
+            stops = starts + widths - margin
+            keys = (hasher.hashes(starts, stops) + salt.take(rows)) * arrays.GOLDEN
+            sequels = hasher.sketches(stops, np.minimum(stops + widths, end.take(rows)))
+            yield keys << _KEY_SHIFT | sequels << _SEQUEL_SHIFT | (owner | is_segment).take(rows), keys
+
+    own, end = place * width, begin + last + width
+    nearest = np.where(zone == zones[place], own + np.maximum(-place, place - width), own - place)
     probes = packed(nearest, own + place, number < probed[line], 0)
-    return tuple(map(np.concatenate, zip(probes, packed(own, own, number < segments[line], 1))))
+    return tuple(map(np.concatenate, zip(*probes, *packed(own, own, number < segments[line], 1))))
 
 
 def _by_bucket(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The entries in the order of their buckets, with one per key, sequel and line, and the buckets' offsets."""
     bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    entries = entries[np.argsort(bucket, kind="stable")]
+    entries = entries.take(np.argsort(bucket, kind="stable"))
     offsets = arrays.offsets_of(np.bincount(bucket, minlength=buckets))
     for start, stop in pairwise(offsets.tolist()):
         entries[start:stop].sort()
     is_last = np.append((entries[1:] ^ entries[:-1]) > 1, True)
     is_last[offsets[1:] - 1] = True
     kept = np.flatnonzero(is_last)
-    return entries[kept], np.searchsorted(kept, offsets)
+    return entries.take(kept), np.searchsorted(kept, offsets)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -146,8 +182,8 @@ def _meetings(pages: tuple[int, ...], blocks: tuple[bytes, ...]) -> pa.RecordBat
     """The entries of one bucket by which a segment meets another line."""
     entries = np.frombuffer(b"".join(blocks), np.uint64)
     keys, has_segment = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(2 ** (64 - _KEY_SHIFT), bool)
-    has_segment[keys[entries & 1 == 1]] = True
-    kept = np.flatnonzero(has_segment[keys])
+    has_segment[keys.compress((entries.astype(np.uint8) & 1).view(bool))] = True
+    kept = np.flatnonzero(has_segment.take(keys))
     kept = kept[np.argsort(entries[kept])]
     sizes = np.diff(arrays.run_starts(keys[kept]), append=len(kept))
     kept = kept[np.repeat(sizes > 1, sizes)]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ringwright.llm import line_dedup, tiles
+from ringwright.llm import line_dedup, segments, tiles
 from ringwright.llm.edit_distance import EditVerifier
 from ringwright.llm.jobs import deduplicated_lines
 from ringwright.llm.line_dedup import dedup_lines, without_repeated_lines
@@ -179,6 +179,27 @@ def test_many_tiles_are_compared_in_turns(spark, tiled_chars, monkeypatch):
     assert max(tiled_chars) < sum(tiled_chars)
 
 
+def test_a_family_of_near_copies_is_not_copied_into_many_tiles(spark, tiled_chars):
+    rng = random.Random(7)
+    line = prose(rng, 200)[:600]
+    lines = [edited(rng, line, rng.randrange(10, 40)) for _ in range(30)]
+    result = dedup_lines(spark.createDataFrame(list(enumerate(lines)), DOCUMENTS))
+    expected = {
+        at
+        for at, own in enumerate(lines)
+        if any(long_distance(own, other) <= max(len(own), len(other)) // 20 for other in lines[:at])
+    }
+    assert expected and {row.doc_id for row in result.where("size(removed_lines) > 0").collect()} == expected
+    assert sum(tiled_chars) < 2 * sum(map(len, lines))
+
+
+def test_a_long_line_shuffles_far_fewer_probes_than_it_has_letters(spark):
+    line = prose(random.Random(8), 3_000)
+    lines = spark.createDataFrame([(0, line, len(line))], "line_id bigint, line string, length int")
+    cuts = line_dedup._SegmentJoin(3, 32, 20).cuts(lines).toArrow()
+    assert sum(blocks["entries"].nbytes for blocks in segments._blocks(cuts.to_batches(), 4)) < 3 * len(line)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 6_000)
     rows = [(None, "shared\nonly here", 1), (1, f"shared\n\n{long}", 2), (2, f"X{long[1:-1]}\n \nend", 3)]
