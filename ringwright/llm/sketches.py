@@ -7,14 +7,13 @@ in a whole corpus (Irber et al., "Lightweight compositional analysis of metageno
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwright.llm.arrays import list_array, map_texts, offsets_of
+from ringwright.llm.arrays import list_array, offsets_of, text_slices
 from ringwright.llm.words import LARGEST_HASH, shingle_sets
 from ringwright.operators.skew import balanced_join
 from ringwright.sources.scratch import materialize
@@ -59,8 +58,14 @@ class ScaledSketcher:
         A text too short to have a hash below the threshold keeps its smallest one, so that short
         texts are still told apart. Null and texts without words have the empty sketch.
         """
-        sketches = partial(_sketches, self.shingle_words, self.threshold)
-        return map_texts(text, lambda: sketches, "array<bigint>")
+        shingle_words, threshold = self.shingle_words, self.threshold
+
+        # All sketches of a row share one Python worker. A function on iterators would take one for each.
+        def sketches(texts: pa.Array) -> pa.Array:
+            parts = [_sketches(shingle_words, threshold, texts[rows]) for rows in text_slices(texts)]
+            return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks()
+
+        return F.arrow_udf(sketches, "array<bigint>")(text)
 
     def merge(self, first: Column | str, second: Column | str) -> Column:
         """The sketch of the shingles of two sketched texts together."""

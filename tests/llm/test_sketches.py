@@ -32,6 +32,16 @@ def test_a_sketch_is_every_hash_below_the_threshold(spark):
         assert written == "".join(f"{value:016x}" for value in sketch)
 
 
+def test_the_sketches_of_a_row_share_one_python_step(spark, capsys):
+    texts = [prose(random.Random(seed), 200) for seed in range(3)]
+    rows = spark.createDataFrame([texts], "a string, b string, c string")
+    sketches = rows.select(*map(SKETCHER.sketch, rows.columns))
+    sketches.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    hashes = (shingle_sets(pa.array([text]), 5)[0] for text in texts)
+    assert list(sketches.first()) == [own[own < 2**60].tolist() for own in hashes]
+
+
 def test_containment_between_very_unequal_texts(spark):
     rng = random.Random(5)
     quote, book, other = prose(rng, 800), prose(rng, 100_000), prose(rng, 800)
