@@ -1,12 +1,14 @@
-"""Banded edit distance for many pairs at once, in one step per edit rather than one per letter.
+"""Banded edit distance for many pairs at once.
 
-See Ukkonen, "Algorithms for approximate string matching" (1985).
+A band of any width takes one step per edit (Ukkonen, "Algorithms for approximate string matching", 1985).
+Bands that fit a machine word take a far cheaper step per letter, if there are many of them (Hyyrö,
+"A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003).
 """
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ringwright.llm.arrays import GOLDEN, code_points, offsets_of, owners, ranges, slices
+from ringwright.llm.arrays import GOLDEN, code_points, offsets_of, ranges, slices
 
 _DIAGONALS_AT_ONCE = 2**16
 _LETTERS_AT_ONCE = 2**21
@@ -16,6 +18,11 @@ _WIDE_LIMIT = 256
 _LETTER_CLASSES = 32
 _PAIR_CLASSES = 256
 _NO_LETTER = 2**32 - 1
+_COUNTED_AT_ONCE = 2**16
+_WORD_BITS = 64
+_FEWEST_WORDS = 128
+_WORDS_AT_ONCE = 4_096
+_COLUMNS_AT_ONCE = 64
 
 
 def _least_edits(first: np.ndarray, second: np.ndarray) -> int:
@@ -34,6 +41,18 @@ def _count_changes(counts: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return np.abs(counts[first] - counts[second]).view(np.uint8).sum(axis=1, dtype=np.uint16)
 
 
+def _match_bits(rows: np.ndarray, columns: np.ndarray, word: np.dtype) -> np.ndarray:
+    """For each place and pair, a word of which letters of ``rows``, from that place on, equal that of ``columns``."""
+    matches = np.zeros((*columns.shape, word.itemsize), np.uint8)
+    for byte in range((len(rows) - len(columns)) // 8):
+        bits = np.zeros_like(columns)
+        for shift in reversed(range(8 * byte, 8 * byte + 8)):
+            bits += bits
+            bits += (rows[shift : shift + len(columns)] == columns).view(np.uint8)
+        matches[..., byte] = bits
+    return matches.view(word)[..., 0]
+
+
 class EditVerifier:
     """Tells which pairs of some texts are few insertions, deletions and replacements apart.
 
@@ -45,22 +64,38 @@ class EditVerifier:
         self.limits = np.full(len(texts), max_edits)
         if chars_per_edit:
             self.limits = np.maximum(self.limits, self.lengths // chars_per_edit)
-        letters, text_of = code_points("".join(texts)), owners(self.lengths)
 
-        # A margin after each text lets the band reach past its end. The margins of the two copies match nothing.
-        begins = offsets_of(self.lengths + self.limits + 1)
-        self._starts, places = begins[:-1], ranges(begins[:-1], self.lengths)
-        self._letters = np.full(begins[-1] + _LONGEST_WINDOW, _NO_LETTER, np.uint32)
-        self._letters[places] = letters
-        self._others = np.minimum(self._letters, _NO_LETTER - 1)
-        self._windows = [sliding_window_view(copy, _LONGEST_WINDOW) for copy in (self._letters, self._others)]
-
-        def counts(values: np.ndarray, classes: int) -> np.ndarray:
-            cells = np.bincount(text_of * classes + (values & classes - 1), minlength=len(texts) * classes)
-            return cells.astype(np.int8).reshape(-1, classes)
-
-        self._letter_counts = counts(letters, _LETTER_CLASSES)
-        self._pair_counts = counts(letters * 37 + self._letters[1:][places], _PAIR_CLASSES)
+        # Beyond ASCII, letters share bytes. That can make texts look closer, but never further apart.
+        self._texts, self._starts = texts, offsets_of(self.lengths) + _WORD_BITS
+        self._meanings, self._is_ambiguous = np.zeros((len(texts), 128), np.uint32), np.zeros(len(texts), bool)
+        self._bytes = np.zeros(self._starts[-1] + _COLUMNS_AT_ONCE + _WORD_BITS, np.uint8)
+        self._letter_counts = np.empty((len(texts), _LETTER_CLASSES), np.int8)
+        self._pair_counts = np.empty((len(texts), _PAIR_CLASSES), np.int8)
+        for part in slices(self.lengths + _PAIR_CLASSES, _COUNTED_AT_ONCE):
+            letters, lengths = self._byte_per_letter(part), self.lengths[part]
+            self._bytes[self._starts[part.start] : self._starts[part.stop]] = letters
+            following = np.roll(letters, -1)
+            following[lengths.cumsum()[lengths > 0] - 1] = 0
+            for counts, values in (self._letter_counts, letters), (self._pair_counts, letters * 37 + following):
+                size, classes = counts[part].size, counts.shape[1]
+                cells = np.repeat(np.arange(0, size, classes), lengths) + (values & classes - 1)
+                counts[part] = np.bincount(cells, minlength=size).reshape(-1, classes)
+
+    def _byte_per_letter(self, part: slice) -> np.ndarray:
+        """The letters of some texts as bytes. Notes which letter each high byte means in each text."""
+        points = code_points("".join(self._texts[part]))
+        letters, high = points.astype(np.uint8), np.flatnonzero(points > 127)
+        text, points = part.start + np.searchsorted(self.lengths[part].cumsum(), high, "right"), points[high]
+        byte = (points ^ points >> 7) & 127
+        letters[high], self._meanings[text, byte] = byte + 128, points
+        self._is_ambiguous[text[self._meanings[text, byte] != points]] = True
+        return letters
+
+    def _mix_up_letters(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a byte stands for two different letters within each pair of texts."""
+        own, other = self._meanings[first], self._meanings[second]
+        clashes = (own != other) & (np.minimum(own, other) > 0)
+        return clashes.any(axis=1) | self._is_ambiguous[first] | self._is_ambiguous[second]
 
     def are_close(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Whether each pair of texts, given by their numbers, is within its limit."""
@@ -70,7 +105,7 @@ class EditVerifier:
         for counts, changed in (self._letter_counts, 2), (self._pair_counts, 4):
             close[close] = _count_changes(counts, first[close], second[close]) <= changed * limits[close]
         for pair in np.flatnonzero(close & (limits >= _WIDE_LIMIT)):
-            texts = (self._letters[self._starts[text] :][: self.lengths[text]] for text in (first[pair], second[pair]))
+            texts = (self._bytes[self._starts[text] :][: self.lengths[text]] for text in (first[pair], second[pair]))
             close[pair] = _least_edits(*texts) <= limits[pair]
         close[close] = self.distances(first[close], second[close]) <= limits[close]
         return close
@@ -79,14 +114,70 @@ class EditVerifier:
         """The edit distance of each pair, or one more than its limit if it is larger."""
         swap = self.lengths[first] < self.lengths[second]
         longer, shorter = np.where(swap, second, first), np.where(swap, first, second)
-        distances = self.limits[longer] + 1
-        pairs = np.flatnonzero(self.lengths[longer] - self.lengths[shorter] < distances)
-        pairs = pairs[np.argsort(distances[pairs], kind="stable")]
-        for part in slices(2 * distances[pairs], _DIAGONALS_AT_ONCE):
-            distances[pairs[part]] = self._in_band(longer[pairs[part]], shorter[pairs[part]])
+        limits = self.limits[longer]
+        distances, is_open = limits + 1, self.lengths[longer] - self.lengths[shorter] <= limits
+        for half_words in range(2):
+            narrow = np.flatnonzero(is_open & (2 * limits // _WORD_BITS == half_words))
+            narrow = narrow[np.argsort(-limits[narrow], kind="stable")]
+            for start in range(0, len(narrow) - _FEWEST_WORDS + 1, _WORDS_AT_ONCE):
+                pairs = narrow[start : start + _WORDS_AT_ONCE]
+                distances[pairs], is_open[pairs] = self._between_bytes(longer[pairs], shorter[pairs]), False
+                close = pairs[distances[pairs] <= limits[pairs]]
+                is_open[close] = self._mix_up_letters(longer[close], shorter[close])
+
+        pairs = np.flatnonzero(is_open)
+        pairs = pairs[np.argsort(limits[pairs], kind="stable")]
+        used, sides = np.unique(np.stack([longer[pairs], shorter[pairs]]), return_inverse=True)
+        diagonals = _Diagonals([self._texts[text] for text in used.tolist()], self.lengths[used], self.limits[used])
+        for part in slices(2 * limits[pairs] + 2, _DIAGONALS_AT_ONCE):
+            distances[pairs[part]] = diagonals.distances(*sides[:, part])
         return distances
 
-    def _in_band(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    def _between_bytes(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Move a band along the shorter text, and count the edits on the diagonal through the table's corner.
+
+        A word has a bit per diagonal. ``more`` and ``less`` say where a distance differs from the one above it.
+        """
+        limit, left = self.limits[longer], self.lengths[shorter]
+        edits = self.lengths[longer] - left
+        above = (limit - edits) // 2
+        here, there = self._starts[shorter], self._starts[longer] - above
+        corner, less = 1 << (above + edits).astype(np.uint64), (1 << above.astype(np.uint64)) - 1
+        pairs, more, step = np.arange(len(longer)), ~less, _COLUMNS_AT_ONCE
+        windows = sliding_window_view(self._bytes, step + _WORD_BITS)
+        for done in range(0, left.max(), step):
+            bits = int(limit[pairs].max()) // 8 * 8 + 8
+            word = np.min_scalar_type(2**bits - 1)
+            more, less = more.astype(word), less.astype(word)
+            rows, columns = windows[there[pairs] + done, : step + bits], windows[here[pairs] + done, :step]
+            free = _match_bits(rows.T.copy(), columns.T.copy(), word)
+            for same in free:
+                same |= ((same & more) + more) ^ more | less
+                rises, below = less | ~(same | more), same >> 1
+                more, less = same & more | ~(below | rises), below & rises
+            is_inside = np.arange(step, dtype=np.uint8)[:, None] < np.minimum(left[pairs] - done, step).astype(np.uint8)
+            edits[pairs] += ((free & corner[pairs].astype(word) == 0) & is_inside).view(np.uint8).sum(0, np.uint8)
+            going = (edits[pairs] <= limit[pairs]) & (left[pairs] > done + step)
+            if not going.any():
+                break
+            pairs, more, less = pairs[going], more[going], less[going]
+        return np.minimum(edits, limit + 1)
+
+
+class _Diagonals:
+    """Edit distances among some texts, up to limits of any size."""
+
+    def __init__(self, texts: list[str], lengths: np.ndarray, limits: np.ndarray):
+        self.lengths, self.limits = lengths, limits
+        # A margin after each text lets the band reach past its end. The margins of the two copies match nothing.
+        self._starts = offsets_of(lengths + limits + 1)[:-1]
+        spaced = "".join(map(str.ljust, texts, (lengths + limits + 1).tolist()))
+        self._letters = np.append(code_points(spaced), np.full(_LONGEST_WINDOW, _NO_LETTER, np.uint32))
+        self._letters[ranges(self._starts + lengths, limits + 1)] = _NO_LETTER
+        self._others = np.minimum(self._letters, _NO_LETTER - 1)
+        self._windows = [sliding_window_view(copy, _LONGEST_WINDOW) for copy in (self._letters, self._others)]
+
+    def distances(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Allow one edit after another, until the diagonal through the distance table's corner reaches it.
 
         ``reach`` has a row per diagonal from ``lowest`` on, and says for each pair how far into the shorter

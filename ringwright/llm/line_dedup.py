@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 from ringwright.llm import arrays
 from ringwright.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
 from ringwright.llm.edit_distance import EditVerifier
+from ringwright.llm.line_pages import POSITION, distinct_line_pages, line_facts, lines_with_entries, unpacked
 from ringwright.llm.segments import segment_groups
-from ringwright.llm.tiles import in_tiles, strip_count, whole_tiles
-from ringwright.operators.skew import balanced_join, heaviest_keys, spread
+from ringwright.llm.tiles import MAX_STRIP_ROWS, STRIP_BYTES, in_tiles, strip_count, whole_tiles
+from ringwright.operators.skew import balanced_join, heaviest_keys
 from ringwright.sources.scratch import materialize, materialize_last
 
 PAIRS_AT_ONCE = 250_000
+BYTES_AT_ONCE = 8 * 1024**2
 # A large corpus is joined and compared in turns, so that only a part of its probes or tiles is on disk at a time.
 CHARS_PER_TURN = 100_000_000
 MAX_TURNS = 2
 
-_POSITION = [*DOCUMENT_KEY, "line_no"]
 _CLASS_GROWTH = 1.15
 _MIN_FINER_WIDTH = 6
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -107,12 +108,16 @@ class _SegmentJoin:
         return found
 
     def near_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``line_id`` of the lines in sorted tiles that are close to an earlier one."""
+        """The position of the lines in sorted tiles that are close to an earlier one, once for each such tile."""
         for rows, offsets in whole_tiles(batches, ["key"]):
-            for tiles in arrays.slices(np.diff(arrays.bytes_of(rows["line"])[1][offsets]), arrays.SLICE_BYTES):
+            for tiles in arrays.slices(np.diff(arrays.bytes_of(rows["line"])[1][offsets]), BYTES_AT_ONCE):
                 part = rows[offsets[tiles.start] : offsets[tiles.stop]]
-                repeats = part["line_id"].filter(self._have_close_predecessor(part, np.diff(offsets)[tiles]))
-                yield pa.record_batch({"line_id": repeats.unique()})
+                yield part.select(POSITION).filter(self._have_close_predecessor(part, np.diff(offsets)[tiles]))
+
+
+def _is_filled(line: Column) -> Column:
+    """Whether a line is not blank. The first byte mostly tells, which saves decoding the line."""
+    return (line >= "!") | line.rlike(_NOT_BLANK)
 
 
 def _under_shared_keys(entries: DataFrame) -> DataFrame:
@@ -172,29 +177,57 @@ def _split_crowds(crowded: DataFrame, join: _SegmentJoin) -> DataFrame:
     if chars := shapes.where(is_framed).agg(F.sum("chars")).first()[0]:
         rest = F.expr("substr(line, head + 1, length - head - tail)")
         cuts = shaped.where(is_framed).withColumns({"line": rest, "kind": F.col("key"), "probed": F.col("segments")})
+        cuts = cuts.select("line_id", "line", "kind", "width", "segments", "probed")
         groups = segment_groups(cuts.sortWithinPartitions("line_id"), chars).withColumn("key", F.xxhash64("key"))
         lines = crowded.drop("key", "is_segment").dropDuplicates(["line_id"])
         parts.append(materialize(groups, "finer-groups").join(lines, "line_id"))
     return _under_shared_keys(reduce(DataFrame.union, (part.select(crowded.columns) for part in parts))).drop("lines")
 
 
-def _suspects(firsts: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
+def _cut_lines(cuts: pa.RecordBatch, pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of some pages, each once for every cut of its length."""
+    lengths = cuts["length"].to_numpy()
+    for lines in (unpacked(page) for batch in pages for page in batch["lines"]):
+        first, stop = (np.searchsorted(lengths, lines["length"].to_numpy(), side) for side in ("left", "right"))
+        own, lines = cuts.take(arrays.ranges(first, stop - first)), lines.take(arrays.owners(stop - first))
+        yield own.append_column("line_id", lines["line_id"]).append_column("line", lines["line"])
+
+
+def _groups_in_turns(pages: DataFrame, cuts: pa.RecordBatch, chars: int) -> Iterator[DataFrame]:
+    """The stored groups of one range of length classes after another, each from the pages that it needs."""
+    turns, kind = min(chars // CHARS_PER_TURN + 1, MAX_TURNS), cuts["kind"].to_numpy()
+    shares = np.bincount(kind, cuts["chars"].to_numpy())
+    turn_of = ((shares.cumsum() - shares / 2) * turns // shares.sum())[kind]
+    for turn in np.unique(turn_of):
+        own = cuts.filter(turn_of == turn)
+        needed = pages.where(f"longest >= {own['length'][0]} AND shortest <= {own['length'][-1]}").select("lines")
+        yield materialize(segment_groups(needed, _probing_chars(own), partial(_cut_lines, own)), "groups")
+
+
+def _probing_chars(cuts: pa.RecordBatch) -> int:
+    """The length of all lines that some cuts have in their own class."""
+    return int(cuts["chars"].to_numpy()[cuts["probed"].to_numpy() > 0].sum())
+
+
+def _suspects(pages: DataFrame, cuts: pa.RecordBatch, chars: int) -> DataFrame:
     """The lines that share a group with another, each with its ``entries`` in such groups."""
-    cuts, turns = join.cuts(firsts), min(chars // CHARS_PER_TURN + 1, MAX_TURNS)
-    parts = (segment_groups(cuts.where(F.col("kind") % turns == turn), chars // turns) for turn in range(turns))
-    groups = reduce(DataFrame.union, (materialize(part, "groups") for part in parts))
-    entries = _without_nested_groups(_under_shared_keys(groups.join(firsts.select("line_id", "length"), "line_id")))
-    wanted = entries.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "strips")).alias("entries"))
-    return firsts.join(wanted, "line_id")
+    groups = reduce(DataFrame.union, _groups_in_turns(pages, cuts, chars))
+    # Up to this length, lines fill a strip by their number alone, so their lengths need not be looked up.
+    ordinary = STRIP_BYTES // MAX_STRIP_ROWS
+    long_lines = line_facts(pages.where(F.col("longest") > ordinary)).where(F.col("length") > ordinary)
+    long_lines = materialize(long_lines.select("line_id", "length"), "long-lines")
+    sized = groups.join(long_lines, "line_id", "left").fillna({"length": ordinary})
+    entries = _without_nested_groups(_under_shared_keys(sized))
+    return lines_with_entries(pages, entries.select("line_id", "key", "is_segment", "strips"))
 
 
 def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
-    """The ``line_id`` of the stored suspects that are close to an earlier line.
+    """The positions of the stored suspects that are close to an earlier line, each at least once.
 
     A line is copied into each of its tiles. However many those are, a turn shuffles about as much
     text as all lines have together, which is ``chars``.
     """
-    columns = [*_POSITION, "line_id", "line", "length"]
+    columns = [*POSITION, "line_id", "line", "length"]
     entries = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips == 1)))
     crowded = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips > 1))).drop("strips")
     if not crowded.isEmpty():
@@ -202,28 +235,42 @@ def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFr
     copied = entries.agg(F.sum(F.col("length").cast("bigint") * F.col("strips"))).first()[0] or 0
     turns = copied // max(chars, CHARS_PER_TURN) + 1
     shares = (entries.where(F.pmod("key", F.lit(turns)) == turn).drop("length") for turn in range(turns))
-    tiled = (in_tiles(share, ["key"], "line_id", _POSITION) for share in shares)
-    found = (materialize(part.mapInArrow(join.near_repeats, "line_id bigint"), "near-repeats") for part in tiled)
+    tiled = (in_tiles(share, ["key"], "line_id", POSITION) for share in shares)
+    position = suspects.select(POSITION).schema
+    found = (materialize(part.mapInArrow(join.near_repeats, position), "near-repeats") for part in tiled)
     return reduce(DataFrame.union, found)
 
 
+def _by_document(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The line numbers of ``firsts`` without those of ``repeats``. They are gathered as bits, 64 to a word."""
+    bit, none = F.expr("shiftleft(1L, line_no % 64)"), F.lit(0)
+    marks = firsts.select(*POSITION, bit.alias("first"), none.alias("repeat"))
+    words = marks.union(repeats.select(*POSITION, none, bit)).groupBy(*DOCUMENT_KEY, F.expr("line_no div 64 AS word"))
+    spans = words.agg(
+        F.expr("bit_or(first) & ~bit_or(repeat) AS bits"), F.sequence(F.min("line_no"), F.max("line_no")).alias("span")
+    )
+    numbers = F.filter("span", lambda number: F.getbit("bits", number % 64) == 1)
+    return spans.where("bits != 0").groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_list(numbers)).alias("originals"))
+
+
 def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
     """For each document that has any, the numbers of its ``originals``: the lines that repeat no earlier one."""
-    lines = spread(texts).select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    firsts = lines.where(F.col("line").rlike(_NOT_BLANK)).groupBy("line").agg(F.min(F.struct(*_POSITION)).alias("at"))
-    line_id, length = F.monotonically_increasing_id().alias("line_id"), F.length("line").alias("length")
-    originals = materialize(firsts.select(line_id, "at.*", "line", length), "lines")
-    if join.max_edits:
-        chars = originals.agg(F.sum("length")).first()[0] or 0
-        suspects = materialize_last(texts.sparkSession, partial(_suspects, originals, chars, join), "suspect-lines")
-        originals = originals.join(_near_repeats(suspects, chars, join), "line_id", "anti")
-    return originals.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("originals"))
+    pages = distinct_line_pages(texts)
+    firsts = line_facts(pages)
+    # A line's cuts follow from its length, and the number of lengths grows with the root of the corpus at most.
+    lengths = pages.select(F.explode("facts.length").alias("length")).groupBy("length")
+    if not join.max_edits or not len(cuts := join.cuts(lengths.agg(F.sum("length").alias("chars"))).toArrow()):
+        return _by_document(firsts, firsts.limit(0))
+    cuts = pa.concat_batches(cuts.to_batches()).sort_by("length")
+    chars = _probing_chars(cuts)
+    suspects = materialize_last(texts.sparkSession, partial(_suspects, pages, cuts, chars), "suspect-lines")
+    return _by_document(firsts, _near_repeats(suspects, chars, join))
 
 
 def _rewritten(lines: Column) -> Column:
     """The ``text`` of a document's blank lines and ``originals``, and the numbers of the ``removed_lines``."""
     numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
-    blank = F.filter(numbers, lambda number: ~lines[number].rlike(_NOT_BLANK))
+    blank = F.filter(numbers, lambda number: ~_is_filled(lines[number]))
     staying = F.sort_array(F.concat(F.nvl("originals", F.array()), blank))
     return F.struct(
         F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),

@@ -11,7 +11,7 @@ which the next holds one edit at most (Qin and Xiao, "Pigeonring", 2018). The se
 that next stretch, and entries only meet if their sequels allow for this.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -27,6 +27,7 @@ from ringwright.llm import arrays
 
 # Keys are dealt into one bucket per so many characters.
 BUCKET_CHARS = 2_000_000
+BUCKETS_PER_TASK = 4
 # The entries of a key whose segments have more different sequels than this all meet, without being compared.
 MAX_SEQUELS = 1_024
 
@@ -40,7 +41,8 @@ _KEY_SHIFT = _SEQUEL_SHIFT + _SEQUEL_BITS
 # An edit takes two pairs of neighbouring letters out of a stretch of fixed width, and brings in two.
 _FLIPS_PER_EDIT = 4
 _PAIRS_AT_ONCE = 250_000
-_CHARS_AT_ONCE = 512 * 1024
+_CHARS_AT_ONCE = 128 * 1024
+_OVERFULL = 1.25
 _BASE = np.uint32(0x9E3779B1)
 _INVERSE = np.uint32(pow(int(_BASE), -1, 2**32))
 
@@ -98,16 +100,17 @@ def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> tuple[np.ndarray
     before it. It is unchanged, the next has one edit at most, and there are no more edits than
     segments between it and either end, which bounds its shift.
     """
-    hasher.read(cuts["line"])
-    lengths = pc.utf8_length(cuts["line"]).to_numpy().astype(np.int64)
+    lines = cuts["line"]
+    is_unread = np.append(True, pc.not_equal(lines[1:], lines[:-1]).to_numpy(zero_copy_only=False))
+    hasher.read(lines.filter(is_unread))
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
     segments, probed = cuts["segments"].to_numpy(), cuts["probed"].to_numpy()
-    counts = np.maximum(segments, probed)
+    counts = np.minimum(np.maximum(segments, probed), 2 * (lengths // np.maximum(cuts["width"].to_numpy(), 1)))
     line, number = arrays.owners(counts), arrays.ranges(0, counts)
     place, right, width = number >> 1, number & 1, cuts["width"].to_numpy()[line]
-    begin, last = arrays.offsets_of(lengths)[line], lengths[line] - width
-    zones = _zone(np.arange(-1, place.max() + 1))
-    zone = zones[place + 1]
-    salt = scramble(cuts["kind"].to_numpy())[line] + (2 * zone + right).view(np.uint64) * arrays.GOLDEN
+    end, last = np.cumsum(lengths * is_unread)[line], lengths[line] - width
+    zones = _zone(np.arange(counts.max()))
+    salt = scramble(cuts["kind"].to_numpy())[line] + (2 * zones[place] + right).view(np.uint64) * arrays.GOLDEN
     owner = (cuts["line_id"].to_numpy() % 2**_LINE_BITS * 2).astype(np.uint64)[line]
 
     # The outermost segments have one probe each, so cores would save nothing there.
@@ -116,34 +119,49 @@ def _entries(cuts: pa.RecordBatch, hasher: _SubstringHasher) -> tuple[np.ndarray
     cores = np.flatnonzero(is_new)
     core_at = np.cumsum(is_new, dtype=np.int32)
     cores += shifts.take(cores)
-
-    def packed(nearest: np.ndarray, farthest: np.ndarray, wanted: np.ndarray, is_segment: int) -> Iterator[tuple]:
-        farthest = np.minimum(farthest, last)
-        leftmost, more = begin + np.where(right, last - farthest, nearest), farthest - nearest
-        for margin, has_margin in (0, ~is_cored), (_CORE_MARGIN, is_cored):
-            rows = np.flatnonzero(wanted & has_margin & (more >= 0))
-            first, final = (core_at[at[rows]] - 1 if margin else at[rows] for at in (leftmost, leftmost + more))
-            starts, rows = arrays.ranges(first, final - first + 1), np.repeat(rows, final - first + 1)
-            starts, widths = cores.take(starts) if margin else starts, width.take(rows)
-            stops = starts + widths - margin
-            keys = (hasher.hashes(starts, stops) + salt.take(rows)) * arrays.GOLDEN
-            sequels = hasher.sketches(stops, np.minimum(stops + widths, end.take(rows)))
-            yield keys << _KEY_SHIFT | sequels << _SEQUEL_SHIFT | (owner | is_segment).take(rows), keys
-
-    own, end = place * width, begin + last + width
-    nearest = np.where(zone == zones[place], own + np.maximum(-place, place - width), own - place)
-    probes = packed(nearest, own + place, number < probed[line], 0)
-    return tuple(map(np.concatenate, zip(*probes, *packed(own, own, number < segments[line], 1))))
+    outermost, inward = end - width - last * (1 - right), 1 - 2 * right
+
+    def key_numbers(distance: np.ndarray) -> np.ndarray:
+        """For the substring so far from each row's end of its line, the number of its core, or else its place."""
+        at = outermost + inward * distance
+        return np.where(is_cored, core_at.take(at) - 1, at)
+
+    # The first row of a zone leads it and makes all its probes. The line's own segments are among these.
+    probed, own = probed[line], place * width
+    is_probed = number < probed
+    past_lead = (np.arange(len(zones)) - np.searchsorted(zones, zones))[place] * is_probed
+    innermost = np.minimum((np.searchsorted(zones, zones, "right") - 1)[place], probed - 1 - right >> 1)
+    nearest = key_numbers(own - place * is_probed)
+    farthest = key_numbers(np.where(is_probed, np.minimum(innermost * (width + 1), last), own))
+    sizes = (np.abs(farthest - nearest) + 1) * (past_lead == 0)
+    skipped = np.minimum(nearest, farthest) - arrays.offsets_of(sizes)[:-1]
+
+    rows = arrays.owners(sizes)
+    starts, has_core, widths = np.arange(len(rows)) + skipped[rows], is_cored[rows], width[rows]
+    starts = np.where(has_core, cores.take(starts, mode="clip"), starts)
+    stops = starts + widths - has_core * np.uint8(_CORE_MARGIN)
+    keys = (hasher.hashes(starts, stops) + salt[rows]) * arrays.GOLDEN
+    sequels = hasher.sketches(stops, np.minimum(stops + widths, end[rows]))
+    entries = keys << _KEY_SHIFT | sequels << _SEQUEL_SHIFT | owner[rows]
+    own_entries = key_numbers(own) - skipped[np.arange(len(line)) - 2 * past_lead]
+    entries[own_entries[number < segments[line]]] |= 1
+    return entries, keys
 
 
 def _by_bucket(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The entries in the order of their buckets, with one per key, sequel and line, and the buckets' offsets."""
-    bucket = ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    entries = entries.take(np.argsort(bucket, kind="stable"))
-    offsets = arrays.offsets_of(np.bincount(bucket, minlength=buckets))
-    for start, stop in pairwise(offsets.tolist()):
+    """The entries in the order of their buckets, and the buckets' offsets.
+
+    A line that repeats itself has equal entries. Where they overfill a bucket, only one of them is kept.
+    """
+    bucket = ((hashes >> 32) * buckets >> 32).view(np.int64)
+    entries = entries.take(np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable"))
+    offsets = arrays.offsets_of(sizes := np.bincount(bucket, minlength=buckets))
+    overfull = np.flatnonzero(sizes > _OVERFULL * sizes.mean())
+    if not len(overfull):
+        return entries, offsets
+    for start, stop in zip(offsets[overfull].tolist(), offsets[overfull + 1].tolist()):
         entries[start:stop].sort()
-    is_last = np.append((entries[1:] ^ entries[:-1]) > 1, True)
+    is_last = np.append(entries[1:] != entries[:-1], True)
     is_last[offsets[1:] - 1] = True
     kept = np.flatnonzero(is_last)
     return entries.take(kept), np.searchsorted(kept, offsets)
@@ -152,10 +170,12 @@ def _by_bucket(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[n
 def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The entries by ``bucket`` of keys and by ``page``, the high bits of their ``line_id``."""
     hasher = _SubstringHasher()
-    for batch in arrays.small_batches(batches, "line", _CHARS_AT_ONCE):
+    for batch in arrays.small_batches(batches, "line"):
         pages = batch["line_id"].to_numpy() >> _LINE_BITS
         for start, stop in pairwise([*arrays.run_starts(pages), len(batch)]):
-            entries, offsets = _by_bucket(*_entries(batch[start:stop], hasher), buckets)
+            parts = arrays.small_batches([batch[start:stop]], "line", _CHARS_AT_ONCE)
+            entries, hashes = map(np.concatenate, zip(*(_entries(part, hasher) for part in parts)))
+            entries, offsets = _by_bucket(entries, hashes, buckets)
             filled = np.flatnonzero(np.diff(offsets))
             blocks = arrays.binary_array(entries.view(np.uint8), offsets[np.append(filled, buckets)] * entries.itemsize)
             yield pa.record_batch({"bucket": filled, "page": np.full(len(filled), pages[start]), "entries": blocks})
@@ -166,28 +186,40 @@ def _parties(entries: np.ndarray) -> np.ndarray:
     starts = arrays.run_starts(entries >> _SEQUEL_SHIFT)
     cells = entries[starts] >> _SEQUEL_SHIFT
     keys, segments = cells >> _SEQUEL_BITS, np.flatnonzero(np.bitwise_or.reduceat(entries, starts) & 1)
-    first = np.searchsorted(keys[segments], keys)
-    counts = np.searchsorted(keys[segments], keys, "right") - first
+    key_no = np.cumsum(np.diff(keys, prepend=keys[:1]) > 0)
+    per_key = np.bincount(key_no[segments], minlength=len(keys))
+    first, counts = arrays.offsets_of(per_key)[key_no], per_key[key_no]
     crowded = np.flatnonzero(counts > MAX_SEQUELS)
     links, counts[crowded] = [(crowded, segments[first[crowded]])], 0
     for part in arrays.slices(counts, _PAIRS_AT_ONCE):
         own, other = part.start + arrays.owners(counts[part]), segments[arrays.ranges(first[part], counts[part])]
-        alike = np.bitwise_count(cells[own] ^ cells[other]) <= _FLIPS_PER_EDIT
+        alike = np.flatnonzero((np.bitwise_count(cells[own] ^ cells[other]) <= _FLIPS_PER_EDIT) & (own != other))
         links.append((own[alike], other[alike]))
     party, _ = connect(len(cells), *map(np.concatenate, zip(*links)))
     return np.repeat(party, np.diff(starts, append=len(entries)))
 
 
+def _under_shared_keys(entries: np.ndarray) -> np.ndarray:
+    """The places of the entries whose key has a segment and one more entry."""
+    keys, marks = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(2 ** (64 - _KEY_SHIFT), bool)
+    is_segment = (entries.astype(np.uint8) & 1).view(bool)
+    segment_keys = np.sort(keys.compress(is_segment).astype(np.int32))
+    marks[segment_keys] = True
+    kept = np.flatnonzero(marks.take(keys))
+    keys, marks[:] = keys.take(kept), False
+    marks[keys.compress(~is_segment.take(kept))] = True
+    marks[segment_keys[1:].compress(segment_keys[1:] == segment_keys[:-1])] = True
+    return kept.compress(marks.take(keys))
+
+
 def _meetings(pages: tuple[int, ...], blocks: tuple[bytes, ...]) -> pa.RecordBatch:
     """The entries of one bucket by which a segment meets another line."""
     entries = np.frombuffer(b"".join(blocks), np.uint64)
-    keys, has_segment = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(2 ** (64 - _KEY_SHIFT), bool)
-    has_segment[keys.compress((entries.astype(np.uint8) & 1).view(bool))] = True
-    kept = np.flatnonzero(has_segment.take(keys))
+    kept = _under_shared_keys(entries)
     kept = kept[np.argsort(entries[kept])]
-    sizes = np.diff(arrays.run_starts(keys[kept]), append=len(kept))
-    kept = kept[np.repeat(sizes > 1, sizes)]
     parties = _parties(entries[kept])
+    in_company = np.flatnonzero(np.bincount(parties)[parties] > 1)
+    kept, parties = kept[in_company], parties[in_company]
     order = np.argsort(parties, kind="stable")
     kept, starts = kept[order], arrays.run_starts(parties[order])
 
@@ -209,16 +241,19 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _meetings(pages, blocks)
 
 
-def segment_groups(cuts: DataFrame, chars: int) -> DataFrame:
+def segment_groups(
+    cuts: DataFrame, chars: int, unpack: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+) -> DataFrame:
     """Rows of a group's ``key``, a ``line_id`` in it, and whether that line ``is_segment`` there or only probes.
 
     A row of ``cuts`` gives a ``line`` its number of ``segments`` of some ``width``, and has it look
     for the first ``probed`` segments of the lines of its ``kind``. If it is fewer edits away from one
     than both numbers, they share a group. ``chars`` is about the length of all lines together.
+    Where such rows are stored in another form, ``unpack`` makes them inside the tasks.
     """
-    buckets = chars // BUCKET_CHARS + cuts.sparkSession.sparkContext.defaultParallelism
-    cuts = cuts.select("line_id", "line", "kind", "width", "segments", "probed")
-    blocks = cuts.mapInArrow(lambda batches: _blocks(batches, buckets), "bucket bigint, page bigint, entries binary")
-    dealt = blocks.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+    cores = cuts.sparkSession.sparkContext.defaultParallelism
+    buckets, tasks = chars // BUCKET_CHARS + cores, chars // (BUCKETS_PER_TASK * BUCKET_CHARS) + cores
+    blocks = cuts.mapInArrow(lambda rows: _blocks(unpack(rows), buckets), "bucket bigint, page bigint, entries binary")
+    dealt = blocks.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
     met = dealt.mapInArrow(_match, "key bigint, line_id bigint, is_segment boolean")
     return met.groupBy("key", "line_id").agg(F.max("is_segment").alias("is_segment"))
