@@ -2,9 +2,11 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from ringwright.llm import line_dedup, segments, tiles
 from ringwright.llm.edit_distance import EditVerifier
@@ -100,6 +102,21 @@ def test_bands_of_several_words_match_the_full_table():
         assert found == [True, False]
 
 
+@pytest.mark.parametrize("limit", [1, 7, 8, 15, 16, 31, 32, 63, 64])
+def test_many_pairs_at_once_match_the_full_table(limit):
+    rng = random.Random(limit)
+    lines = [prose(rng, 80)[: rng.randrange(2 * limit + 4, 2 * limit + 140)] for _ in range(200)]
+    others = [edited(rng, line, rng.randrange(2 * limit + 3)) for line in lines]
+    found = EditVerifier(lines + others, limit).distances(*np.arange(400).reshape(2, -1))
+    assert found.tolist() == [min(long_distance(*pair), limit + 1) for pair in zip(lines, others)]
+
+
+def test_letters_beyond_ascii_are_never_taken_for_one_another():
+    texts = [f"word {chr(letter) * 4} word" for letter in range(0x4E00, 0x4F20)]
+    first, second = np.indices((len(texts), len(texts))).reshape(2, -1)
+    assert EditVerifier(texts, 3).are_close(first, second).tolist() == (first == second).tolist()
+
+
 def test_the_limit_grows_with_the_length(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CHARS_PER_TURN", 150_000)
     rng, pairs = random.Random(4), []
@@ -200,6 +217,31 @@ def test_a_long_line_shuffles_far_fewer_probes_than_it_has_letters(spark):
     assert sum(blocks["entries"].nbytes for blocks in segments._blocks(cuts.to_batches(), 4)) < 3 * len(line)
 
 
+def test_no_stored_table_has_a_row_per_line(spark, monkeypatch):
+    rng, write, stored = random.Random(9), DataFrameWriter.parquet, []
+
+    def counting_write(writer, folder, **options):
+        write(writer, folder, **options)
+        stored.append(ds.dataset(folder).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    lines = [prose(rng, 30) for _ in range(6_000)]
+    lines[-130], lines[-1] = lines[0], edited(rng, lines[1], 3)
+    rows = [(at, "\n".join(lines[at : at + 200])) for at in range(0, len(lines), 200)]
+    changed = dedup_lines(spark.createDataFrame(rows, DOCUMENTS)).where("size(removed_lines) > 0").collect()
+    assert [(row.doc_id, row.removed_lines) for row in changed] == [(5_800, [70, 199])]
+    assert max(stored) < len(lines) / 10
+
+
+def test_repeats_are_found_across_pages_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr("ringwright.llm.line_pages.PAGE_BYTES", 200)
+    monkeypatch.setattr("ringwright.llm.line_pages.BUCKET_BYTES", 5_000)
+    monkeypatch.setattr(line_dedup, "CHARS_PER_TURN", 8_000)
+    rows = edited_corpus(3, 3)
+    result = dedup_lines(spark.createDataFrame(rows, DOCUMENTS))
+    assert dict(result.select("doc_id", "text").collect()) == brute_force(rows, 3, 32)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 6_000)
     rows = [(None, "shared\nonly here", 1), (1, f"shared\n\n{long}", 2), (2, f"X{long[1:-1]}\n \nend", 3)]
