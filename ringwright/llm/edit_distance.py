@@ -76,10 +76,11 @@ class EditVerifier:
             self._bytes[self._starts[part.start] : self._starts[part.stop]] = letters
             following = np.roll(letters, -1)
             following[lengths.cumsum()[lengths > 0] - 1] = 0
+            # A part has so few texts that the numbers of all their counts fit sixteen bits.
+            text = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
             for counts, values in (self._letter_counts, letters), (self._pair_counts, letters * 37 + following):
                 size, classes = counts[part].size, counts.shape[1]
-                cells = np.repeat(np.arange(0, size, classes), lengths) + (values & classes - 1)
-                counts[part] = np.bincount(cells, minlength=size).reshape(-1, classes)
+                counts[part] = np.bincount(text * classes + (values & classes - 1), minlength=size).reshape(-1, classes)
 
     def _byte_per_letter(self, part: slice) -> np.ndarray:
         """The letters of some texts as bytes. Notes which letter each high byte means in each text."""
@@ -133,15 +134,31 @@ class EditVerifier:
             distances[pairs[part]] = diagonals.distances(*sides[:, part])
         return distances
 
+    def _common_run(self, here: np.ndarray, there: np.ndarray, most: np.ndarray, direction: int) -> np.ndarray:
+        """How many bytes are equal, up to ``most``, from two places on or, with a direction of -1, before them."""
+        runs, going, step = np.zeros_like(most), np.flatnonzero(most), _WORD_BITS
+        windows = sliding_window_view(self._bytes, step)
+        while len(going):
+            moved = runs[going] if direction > 0 else -runs[going] - step
+            same = (windows[here[going] + moved] == windows[there[going] + moved])[:, ::direction]
+            run = same.argmin(axis=1)
+            equal = same[:, 0] & (run == 0)
+            runs[going] += run + step * equal
+            going = going[equal & (runs[going] < most[going])]
+        return np.minimum(runs, most)
+
     def _between_bytes(self, longer: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Move a band along the shorter text, and count the edits on the diagonal through the table's corner.
 
         A word has a bit per diagonal. ``more`` and ``less`` say where a distance differs from the one above it.
+        The start and end that a pair has in common add no edits, and are passed over.
         """
         limit, left = self.limits[longer], self.lengths[shorter]
         edits = self.lengths[longer] - left
         above = (limit - edits) // 2
-        here, there = self._starts[shorter], self._starts[longer] - above
+        head = self._common_run(self._starts[shorter], self._starts[longer], left, 1)
+        left -= head + self._common_run(self._starts[shorter + 1], self._starts[longer + 1], left - head, -1)
+        here, there = self._starts[shorter] + head, self._starts[longer] + head - above
         corner, less = 1 << (above + edits).astype(np.uint64), (1 << above.astype(np.uint64)) - 1
         pairs, more, step = np.arange(len(longer)), ~less, _COLUMNS_AT_ONCE
         windows = sliding_window_view(self._bytes, step + _WORD_BITS)

@@ -21,18 +21,27 @@ from pyspark.sql import functions as F
 from ringwright.llm import arrays
 from ringwright.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
 from ringwright.llm.edit_distance import EditVerifier
-from ringwright.llm.line_pages import POSITION, distinct_line_pages, line_facts, lines_with_entries, unpacked
+from ringwright.llm.line_pages import (
+    POSITION,
+    distinct_line_pages,
+    exact_repeats,
+    line_lengths,
+    lines_with_entries,
+    unpacked,
+)
 from ringwright.llm.segments import segment_groups
 from ringwright.llm.tiles import MAX_STRIP_ROWS, STRIP_BYTES, in_tiles, strip_count, whole_tiles
-from ringwright.operators.skew import balanced_join, heaviest_keys
+from ringwright.operators.skew import balanced_join, heaviest_keys, is_small
 from ringwright.sources.scratch import materialize, materialize_last
 
 PAIRS_AT_ONCE = 250_000
-BYTES_AT_ONCE = 8 * 1024**2
+# Tiles are verified together up to this size, in which each line counts with its tables of letters.
+BYTES_AT_ONCE = 24 * 1024**2
 # A large corpus is joined and compared in turns, so that only a part of its probes or tiles is on disk at a time.
 CHARS_PER_TURN = 100_000_000
 MAX_TURNS = 2
 
+_TABLE_BYTES = 800
 _CLASS_GROWTH = 1.15
 _MIN_FINER_WIDTH = 6
 _NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -89,7 +98,7 @@ class _SegmentJoin:
     def _have_close_predecessor(self, rows: pa.RecordBatch, tile_sizes: np.ndarray) -> np.ndarray:
         """Whether each line is close to an earlier one of its tile.
 
-        Lines meet their predecessors in waves of doubling size and stop at the first match, so a
+        Lines meet their predecessors in waves of growing size and stop at the first match, so a
         crowd of near copies takes few comparisons.
         """
         verifier = EditVerifier(rows["line"].to_pylist(), self.max_edits, self.chars_per_edit)
@@ -97,27 +106,47 @@ class _SegmentJoin:
         is_segment = rows["is_segment"].to_numpy(zero_copy_only=False)
         rank, found, met = arrays.ranges(0, tile_sizes), np.zeros(len(rows), bool), 0
         while len(waiting := np.flatnonzero(~found & (rank > met))):
-            counts = np.minimum(rank[waiting] - met, met + 8)
+            counts = np.minimum(rank[waiting] - met, 3 * met + 8)
             for part in arrays.slices(counts, PAIRS_AT_ONCE):
                 later = np.repeat(waiting[part], counts[part])
                 earlier = arrays.ranges(waiting[part] - rank[waiting[part]] + met, counts[part])
                 meet = (side[later] + side[earlier] == 0) & (is_segment[later] | is_segment[earlier])
                 meet &= line_id[later] != line_id[earlier]
                 found[later[meet][verifier.are_close(later[meet], earlier[meet])]] = True
-            met += met + 8
+            met += 3 * met + 8
         return found
 
     def near_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The position of the lines in sorted tiles that are close to an earlier one, once for each such tile."""
-        for rows, offsets in whole_tiles(batches, ["key"]):
-            for tiles in arrays.slices(np.diff(arrays.bytes_of(rows["line"])[1][offsets]), BYTES_AT_ONCE):
-                part = rows[offsets[tiles.start] : offsets[tiles.stop]]
-                yield part.select(POSITION).filter(self._have_close_predecessor(part, np.diff(offsets)[tiles]))
+        for rows, tile_sizes in _gathered_tiles(batches):
+            yield rows.select(POSITION).filter(self._have_close_predecessor(rows, tile_sizes))
 
 
-def _is_filled(line: Column) -> Column:
-    """Whether a line is not blank. The first byte mostly tells, which saves decoding the line."""
-    return (line >= "!") | line.rlike(_NOT_BLANK)
+def _gathered_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """As many whole tiles at a time as fit, with their sizes. A step of the verifier costs much for few pairs."""
+    parts, sizes, held = [], [], 0
+
+    def gathered() -> tuple[pa.RecordBatch, np.ndarray]:
+        together = pa.concat_batches(parts), np.concatenate(sizes)
+        del parts[:], sizes[:]
+        return together
+
+    for rows, offsets in whole_tiles(batches, ["key"]):
+        weights = np.diff(arrays.bytes_of(rows["line"])[1][offsets] + offsets * _TABLE_BYTES)
+        for tiles in arrays.slices(weights, BYTES_AT_ONCE):
+            if parts and held + weights[tiles].sum() > BYTES_AT_ONCE:
+                yield gathered()
+                held = 0
+            parts.append(rows[offsets[tiles.start] : offsets[tiles.stop]])
+            sizes.append(np.diff(offsets)[tiles])
+            held += weights[tiles].sum()
+    if parts:
+        yield gathered()
+
+
+def _is_filled(text: Column) -> Column:
+    """Whether a text is not blank. The first byte mostly tells, which saves decoding the text."""
+    return (text >= "!") | text.rlike(_NOT_BLANK)
 
 
 def _under_shared_keys(entries: DataFrame) -> DataFrame:
@@ -210,15 +239,19 @@ def _probing_chars(cuts: pa.RecordBatch) -> int:
 
 
 def _suspects(pages: DataFrame, cuts: pa.RecordBatch, chars: int) -> DataFrame:
-    """The lines that share a group with another, each with its ``entries`` in such groups."""
+    """The lines that share a group with another, each with its ``entries`` in such groups.
+
+    The few in crowded groups have their text once more, as ``crowded_line``, to be read without all others.
+    """
     groups = reduce(DataFrame.union, _groups_in_turns(pages, cuts, chars))
     # Up to this length, lines fill a strip by their number alone, so their lengths need not be looked up.
     ordinary = STRIP_BYTES // MAX_STRIP_ROWS
-    long_lines = line_facts(pages.where(F.col("longest") > ordinary)).where(F.col("length") > ordinary)
-    long_lines = materialize(long_lines.select("line_id", "length"), "long-lines")
+    long_lines = line_lengths(pages.where(F.col("longest") > ordinary)).where(F.col("length") > ordinary)
+    long_lines = materialize(long_lines, "long-lines")
     sized = groups.join(long_lines, "line_id", "left").fillna({"length": ordinary})
     entries = _without_nested_groups(_under_shared_keys(sized))
-    return lines_with_entries(pages, entries.select("line_id", "key", "is_segment", "strips"))
+    lines = lines_with_entries(pages, entries.select("line_id", "key", "is_segment", "strips"))
+    return lines.withColumn("crowded_line", F.when(F.array_max("entries.strips") > 1, F.col("line")))
 
 
 def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFrame:
@@ -227,9 +260,12 @@ def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFr
     A line is copied into each of its tiles. However many those are, a turn shuffles about as much
     text as all lines have together, which is ``chars``.
     """
-    columns = [*POSITION, "line_id", "line", "length"]
-    entries = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips == 1)))
-    crowded = suspects.select(*columns, F.inline(F.filter("entries", lambda entry: entry.strips > 1))).drop("strips")
+
+    def members(line: str) -> DataFrame:
+        lines = suspects.where(F.isnotnull(line))
+        return lines.select(*POSITION, "line_id", F.col(line).alias("line"), "length", F.inline("entries"))
+
+    entries, crowded = members("line").where("strips = 1"), members("crowded_line").where("strips > 1").drop("strips")
     if not crowded.isEmpty():
         entries = entries.unionByName(materialize(_split_crowds(materialize(crowded, "crowded-lines"), join), "split"))
     copied = entries.agg(F.sum(F.col("length").cast("bigint") * F.col("strips"))).first()[0] or 0
@@ -241,52 +277,49 @@ def _near_repeats(suspects: DataFrame, chars: int, join: _SegmentJoin) -> DataFr
     return reduce(DataFrame.union, found)
 
 
-def _by_document(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The line numbers of ``firsts`` without those of ``repeats``. They are gathered as bits, 64 to a word."""
-    bit, none = F.expr("shiftleft(1L, line_no % 64)"), F.lit(0)
-    marks = firsts.select(*POSITION, bit.alias("first"), none.alias("repeat"))
-    words = marks.union(repeats.select(*POSITION, none, bit)).groupBy(*DOCUMENT_KEY, F.expr("line_no div 64 AS word"))
-    spans = words.agg(
-        F.expr("bit_or(first) & ~bit_or(repeat) AS bits"), F.sequence(F.min("line_no"), F.max("line_no")).alias("span")
-    )
-    numbers = F.filter("span", lambda number: F.getbit("bits", number % 64) == 1)
-    return spans.where("bits != 0").groupBy(*DOCUMENT_KEY).agg(F.flatten(F.collect_list(numbers)).alias("originals"))
+def _by_document(marks: DataFrame) -> DataFrame:
+    """The sorted numbers of the ``removed_lines`` that the ``bits`` of each document's words stand for."""
+    words = marks.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY, "word").agg(F.bit_or("bits").alias("bits"))
+    bits = words.withColumn("bit", F.explode(F.lit(list(range(64))))).where("getbit(bits, bit) = 1")
+    numbers = F.collect_list((F.col("word") * 64 + F.col("bit")).cast("int"))
+    return bits.groupBy(*DOCUMENT_KEY).agg(F.sort_array(numbers).alias("removed_lines"))
 
 
-def _original_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
-    """For each document that has any, the numbers of its ``originals``: the lines that repeat no earlier one."""
+def _repeated_lines(texts: DataFrame, join: _SegmentJoin) -> DataFrame:
+    """For each document that has any, the numbers of its ``removed_lines``: those that repeat an earlier one."""
     pages = distinct_line_pages(texts)
-    firsts = line_facts(pages)
     # A line's cuts follow from its length, and the number of lengths grows with the root of the corpus at most.
-    lengths = pages.select(F.explode("facts.length").alias("length")).groupBy("length")
+    lengths = line_lengths(pages).groupBy("length")
     if not join.max_edits or not len(cuts := join.cuts(lengths.agg(F.sum("length").alias("chars"))).toArrow()):
-        return _by_document(firsts, firsts.limit(0))
+        return _by_document(exact_repeats(pages))
     cuts = pa.concat_batches(cuts.to_batches()).sort_by("length")
     chars = _probing_chars(cuts)
-    suspects = materialize_last(texts.sparkSession, partial(_suspects, pages, cuts, chars), "suspect-lines")
-    return _by_document(firsts, _near_repeats(suspects, chars, join))
+    suspects = materialize_last(texts.sparkSession, partial(_suspects, pages, cuts, chars), "suspect-lines", "snappy")
+    near = _near_repeats(suspects, chars, join)
+    marks = near.selectExpr(*DOCUMENT_KEY, "line_no div 64 AS word", "shiftleft(1L, line_no % 64) AS bits")
+    return _by_document(exact_repeats(pages).unionByName(marks))
 
 
 def _rewritten(lines: Column) -> Column:
-    """The ``text`` of a document's blank lines and ``originals``, and the numbers of the ``removed_lines``."""
-    numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
-    blank = F.filter(numbers, lambda number: ~_is_filled(lines[number]))
-    staying = F.sort_array(F.concat(F.nvl("originals", F.array()), blank))
-    return F.struct(
-        F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
-        F.nvl(F.array_except(numbers, staying), F.array()).alias("removed_lines"),
-    )
+    """The text of a document's lines without its ``removed_lines``."""
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
+    return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
 
 def _cleaned(documents: DataFrame, join: _SegmentJoin) -> DataFrame:
-    """Each ``row`` with its new text, its ``removed_lines``, and its ``originals`` if it has any."""
+    """Each ``row`` with its new text, and its ``removed_lines``."""
     if not 0 <= join.max_edits < join.min_chars or join.chars_per_edit < 2:
         raise ValueError("max_edits must be from 0 to below min_chars, and chars_per_edit at least 2")
     texts = keyed_texts(documents).drop("doc_id")
-    originals = materialize_last(documents.sparkSession, lambda: _original_lines(texts, join), "original-lines")
-    # Passing the lines through a lambda makes Spark split each text once.
-    rewritten = F.inline(F.transform(F.array(F.split("row.text", "\n")), _rewritten))
-    cleaned = keyed_rows(documents).join(originals, DOCUMENT_KEY, "left").select("row", "originals", rewritten)
+    removed = materialize_last(documents.sparkSession, lambda: _repeated_lines(texts, join), "repeated-lines")
+    # A hash join spares sorting the texts.
+    marked = keyed_rows(documents).join(
+        removed if is_small(removed) else removed.hint("shuffle_hash"), DOCUMENT_KEY, "left"
+    )
+    # Only texts that lose lines are split, and passing the lines through a lambda makes Spark do that once.
+    whole = F.when(F.isnull("removed_lines"), F.array(F.make_valid_utf8("row.text")))
+    text = F.explode(whole.otherwise(F.transform(F.array(F.split("row.text", "\n")), _rewritten)))
+    cleaned = marked.select("row", text.alias("text"), F.nvl("removed_lines", F.array()).alias("removed_lines"))
     row = F.col("row").withField("text", F.col("text"))
     if kind := dict(documents.dtypes).get("n_chars"):
         recounted = F.when(F.size("removed_lines") > 0, F.length("text").cast(kind))
@@ -317,4 +350,4 @@ def without_repeated_lines(
 ) -> DataFrame:
     """Like ``dedup_lines``, but with just the given columns, and without the rows that lost all but blank lines."""
     cleaned = _cleaned(documents, _SegmentJoin(max_edits, min_chars, chars_per_edit))
-    return cleaned.where("originals IS NOT NULL OR size(removed_lines) = 0").select("row.*")
+    return cleaned.where((F.size("removed_lines") == 0) | _is_filled(F.col("text"))).select("row.*")

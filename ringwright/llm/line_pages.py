@@ -1,18 +1,19 @@
-"""The distinct lines of a corpus, each with the position where it first stands.
+"""The distinct lines of a corpus, each with the position where it first stands, and the positions of its repeats.
 
 Sorting, storing and shuffling a row per line costs more than comparing the lines. So they travel
 in blocks, and are kept in pages: rows of some thousand lines that are compressed together, once.
+A repeat travels without its text, as one of the 64 ``bits`` in a ``word`` of its document.
 """
 
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from ringwright.llm import arrays
@@ -31,6 +32,17 @@ _LINE_BITS = 14
 _PAGE_BITS = 20
 _SPLIT_AT_ONCE = 4 * 1024**2
 _FACTS = "line_id bigint, place bigint, text_hash bigint, line_no int, length int"
+_MARK = [*DOCUMENT_KEY, "word", "bits"]
+_PAGE = pa.schema(
+    {
+        "page": pa.int64(),
+        "shortest": pa.int32(),
+        "longest": pa.int32(),
+        "lengths": pa.list_(pa.int32()),
+        "lines": pa.binary(),
+        "repeats": pa.list_(pa.struct(dict.fromkeys(_MARK, pa.int64()))),
+    }
+)
 
 
 def _decoded(texts: pa.Array) -> pa.Array:
@@ -41,17 +53,31 @@ def _decoded(texts: pa.Array) -> pa.Array:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
 
-def _firsts(lines: pa.Array, positions: np.ndarray) -> np.ndarray:
-    """Of all lines that are equal, the number of the one with the least position."""
-    distinct = lines.dictionary_encode().indices.to_numpy()
-    order = np.lexsort([*positions.T[::-1], distinct])
-    return order[arrays.run_starts(distinct[order])]
+def _firsts(lines: pa.Array, hashes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of all lines that are equal, the number of one with the least position, and those with a later position."""
+    _, distinct, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[distinct] > 1)
+    texts = lines.take(shared).dictionary_encode().indices.to_numpy()
+    order = np.lexsort([*positions[shared].T[::-1], texts])
+    starts, first = arrays.run_starts(texts[order]), np.arange(len(lines))
+    first[shared] = shared[order[starts]][texts]
+    is_later = (positions[shared] != positions[first[shared]]).any(axis=1)
+    return np.flatnonzero(first == np.arange(len(lines))), shared[is_later]
+
+
+def _marks(positions: np.ndarray) -> np.ndarray:
+    """Positions as rows of a document's key, a word and its bits. Neighbours in one word share a row."""
+    *document, line_no = positions.T
+    words = np.column_stack([*document, line_no >> 6])
+    starts = arrays.run_starts(*words.T)
+    return np.column_stack([words[starts], np.bitwise_or.reduceat(1 << (line_no & 63), starts)])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """By ``bucket``, the bytes of the ``lines`` that are not blank, and four ``numbers`` each: position and size.
+    """By ``bucket``, the bytes of the ``lines`` that are not blank, and five ``numbers`` each: position, size and hash.
 
-    A slice of texts gives each line once, so a very common one does not crowd its bucket.
+    A slice of texts gives each line once, so a very common one does not crowd its bucket. The marks
+    of its repeats are the ``numbers`` of one more block, which has no ``lines``.
     """
     for batch in arrays.small_batches(batches, budget=_SPLIT_AT_ONCE):
         split = pc.split_pattern(_decoded(batch["text"]), "\n")
@@ -60,10 +86,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         filled = np.flatnonzero((sizes > 0) & ~pc.ascii_is_space(lines).to_numpy(zero_copy_only=False))
         documents, lines = arrays.owners(counts)[filled], lines.view(pa.binary()).take(filled)
         keys = (batch[name].to_numpy()[documents] for name in DOCUMENT_KEY)
-        numbers = np.column_stack([*keys, filled - arrays.offsets_of(counts)[documents], sizes[filled]])
-
+        positions = np.column_stack([*keys, filled - arrays.offsets_of(counts)[documents]])
         hashes = np.fromiter(map(xxh3_64_intdigest, lines.to_numpy(zero_copy_only=False)), np.uint64, len(lines))
-        bucket, firsts = (hashes % buckets).astype(np.int32), _firsts(lines, numbers[:, :-1])
+        numbers = np.column_stack([positions, sizes[filled], hashes.view(np.int64)])
+
+        bucket, (firsts, repeats) = (hashes % buckets).astype(np.int32), _firsts(lines, hashes, positions)
+        if len(marks := _marks(positions[repeats])):
+            anywhere = (arrays.row_hashes(*marks[:1].T) % buckets).astype(np.int32)
+            yield pa.record_batch({"bucket": anywhere, "lines": pa.nulls(1, pa.binary()), "numbers": [marks.tobytes()]})
         firsts = firsts[np.argsort(bucket[firsts], kind="stable")]
         starts, (data, offsets) = arrays.run_starts(bucket[firsts]), arrays.bytes_of(lines.take(firsts))
         bounds = np.append(starts, len(firsts))
@@ -71,7 +101,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
             {
                 "bucket": bucket[firsts[starts]],
                 "lines": arrays.binary_array(data, offsets[bounds]),
-                "numbers": arrays.binary_array(numbers[firsts].ravel().view(np.uint8), bounds * 4 * numbers.itemsize),
+                "numbers": arrays.binary_array(numbers[firsts].ravel().view(np.uint8), bounds * 5 * numbers.itemsize),
             }
         )
 
@@ -86,26 +116,28 @@ def _page(number: int, lines: pa.Array, lengths: np.ndarray, positions: np.ndarr
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(packed, rows.schema, options=options) as writer:
         writer.write(rows)
-    return pa.record_batch(
-        {
-            "page": [number],
-            "shortest": lengths[:1],
-            "longest": lengths[-1:],
-            "facts": pa.ListArray.from_arrays([0, len(lines)], facts.to_struct_array()),
-            "lines": [packed.getvalue().to_pybytes()],
-        }
-    )
+    columns = [[number], lengths[:1], lengths[-1:], [lengths], [packed.getvalue().to_pybytes()], [None]]
+    return pa.record_batch(columns, _PAGE)
+
+
+def _page_of_repeats(marks: np.ndarray) -> pa.RecordBatch:
+    repeats = pa.ListArray.from_arrays([0, len(marks)], pa.StructArray.from_arrays(list(marks.T), _MARK))
+    return pa.record_batch([*[[None]] * (len(_PAGE) - 1), repeats], _PAGE)
 
 
 def _pages(batches: Iterator[pa.RecordBatch], page_bytes: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(part.to_pylist() for part in batch.columns)))
-    for bucket, blocks in groupby(rows, itemgetter(0)):
+    for (bucket, are_marks), blocks in groupby(rows, lambda row: (row[0], row[1] is None)):
+        if are_marks:
+            yield from (_page_of_repeats(np.frombuffer(marks, np.int64).reshape(-1, 4)) for *_, marks in blocks)
+            continue
         _, lines, numbers = zip(*blocks)
-        numbers = np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 4)
-        positions, sizes = numbers[:, :-1], numbers[:, -1]
+        numbers = np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 5)
+        positions, sizes, hashes = numbers[:, :-2], numbers[:, -2], numbers[:, -1]
         lines = arrays.binary_array(np.frombuffer(b"".join(lines), np.uint8), arrays.offsets_of(sizes))
         lines = lines.view(pa.string())
-        firsts, lengths = _firsts(lines, positions), pc.utf8_length(lines).to_numpy()
+        (firsts, repeats), lengths = _firsts(lines, hashes, positions), pc.utf8_length(lines).to_numpy()
+        yield _page_of_repeats(_marks(positions[repeats]))
         firsts = firsts[np.argsort(lengths[firsts], kind="stable")]
         # Every line counts for enough bytes that a page's numbers fit the low bits of a line_id.
         parts = arrays.slices(sizes[firsts] + (page_bytes >> _LINE_BITS), page_bytes)
@@ -116,20 +148,27 @@ def _pages(batches: Iterator[pa.RecordBatch], page_bytes: int) -> Iterator[pa.Re
 def distinct_line_pages(texts: DataFrame) -> DataFrame:
     """Store the distinct lines of keyed texts, but for blank ones, in pages of lines of like length.
 
-    A ``page`` knows the length of its ``shortest`` and ``longest`` line. ``unpacked`` opens its ``lines``.
+    A ``page`` knows the ``lengths`` of its lines, from ``shortest`` to ``longest``. ``unpacked`` opens its
+    ``lines``. Further rows hold nothing but the marks of ``repeats``.
     """
     size, page_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, PAGE_BYTES
     texts = texts.dropna(subset="text").select(*DOCUMENT_KEY, F.col("text").cast("binary"))
     buckets = size // BUCKET_BYTES + texts.sparkSession.sparkContext.defaultParallelism
     blocks = spread(texts).mapInArrow(lambda rows: _blocks(rows, buckets), "bucket int, lines binary, numbers binary")
-    dealt = blocks.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
-    schema = f"page bigint, shortest int, longest int, facts array<struct<{_FACTS}>>, lines binary"
+    dealt = blocks.repartitionById(buckets, "bucket").sortWithinPartitions("bucket", F.isnull("lines"))
+    schema = from_arrow_schema(_PAGE)
     return materialize(dealt.mapInArrow(lambda rows: _pages(rows, page_bytes), schema), "lines", codec="none")
 
 
-def line_facts(pages: DataFrame) -> DataFrame:
-    """The ``line_id``, position and ``length`` of every line, without reading any text."""
-    return pages.select(F.inline("facts"))
+def line_lengths(pages: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``length`` of every line, without reading any text."""
+    lengths = pages.select("page", F.posexplode("lengths").alias("number", "length"))
+    return lengths.select((F.shiftleft("page", _LINE_BITS) + F.col("number")).alias("line_id"), "length")
+
+
+def exact_repeats(pages: DataFrame) -> DataFrame:
+    """The lines that equal an earlier one, as ``bits`` of a document's ``word``. A word may have several rows."""
+    return pages.select(F.inline("repeats"))
 
 
 def unpacked(lines: pa.BinaryScalar) -> pa.RecordBatch:

@@ -199,17 +199,21 @@ def _parties(entries: np.ndarray) -> np.ndarray:
     return np.repeat(party, np.diff(starts, append=len(entries)))
 
 
+def _is_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each key is one of the others. With a bit for every key, their table fits the processor's cache."""
+    marks = np.zeros(2 ** (64 - _KEY_SHIFT), bool)
+    marks[others] = True
+    bits = np.packbits(marks, bitorder="little")
+    return (bits.take(keys >> 3) >> (keys.astype(np.uint8) & 7) & 1).view(bool)
+
+
 def _under_shared_keys(entries: np.ndarray) -> np.ndarray:
     """The places of the entries whose key has a segment and one more entry."""
-    keys, marks = (entries >> _KEY_SHIFT).view(np.int64), np.zeros(2 ** (64 - _KEY_SHIFT), bool)
-    is_segment = (entries.astype(np.uint8) & 1).view(bool)
-    segment_keys = np.sort(keys.compress(is_segment).astype(np.int32))
-    marks[segment_keys] = True
-    kept = np.flatnonzero(marks.take(keys))
-    keys, marks[:] = keys.take(kept), False
-    marks[keys.compress(~is_segment.take(kept))] = True
-    marks[segment_keys[1:].compress(segment_keys[1:] == segment_keys[:-1])] = True
-    return kept.compress(marks.take(keys))
+    keys, is_segment = (entries >> _KEY_SHIFT).astype(np.int32), (entries.astype(np.uint8) & 1).view(bool)
+    segment_keys = np.sort(keys.compress(is_segment))
+    kept = np.flatnonzero(_is_among(keys, segment_keys))
+    keys, repeated = keys.take(kept), segment_keys[1:].compress(segment_keys[1:] == segment_keys[:-1])
+    return kept.compress(_is_among(keys, np.append(keys.compress(~is_segment.take(kept)), repeated)))
 
 
 def _meetings(pages: tuple[int, ...], blocks: tuple[bytes, ...]) -> pa.RecordBatch:

@@ -2,13 +2,14 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.dataset as ds
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
-from ringwright.llm import line_dedup, segments, tiles
+from ringwright.llm import line_dedup, line_pages, segments, tiles
 from ringwright.llm.edit_distance import EditVerifier
 from ringwright.llm.jobs import deduplicated_lines
 from ringwright.llm.line_dedup import dedup_lines, without_repeated_lines
@@ -233,6 +234,49 @@ def test_no_stored_table_has_a_row_per_line(spark, monkeypatch):
     assert max(stored) < len(lines) / 10
 
 
+def test_only_documents_that_lose_lines_are_listed(spark, monkeypatch):
+    rng, write, stored = random.Random(10), DataFrameWriter.parquet, []
+
+    def counting_write(writer, folder, **options):
+        write(writer, folder, **options)
+        stored.append(ds.dataset(folder).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    texts = [prose(rng, 30) for _ in range(2_000)]
+    texts += ["\n".join(["again"] * 200), f"{texts[0]}\n\n{edited(rng, texts[1], 3)}\nits own"]
+    result = dedup_lines(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)).orderBy("doc_id").collect()
+    changed = [("again", list(range(1, 200))), ("\nits own", [0, 2])]
+    assert [(row.text, row.removed_lines) for row in result] == [(text, []) for text in texts[:-2]] + changed
+    assert max(stored) < len(texts) / 10
+
+
+def test_small_batches_of_tiles_are_verified_together(monkeypatch):
+    rng, verified = random.Random(11), []
+
+    def counting_verifier(texts, *limits):
+        verified.append(len(texts))
+        return EditVerifier(texts, *limits)
+
+    monkeypatch.setattr(line_dedup, "EditVerifier", counting_verifier)
+    lines = [copy for line in (prose(rng, 30) for _ in range(50)) for copy in (line, f"{line}!")]
+    columns = dict.fromkeys(["text_hash", "line_no", "tile", "side"], [0] * 100) | {"is_segment": [True] * 100}
+    rows = pa.table(columns | {"place": range(100), "line_id": range(100), "key": np.arange(100) // 2, "line": lines})
+
+    def repeats() -> list[int]:
+        found = line_dedup._SegmentJoin(3, 32, 20).near_repeats(rows.to_batches(7))
+        return pa.Table.from_batches(found)["place"].to_pylist()
+
+    assert repeats() == list(range(1, 100, 2)) and verified == [100]
+    monkeypatch.setattr(line_dedup, "BYTES_AT_ONCE", 1)
+    assert repeats() == list(range(1, 100, 2)) and verified[1:] == [2] * 50
+
+
+def test_different_lines_with_one_hash_are_no_repeats():
+    lines, positions = pa.array(["a", "b", "a", "b", "c"]), np.array([[5, 0], [1, 0], [2, 0], [1, 0], [9, 0]])
+    firsts, repeats = line_pages._firsts(lines, np.zeros(5, np.uint64), positions)
+    assert (firsts.tolist(), repeats.tolist()) == ([1, 2, 4], [0])
+
+
 def test_repeats_are_found_across_pages_and_buckets(spark, monkeypatch):
     monkeypatch.setattr("ringwright.llm.line_pages.PAGE_BYTES", 200)
     monkeypatch.setattr("ringwright.llm.line_pages.BUCKET_BYTES", 5_000)
